@@ -26,7 +26,9 @@ def weeks_between(start: Moment, end: Moment) -> Column:
 
 def _days(start: Moment, end: Moment) -> str:
     first, last = (quoted(m) if isinstance(m, str) else literal(m) for m in (start, end))
-    return f"datediff({last}, {first}) - int({_time_of_day(last)} < {_time_of_day(first)})"
+    # Spark decides the type test while planning, so dates pay nothing for the correction.
+    short = f"typeof({first}) != 'date' AND {_time_of_day(last)} < {_time_of_day(first)}"
+    return f"datediff({last}, {first}) - int({short})"
 
 
 def _time_of_day(moment: str) -> str:

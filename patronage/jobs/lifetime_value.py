@@ -63,7 +63,7 @@ def publish_lifetime_value(
     """Write and return ``clv``, with reports on the fits, the best customers and the tiers."""
     features = publish_features(customers, output_dir, as_of, notes)
     fits = fit_both(features)
-    valuation = Valuation(*(fit.model for fit in fits))
+    valuation = Valuation(*(fit.trusted_model() for fit in fits))
     clv = store(with_tiers(valuation.with_value(features, _HORIZONS)), output_dir, "clv", notes)
     reports = {
         "model_parameters": parameter_table(customers.sparkSession, fits).select(

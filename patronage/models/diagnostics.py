@@ -1,6 +1,7 @@
 """Checks of the models: against their own input, their assumptions and later orders."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,18 +100,21 @@ def penalty_search(
 ) -> DataFrame:
     """Fit the purchase model under each penalty and mark the one that forecasts best.
 
-    The candidates share every scan, in fitting and in scoring.
+    The candidates share every scan. One that does not converge gets null parameters.
     """
-    fits = list(fit_models(PURCHASE_LIKELIHOOD, features, penalties))
-    forecasts = {f"orders_{i}": Forecast.orders(fit.model, weeks) for i, fit in enumerate(fits)}
+    models = [
+        fit.model if fit.converged else PURCHASE_LIKELIHOOD.blank_model()
+        for fit in fit_models(PURCHASE_LIKELIHOOD, features, penalties)
+    ]
+    forecasts = {f"orders_{i}": Forecast.orders(model, weeks) for i, model in enumerate(models)}
     rows = [
         {
             "candidate": str(number),
-            "penalty": literal(fit.penalty),
-            **{p: f"double({literal(getattr(fit.model, p))})" for p in PURCHASE_LIKELIHOOD.parameters},
+            "penalty": literal(penalty),
+            **{name: f"double({literal(value)})" for name, value in asdict(model).items()},
             "holdout_rmse": f"sqrt(avg(pow({orders} - sale_count, 2)))",
         }
-        for number, (fit, orders) in enumerate(zip(fits, forecasts), start=1)
+        for number, (penalty, model, orders) in enumerate(zip(penalties, models, forecasts), 1)
     ]
     errors = summary_rows(_with_outcome(with_forecasts(features, forecasts), purchases), rows)
     return errors.selectExpr(

@@ -36,6 +36,10 @@ class ModelWarning(UserWarning):
     """A fit did not converge, or its parameters make forecasts unreliable."""
 
 
+class ConvergenceError(RuntimeError):
+    """Forecasts were asked of a fit that found no optimum."""
+
+
 class GammaTerm(NamedTuple):
     """``sign * lnG(offset + sum of factor * parameter)``; arrays run over the order counts."""
 
@@ -117,6 +121,12 @@ class Fit:
     scans: int = 0
     std_errors: Mapping[str, float] | None = None
 
+    def trusted_model(self) -> Any:
+        """The model, unless the search gave up on the way."""
+        if self.scans and not self.converged:
+            raise ConvergenceError(f"No optimum after {self.scans} scans; last tried {self.model}")
+        return self.model
+
 
 def fit_model(
     likelihood: Likelihood, features: DataFrame, penalty: float, std_errors: bool = False

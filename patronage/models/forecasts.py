@@ -135,4 +135,4 @@ def forecasts_if_alive(profiles: DataFrame, forecasts: Mapping[str, Forecast]) -
 
 def spread_profiles(profiles: DataFrame) -> DataFrame:
     """Use every core for rows that are costly, but so small that Spark would merge them."""
-    return profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, *PROFILE)
+    return profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, "t_weekly")

@@ -28,7 +28,7 @@ def fit_both(features: DataFrame, std_errors: bool = False) -> tuple[Fit, Fit]:
 
 def fitted_valuation(features: DataFrame) -> Valuation:
     """Value customers with models fitted to ``features``."""
-    return Valuation(*(fit.model for fit in fit_both(features)))
+    return Valuation(*(fit.trusted_model() for fit in fit_both(features)))
 
 
 def fit_both_within(features: DataFrame, by: str, min_customers: int = 1) -> DataFrame:

@@ -3,8 +3,8 @@
 Spark's ``percentile`` gathers every different value in one task, and ``percentile_approx`` moves
 customers between bins. Here the wanted rows are found by narrowing histograms instead:
 
-1. One scan counts the rows in narrow value ranges. Running totals show which ranges hold a
-   wanted position; the others are forgotten.
+1. One scan counts the rows in narrow bands of values. Running totals show which of these ranges
+   hold a wanted position; the others are forgotten.
 2. Each further scan splits only those ranges: into 4,096 slices, or, where all values tie, by
    the next bytes of the tie-break key. A range that is small enough is sorted outright.
 
@@ -12,7 +12,7 @@ Two scans settle millions of rows and four settle hundreds of billions. Only cou
 combined on the map side, so neither a common value nor a large group burdens one task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -23,16 +23,15 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal, quoted
 from patronage.operators.lookups import Lookup
+from patronage.operators.shaping import inline_sql
 from patronage.session import QUANTILE_SORT_ROWS
 
-_RANGES_PER_DOUBLING = 256
 _SLICES = 4096
 _KEY_BYTES_PER_SCAN = 3
 
-# Rises with the value. The offset exceeds every double's exponent, so the signs stay apart.
-_MAGNITUDE = f"""
-    CASE WHEN value = 0 THEN 0
-         ELSE sign(value) * floor((log2(abs(value)) + 1100) * {_RANGES_PER_DOUBLING}) END"""
+# Numbers a value's band, a quarter of a percent wide. The offset exceeds the logarithm of every
+# double, so bands rise with the value through zero, and there are at most 1.2 million of them.
+_BAND = "coalesce(int(sign(value) * (ln(abs(value)) + 750) * 400), 0)"
 
 
 class QuantileEdgeError(ValueError):
@@ -118,8 +117,8 @@ def distributions(
     located = _locate(frame, (), columns, levels, tiebreaks, rank_error)
     rows = (located.frame.toArrow() if located.local is None else located.local).to_pylist()
     found = {}
-    for column in columns:
-        own = [row for row in rows if row["measure"] == column]
+    for measure, column in enumerate(columns):
+        own = [row for row in rows if row["measure"] == measure]
         runs = tuple(Run(row["before"], row["size"], row["low"], row["stem"]) for row in own)
         count = own[0]["total"] if own else 0
         found[column] = Distribution(column, tiebreaks.get(column), count, runs)
@@ -140,25 +139,26 @@ def grouped_quantiles(
     and tie-break ``key`` of the last row at or below the level.
     """
     located = _locate(frame.dropna(subset=list(groups)), groups, columns, levels, tiebreaks or {})
-
-    def at_level(column: str, level: Fraction) -> str:
-        def pick(field: str, position: str) -> str:
-            holds = f"{position} BETWEEN before AND before + size - 1"
-            return f"max({field}) FILTER (WHERE measure = {literal(column)} AND {holds})"
-
-        position = _position(level)
-        count, lower, key = (pick(field, position) for field in ("total", "low", "stem"))
-        upper = f"coalesce({pick('low', f'{position} + 1')}, {lower})"
-        share = f"pmod(({count} - 1) * {level.numerator}, {level.denominator}) / {level.denominator}"
-        return f"""named_struct('count', {count}, 'value', {lower}, 'key', {key},
-                                'quantile', {lower} + ({upper} - {lower}) * ({share}))"""
-
-    arrays = [
-        F.expr(f"array({', '.join(at_level(c, level) for level in levels)})").alias(f"{c}_levels")
-        for c in columns
-    ]
     keys = [F.col(alias).alias(name) for alias, name in zip(_aliases(groups), groups)]
-    return located.frame.groupBy(*keys).agg(*arrays)
+    runs = located.frame.groupBy(*keys).agg(
+        F.expr("collect_list(struct(measure, total, before, size, low, stem)) AS runs")
+    )
+    fractions = ", ".join(f"named_struct('n', {f.numerator}L, 'd', {f.denominator}L)" for f in levels)
+
+    def at_levels(measure: int) -> str:
+        def run_at(offset: int) -> str:
+            position = f"least((r.total - 1) * f.n div f.d + {offset}, r.total - 1)"
+            holds = f"r.measure = {measure} AND {position} - r.before BETWEEN 0 AND r.size - 1"
+            return f"get(filter(runs, r -> {holds}), 0)"
+
+        neighbours = f"f -> named_struct('f', f, 'lower', {run_at(0)}, 'upper', {run_at(1)})"
+        share = "(at.lower.total - 1) * at.f.n % at.f.d / at.f.d"
+        return f"""transform(transform(array({fractions}), {neighbours}), at -> named_struct(
+            'count', at.lower.total, 'value', at.lower.low, 'key', at.lower.stem,
+            'quantile', at.lower.low + (at.upper.low - at.lower.low) * ({share})))"""
+
+    arrays = [f"{at_levels(i)} AS {quoted(f'{c}_levels')}" for i, c in enumerate(columns)]
+    return runs.selectExpr(*map(quoted, groups), *arrays)
 
 
 def bin_number_sql(column: str, cuts: Sequence[tuple[str, str]], tiebreak: str | None) -> str:
@@ -202,21 +202,24 @@ def _locate(
     ``stem``. ``before`` of its series' ``total`` rows sort ahead of it.
     """
     series = [*_aliases(groups), "measure"]
-    points = _points(frame, groups, columns, tiebreaks)
+    keys = {i: tiebreaks[column] for i, column in enumerate(columns) if column in tiebreaks}
     sort_rows = QUANTILE_SORT_ROWS.get(frame.sparkSession)
     wanted = " OR ".join(
-        f"{_position(level)} BETWEEN before - 1 AND before + size - 1" for level in levels
+        f"{_position(level)} >= before - 1 AND {_position(level)} < before + size"
+        for level in levels
     )
     settled = f"low = high AND whole_key OR size <= total * {literal(rank_error)} AS settled"
 
     def keep_wanted(ranges: DataFrame) -> DataFrame:
-        fields = ("total", "before", "size", "low", "high", "stem")
+        fields = ("band", "total", "before", "size", "low", "high", "stem")
         return ranges.where(wanted).selectExpr(*series, *fields, settled)
 
-    located = Lookup(keep_wanted(_first_ranges(points, series, tiebreaks)))
-    while not _all_settled(located):
-        candidates = located.attach_to(points, series).where(
-            "NOT settled AND value BETWEEN low AND high AND startswith(key, stem)"
+    points = _points(frame, groups, dict(enumerate(columns)), keys={})
+    located = Lookup(keep_wanted(_first_ranges(points, series, keyed=keys)))
+    while measures := _unsettled_measures(located):
+        points = _points(frame, groups, {i: columns[i] for i in measures}, keys)
+        candidates = located.attach_to(points, [*series, "band"]).where(
+            "NOT settled AND value >= low AND value <= high AND startswith(key, stem)"
         )
         narrower = keep_wanted(_split_ranges(candidates, series, sort_rows))
         located = Lookup(narrower.unionAll(located.frame.where("settled")))
@@ -224,39 +227,38 @@ def _locate(
 
 
 def _points(
-    frame: DataFrame, groups: Sequence[str], columns: Sequence[str], tiebreaks: Mapping[str, str]
+    frame: DataFrame, groups: Sequence[str], measures: Mapping[int, str], keys: Mapping[int, str]
 ) -> DataFrame:
-    """One row per finite value: its groups, ``measure`` (the column), ``value`` and ``key``."""
+    """One row per finite value: its groups, ``measure`` number, ``value``, ``key`` and ``band``."""
     cells = [
-        f"""named_struct('measure', {literal(column)}, 'value', double({quoted(column)}), 'key',
-                binary({quoted(tiebreaks[column]) if column in tiebreaks else literal('')}))"""
-        for column in columns
+        {
+            "measure": str(measure),
+            "value": f"double({quoted(column)})",
+            "key": f"coalesce(binary({quoted(keys[measure])}), X'')" if measure in keys else "X''",
+        }
+        for measure, column in measures.items()
     ]
     renamed = [f"{quoted(name)} AS {alias}" for alias, name in zip(_aliases(groups), groups)]
-    points = frame.selectExpr(*renamed, f"inline(array({', '.join(cells)}))")
-    return points.where("abs(value) < double('infinity')").withColumn(
-        "key", F.expr("coalesce(key, X'')")
-    )
+    points = frame.selectExpr(*renamed, inline_sql(cells)).where("abs(value) < double('infinity')")
+    return points.selectExpr("*", f"{_BAND} AS band")
 
 
-def _first_ranges(
-    points: DataFrame, series: Sequence[str], tiebreaks: Mapping[str, str]
-) -> DataFrame:
-    within = f"PARTITION BY {', '.join(series)}"
-    keyless = " AND ".join(f"measure != {literal(column)}" for column in tiebreaks) or "true"
-    ranges = points.groupBy(*series, F.expr(_MAGNITUDE).alias("slice")).agg(*_range_totals())
+def _first_ranges(points: DataFrame, series: Sequence[str], keyed: Iterable[int]) -> DataFrame:
+    within = f"PARTITION BY {', '.join(series)} ORDER BY band ROWS"
+    ranges = points.groupBy(*series, "band").agg(*_range_totals())
     return ranges.selectExpr(
         "*",
-        f"sum(size) OVER ({within}) AS total",
-        f"sum(size) OVER ({within} ORDER BY low ROWS UNBOUNDED PRECEDING) - size AS before",
+        f"sum(size) OVER ({within} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
+        f"sum(size) OVER ({within} UNBOUNDED PRECEDING) - size AS before",
         "X'' AS stem",
-        f"{keyless} AS whole_key",
+        f"{' AND '.join(f'measure != {measure}' for measure in keyed) or 'true'} AS whole_key",
     )
 
 
 def _split_ranges(candidates: DataFrame, series: Sequence[str], sort_rows: int) -> DataFrame:
     parts = candidates.selectExpr(
         *series,
+        "band",
         "total",
         "value",
         "key",
@@ -267,7 +269,7 @@ def _split_ranges(candidates: DataFrame, series: Sequence[str], sort_rows: int)
                  WHEN low = high THEN substring(key, 1, length(stem) + {_KEY_BYTES_PER_SCAN})
                  ELSE stem END AS stem""",
     )
-    ranges = parts.groupBy(*series, "total", "start", "slice", "stem").agg(
+    ranges = parts.groupBy(*series, "band", "total", "start", "slice", "stem").agg(
         *_range_totals(), F.expr("bool_and(key = stem) AS whole_key")
     )
     within = f"PARTITION BY {', '.join(series)}, start ORDER BY low, stem ROWS UNBOUNDED PRECEDING"
@@ -278,10 +280,12 @@ def _range_totals() -> list[Column]:
     return [F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
 
 
-def _all_settled(located: Lookup) -> bool:
+def _unsettled_measures(located: Lookup) -> list[int]:
     if located.local is not None:
-        return all(located.local["settled"].to_pylist())
-    return located.frame.where("NOT settled").isEmpty()
+        rows = located.local.select(["measure", "settled"]).to_pylist()
+    else:
+        rows = located.frame.select("measure", "settled").distinct().collect()
+    return sorted({row["measure"] for row in rows if not row["settled"]})
 
 
 def _position(level: Fraction) -> str:

@@ -81,9 +81,12 @@ def heavy_accounts(order_log: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({CUSTOMER}, {tracked}) AS sketch"),
         )
     )
+    # The constant key keeps empty partitions out of the last step, where Spark fails on them.
     return (
-        sketches.selectExpr(
-            "sum(sale_count) AS total_sales", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+        sketches.groupBy(F.lit(True))
+        .agg(
+            F.expr("sum(sale_count) AS total_sales"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
         .selectExpr("total_sales", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(f"count >= {literal(0.75 * share)} * total_sales")

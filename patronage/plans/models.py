@@ -59,7 +59,7 @@ def model_parameter_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed customers per order count against those the fitted purchase model expects."""
     features = inputs.features(spark, data_dir)
-    return diagnostics.frequency_calibration(features, fit_purchase_model(features).model)
+    return diagnostics.frequency_calibration(features, fit_purchase_model(features).trusted_model())
 
 
 def frequency_spend_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat many small plans; the default of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.functions.sql_text import quoted
 from patronage.session import side_by_side
 from patronage.sources.folders import Folder
 
@@ -80,7 +81,8 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(self._commit(versions[-1])["schema"])
         paths = [f"{self.path}/{version}" for version in versions]
-        return self.spark.read.load(paths, self._format, schema, **self._options)
+        rows = self.spark.read.load(paths, self._format, schema, **self._options)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def replace(
         self, rows: DataFrame, notes: dict[str, Any] | None = None, partition_by: Sequence[str] = ()

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -50,6 +52,12 @@ def assert_same_rows(
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
