@@ -15,7 +15,9 @@ _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 def raw_fields(line: str) -> Column:
     """The line's fields with their quotes, up to the first stray or unclosed quote."""
-    return F.expr(f"regexp_extract_all({quoted(line)} || ',', {literal(_NEXT_FIELD)}, 1)")
+    text = quoted(line)
+    with_quotes = f"regexp_extract_all({text} || ',', {literal(_NEXT_FIELD)}, 1)"
+    return F.expr(f"""if(contains({text}, '"'), {with_quotes}, split({text}, ','))""")
 
 
 def is_sound(line: str, fields: str) -> Column:

@@ -34,7 +34,7 @@ def literal(value: str | bytes | date | float | None) -> str:
 def constant(value: Any, data_type: str) -> Column:
     """Nested lists and dicts as one constant column of the given type.
 
-    Spark passes such a constant to generated code by reference, so an iteration that changes
+    Spark keeps such a constant out of the code it generates, so an iteration that changes
     only the constant reuses the compiled code of the previous one.
     """
     return F.expr(f"from_json({literal(json.dumps(value))}, {literal(data_type)})")

@@ -60,6 +60,8 @@ def merge_updates(snapshot: DataFrame, updates: DataFrame, output_dir: str) -> D
     def quarantine() -> None:
         table = StoredTable(spark, output_dir, "unusable_updates")
         unusable = unusable_updates(updates).distinct()
-        table.append(unusable.join(table.read(), "update_id", "anti") if table.exists() else unusable)
+        if table.exists():
+            unusable = unusable.join(table.read(), "update_id", "anti")
+        table.append(unusable)
 
     return current_customers(side_by_side(spark, apply, quarantine)[0])

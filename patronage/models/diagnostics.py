@@ -10,11 +10,12 @@ from patronage.functions.sql_text import literal
 from patronage.models.fitting import fit_models
 from patronage.models.forecasts import Forecast, Valuation, with_forecasts
 from patronage.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
-from patronage.operators.lookups import join_lookup
+from patronage.operators.lookups import Lookup
 from patronage.operators.ranking import with_running_total
 from patronage.operators.shaping import summary_rows, where_derived
 from patronage.schema import CUSTOMER
 from patronage.session import side_by_side
+from patronage.sources.scratch import materialize
 
 _OPEN_FREQUENCY_BAND = 10
 
@@ -57,20 +58,29 @@ def frequency_calibration(
 
 def frequency_spend_correlation(features: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of order count and order value, which should be near 0."""
-    pairs = features.selectExpr("frequency AS x", "monetary_cltv_avg AS y")
-    x_ranks, y_ranks = side_by_side(
-        features.sparkSession, lambda: _mean_ranks(pairs, "x"), lambda: _mean_ranks(pairs, "y")
+    cells = materialize(
+        features.selectExpr("frequency AS x", "monetary_cltv_avg AS y")
+        .groupBy("x", "y")
+        .agg(F.expr("count(*) AS n"))
+    )
+    (count, x_mean, y_mean), x_ranks, y_ranks = side_by_side(
+        features.sparkSession,
+        cells.selectExpr("sum(n)", "sum(n * x) / sum(n)", "sum(n * y) / sum(n)").first,
+        lambda: Lookup(_mean_ranks(cells, "x")),
+        lambda: _mean_ranks(cells, "y"),
     )
 
-    def correlation(x: str, y: str) -> str:
-        ratio = f"covar_pop({x}, {y}) / stddev_pop({x}) / stddev_pop({y})"
+    def correlation(dx: str, dy: str) -> str:
+        ratio = f"sum(n * {dx} * {dy}) / sqrt(sum(n * {dx} * {dx})) / sqrt(sum(n * {dy} * {dy}))"
         return f"if(min(x) < max(x) AND min(y) < max(y), greatest(-1, least(1, {ratio})), NULL)"
 
-    ranked = join_lookup(join_lookup(pairs, x_ranks, ["x"]), y_ranks, ["y"])
+    middle_rank = f"({literal(count)} + 1) / 2"
+    pearson = correlation(f"(x - {literal(x_mean)})", f"(y - {literal(y_mean)})")
+    spearman = correlation(f"(x_rank - {middle_rank})", f"(y_rank - {middle_rank})")
+    # An order value has at most one cell per order count, so its join has no hot key.
+    ranked = x_ranks.attach_to(cells, ["x"]).join(y_ranks, "y")
     return ranked.selectExpr(
-        "count(*) AS customers",
-        f"{correlation('x', 'y')} AS pearson",
-        f"{correlation('x_rank', 'y_rank')} AS spearman",
+        "coalesce(sum(n), 0) AS customers", f"{pearson} AS pearson", f"{spearman} AS spearman"
     )
 
 
@@ -122,9 +132,9 @@ def penalty_search(
     )
 
 
-def _mean_ranks(pairs: DataFrame, column: str) -> DataFrame:
+def _mean_ranks(cells: DataFrame, column: str) -> DataFrame:
     """Each different value with the mean of the ranks it occupies."""
-    ties = pairs.groupBy(column).agg(F.expr("count(*) AS ties"))
+    ties = cells.groupBy(column).agg(F.expr("sum(n) AS ties"))
     running = with_running_total(ties, [column], "ties", "last_rank")
     return running.selectExpr(column, f"last_rank - (ties - 1) / 2 AS {column}_rank")
 

@@ -200,7 +200,7 @@ class _Problem:
         names, counts = self.likelihood.parameters, self.population.order_counts
         values = gradients = hessians = 0.0
         for sign, factors, offset in self.likelihood.gamma_terms(counts):
-            inner = np.column_stack([np.broadcast_to(factors.get(n, 0), counts.shape) for n in names])
+            inner = np.column_stack([np.full_like(counts, factors.get(name, 0)) for name in names])
             value, slope, bend = _log_gamma(inner @ self.point + offset)
             values += sign * value
             gradients += sign * slope[:, None] * inner

@@ -7,6 +7,7 @@ its cost independent of the number of customers.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -49,8 +50,9 @@ class Forecast:
         cls, model: PurchaseModel, months: int, rate: float, month_length: float = WEEKS_PER_MONTH
     ) -> "Forecast":
         """Each month's orders divided by ``(1 + rate) ** month``, summed by parts."""
-        factors = [(1 + rate) ** -month for month in range(1, months + 1)] + [0.0]
-        return cls(model, {(i + 1) * month_length: factors[i] - factors[i + 1] for i in range(months)})
+        factors = [(1 + rate) ** -month for month in range(1, months + 1)]
+        drops = [now - later for now, later in pairwise([*factors, 0.0])]
+        return cls(model, {month * month_length: drop for month, drop in enumerate(drops, 1)})
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,9 @@ class Valuation:
         discounted = Forecast.discounted_orders(
             self.purchases, self.months, self.discount_rate, self.month_length
         )
-        orders = with_forecasts(features, {**self._order_forecasts(horizons), "_orders": discounted})
-        valued = self.with_order_value(orders).selectExpr("*", "_orders * exp_average_value AS clv")
-        return valued.drop("_orders")
+        forecasts = {**self._order_forecasts(horizons), "_orders": discounted}
+        valued = self.with_order_value(with_forecasts(features, forecasts))
+        return valued.selectExpr("* EXCEPT (_orders)", "_orders * exp_average_value AS clv")
 
     def _order_forecasts(self, horizons: Sequence[str]) -> dict[str, Forecast]:
         return {name: Forecast.orders(self.purchases, HORIZON_WEEKS[name]) for name in horizons}

@@ -9,19 +9,20 @@ Two approximations each cost well under a percentage point of coverage: Paulson'
 of the F distribution, and discounting every order by the customer's mean discount factor.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
 from patronage.models.forecasts import PROFILE, Valuation, spread_profiles
 from patronage.operators.lookups import join_lookup
+from patronage.operators.shaping import with_bisected
 
 # Eight in ten customers are expected between the outer two.
 LEVELS = {"clv_low": 0.1, "clv_median": 0.5, "clv_high": 0.9}
 
-_GRID_STEPS = 64
+_GRID_STEPS = 62
 
 
 def with_value_range(
@@ -38,13 +39,21 @@ def with_value_range(
         "1 - _alive * _any_order AS p_no_order",
         "try_divide(clv, _alive * _mean_spend) * _reach AS _top",
     )
-    for name, level in levels.items():
-        beyond = literal(1 - level)
-        step = f"size(filter(_tail, chance -> chance * _alive > {beyond})) AS _i"
-        between = f"(_tail[_i - 1] - {beyond} / _alive) / (_tail[_i - 1] - coalesce(get(_tail, _i), 0))"
-        value = f"if(_i = 0, 0, _top * pow((_i - 1 + {between}) / {_GRID_STEPS}, 3))"
-        customers = customers.selectExpr("*", step).withColumn(name, F.expr(value)).drop("_i")
-    return customers.drop("_alive", "_any_order", "_mean_spend", "_reach", "_tail", "_top")
+
+    def not_reached(level: float) -> Callable[[str], str]:
+        return lambda index: f"_tail[{index} - 1] * _alive > {literal(1 - level)}"
+
+    def interpolated(index: str, level: float) -> Column:
+        above, below = f"_tail[{index} - 1]", f"coalesce(get(_tail, {index}), 0)"
+        steps = f"{index} - 1 + ({above} - {literal(1 - level)} / _alive) / ({above} - {below})"
+        return F.expr(f"if({index} = 0, 0, pow(({steps}) / {_GRID_STEPS}, 3)) * _top")
+
+    tests = {name: not_reached(level) for name, level in levels.items()}
+    return (
+        with_bisected(customers, _GRID_STEPS + 1, tests)
+        .withColumns({name: interpolated(name, level) for name, level in levels.items()})
+        .drop("_alive", "_any_order", "_mean_spend", "_reach", "_tail", "_top")
+    )
 
 
 def _order_chances(profiles: DataFrame, valuation: Valuation) -> DataFrame:
@@ -81,7 +90,7 @@ def _order_chances(profiles: DataFrame, valuation: Valuation) -> DataFrame:
 
 
 def _spend_tails(orders: DataFrame, valuation: Valuation) -> DataFrame:
-    """``_tail[i]``: the chance of spending more than ``_reach * (i / steps) ** 3`` typical orders."""
+    """``_tail[i]``: the chance of spending over ``_reach * (i / steps) ** 3`` typical orders."""
     p, q = literal(valuation.spend.p), literal(valuation.spend.q)
     certainty = f"({p} * frequency + {q})"
     grid = (

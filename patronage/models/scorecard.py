@@ -28,7 +28,7 @@ def segments_and_features(customers: DataFrame, as_of: date) -> DataFrame:
 
 
 def scorecard(customers: DataFrame, as_of: date, valuation: Valuation) -> DataFrame:
-    """Uncapped RFM metrics and segment, with forecasts that are null where the models can't apply."""
+    """Uncapped RFM metrics and segment, with forecasts for those whom the models fit."""
     features = blank_unfit(segments_and_features(customers, as_of))
     return with_tiers(valuation.with_value(features, _HORIZONS)).selectExpr(
         CUSTOMER,

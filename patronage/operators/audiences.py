@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
 from patronage.functions.text import contains_any
-from patronage.operators.lookups import join_lookup
+from patronage.operators.lookups import Lookup
 from patronage.operators.shaping import inline_sql, where_derived
 from patronage.schema import CUSTOMER, INTERESTS
 from patronage.sources.scratch import materialize
 
 _CAMPAIGNS_PER_SCAN = 64
+_SHORT_WORD_LIST = 8
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,15 @@ MEN_CHILDREN = Audience(("hibernating", "cant_loose", "new_customers"), ("COCUK"
 
 def campaign_members(segmented: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every row of ``segmented`` once for each campaign that targets it, in a single scan."""
-    targets = campaigns.selectExpr(
-        "campaign_id",
-        "filter(interest_words, word -> word != '') AS _words",
-        "explode(array_distinct(target_segments)) AS segment",
+    targets = Lookup(
+        campaigns.where("interest_words IS NOT NULL").selectExpr(
+            "campaign_id",
+            "filter(interest_words, word -> word != '') AS _words",
+            "explode(array_distinct(target_segments)) AS segment",
+        )
     )
-    candidates = join_lookup(segmented, targets, ["segment"], "left")
-    interested = f"exists(_words, word -> contains({INTERESTS}, word))"
-    return where_derived(candidates, interested).drop("_words")
+    candidates = targets.attach_to(segmented, ["segment"], "left")
+    return where_derived(candidates, _holds_a_word(targets)).drop("_words")
 
 
 def campaign_overlap(segmented: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -101,3 +103,11 @@ def audience_changes(old_members: DataFrame, new_members: DataFrame) -> DataFram
         .agg(F.expr("CASE sum(step) WHEN 1 THEN 'add' WHEN -1 THEN 'remove' END AS delta_type"))
         .where("delta_type IS NOT NULL")
     )
+
+
+def _holds_a_word(targets: Lookup) -> str:
+    """Short lists are tested word by word, as ``exists`` does not run as generated code."""
+    lists = None if targets.local is None else targets.local["_words"].to_pylist()
+    if lists is None or any(len(words) > _SHORT_WORD_LIST for words in lists):
+        return f"exists(_words, word -> contains({INTERESTS}, word))"
+    return " OR ".join(f"contains({INTERESTS}, get(_words, {i}))" for i in range(_SHORT_WORD_LIST))

@@ -8,10 +8,11 @@ segments. Spark's own estimator cannot be given a start, so each step is one agg
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sql_text import constant, literal
+from patronage.functions.sql_text import literal
 from patronage.operators.rfm import METRICS
 from patronage.operators.shaping import where_derived
 from patronage.sources.scratch import materialize
@@ -21,12 +22,16 @@ log = logging.getLogger(__name__)
 Centres = Sequence[Sequence[float]]
 
 _AXES = tuple(f"_{metric}" for metric in METRICS)
-_MEAN_POINT = f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS centre"
+_MAX_STEPS = 200
 _SAME_POINT = 1e-20
 
+# The starting grid: quarters of a deviation, out to four deviations on either side.
+_GRID_STEP = 0.25
+_GRID_REACH = 16
+
 
 def with_clusters(
-    segmented: DataFrame, clusters: int = 10, restless_share: float = 0.015, max_steps: int = 200
+    segmented: DataFrame, clusters: int = 10, restless_share: float = 0.01
 ) -> DataFrame:
     """Add ``cluster_id`` to the customers whose three metrics are all at least zero.
 
@@ -36,21 +41,20 @@ def with_clusters(
     eligible = where_derived(segmented, " AND ".join(f"{metric} >= 0" for metric in METRICS))
     located = _standardised(eligible)
     points = materialize(located.select("segment", *_AXES))
-    seeds = points.groupBy("segment").agg(F.expr(_MEAN_POINT)).collect()
-    centres = sorted(seed.centre for seed in seeds)[:clusters]
+    centres = _starting_centres(points, clusters)
     if not centres:
         return eligible.selectExpr("*", "0 AS cluster_id")
 
     settled, later = centres, centres
-    for step in range(max_steps):
+    for step in range(_MAX_STEPS):
         means, moved = _step(points, settled, later)
-        if len(means) < clusters and (outsider := _farthest_point(points, later)):
+        if len(means) < clusters and (outsider := _farthest_point(points, means)):
             means.append(outsider)
-        elif step and moved <= restless_share:
+        elif step and moved <= restless_share and len(means) == len(later) == len(settled):
             break
         settled, later = later, means
     else:
-        log.warning("The clusters had not settled after %d steps", max_steps)
+        log.warning("The clusters had not settled after %d steps", _MAX_STEPS)
     return _nearest(located, settled, "cluster_id").drop(*_AXES, "_distance")
 
 
@@ -68,24 +72,36 @@ def _standardised(customers: DataFrame) -> DataFrame:
     )
 
 
-def _step(points: DataFrame, earlier: Centres, later: Centres) -> tuple[list[list[float]], float]:
-    """The cluster means under ``later``, and the share of points that moved since ``earlier``.
+def _starting_centres(points: DataFrame, clusters: int) -> Centres:
+    """Move the segment means most of the way on a grid of fixed size, which saves most scans."""
+    grid = [
+        F.expr(f"greatest(-{_GRID_REACH}, least({_GRID_REACH}, floor({axis} / {_GRID_STEP}D)))")
+        for axis in _AXES
+    ]
+    cells = points.groupBy("segment", *grid).agg(*_mean_and_size()).collect()
+    if not cells:
+        return []
+    spots = np.array([cell.centre for cell in cells])
+    sizes = np.array([cell.size for cell in cells])
+    labels = np.unique([str(cell.segment) for cell in cells], return_inverse=True)[1] % clusters
+    for _ in range(_MAX_STEPS):
+        centres = np.array([np.average(spots, 0, sizes * (labels == i)) for i in np.unique(labels)])
+        earlier, labels = labels, ((spots[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if (labels == earlier).all():
+            break
+    return centres.tolist()
 
-    A cluster that was empty under ``earlier`` counts as everything having moved.
-    """
+
+def _step(points: DataFrame, earlier: Centres, later: Centres) -> tuple[list[list[float]], float]:
+    """The cluster means under ``later``, and the share of points that moved since ``earlier``."""
     members = (
         _nearest(_nearest(points, earlier, "earlier"), later, "later")
         .groupBy("later")
-        .agg(
-            F.expr(_MEAN_POINT),
-            F.expr("count(*) AS size"),
-            F.expr("count_if(earlier != later) AS arrivals"),
-        )
+        .agg(*_mean_and_size(), F.expr("count_if(earlier != later) AS arrivals"))
         .collect()
     )
-    all_new = any(cluster.arrivals == cluster.size for cluster in members)
     moved = sum(cluster.arrivals for cluster in members) / sum(cluster.size for cluster in members)
-    return [cluster.centre for cluster in sorted(members)], 1.0 if all_new else moved
+    return [cluster.centre for cluster in sorted(members)], moved
 
 
 def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
@@ -97,17 +113,19 @@ def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
 
 def _nearest(points: DataFrame, centres: Centres, name: str) -> DataFrame:
     """Add the index of the nearest centre as ``name``, and the squared ``_distance`` to it."""
-    cells = {f"{axis}{i}": x for i, centre in enumerate(centres) for axis, x in zip(_AXES, centre)}
-    fields = ", ".join(f"{cell}: double" for cell in cells)
-    distances = ", ".join(
-        " + ".join(f"({axis} - {axis}{i}) * ({axis} - {axis}{i})" for axis in _AXES)
-        for i in range(len(centres))
-    )
-    return (
-        points.drop("_distance")
-        .select("*", F.inline(constant([cells], f"array<struct<{fields}>>")))
-        .selectExpr("*", f"array({distances}) AS _distances")
-        .selectExpr("*", "array_min(_distances) AS _distance")
-        .selectExpr("*", f"int(array_position(_distances, _distance)) - 1 AS {name}")
-        .drop("_distances", *cells)
-    )
+
+    def distance(centre: Sequence[float]) -> str:
+        gaps = [f"({axis} - {literal(x)})" for axis, x in zip(_AXES, centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    measured = points.selectExpr("*", f"array({', '.join(map(distance, centres))}) AS _distances")
+    nearest = {
+        "_distance": F.expr("array_min(_distances)"),
+        name: F.expr("int(array_position(_distances, array_min(_distances))) - 1"),
+    }
+    return measured.withColumns(nearest).drop("_distances")
+
+
+def _mean_and_size() -> list[Column]:
+    means = ", ".join(f"avg({axis})" for axis in _AXES)
+    return [F.expr(f"array({means}) AS centre"), F.expr("count(*) AS size")]

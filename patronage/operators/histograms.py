@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.cleaning import finite
 from patronage.functions.sql_text import literal
 from patronage.operators.quantiles import distributions, percents
+from patronage.operators.shaping import with_bisected
 
 _WHISKER_REACH = 1.5
 
@@ -72,10 +73,9 @@ def _count_in_bins(values: DataFrame, low: float, high: float, bins: int) -> Dat
     def edge(index: str) -> str:
         return f"if({index} = {bins}, {literal(high)}, {start} + ({index}) * {step})"
 
-    # Division can miss by one bin next to an edge, so the reported edges have the last word.
-    guessed = values.selectExpr("value", f"least(int((value - {start}) / {step}) + 1, {bins}) AS i")
-    correction = f"int(value >= {edge('i')} AND i < {bins}) - int(value < {edge('i - 1')})"
-    filled = guessed.selectExpr(f"i + {correction} AS bin_no", "1L AS customers")
+    # Dividing by the width can miss a bin through rounding, so values are held against the edges.
+    placed = with_bisected(values, bins - 1, {"passed": lambda index: f"value >= {edge(index)}"})
+    filled = placed.selectExpr("passed + 1 AS bin_no", "1L AS customers")
     empty = values.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("int(id)", "0L")
     counts = filled.unionAll(empty).groupBy("bin_no").agg(F.expr("sum(customers) AS customers"))
     return counts.selectExpr(

@@ -37,7 +37,7 @@ class Intake:
         checked = materialize(check_lines(delivery))
         # A customer's lines agree if their least and greatest are equal; both combine map-side.
         values = f"struct({', '.join(c for c in SUMMARY_COLUMNS if c != CUSTOMER)})"
-        versions = (
+        versions = materialize(
             accepted_lines(checked)
             .groupBy(CUSTOMER)
             .agg(F.expr(f"min({values}) AS least"), F.expr(f"max({values}) AS greatest"))

@@ -6,6 +6,7 @@ is; a large one is joined by shuffle with the frequent keys spread over many tas
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,18 +17,25 @@ from patronage.sources.scratch import materialize
 
 
 class Lookup:
-    """A table that has been computed once and measured.
+    """A table that has been measured, and is then kept for any number of joins.
 
-    ``local`` holds its rows if they are within the broadcast limits, and is None otherwise.
+    ``local`` holds all its rows if they are within the broadcast limits, and is None otherwise.
     """
 
-    def __init__(self, frame: DataFrame):
-        spark = frame.sparkSession
+    def __init__(self, source: DataFrame):
+        spark = source.sparkSession
         max_rows = BROADCAST_MAX_ROWS.get(spark)
-        probe = frame.limit(max_rows + 1).toArrow()
+        probe = source.limit(max_rows + 1).toArrow()
         fits = probe.num_rows <= max_rows and probe.nbytes <= BROADCAST_MAX_BYTES.get(spark)
         self.local: pa.Table | None = probe if fits else None
-        self.frame = spark.createDataFrame(probe, frame.schema) if fits else materialize(frame)
+        self._source = source
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The whole table, whatever its size."""
+        if self.local is None:
+            return materialize(self._source)
+        return self._source.sparkSession.createDataFrame(self.local, self._source.schema)
 
     def attach_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts``, on the left, to this table. ``how`` is inner, left, semi or anti."""

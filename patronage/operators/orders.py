@@ -20,6 +20,7 @@ from patronage.schema import (
     FIRST_ORDER,
     INTERESTS,
     LAST_ORDER,
+    MINOR_UNITS,
     OFFLINE_ORDERS,
     OFFLINE_SPEND,
     ONLINE_ORDERS,
@@ -29,7 +30,6 @@ from patronage.schema import (
     TOTALS,
 )
 
-MINOR_UNITS = 1000
 INTEREST_DAYS = 365
 IS_OFFLINE = f"{CHANNEL} <=> {literal(STORE_CHANNEL)}"
 
@@ -38,7 +38,9 @@ _SPEND_TOLERANCE = 0.5 / MINOR_UNITS
 
 def paid_orders(order_log: DataFrame) -> DataFrame:
     """Orders with a buyer, a time and a positive amount: no refunds or exchanges. Replays stay."""
-    return order_log.where(f"{CUSTOMER} IS NOT NULL AND ordered_at IS NOT NULL AND amount_minor > 0")
+    return order_log.where(
+        f"{CUSTOMER} IS NOT NULL AND ordered_at IS NOT NULL AND amount_minor > 0"
+    )
 
 
 def sales(order_log: DataFrame, *columns: str) -> DataFrame:
@@ -70,7 +72,8 @@ def purchases(
         sales(ordered_between(order_log, since, until), CUSTOMER, "amount_minor")
         .groupBy(CUSTOMER)
         .agg(
-            F.expr("count(*) AS sale_count"), F.expr(f"sum(amount_minor) / {MINOR_UNITS} AS revenue")
+            F.expr("count(*) AS sale_count"),
+            F.expr(f"sum(amount_minor) / {MINOR_UNITS} AS revenue"),
         )
     )
 

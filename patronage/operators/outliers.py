@@ -114,7 +114,9 @@ def _capped(value: str, low: str, up: str) -> str:
 
 
 def _cap(frame: DataFrame, limits: Mapping[str, tuple[str, str]]) -> DataFrame:
-    beyond = " OR ".join(f"{quoted(c)} NOT BETWEEN {low} AND {up}" for c, (low, up) in limits.items())
+    beyond = " OR ".join(
+        f"{quoted(column)} NOT BETWEEN {low} AND {up}" for column, (low, up) in limits.items()
+    )
     capped = {column: F.expr(_capped(quoted(column), *pair)) for column, pair in limits.items()}
     return with_finite_numbers(frame).withColumns(
         {**capped, "was_capped": F.expr(f"coalesce({beyond}, false)")}

@@ -48,10 +48,11 @@ def unreadable_dates(frame: DataFrame, time_columns: Sequence[str] = TIME_COLUMN
     lost = frame.select(
         [(F.col(quoted(c)).isNotNull() & parsed.isNull()).alias(c) for c, parsed in parsers.items()]
     )
-    return summary_rows(
-        lost,
-        [{"column_name": literal(c), "unreadable_count": f"count_if({quoted(c)})"} for c in parsers],
-    )
+    rows = [
+        {"column_name": literal(column), "unreadable_count": f"count_if({quoted(column)})"}
+        for column in parsers
+    ]
+    return summary_rows(lost, rows)
 
 
 def default_analysis_date(customers: DataFrame) -> date:

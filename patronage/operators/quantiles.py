@@ -143,7 +143,7 @@ def grouped_quantiles(
     runs = located.frame.groupBy(*keys).agg(
         F.expr("collect_list(struct(measure, total, before, size, low, stem)) AS runs")
     )
-    fractions = ", ".join(f"named_struct('n', {f.numerator}L, 'd', {f.denominator}L)" for f in levels)
+    fractions = ", ".join(f"struct({f.numerator}L AS n, {f.denominator}L AS d)" for f in levels)
 
     def at_levels(measure: int) -> str:
         def run_at(offset: int) -> str:

@@ -80,7 +80,9 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(frame, keys, order, "max_by")
 
 
-def _one_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     """Unlike a window, an aggregate also picks on the map side, so a busy key cannot pile up."""
     fields = ", ".join(quoted(column) for column in frame.columns if column not in keys)
     picked = F.expr(f"{pick}(struct({fields}), struct({', '.join(map(quoted, order))})) AS _row")

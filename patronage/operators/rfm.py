@@ -22,7 +22,7 @@ from patronage.operators.quantiles import (
     distributions,
     grouped_quantiles,
 )
-from patronage.schema import CUSTOMER, LAST_ORDER
+from patronage.schema import CUSTOMER, LAST_ORDER, MINOR_UNITS
 
 QUINTILES = 5
 METRICS = ("recency", "frequency", "monetary")
@@ -44,14 +44,21 @@ SEGMENT_PATTERNS = {
     "5[45]": "champions",
 }
 
-# Order counts tie so heavily that quintiles can only be cut inside the ties.
-_TIEBREAKS = {"frequency": CUSTOMER}
 
+def segment_customers(customers: DataFrame, as_of: Moment, tiebreak: str = CUSTOMER) -> DataFrame:
+    """Add metrics, exact scores and the segment to a raw or prepared customer summary.
 
-def segment_customers(customers: DataFrame, as_of: Moment) -> DataFrame:
-    """Add metrics, exact scores and the segment to a raw or prepared customer summary."""
+    Order counts tie so heavily that their quintiles must be cut inside the ties. Equal counts
+    are ranked by the text column ``tiebreak``, in byte order.
+    """
     metrics = with_metrics(customers, as_of)
-    return Quintiles.of(metrics).checked().score(metrics)
+    return Quintiles.of(metrics, tiebreak).checked().score(metrics)
+
+
+def with_spend_order(customers: DataFrame) -> DataFrame:
+    """Add ``spend_order``, a tie-break that puts higher spend first and then goes by id."""
+    falling = f"coalesce(hex({2**62}L - bigint(rint(total_value * {MINOR_UNITS}))), 'unknown')"
+    return prepare(customers).selectExpr("*", f"{falling} || {CUSTOMER} AS spend_order")
 
 
 def with_metrics(customers: DataFrame, as_of: Moment) -> DataFrame:
@@ -72,14 +79,17 @@ class Quintiles:
     metrics: Mapping[str, Distribution]
 
     @classmethod
-    def of(cls, metrics: DataFrame, rank_error: float = 0.0) -> "Quintiles":
+    def of(
+        cls, metrics: DataFrame, tiebreak: str | None = CUSTOMER, rank_error: float = 0.0
+    ) -> "Quintiles":
         """Locate them exactly, or in fewer scans to within a ``rank_error`` share of the rows."""
-        return cls(distributions(metrics, METRICS, bin_edges(QUINTILES), _TIEBREAKS, rank_error))
+        tiebreaks = {"frequency": tiebreak} if tiebreak else {}
+        return cls(distributions(metrics, METRICS, bin_edges(QUINTILES), tiebreaks, rank_error))
 
     def checked(self) -> "Quintiles":
-        """Raise ``QuantileEdgeError`` if recency or spend is too uniform for five scores."""
+        """Raise ``QuantileEdgeError`` if the base is too small or too uniform for five scores."""
         for found in self.metrics.values():
-            if not found.tiebreak:
+            if found.count < 2 or not found.tiebreak:
                 found.require_distinct_edges(QUINTILES)
         return self
 
@@ -98,12 +108,13 @@ class Quintiles:
 def score_within(metrics: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Score customers against their own group. Below two values a group's scores are null."""
     inner_levels = bin_edges(QUINTILES)[1:-1]
-    levels = grouped_quantiles(metrics, groups, METRICS, inner_levels, _TIEBREAKS)
+    tiebreaks = {"frequency": CUSTOMER}
+    levels = grouped_quantiles(metrics, groups, METRICS, inner_levels, tiebreaks)
 
     def bin_number(metric: str) -> Column:
         at = [f"{metric}_levels[{i}]" for i in range(len(inner_levels))]
         cuts = [(f"{level}.value", f"{level}.key") for level in at]
-        number = bin_number_sql(metric, cuts, _TIEBREAKS.get(metric))
+        number = bin_number_sql(metric, cuts, tiebreaks.get(metric))
         return F.expr(f"CASE WHEN {at[0]}.count > 1 THEN {number} END")
 
     joined = join_lookup(metrics, levels, groups, "left")

@@ -28,11 +28,8 @@ def mean_metrics(customers: DataFrame, by: str = "segment") -> DataFrame:
 
 def score_bands(scored: DataFrame, edges: Mapping[str, Sequence[float | None]]) -> DataFrame:
     """What each score means: its holders, the values they span and its edges. Always 15 rows."""
-    held = scored.selectExpr(
-        inline_sql(
-            [{"metric": literal(m), "score": f"{m}_score", "value": f"double({m})"} for m in METRICS]
-        )
-    )
+    rows = [{"metric": literal(m), "score": f"{m}_score", "value": f"double({m})"} for m in METRICS]
+    held = scored.selectExpr(inline_sql(rows))
     spans = held.groupBy("metric", "score").agg(
         F.expr("count(*) AS customers"),
         F.expr("min(value) AS min_value"),

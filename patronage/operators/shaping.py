@@ -1,6 +1,6 @@
 """Small reshaping steps that the other operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +35,24 @@ def share(count: str, *within: str) -> Column:
     return F.expr(f"{quoted(count)} / sum({quoted(count)}) OVER ({partition})")
 
 
+def with_bisected(
+    frame: DataFrame, size: int, tests: Mapping[str, Callable[[str], str]]
+) -> DataFrame:
+    """Add for each name the last index from 1 to ``size`` that passes its test, or 0 if none does.
+
+    A test turns the SQL of an index into a condition that, once false, stays false further on.
+    The bisection is unrolled, so unlike a search with ``filter`` it runs as generated code.
+    """
+    found = frame.withColumns({name: F.lit(0) for name in tests})
+    for power in reversed(range(size.bit_length())):
+        steps = {}
+        for name, test in tests.items():
+            index = f"({name} + {2**power})"
+            steps[name] = F.expr(f"if({index} <= {size} AND {test(index)}, {index}, {name})")
+        found = found.withColumns(steps)
+    return found
+
+
 def where_derived(frame: DataFrame, condition: str) -> DataFrame:
     """Filter on costly derived columns, computing each of them only once.
 

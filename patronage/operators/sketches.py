@@ -21,13 +21,13 @@ def approx_percentiles(
     frame: DataFrame, columns: Sequence[str], percentiles: Sequence[int], rank_error: float = 0.0005
 ) -> DataFrame:
     """Percentiles from a single scan, each within ``rank_error`` of its rank."""
-    levels = ", ".join(literal(percent / 100) for percent in percentiles)
+    levels = f"array({', '.join(literal(percent / 100) for percent in percentiles)})"
     accuracy = math.ceil(1 / rank_error)
     rows = [
         {
             "column_name": literal(column),
             "value_count": f"count({quoted(column)})",
-            "estimates": f"percentile_approx(double({quoted(column)}), array({levels}), {accuracy})",
+            "estimates": f"percentile_approx(double({quoted(column)}), {levels}, {accuracy})",
         }
         for column in columns
     ]

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.orders import MINOR_UNITS
-from patronage.schema import CUSTOMER
+from patronage.schema import CUSTOMER, MINOR_UNITS
 
 SILENCE_DAYS = 90
 

@@ -23,7 +23,8 @@ def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments where customers next to a quintile boundary may fall on either side."""
     metrics = with_metrics(inputs.customers(spark, data_dir), inputs.ANALYSIS_DATE)
-    return Quintiles.of(metrics, BOUNDARY_ERROR).score(metrics).select(CUSTOMER, *RFM_COLUMNS)
+    quintiles = Quintiles.of(metrics, rank_error=BOUNDARY_ERROR)
+    return quintiles.score(metrics).select(CUSTOMER, *RFM_COLUMNS)
 
 
 def approx_clv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,14 @@ _TOPICS = (
     approximate,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: member
-    for topic in _TOPICS
-    for name, member in vars(topic).items()
-    if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
-}
+
+def queries_in(topic: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that a module of queries defines."""
+    return {
+        name: member
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
+    }
+
+
+QUERIES = {name: query for topic in _TOPICS for name, query in queries_in(topic).items()}

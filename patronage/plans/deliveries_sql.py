@@ -20,7 +20,8 @@ _SPLIT = f"""split AS (
     SELECT * FROM split LEFT JOIN headers USING (file_name) WHERE line_no != 1)"""
 
 CHECKED = f"""{_SPLIT}, texts AS (
-    SELECT *, {", ".join(f"fields[list_position(names, '{c}')] AS {c}" for c in _COLUMNS)} FROM lines
+    SELECT *, {", ".join(f"fields[list_position(names, '{c}')] AS {c}" for c in _COLUMNS)}
+    FROM lines
 ), checked AS (
     SELECT * REPLACE ({", ".join(f"try_cast({c} AS DOUBLE) AS {c}" for c in AMOUNTS)},
                       {", ".join(f"{real_date(c)} AS {c}" for c in _DATES)}),

@@ -27,7 +27,8 @@ def rank_bin(bins: int, value: str, within: str = "1", tiebreak: str = "") -> st
     population = f"PARTITION BY {within}, {value} IS NULL"
     rank = f"rank() OVER ({population} ORDER BY {value}{tiebreak})"
     count = f"count({value}) OVER ({population})"
-    return f"CASE WHEN {count} > 1 THEN greatest(1, ceil({bins} * ({rank} - 1) / ({count} - 1)))::INT END"
+    number = f"greatest(1, ceil({bins} * ({rank} - 1) / ({count} - 1)))"
+    return f"CASE WHEN {count} > 1 THEN {number}::INT END"
 
 
 def prepared(source: str) -> str:
@@ -99,7 +100,8 @@ def capped(source: str) -> str:
     )
     beyond = " OR ".join([*below.values(), *above.values()])
     return f"""
-    SELECT * REPLACE ({values}), coalesce({beyond}, false) AS was_capped FROM ({prepared(source)})"""
+    SELECT * REPLACE ({values}), coalesce({beyond}, false) AS was_capped
+    FROM ({prepared(source)})"""
 
 
 def features(source: str, as_of: str) -> str:
@@ -178,7 +180,8 @@ SALES = """sales AS (
     SELECT DISTINCT * FROM order_log
     WHERE master_id IS NOT NULL AND ordered_at IS NOT NULL AND amount_minor > 0)"""
 
-_SUMMARY = f"master_id, order_channel, first_order_date, last_order_date, {FINITE_AMOUNTS}, {INTERESTS}"
+_SUMMARY = f"""
+    master_id, order_channel, first_order_date, last_order_date, {FINITE_AMOUNTS}, {INTERESTS}"""
 
 UPDATED = f"""winners AS (
     SELECT * FROM summary_updates

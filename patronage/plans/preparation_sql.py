@@ -74,7 +74,8 @@ SELECT master_id, (last_order_date - first_order_date)::INT AS active_days,
 FROM prepared"""
 
 DAYS_TO_WEEKS = f"""
-SELECT master_id, active_days / 7 AS active_weeks, age_days / 7 AS age_weeks FROM ({DAYS_BETWEEN})"""
+SELECT master_id, active_days / 7 AS active_weeks, age_days / 7 AS age_weeks
+FROM ({DAYS_BETWEEN})"""
 
 AVERAGE_ORDER_VALUE = f"""
 WITH {PREPARED}

@@ -98,7 +98,8 @@ FROM prepared"""
 
 DISTINCT_CUSTOMERS = "SELECT count(DISTINCT master_id) AS customers FROM customer_summary"
 
-LATEST_ORDER_DATE = f"WITH {PREPARED} SELECT max(last_order_date) AS latest_order_date FROM prepared"
+LATEST_ORDER_DATE = f"""
+WITH {PREPARED} SELECT max(last_order_date) AS latest_order_date FROM prepared"""
 
 NUMERIC_PERCENTILES = _described(
     [*AMOUNTS, "total_order", "total_value", "recency"], (1, 5, 25, 50, 75, 90, 95, 96, 97, 98, 99)
@@ -117,11 +118,15 @@ def _as_date(day: str) -> str:
     return f"DATE '1970-01-01' + floor({day})::INT"
 
 
+_DATE_QUARTILES = ", ".join(
+    f"{_as_date(percentile('d', p / 100))} AS p{p}_date" for p in _QUARTILES
+)
+
 DATE_COLUMN_SUMMARY = stacked(
     [
         f"""SELECT '{c}' AS column_name, count(d) AS value_count,
                    count({c}) - count(d) AS unreadable_count, {_as_date("min(d)")} AS min_date,
-                   {", ".join(f"{_as_date(percentile('d', p / 100))} AS p{p}_date" for p in _QUARTILES)},
+                   {_DATE_QUARTILES},
                    {_as_date("max(d)")} AS max_date, {_as_date("avg(d)")} AS mean_date
             FROM (SELECT {c}, {real_date(c)} - DATE '1970-01-01' AS d FROM customer_summary)"""
         for c in ("first_order_date", "last_order_date")

@@ -36,11 +36,8 @@ def customer_global_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         "orders_position": "-total_order",
         "frequency_rank": "total_order",
     }
-    entries = _totals(spark, data_dir).selectExpr(
-        CUSTOMER,
-        *TOTALS,
-        inline_sql([{"ranking": literal(name), "sort_key": key} for name, key in sort_keys.items()]),
-    )
+    rankings = [{"ranking": literal(name), "sort_key": key} for name, key in sort_keys.items()]
+    entries = _totals(spark, data_dir).selectExpr(CUSTOMER, *TOTALS, inline_sql(rankings))
     order = [F.asc_nulls_last("sort_key"), CUSTOMER]
     return (
         with_position(entries, order, "position", groups=["ranking"])

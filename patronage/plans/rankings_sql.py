@@ -30,7 +30,8 @@ SELECT master_id, total_order, total_value,
        row_number() OVER (ORDER BY total_value DESC NULLS LAST, master_id) AS spend_position,
        row_number() OVER (ORDER BY total_order DESC NULLS LAST, master_id) AS orders_position,
        CASE WHEN total_order IS NOT NULL
-            THEN row_number() OVER (ORDER BY total_order NULLS LAST, master_id) END AS frequency_rank
+            THEN row_number() OVER (ORDER BY total_order NULLS LAST, master_id)
+       END AS frequency_rank
 FROM prepared"""
 
 RANK_FIRST = f"""

@@ -30,14 +30,15 @@ def _band(metric: str, score: int) -> str:
     holders = f"FILTER ({metric}_score = {score})"
     return f"""
     SELECT '{metric}' AS metric, {score} AS score, count(*) {holders} AS customers,
-           min({metric}::DOUBLE) {holders} AS min_value, max({metric}::DOUBLE) {holders} AS max_value,
+           min({metric}::DOUBLE) {holders} AS min_value,
+           max({metric}::DOUBLE) {holders} AS max_value,
            quantile_cont({metric}::DOUBLE, {(upper - 1) / 5}) AS lower_edge,
            quantile_cont({metric}::DOUBLE, {upper / 5}) AS upper_edge
     FROM rfm"""
 
 
 RFM_SCORE_BANDS = f"WITH {RFM} " + stacked(
-    [_band(metric, score) for metric in ("recency", "frequency", "monetary") for score in range(1, 6)]
+    [_band(m, score) for m in ("recency", "frequency", "monetary") for score in range(1, 6)]
 )
 
 RF_CELL_COUNTS = f"""

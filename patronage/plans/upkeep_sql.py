@@ -17,7 +17,8 @@ _ONLINE = "FILTER (sales.order_channel IS DISTINCT FROM 'store')"
 _OFFLINE = "FILTER (sales.order_channel = 'store')"
 _TOTALS = f"""
     min(ordered_at)::DATE AS first_order_date, max(ordered_at)::DATE AS last_order_date,
-    (count(*) {_ONLINE})::DOUBLE AS {ONLINE_ORDERS}, (count(*) {_OFFLINE})::DOUBLE AS {OFFLINE_ORDERS},
+    (count(*) {_ONLINE})::DOUBLE AS {ONLINE_ORDERS},
+    (count(*) {_OFFLINE})::DOUBLE AS {OFFLINE_ORDERS},
     coalesce(sum(amount_minor) {_OFFLINE}, 0) / 1000 AS {OFFLINE_SPEND},
     coalesce(sum(amount_minor) {_ONLINE}, 0) / 1000 AS {ONLINE_SPEND}"""
 
@@ -44,7 +45,8 @@ WITH {PREPARED}, {SALES}, added AS (
     SELECT master_id, {_TOTALS} FROM sales WHERE ordered_at >= TIMESTAMP '2021-05-31'
     GROUP BY master_id)
 SELECT coalesce(kept.master_id, added.master_id) AS master_id,
-       if(kept.master_id IS NULL, added.first_order_date, kept.first_order_date) AS first_order_date,
+       if(kept.master_id IS NULL, added.first_order_date, kept.first_order_date)
+           AS first_order_date,
        greatest(kept.last_order_date, added.last_order_date) AS last_order_date, {_MERGED_AMOUNTS},
        CASE WHEN kept.master_id IS NULL THEN 'inserted'
             WHEN added.master_id IS NULL THEN 'unchanged' ELSE 'updated' END AS merge_action

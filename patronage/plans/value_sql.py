@@ -22,9 +22,11 @@ FROM valued"""
 
 EXPECTED_ORDER_VALUE = f"""
 WITH {FEATURES}
-SELECT customer_id, frequency, monetary_cltv_avg, {ORDER_VALUE} AS exp_average_value FROM features"""
+SELECT customer_id, frequency, monetary_cltv_avg, {ORDER_VALUE} AS exp_average_value
+FROM features"""
 
-CUSTOMER_LIFETIME_VALUE = f"WITH {VALUED} SELECT customer_id, exp_average_value, clv, tier FROM valued"
+CUSTOMER_LIFETIME_VALUE = f"""
+WITH {VALUED} SELECT customer_id, exp_average_value, clv, tier FROM valued"""
 
 CLV_TIER_SUMMARY = f"""
 WITH {VALUED}
@@ -33,7 +35,8 @@ FROM (SELECT unnest(['A', 'B', 'C', 'D']) AS tier) LEFT JOIN valued USING (tier)
 
 TOP_CUSTOMERS_BY_CLV = f"""
 WITH {VALUED}
-SELECT row_number() OVER (ORDER BY clv DESC, customer_id)::INT AS top_position, {_FEATURES}, clv, tier
+SELECT row_number() OVER (ORDER BY clv DESC, customer_id)::INT AS top_position,
+       {_FEATURES}, clv, tier
 FROM valued QUALIFY top_position <= 20"""
 
 FORECAST_RANKINGS = f"WITH {VALUED} " + stacked(
@@ -76,7 +79,8 @@ WITH {FEATURES}, scenarios AS (
     SELECT horizon_months, unnest([0, 1, 2]) AS discount_percent
     FROM (SELECT unnest([1, 3, 6, 12, 24]) AS horizon_months)
 ), per_customer AS (
-    SELECT horizon_months, discount_percent, sum(gain / pow(1 + discount_percent / 100, month)) AS clv
+    SELECT horizon_months, discount_percent,
+           sum(gain / pow(1 + discount_percent / 100, month)) AS clv
     FROM scenarios LEFT JOIN ({monthly_values("features", "customer_id", 24)})
          ON month <= horizon_months
     GROUP BY horizon_months, discount_percent, customer_id)

@@ -17,3 +17,5 @@ SUMMARY_COLUMNS = (CUSTOMER, CHANNEL, *ORDER_DATES, *AMOUNTS, INTERESTS)
 
 # The only channel whose orders count as offline.
 STORE_CHANNEL = "store"
+# The order log counts money in thousandths of the currency.
+MINOR_UNITS = 1000

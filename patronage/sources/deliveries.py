@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.sql_text import literal
 from patronage.operators.lookups import Lookup
 from patronage.sources.folders import Folder
-from patronage.sources.tables import FILES_PER_BATCH
+from patronage.sources.tables import FILES_PER_BATCH, file_stream
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,8 @@ class Delivery:
     @classmethod
     def from_numbered_lines(cls, numbered: DataFrame) -> "Delivery":
         """Files kept in a table of ``file_name``, ``line_no`` from 1 and ``line_text``."""
-        return cls(*(numbered.where(test).drop("line_no") for test in ("line_no = 1", "line_no != 1")))
+        headers, lines = numbered.where("line_no = 1"), numbered.where("line_no != 1")
+        return cls(headers.drop("line_no"), lines.drop("line_no"))
 
     @classmethod
     def from_scan(cls, scan: DataFrame) -> "Delivery":
@@ -51,19 +52,21 @@ def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of files as they arrive in a folder. A batch always holds whole files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would skip a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(spark, files_per_batch)
     return _located(reader.text(folder, recursiveFileLookup=True), folder)
 
 
-def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Well-formed CSV files of one layout, with inferred numbers and dates left as text."""
+def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Well-formed CSV files of one layout, with inferred numbers and dates left as text.
+
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    """
     never = "'no dates'"
     return spark.read.csv(
         path,
         header=True,
         escape='"',
+        multiLine=multi_line,
         inferSchema=True,
         enforceSchema=False,
         dateFormat=never,
@@ -84,7 +87,7 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     path = "_metadata.file_path"
     below = f"if(startswith({path}, {literal(root)}), substring({path}, {len(root) + 1}), {path})"
     return text.selectExpr(
-        f"{below} AS file_name",
+        f"url_decode(replace({below}, '+', '%2B')) AS file_name",
         "value AS line_text",
         "_metadata.file_block_start = 0 AS in_first_block",
     )

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from patronage.schema import AMOUNTS, SUMMARY_COLUMNS
 
@@ -45,8 +46,10 @@ def stream_table(
     """A table as a stream of its files, those that arrive later included."""
     # Spelled as a glob, the path may name a single file as well as a folder.
     parent = re.sub(r"([\\{}\[\]*?])", r"\\\1", data_dir)
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{parent}/{{{name}.parquet}}")
-    )
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
+    return reader.parquet(f"{parent}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, skips none for being old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

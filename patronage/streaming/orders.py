@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
-from patronage.operators.orders import IS_OFFLINE, MINOR_UNITS, ordered_between, paid_orders, sales
+from patronage.operators.orders import IS_OFFLINE, ordered_between, paid_orders, sales
 from patronage.operators.ranking import first_per_key, last_per_key
 from patronage.operators.rfm import segment_customers
 from patronage.operators.shaping import where_derived
 from patronage.operators.spells import merge_spells, spell_pieces, spell_report
-from patronage.schema import CHANNEL, CUSTOMER, LAST_ORDER
+from patronage.schema import CHANNEL, CUSTOMER, LAST_ORDER, MINOR_UNITS
 from patronage.sources.stored import StoredTable
 from patronage.streaming.sinks import BatchTable, run_stream
 
@@ -58,7 +58,8 @@ def keep_daily_channel_sales(
             F.expr(f"count_if({is_late}) AS late_sales"),
         )
     )
-    return _keep_aggregate(days, ["order_day", CHANNEL], output_dir, "daily_channel_sales", interval)
+    keys = ["order_day", CHANNEL]
+    return _keep_aggregate(days, keys, output_dir, "daily_channel_sales", interval)
 
 
 def keep_reactivations(
@@ -98,7 +99,8 @@ def keep_reactivations(
 
     recent = paid_orders(ordered_between(orders, since=as_of))
     recent = recent.select(CUSTOMER, "order_id", "ordered_at", "amount_minor")
-    return BatchTable(spark, output_dir, "reactivations", earliest).follow(recent, comebacks, interval)
+    table = BatchTable(spark, output_dir, "reactivations", merge=earliest)
+    return table.follow(recent, comebacks, interval)
 
 
 def keep_activity_spells(

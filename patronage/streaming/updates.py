@@ -59,7 +59,8 @@ def score_segments(
     The quintile edges are those of ``snapshot`` at ``as_of`` when the stream first started.
     """
     table = BatchTable(updates.sparkSession, output_dir, "segment_scores")
-    edges = frozen(table, "edges", lambda: Quintiles.of(with_metrics(snapshot, as_of)).edges())
+    base = with_metrics(snapshot, as_of)
+    edges = frozen(table, "edges", lambda: Quintiles.of(base, tiebreak=None).edges())
     scored = score_by_edges(with_metrics(_distinct_upserts(updates), "changed_on"), edges)
     return table.follow(scored.select("update_id", CUSTOMER, *SCORES, "segment"), interval=interval)
 

@@ -31,7 +31,7 @@ CUSTOMERS = [
 ]
 
 FILES = {
-    "odd lines.csv": [
+    "odd lines + 5%.csv": [
         HEADER,
         csv_line("twice"),
         csv_line("twice", online_orders="2.0"),

@@ -41,7 +41,8 @@ def as_features(spark, rows: pd.DataFrame):
 def test_the_purchase_fit_is_the_optimum(spark, small_dir, rows, purchases):
     (fit,) = models.bgnbd_fit(spark, small_dir).collect()
     assert fit[:-1] == pytest.approx((len(rows), *purchases), rel=TOLERANCE)
-    assert fit.objective == pytest.approx(brute_force.purchase_objective(rows)(*purchases), abs=1e-8)
+    minimum = brute_force.purchase_objective(rows)(*purchases)
+    assert fit.objective == pytest.approx(minimum, abs=1e-8)
 
 
 def test_the_spend_fit_is_the_optimum(spark, small_dir, rows, spend):
@@ -105,7 +106,8 @@ def test_standard_errors_agree_with_a_bootstrap(spark, small_dir, rows, purchase
     assert list(result.parameter) == ["r", "alpha", "a", "b", "p", "q", "v"]
     assert list(result.estimate) == pytest.approx(purchases + spend, rel=TOLERANCE)
     assert list(result.std_error) == pytest.approx(deviations, rel=0.25)
-    assert list(result.interval_high - result.estimate) == pytest.approx(list(1.96 * result.std_error))
+    assert np.allclose(result.interval_high, result.estimate + 1.96 * result.std_error, 1e-12)
+    assert np.allclose(result.interval_low, result.estimate - 1.96 * result.std_error, 1e-12)
 
 
 def test_calibration_sums_the_published_chances(spark, small_dir, rows, purchases):

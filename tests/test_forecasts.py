@@ -60,7 +60,8 @@ def test_forecasts_equal_an_integral_for_extreme_customers_and_around_a_of_one(s
 def test_without_discount_value_is_order_value_times_expected_orders(spark):
     valuation = replace(STANDING_VALUATION, months=3, discount_rate=0.0, month_length=4)
     valued = valuation.with_value(features(spark, EXTREMES), ["exp_sales_3_month"]).toPandas()
-    assert list(valued.clv) == pytest.approx(list(valued.exp_average_value * valued.exp_sales_3_month))
+    expected = valued.exp_average_value * valued.exp_sales_3_month
+    assert list(valued.clv) == pytest.approx(list(expected))
 
 
 def test_a_long_silence_gives_zero_not_an_overflow(spark):
@@ -110,4 +111,5 @@ def test_value_ranges_cover_what_a_simulation_shows(spark):
         assert (values == 0).mean() == pytest.approx(row.p_no_order, abs=0.005)
         assert values.mean() == pytest.approx(row.clv, rel=0.02, abs=0.01)
         for name, level in LEVELS.items():
-            assert (values < row[name]).mean() - 0.01 <= level <= (values <= row[name]).mean() + 0.01
+            assert (values < row[name]).mean() <= level + 0.01
+            assert (values <= row[name]).mean() >= level - 0.01

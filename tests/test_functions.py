@@ -22,7 +22,8 @@ def test_only_finite_numbers_pass(spark):
 
 
 def test_only_real_unpadded_dates_pass(spark):
-    texts = ["2020-02-29", "2021-02-29", "2020-2-9", " 2020-02-09", "2020-02-09\n", "0000-01-01", ""]
+    unreal = ["2021-02-29", "2020-2-9", " 2020-02-09", "2020-02-09\n", "0000-01-01", ""]
+    texts = ["2020-02-29", *unreal]
     assert applied(spark, strict_date("v"), "string", texts) == [date(2020, 2, 29)] + [None] * 6
 
 
@@ -43,7 +44,8 @@ def test_days_are_whole_periods_of_24_hours(spark):
 
 
 def test_weeks_are_not_rounded(spark):
-    assert applied(spark, weeks_between("v", date(2021, 6, 1)), "date", [date(2021, 5, 30)]) == [2 / 7]
+    weeks = weeks_between("v", date(2021, 6, 1))
+    assert applied(spark, weeks, "date", [date(2021, 5, 30)]) == [2 / 7]
 
 
 def test_words_are_case_sensitive_substrings_not_patterns(spark):

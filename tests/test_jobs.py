@@ -38,7 +38,8 @@ def test_segmenting_from_the_command_line(spark, small_dir, inbox, output_dir, c
     assert "champions" in capsys.readouterr().out
     rfm = stored(spark, output_dir, "rfm").drop("interested_in_categories_12")
     assert_matches_sql(rfm, segments_sql.RFM_SEGMENTS, small_dir)
-    assert_matches_sql(stored(spark, output_dir, "rf_cells"), segments_sql.RF_CELL_COUNTS, small_dir)
+    cells = stored(spark, output_dir, "rf_cells")
+    assert_matches_sql(cells, segments_sql.RF_CELL_COUNTS, small_dir)
     assert stored(spark, output_dir, "score_bands").count() == 15
 
 

@@ -72,6 +72,7 @@ def test_the_fingerprint_changes_with_the_files(spark, inbox):
 
 
 def test_plain_csv_gets_numbers_but_keeps_dates_as_text(spark, inbox):
-    (inbox / "a.csv").write_text('n,x,day,time,tags\n1,1.5,2021-01-01,2021-01-01 10:00:00,"[A, B]"\n')
+    line = '1,1.5,2021-01-01,2021-01-01 10:00:00,"[A, B]"'
+    (inbox / "a.csv").write_text(f"n,x,day,time,tags\n{line}\n")
     rows = read_csv(spark, str(inbox))
     assert_same_rows(rows, [(1, 1.5, "2021-01-01", "2021-01-01 10:00:00", "[A, B]")])

@@ -40,7 +40,8 @@ def test_quantiles_equal_numpy_however_often_ranges_are_split(spark, configure,
     for name, numbers in columns.items():
         expected = np.quantile(numbers, [float(level) for level in LEVELS])
         assert found[name].count == 999
-        assert [found[name].quantile(p) for p in LEVELS] == pytest.approx(expected, rel=1e-10, abs=0)
+        quantiles = [found[name].quantile(level) for level in LEVELS]
+        assert quantiles == pytest.approx(expected, rel=1e-10, abs=0)
 
 
 @pytest.mark.parametrize("sort_rows", [1, 100_000])

@@ -7,7 +7,7 @@ import pytest
 from patronage.operators.clusters import with_clusters
 from patronage.operators.prepare import default_analysis_date, unreadable_dates
 from patronage.operators.quantiles import QuantileEdgeError
-from patronage.operators.rfm import METRICS, SCORES, Quintiles, segment_customers
+from patronage.operators.rfm import METRICS, SCORES, Quintiles, segment_customers, with_spend_order
 from patronage.operators.rules import skipped_rules
 from patronage.plans import segments
 from tests.builders import customer, frame, table
@@ -45,6 +45,17 @@ def test_equal_order_counts_are_scored_in_id_order(spark):
     assert_same_rows(result.select("master_id", "frequency_score"), expected)
 
 
+def test_equal_order_counts_can_be_ranked_by_falling_spend_instead(spark):
+    spends = {"e": 1e9, "d": 10.0, "c": 9.999, "b": -5.0, "a": None}
+    rows = [
+        customer(key, last=f"2021-0{month}-01", spend=(spend, 0.0))
+        for month, (key, spend) in enumerate(spends.items(), start=1)
+    ]
+    customers = with_spend_order(table(spark, "customer_summary", rows))
+    result = segment_customers(customers, date(2021, 6, 1), tiebreak="spend_order")
+    assert_same_rows(result.select("frequency_score", "master_id"), enumerate(spends, start=1))
+
+
 @pytest.mark.parametrize("count", [0, 1, 10])
 def test_a_base_too_uniform_for_quintiles_is_an_error(spark, count):
     customers = table(spark, "customer_summary", [customer(str(i)) for i in range(count)])
@@ -75,7 +86,8 @@ def test_skipped_rules_say_why(spark):
 
 def test_clusters_are_settled_and_tighter_than_segments(spark, data_dir):
     rows = segments.rfm_behaviour_clusters(spark, data_dir).toPandas()
-    eligible = segments.rfm_metrics(spark, data_dir).where(" AND ".join(f"{m} >= 0" for m in METRICS))
+    metrics = segments.rfm_metrics(spark, data_dir)
+    eligible = metrics.where(" AND ".join(f"{m} >= 0" for m in METRICS))
     assert_same_rows(rows[["master_id", *METRICS]].itertuples(index=False), eligible)
     logs = np.log1p(rows[list(METRICS)])
     points = (logs - logs.mean()) / logs.std(ddof=0)

@@ -134,6 +134,6 @@ def test_a_keyed_table_folds_its_batches(spark, output_dir):
 def test_a_stream_leaves_the_session_settings_alone(spark, tmp_path, output_dir):
     before = spark.conf.getAll
     (tmp_path / "order_log.parquet").mkdir()
-    totals = orders.keep_customer_totals(stream_table(spark, str(tmp_path), "order_log"), output_dir)
-    assert totals.isEmpty()
+    nothing_yet = stream_table(spark, str(tmp_path), "order_log")
+    assert orders.keep_customer_totals(nothing_yet, output_dir).isEmpty()
     assert spark.conf.getAll == before

@@ -19,7 +19,8 @@ from tests.interruptions import stopped_before_commit
 
 def test_orders_count_once_across_partial_stopped_and_repeated_merges(spark, data_dir, output_dir):
     def merge(log):
-        merged = merge_orders(inputs.customers(spark, data_dir), log, output_dir, inputs.SNAPSHOT_END)
+        snapshot = inputs.customers(spark, data_dir)
+        merged = merge_orders(snapshot, log, output_dir, inputs.SNAPSHOT_END)
         return merged.drop("order_channel", "interested_in_categories_12")
 
     log = inputs.order_log(spark, data_dir)
@@ -63,7 +64,7 @@ def test_repeat_buyers_unfit_for_the_models_are_quarantined(spark, output_dir):
         customer("dates_reversed", first="2021-02-01"),
         customer("after_analysis_date", last="2021-06-02"),
     ]
-    others = [customer("fit"), customer("one order", orders=(1, 0)), customer("none", orders=(0, 0))]
+    others = [customer("fit"), customer("one", orders=(1, 0)), customer("none", orders=(0, 0))]
     customers = table(spark, "customer_summary", unfit + others)
     features = publish_features(customers, output_dir, inputs.ANALYSIS_DATE)
     assert_same_rows(features, [("fit", 366 / 7, 517 / 7, 3.0, 10.0)])
@@ -85,7 +86,8 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, output_dir):
     # February has one customer and so no rows. March is finished and misses the late order.
     rows.append(order(3, "a", "2021-02-27 00:00"))
     april = [(4, "a", 33, "champions"), (4, "b", 59, "hibernating")]
-    assert_same_rows(backfill(rows), [(3, "a", 28, "new_customers"), (3, "b", 28, "champions"), *april])
+    march = [(3, "a", 28, "new_customers"), (3, "b", 28, "champions")]
+    assert_same_rows(backfill(rows), march + april)
     rebuilt = backfill(rows, rebuild=[date(2021, 3, 1)])
     assert_same_rows(rebuilt, [(3, "a", 2, "champions"), (3, "b", 28, "hibernating"), *april])
 
