@@ -1,11 +1,9 @@
 """CSV exports of audiences for a mailing system. Each replaces the one before it."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.schema import CUSTOMER
-from patronage.sources.stored import StoredTable
+from patronage.sources.stored import Notes, StoredTable
 
 
 def export_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
@@ -14,7 +12,7 @@ def export_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable
 
 
 def export_ids(
-    audience: DataFrame, output_dir: str, name: str, notes: dict[str, Any] | None = None
+    audience: DataFrame, output_dir: str, name: str, notes: Notes | None = None
 ) -> StoredTable:
     """Export one audience as CSV files with the single column ``master_id``."""
     export = export_table(audience.sparkSession, output_dir, name)

@@ -1,7 +1,6 @@
 """From CSV files through capping and both model fits to each repeat buyer's value and tier."""
 
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from patronage.operators.features import (
 from patronage.operators.outliers import Fences
 from patronage.operators.prepare import default_analysis_date
 from patronage.operators.ranking import top_by
-from patronage.sources.stored import store, store_all
+from patronage.sources.stored import Notes, store, store_all
 
 OUTPUTS = (
     "clv_features",
@@ -46,7 +45,7 @@ def run_lifetime_value(
 
 
 def publish_features(
-    customers: DataFrame, output_dir: str, as_of: date, notes: dict[str, Any] | None = None
+    customers: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
 ) -> DataFrame:
     """Write and return ``clv_features``; quarantine other repeat buyers in ``unfit_customers``."""
     featured = with_features(Fences.of(customers).cap(customers), as_of)
@@ -58,7 +57,7 @@ def publish_features(
 
 
 def publish_lifetime_value(
-    customers: DataFrame, output_dir: str, as_of: date, notes: dict[str, Any] | None = None
+    customers: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
 ) -> DataFrame:
     """Write and return ``clv``, with reports on the fits, the best customers and the tiers."""
     features = publish_features(customers, output_dir, as_of, notes)

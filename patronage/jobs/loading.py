@@ -1,18 +1,16 @@
 """Loading a folder of customer CSV files into a typed table."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.ingest import Intake, rejected_lines
 from patronage.sources.deliveries import Delivery
-from patronage.sources.stored import store_all
+from patronage.sources.stored import Notes, store_all
 
 OUTPUTS = ("customers", "rejected_lines")
 
 
 def load_customers(
-    spark: SparkSession, input_dir: str, output_dir: str, notes: dict[str, Any] | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, notes: Notes | None = None
 ) -> DataFrame:
     """Write ``customers``, one row each, and quarantine bad lines in ``rejected_lines``."""
     intake = Intake.of(Delivery.from_folder(spark, input_dir))

@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from patronage.operators.audiences import LOYAL_WOMEN, MEN_CHILDREN
 from patronage.operators.prepare import default_analysis_date
 from patronage.session import side_by_side
 from patronage.sources.deliveries import fingerprint
-from patronage.sources.stored import StoredTable
+from patronage.sources.stored import Notes, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +34,7 @@ def run_refresh(
     def table(name: str) -> StoredTable:
         return (export_table if name in AUDIENCES else StoredTable)(spark, output_dir, name)
 
-    def stage(outputs: Sequence[str], notes: dict[str, Any], publish: Callable[..., Any]) -> None:
+    def stage(outputs: Sequence[str], notes: Notes, publish: Callable[..., object]) -> None:
         if all(table(name).notes() == notes for name in outputs):
             log.info("Already finished: %s", ", ".join(outputs))
         else:

@@ -1,7 +1,6 @@
 """From CSV files to a stored RFM table and its reports."""
 
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from patronage.operators.prepare import default_analysis_date
 from patronage.operators.rfm import RFM_COLUMNS, Quintiles, with_metrics
 from patronage.operators.segment_reports import cell_counts, mean_metrics, score_bands
 from patronage.schema import CUSTOMER, INTERESTS
-from patronage.sources.stored import store, store_all
+from patronage.sources.stored import Notes, store, store_all
 
 OUTPUTS = ("rfm", "score_bands", "rf_cells", "segment_means")
 
@@ -25,7 +24,7 @@ def run_segmentation(
 
 
 def publish_segments(
-    customers: DataFrame, output_dir: str, as_of: date, notes: dict[str, Any] | None = None
+    customers: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
 ) -> DataFrame:
     """Write ``rfm`` and the customers per score, RF code and segment; return the last."""
     metrics = with_metrics(customers, as_of)

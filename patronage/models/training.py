@@ -16,12 +16,17 @@ from patronage.session import side_by_side
 _INTERVAL_REACH = 1.96
 
 
-def fit_both(features: DataFrame, std_errors: bool = False) -> tuple[Fit, Fit]:
+def fit_both(
+    features: DataFrame,
+    purchase_penalty: float = PURCHASE_PENALTY,
+    spend_penalty: float = SPEND_PENALTY,
+    std_errors: bool = False,
+) -> tuple[Fit, Fit]:
     """The purchase fit and the spend fit on all rows, run at the same time."""
     purchases, spend = side_by_side(
         features.sparkSession,
-        lambda: fit_purchase_model(features, std_errors=std_errors),
-        lambda: fit_spend_model(features, std_errors=std_errors),
+        lambda: fit_purchase_model(features, purchase_penalty, std_errors),
+        lambda: fit_spend_model(features, spend_penalty, std_errors),
     )
     return purchases, spend
 

@@ -14,6 +14,8 @@ from patronage.schema import CHANNEL, CUSTOMER
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
+# One task merges the last sketches, so their number must not grow with the table.
+_MAX_PARTIAL_SKETCHES = 10_000
 _MERGE_GROUPS = 64
 
 
@@ -33,7 +35,7 @@ def approx_percentiles(
     ]
     each_level = f"posexplode(array({', '.join(map(str, percentiles))})) AS (i, percent_level)"
     return (
-        summary_rows(with_finite_numbers(frame), rows)
+        summary_rows(with_finite_numbers(frame).coalesce(_MAX_PARTIAL_SKETCHES), rows)
         .selectExpr("*", each_level)
         .selectExpr("column_name", "percent_level", "value_count", "estimates[i] AS estimate")
     )
@@ -71,7 +73,6 @@ def heavy_accounts(order_log: DataFrame, share: float = 0.001) -> DataFrame:
     """
     candidates = math.ceil(2 / share)
     tracked = 10 * candidates
-    # Sketches are merged in two steps, so that no task has to merge one from every partition.
     sketches = (
         sales(order_log, CUSTOMER)
         .selectExpr(CUSTOMER, f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")

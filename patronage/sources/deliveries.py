@@ -36,16 +36,18 @@ class Delivery:
     def from_scan(cls, scan: DataFrame) -> "Delivery":
         """Whole files as they come from a text scan, such as one batch of ``stream_lines``."""
         headers = Lookup(
-            scan.where("in_first_block")
+            scan.where("block_start = 0")
             .selectExpr("*", "monotonically_increasing_id() AS read_order")
             .groupBy("file_name")
             .agg(F.expr("min_by(line_text, read_order) AS line_text"))
         )
         # Lines carry no numbers, so one copy of the header is taken out and any repeats stay.
-        text = scan.select("file_name", "line_text")
-        others = headers.attach_to(text, text.columns, "anti")
-        repeats = headers.attach_to(text, text.columns, "semi").exceptAll(headers.frame)
-        return cls(headers.frame, others.unionAll(repeats))
+        columns = ["file_name", "line_text"]
+        copy_no = "row_number() OVER (PARTITION BY file_name, block_start ORDER BY line_text)"
+        copies = headers.attach_to(scan, columns, "semi").selectExpr("*", f"{copy_no} AS copy_no")
+        repeats = copies.where("block_start > 0 OR copy_no > 1")
+        others = headers.attach_to(scan, columns, "anti")
+        return cls(headers.frame, others.select(columns).unionAll(repeats.select(columns)))
 
 
 def stream_lines(
@@ -89,5 +91,5 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     return text.selectExpr(
         f"url_decode(replace({below}, '+', '%2B')) AS file_name",
         "value AS line_text",
-        "_metadata.file_block_start = 0 AS in_first_block",
+        "_metadata.file_block_start AS block_start",
     )

@@ -9,7 +9,8 @@ class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path.getFileSystem(configuration)
@@ -22,7 +23,13 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The listing comes over as one text, "{path,path}", as each entry would cost three calls.
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        if listing == "{}":
+            return []
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))

@@ -4,7 +4,7 @@ Every write goes to a new numbered folder and counts only once its commit file e
 
     rfm/v00000001/part-*.parquet
     rfm/v00000002/part-*.parquet      a run that stopped midway: no commit, never read
-    rfm/_commits/v00000001.json
+    rfm/_commits/v00000001.json       the latest commit lists the table's versions
 
 So a stopped job leaves the earlier contents readable, and a table can be rewritten from itself.
 Nothing is ever deleted here; ``unused_folders`` tells a retention policy what may go.
@@ -27,6 +27,9 @@ from patronage.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# JSON values that a writer commits together with its rows, such as how far it has come.
+Notes = dict[str, Any]
+
 _VERSION = re.compile(r"v[0-9]{8}")
 
 # Standard CSV: a header, inner quotes doubled, values never trimmed.
@@ -47,17 +50,15 @@ class StoredTable:
         self.path = f"{folder.rstrip('/')}/{name}"
         self._format = file_format
         self._options = _CSV_OPTIONS if file_format == "csv" else {}
+        self._folder = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._committed())
+        return bool(self.versions())
 
     def versions(self) -> list[str]:
         """The versions that make up the table, oldest first."""
-        committed = self._committed()
-        if not committed:
-            return []
-        return committed[committed.index(self._commit(committed[-1])["since"]) :]
+        return self._commit().get("versions", [])
 
     def folders(self) -> list[str]:
         """Where other systems find the table's files."""
@@ -66,13 +67,12 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of writes that never finished."""
         live = self.versions()
-        older = [version for version in self._written() if live and version < live[-1]]
+        older = [name for name in _versions_in(self._folder) if live and name < live[-1]]
         return [f"{self.path}/{version}" for version in older if version not in live]
 
-    def notes(self, version: str | None = None) -> dict[str, Any]:
+    def notes(self, version: str | None = None) -> Notes:
         """What the writer recorded with a version, by default the latest."""
-        version = version or max(self._committed(), default=None)
-        return self._commit(version)["notes"] if version else {}
+        return self._commit(version).get("notes", {})
 
     def read(self, versions: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or the given versions. Later writes do not change the result."""
@@ -85,25 +85,26 @@ class StoredTable:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def replace(
-        self, rows: DataFrame, notes: dict[str, Any] | None = None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> str:
         """Make ``rows`` the whole table and return the new version."""
-        return self._write(rows, notes, partition_by, since=None)
+        return self.write(rows, [], notes, partition_by)
 
     def append(
-        self, rows: DataFrame, notes: dict[str, Any] | None = None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> str:
         """Add ``rows`` to the table and return the new version."""
-        return self._write(rows, notes, partition_by, since=min(self.versions(), default=None))
+        return self.write(rows, self.versions(), notes, partition_by)
 
-    def _write(
+    def write(
         self,
         rows: DataFrame,
-        notes: dict[str, Any] | None,
-        partition_by: Sequence[str],
-        since: str | None,
+        keep: Sequence[str],
+        notes: Notes | None = None,
+        partition_by: Sequence[str] = (),
     ) -> str:
-        latest = max(self._written(), default="v0")
+        """Make the table consist of the versions ``keep`` and a new one with ``rows``."""
+        latest = max(_versions_in(self._folder), default="v0")
         version = f"v{int(latest[1:]) + 1:08d}"
         rows.write.save(
             f"{self.path}/{version}",
@@ -113,37 +114,34 @@ class StoredTable:
             **self._options,
         )
         commit = {
-            "since": since or version,
-            "schema": rows.schema.jsonValue(),
+            "versions": [*keep, version],
             "notes": notes or {},
+            "schema": rows.schema.jsonValue(),
         }
         self._commits.create_text(f"{version}.json", json.dumps(commit))
         log.info("Wrote %s/%s", self.path, version)
         return version
 
-    def _written(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.path).names() if _VERSION.fullmatch(name)]
-
-    def _committed(self) -> list[str]:
-        names = (name.removesuffix(".json") for name in self._commits.names())
-        return [name for name in names if _VERSION.fullmatch(name)]
+    def _commit(self, version: str | None = None) -> dict[str, Any]:
+        version = version or max(_versions_in(self._commits), default=None)
+        return json.loads(self._commits.read_text(f"{version}.json")) if version else {}
 
-    def _commit(self, version: str) -> dict[str, Any]:
-        return json.loads(self._commits.read_text(f"{version}.json"))
 
-
-def store(
-    rows: DataFrame, folder: str, name: str, notes: dict[str, Any] | None = None
-) -> DataFrame:
+def store(rows: DataFrame, folder: str, name: str, notes: Notes | None = None) -> DataFrame:
     """Replace the Parquet table ``name`` with ``rows`` and return it as read back."""
     table = StoredTable(rows.sparkSession, folder, name)
     return table.read([table.replace(rows, notes)])
 
 
 def store_all(
-    tables: Mapping[str, DataFrame], folder: str, notes: dict[str, Any] | None = None
+    tables: Mapping[str, DataFrame], folder: str, notes: Notes | None = None
 ) -> dict[str, DataFrame]:
     """``store`` several independent tables at the same time."""
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(store, rows, folder, name, notes) for name, rows in tables.items()]
     return dict(zip(tables, side_by_side(spark, *writes)))
+
+
+def _versions_in(folder: Folder) -> list[str]:
+    names = (name.removesuffix(".json") for name in folder.names())
+    return [name for name in names if _VERSION.fullmatch(name)]

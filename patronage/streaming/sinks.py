@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators.shaping import local_table
 from patronage.sources.folders import Folder
 from patronage.sources.stored import StoredTable
 
@@ -27,9 +28,9 @@ _starting = threading.Lock()
 class BatchTable:
     """A stored table that takes every micro-batch exactly once.
 
-    A batch only adds its own rows, so its cost does not grow with the table. With ``merge``, a
-    function that reduces rows to one per key, it is a keyed table: batches are merged on reading,
-    and folded into a single version once ``max_versions`` have gathered.
+    A batch only adds its own rows, so its cost does not grow with the table. To keep versions
+    few, every ``fan_in`` of the same size are folded into one. With ``merge``, a function that
+    reduces rows to one per key, it is a keyed table, merged on folding and on reading.
     """
 
     def __init__(
@@ -37,28 +38,29 @@ class BatchTable:
         spark: SparkSession,
         output_dir: str,
         name: str,
-        merge: Merge | None = None,
-        max_versions: int = 32,
+        merge: Merge = lambda rows: rows,
+        fan_in: int = 16,
     ):
         self.stored = StoredTable(spark, output_dir, name)
         self._merge = merge
-        self._max_versions = max_versions
+        self._fan_in = fan_in
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, which in a keyed table must itself have one row per key."""
         if self.stored.notes().get("batch_id") == batch_id:
             # The rows are stored already, but computing them is what saves the stream's state.
             rows.write.save(format="noop", mode="append")
-        elif self._merge and len(self.stored.versions()) >= self._max_versions:
-            folded = self._merge(self.stored.read().unionByName(rows))
-            self.stored.replace(folded, {"batch_id": batch_id})
-        else:
-            self.stored.append(rows, {"batch_id": batch_id})
+            return
+        versions = self.stored.versions()
+        kept = max(len(versions) - self._versions_to_fold(batch_id + 1), 0)
+        if versions[kept:]:
+            rows = self._merge(self.stored.read(versions[kept:]).unionByName(rows))
+        self.stored.write(rows, versions[:kept], {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         versions = self.stored.versions()
         rows = self.stored.read(versions)
-        return self._merge(rows) if self._merge and len(versions) > 1 else rows
+        return self._merge(rows) if len(versions) > 1 else rows
 
     def follow(
         self,
@@ -70,6 +72,12 @@ class BatchTable:
         run_stream(stream, self, lambda batch, i: self.add(transform(batch), i), interval)
         return self.read()
 
+    def _versions_to_fold(self, batches: int) -> int:
+        """Versions fold like the digits of a counter that carries."""
+        if batches == 0 or batches % self._fan_in:
+            return 0
+        return self._fan_in - 1 + self._versions_to_fold(batches // self._fan_in)
+
 
 def run_stream(
     stream: DataFrame,
@@ -91,7 +99,7 @@ def run_stream(
         query.stop()
     if not owner.stored.exists():
         # Nothing has arrived yet. An empty batch before the first gives the tables their columns.
-        write_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
+        write_batch(local_table(stream.sparkSession, [], stream.schema.toDDL()), -1)
 
 
 def frozen(table: BatchTable, name: str, compute: Callable[[], Any]) -> Any:

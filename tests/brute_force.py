@@ -73,13 +73,13 @@ def minimise(objective, start, tolerance: float = 1e-6) -> np.ndarray:
     while np.ptp([point for _, point in corners], axis=0).max() > tolerance:
         corners.sort(key=lambda corner: corner[0])
         centre = np.mean([point for _, point in corners[:-1]], axis=0)
-        tries = [scored(centre + reach * (centre - corners[-1][1])) for reach in (1, 2, -0.5)]
-        reflected, expanded, contracted = tries
-        if expanded[0] < reflected[0] < corners[0][0]:
-            corners[-1] = expanded
+        away = centre - corners[-1][1]
+        reflected = scored(centre + away)
+        if reflected[0] < corners[0][0]:
+            corners[-1] = min(reflected, scored(centre + 2 * away), key=lambda corner: corner[0])
         elif reflected[0] < corners[-2][0]:
             corners[-1] = reflected
-        elif contracted[0] < corners[-1][0]:
+        elif (contracted := scored(centre - away / 2))[0] < corners[-1][0]:
             corners[-1] = contracted
         else:
             corners = [scored((point + corners[0][1]) / 2) for _, point in corners]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from patronage.session import get_session
+from tests.made_up_shop import write_shop
 from tests.odd_rows import write_tables_with_odd_rows
 
 
@@ -41,6 +42,14 @@ def data_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The customers and orders of a made-up shop, with odd rows."""
+    folder = tmp_path_factory.mktemp("shop")
+    write_shop(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -1,11 +1,17 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from patronage.plans import approximate, segments_sql, value_sql
 from patronage.plans.inputs_sql import PREPARED, SALES
 from tests.compare import assert_same_rows, run_sql
 
 
+@pytest.fixture(params=["shop_dir", "medium_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_bins_within_error(bins: pd.Series, ranks: pd.Series, count: int) -> None:
     n = ranks.count()
     slack = approximate.BOUNDARY_ERROR * n + 1
@@ -19,9 +25,9 @@ def assert_bins_within_error(bins: pd.Series, ranks: pd.Series, count: int) -> N
     assert (bins.groupby(ranks).nunique() == 1).all()
 
 
-def test_percentiles_keep_their_rank_error(spark, medium_dir):
-    customers = run_sql(f"WITH {PREPARED} FROM prepared", medium_dir).df()
-    estimates = approximate.approx_percentiles(spark, medium_dir).collect()
+def test_percentiles_keep_their_rank_error(spark, tables):
+    customers = run_sql(f"WITH {PREPARED} FROM prepared", tables).df()
+    estimates = approximate.approx_percentiles(spark, tables).collect()
     assert len(estimates) == 66
     for column, percent, count, estimate in estimates:
         numbers = customers[column].dropna()
@@ -30,9 +36,9 @@ def test_percentiles_keep_their_rank_error(spark, medium_dir):
         assert (numbers <= estimate).sum() >= (percent / 100 - 0.0005) * count - 1
 
 
-def test_scores_are_off_only_next_to_a_boundary(spark, medium_dir):
-    rows = approximate.approx_rfm_segments(spark, medium_dir)
-    exact = run_sql(segments_sql.RFM_METRICS, medium_dir).fetchall()
+def test_scores_are_off_only_next_to_a_boundary(spark, tables):
+    rows = approximate.approx_rfm_segments(spark, tables)
+    exact = run_sql(segments_sql.RFM_METRICS, tables).fetchall()
     assert_same_rows(rows.select(rows.columns[:4]), exact)
     rows = rows.toPandas().sort_values("master_id")
     assert_bins_within_error(6 - rows.recency_score, rows.recency.rank(method="min"), 5)
@@ -40,9 +46,9 @@ def test_scores_are_off_only_next_to_a_boundary(spark, medium_dir):
     assert_bins_within_error(rows.monetary_score, rows.monetary.rank(method="min"), 5)
 
 
-def test_tiers_are_off_only_next_to_a_boundary(spark, medium_dir):
-    rows = approximate.approx_clv_tiers(spark, medium_dir).toPandas()
-    exact = run_sql(f"SELECT customer_id, clv FROM ({value_sql.JOIN_CLV})", medium_dir).fetchall()
+def test_tiers_are_off_only_next_to_a_boundary(spark, tables):
+    rows = approximate.approx_clv_tiers(spark, tables).toPandas()
+    exact = run_sql(f"SELECT customer_id, clv FROM ({value_sql.JOIN_CLV})", tables).fetchall()
     assert_same_rows(zip(rows.customer_id, rows.clv), exact)
     assert_bins_within_error(rows.tier.map("_DCBA".index), rows.clv.rank(method="min"), 4)
 

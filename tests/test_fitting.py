@@ -9,8 +9,9 @@ from patronage.models.fitting import ConvergenceError, Fit, ModelWarning, fit_mo
 from patronage.models.newton import NewtonSearch
 from patronage.models.purchases import fit_purchase_model
 from patronage.models.spend import SPEND_LIKELIHOOD, SpendModel, fit_spend_model
+from patronage.models.training import fit_both
 from patronage.operators.features import FEATURES
-from patronage.plans import models
+from patronage.plans import inputs, models
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -19,8 +20,8 @@ TOLERANCE = 1e-4
 
 
 @pytest.fixture(scope="module")
-def rows(small_dir):
-    return brute_force.load_features(small_dir)
+def rows(shop_dir):
+    return brute_force.load_features(shop_dir)
 
 
 @pytest.fixture(scope="module")
@@ -38,19 +39,27 @@ def as_features(spark, rows: pd.DataFrame):
     return frame(spark, schema, rows[list(FEATURES)].to_numpy(float).tolist())
 
 
-def test_the_purchase_fit_is_the_optimum(spark, small_dir, rows, purchases):
-    (fit,) = models.bgnbd_fit(spark, small_dir).collect()
+def test_the_purchase_fit_is_the_optimum(spark, shop_dir, rows, purchases):
+    (fit,) = models.bgnbd_fit(spark, shop_dir).collect()
     assert fit[:-1] == pytest.approx((len(rows), *purchases), rel=TOLERANCE)
     minimum = brute_force.purchase_objective(rows)(*purchases)
     assert fit.objective == pytest.approx(minimum, abs=1e-8)
 
 
-def test_the_spend_fit_is_the_optimum(spark, small_dir, rows, spend):
-    (fit,) = models.gamma_gamma_fit(spark, small_dir).collect()
+def test_the_spend_fit_is_the_optimum(spark, shop_dir, rows, spend):
+    (fit,) = models.gamma_gamma_fit(spark, shop_dir).collect()
     assert fit[:-1] == pytest.approx((len(rows), *spend), rel=TOLERANCE)
     assert fit.objective == pytest.approx(brute_force.spend_objective(rows)(*spend), abs=1e-8)
 
 
+def test_both_fits_are_the_optimum_on_a_larger_table(spark, medium_dir):
+    rows = brute_force.load_features(medium_dir)
+    purchases, spend = fit_both(inputs.features(spark, medium_dir))
+    assert astuple(purchases.model) == pytest.approx(brute_force.fit_purchases(rows), rel=TOLERANCE)
+    assert astuple(spend.model) == pytest.approx(brute_force.fit_spend(rows), rel=TOLERANCE)
+    assert max(purchases.scans, spend.scans) <= 8
+
+
 def channel_optima(rows):
     return [
         (channel, len(own), *brute_force.fit_purchases(own), *brute_force.fit_spend(own))
@@ -59,8 +68,8 @@ def channel_optima(rows):
     ]
 
 
-def test_each_large_channel_gets_its_own_optimum(spark, small_dir, rows):
-    assert_same_rows(models.models_by_channel(spark, small_dir), channel_optima(rows), TOLERANCE)
+def test_each_large_channel_gets_its_own_optimum(spark, shop_dir, rows):
+    assert_same_rows(models.models_by_channel(spark, shop_dir), channel_optima(rows), TOLERANCE)
 
 
 def test_a_channel_without_an_optimum_is_reported_and_disturbs_no_other(spark, data_dir):
@@ -92,7 +101,7 @@ def test_customers_without_repeat_orders_can_be_fitted(spark, rows):
     assert astuple(fit.model) == pytest.approx(brute_force.fit_purchases(mixed), rel=TOLERANCE)
 
 
-def test_standard_errors_agree_with_a_bootstrap(spark, small_dir, rows, purchases, spend):
+def test_standard_errors_agree_with_a_bootstrap(spark, shop_dir, rows, purchases, spend):
     def refit(seed):
         drawn = rows.sample(frac=1, replace=True, random_state=seed)
         objective = brute_force.purchase_objective(drawn, scale=rows.t_weekly.max())
@@ -101,16 +110,16 @@ def test_standard_errors_agree_with_a_bootstrap(spark, small_dir, rows, purchase
             *brute_force.minimise(brute_force.spend_objective(drawn), spend, 1e-3),
         ]
 
-    result = models.model_parameter_intervals(spark, small_dir).toPandas()
-    deviations = np.std([refit(seed) for seed in range(100)], axis=0)
+    result = models.model_parameter_intervals(spark, shop_dir).toPandas()
+    deviations = np.std([refit(seed) for seed in range(400)], axis=0)
     assert list(result.parameter) == ["r", "alpha", "a", "b", "p", "q", "v"]
     assert list(result.estimate) == pytest.approx(purchases + spend, rel=TOLERANCE)
-    assert list(result.std_error) == pytest.approx(deviations, rel=0.25)
+    assert list(result.std_error) == pytest.approx(deviations, rel=0.15)
     assert np.allclose(result.interval_high, result.estimate + 1.96 * result.std_error, 1e-12)
     assert np.allclose(result.interval_low, result.estimate - 1.96 * result.std_error, 1e-12)
 
 
-def test_calibration_sums_the_published_chances(spark, small_dir, rows, purchases):
+def test_calibration_sums_the_published_chances(spark, shop_dir, rows, purchases):
     r, alpha, a, b = purchases
     log_gamma, log_beta = brute_force.log_gamma, brute_force.log_beta
     elapsed = rows.t_weekly / (alpha + rows.t_weekly)
@@ -125,10 +134,10 @@ def test_calibration_sums_the_published_chances(spark, small_dir, rows, purchase
         return (stayed + left).sum()
 
     expected = [(k, int((rows.frequency == k).sum()), expected_customers(k)) for k in range(7)]
-    assert_same_rows(models.frequency_calibration(spark, small_dir), expected, TOLERANCE)
+    assert_same_rows(models.frequency_calibration(spark, shop_dir), expected, TOLERANCE)
 
 
-def test_the_backtest_compares_uncapped_customers(spark, small_dir, rows, purchases, spend):
+def test_the_backtest_compares_uncapped_customers(spark, shop_dir, rows, purchases, spend):
     compared = rows[~rows.was_capped]
     orders = brute_force.expected_orders(compared, 24, *purchases)
     compared = compared.assign(
@@ -146,10 +155,10 @@ def test_the_backtest_compares_uncapped_customers(spark, small_dir, rows, purcha
         )
         for band, own in compared.groupby(compared.frequency.clip(upper=10))
     ]
-    assert_same_rows(models.forecast_backtest(spark, small_dir), expected, TOLERANCE)
+    assert_same_rows(models.forecast_backtest(spark, shop_dir), expected, TOLERANCE)
 
 
-def test_the_best_penalty_has_the_lowest_holdout_error(spark, small_dir, rows):
+def test_the_best_penalty_has_the_lowest_holdout_error(spark, shop_dir, rows):
     compared = rows[~rows.was_capped]
     candidates = []
     for number, penalty in enumerate(models.PENALTY_CANDIDATES, start=1):
@@ -158,11 +167,11 @@ def test_the_best_penalty_has_the_lowest_holdout_error(spark, small_dir, rows):
         candidates.append((number, penalty, *parameters, float(np.sqrt((misses**2).mean()))))
     lowest = min(candidate[-1] for candidate in candidates)
     expected = [(*candidate, candidate[-1] == lowest) for candidate in candidates]
-    assert_same_rows(models.penalty_search(spark, small_dir), expected, TOLERANCE)
+    assert_same_rows(models.penalty_search(spark, shop_dir), expected, TOLERANCE)
 
 
-def test_value_ranges_hold_most_later_revenue(spark, small_dir, rows, purchases, spend):
-    ranges = rows.merge(models.clv_prediction_intervals(spark, small_dir).toPandas())
+def test_value_ranges_hold_most_later_revenue(spark, shop_dir, rows, purchases, spend):
+    ranges = rows.merge(models.clv_prediction_intervals(spark, shop_dir).toPandas())
     assert len(ranges) == len(rows)
     expected = brute_force.lifetime_value(ranges, purchases, spend)
     assert list(ranges.clv) == pytest.approx(expected, rel=1e-3)

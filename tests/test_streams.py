@@ -121,14 +121,19 @@ def test_arriving_files_are_each_loaded_once(spark, tmp_path, output_dir):
     assert_same_rows(quarantined, [("a.csv", HEADER, "bad_number")])
 
 
-def test_a_keyed_table_folds_its_batches(spark, output_dir):
-    table = BatchTable(
-        spark, output_dir, "t", lambda rows: last_per_key(rows, ["k"], ["v"]), max_versions=2
-    )
-    for batch_id, key in enumerate("abac"):
+def test_batches_are_folded_without_rewriting_the_starting_rows(spark, output_dir):
+    def latest(rows):
+        return last_per_key(rows, ["k"], ["v"])
+
+    table = BatchTable(spark, output_dir, "t", latest, fan_in=2)
+    start = table.stored.replace(frame(spark, "k string, v int", [("a", -1), ("z", -1)]))
+    sizes = []
+    for batch_id, key in enumerate("abaca"):
         table.add(frame(spark, "k string, v int", [(key, batch_id)]), batch_id)
-    assert len(table.stored.versions()) == 2
-    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 3)])
+        sizes.append(len(table.stored.versions()))
+    assert sizes == [2, 2, 3, 2, 3]
+    assert table.stored.versions()[0] == start
+    assert_same_rows(table.read(), [("a", 4), ("b", 1), ("c", 3), ("z", -1)])
 
 
 def test_a_stream_leaves_the_session_settings_alone(spark, tmp_path, output_dir):

@@ -1,5 +1,4 @@
 from datetime import date
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -97,8 +96,8 @@ def test_a_backfill_takes_only_month_starts(spark, output_dir):
         backfill_segments(table(spark, "order_log", []), output_dir, [date(2021, 1, 2)])
 
 
-def test_each_refit_is_the_optimum_for_the_sales_before_its_date(spark, small_dir, tmp_path: Path):
-    log = pq.read_table(f"{small_dir}/order_log.parquet")
+def test_each_refit_is_the_optimum_for_the_sales_before_its_date(spark, shop_dir, tmp_path):
+    log = pq.read_table(f"{shop_dir}/order_log.parquet")
     expected = []
     for day in models.REFIT_DATES:
         folder = tmp_path / day.isoformat()
@@ -108,7 +107,7 @@ def test_each_refit_is_the_optimum_for_the_sales_before_its_date(spark, small_di
         rows = run_sql(sql, str(folder)).df()
         parameters = [*brute_force.fit_purchases(rows), *brute_force.fit_spend(rows)]
         expected.append((day, len(rows), *parameters))
-    assert_same_rows(models.rolling_model_refit(spark, small_dir), expected, tolerance=1e-4)
+    assert_same_rows(models.rolling_model_refit(spark, shop_dir), expected, tolerance=1e-4)
 
 
 def test_a_refit_without_buyers_is_recorded_and_not_redone(spark, small_dir, output_dir):
