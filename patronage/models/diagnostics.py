@@ -12,7 +12,7 @@ from patronage.models.forecasts import Forecast, Valuation, with_forecasts
 from patronage.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
 from patronage.operators.lookups import Lookup
 from patronage.operators.ranking import with_running_total
-from patronage.operators.shaping import summary_rows, where_derived
+from patronage.operators.shaping import summary_rows
 from patronage.schema import CUSTOMER
 from patronage.session import side_by_side
 from patronage.sources.scratch import materialize
@@ -141,5 +141,6 @@ def _mean_ranks(cells: DataFrame, column: str) -> DataFrame:
 
 def _with_outcome(forecast: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add real purchases. Capped customers are left out: their forecasts are low on purpose."""
-    uncapped = where_derived(forecast, "NOT was_capped")
-    return uncapped.join(purchases, CUSTOMER, "left").fillna(0, ["sale_count", "revenue"])
+    outcomes = purchases.withColumnRenamed(CUSTOMER, "customer_id")
+    compared = forecast.where("NOT was_capped").join(outcomes, "customer_id", "left")
+    return compared.fillna(0, ["sale_count", "revenue"])

@@ -23,6 +23,7 @@ from patronage.operators.shaping import with_bisected
 LEVELS = {"clv_low": 0.1, "clv_median": 0.5, "clv_high": 0.9}
 
 _GRID_STEPS = 62
+_NEGLIGIBLE_CHANCE = 1e-7
 
 
 def with_value_range(
@@ -86,6 +87,7 @@ def _order_chances(profiles: DataFrame, valuation: Valuation) -> DataFrame:
             "k",
             "still_there * (stays * wants_exactly + (1 - stays) * wants_at_least) AS chance",
         )
+        .where(f"k = 1 OR chance > {literal(_NEGLIGIBLE_CHANCE)}")
     )
 
 

@@ -1,15 +1,17 @@
 """Segment and lifetime value side by side, for every customer."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from patronage.models.forecasts import Valuation, with_tiers
-from patronage.operators.features import blank_unfit, with_features
+from patronage.operators.features import FEATURES, blank_unfit, with_features
 from patronage.operators.outliers import Fences
 from patronage.operators.rfm import segment_customers
-from patronage.schema import CHANNEL, CUSTOMER, INTERESTS
+from patronage.schema import CUSTOMER
 from patronage.session import side_by_side
+from patronage.sources.scratch import materialize
 
 _HORIZONS = ("exp_sales_3_month", "exp_sales_6_month")
 
@@ -27,18 +29,12 @@ def segments_and_features(customers: DataFrame, as_of: date) -> DataFrame:
     return with_features(fences.cap(segmented), as_of)
 
 
-def scorecard(customers: DataFrame, as_of: date, valuation: Valuation) -> DataFrame:
+def scorecard(
+    customers: DataFrame, as_of: date, valuation: Valuation, other_columns: Sequence[str] = ()
+) -> DataFrame:
     """Uncapped RFM metrics and segment, with forecasts for those whom the models fit."""
-    features = blank_unfit(segments_and_features(customers, as_of))
-    return with_tiers(valuation.with_value(features, _HORIZONS)).selectExpr(
-        CUSTOMER,
-        CHANNEL,
-        INTERESTS,
-        "recency",
-        "total_order AS frequency",
-        "monetary",
-        "segment",
-        *_HORIZONS,
-        "clv",
-        "tier",
-    )
+    past = (CUSTOMER, *other_columns, "recency", "total_order", "monetary", "segment")
+    featured = blank_unfit(segments_and_features(customers, as_of))
+    valued = valuation.with_value(materialize(featured.select(*past, *FEATURES)), _HORIZONS)
+    card = with_tiers(valued).select(*past, *_HORIZONS, "clv", "tier")
+    return card.withColumnRenamed("total_order", "frequency")

@@ -44,18 +44,8 @@ def with_clusters(
     centres = _starting_centres(points, clusters)
     if not centres:
         return eligible.selectExpr("*", "0 AS cluster_id")
-
-    settled, later = centres, centres
-    for step in range(_MAX_STEPS):
-        means, moved = _step(points, settled, later)
-        if len(means) < clusters and (outsider := _farthest_point(points, means)):
-            means.append(outsider)
-        elif step and moved <= restless_share and len(means) == len(later) == len(settled):
-            break
-        settled, later = later, means
-    else:
-        log.warning("The clusters had not settled after %d steps", _MAX_STEPS)
-    return _nearest(located, settled, "cluster_id").drop(*_AXES, "_distance")
+    centres = _settled_centres(points, centres, clusters, restless_share)
+    return _nearest(located, centres, "cluster_id").drop(*_AXES, "_distance")
 
 
 def _standardised(customers: DataFrame) -> DataFrame:
@@ -92,6 +82,23 @@ def _starting_centres(points: DataFrame, clusters: int) -> Centres:
     return centres.tolist()
 
 
+def _settled_centres(
+    points: DataFrame, centres: Centres, clusters: int, restless_share: float
+) -> Centres:
+    """Step until the means of a grouping that uses every cluster would move hardly anyone."""
+    on_trial = None
+    for _ in range(_MAX_STEPS):
+        means, moved = _step(points, on_trial or centres, centres)
+        if on_trial and moved <= restless_share:
+            return on_trial
+        if len(means) < clusters and (outsider := _farthest_point(points, means)):
+            on_trial, centres = None, [*means, outsider]
+        else:
+            on_trial, centres = (centres if len(means) == len(centres) else None), means
+    log.warning("The clusters had not settled after %d steps", _MAX_STEPS)
+    return centres
+
+
 def _step(points: DataFrame, earlier: Centres, later: Centres) -> tuple[list[list[float]], float]:
     """The cluster means under ``later``, and the share of points that moved since ``earlier``."""
     members = (

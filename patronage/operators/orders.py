@@ -7,12 +7,13 @@ with aggregates that combine on the map side before anything is joined or window
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import days_between
 from patronage.functions.sql_text import literal
 from patronage.operators.prepare import prepare
+from patronage.operators.shaping import inline_sql
 from patronage.schema import (
     AMOUNTS,
     CHANNEL,
@@ -57,7 +58,7 @@ def ordered_between(
 ) -> DataFrame:
     """The rows ordered on or after the day ``since`` and before the day ``until``."""
     tests = [
-        f"ordered_at {comparison} TIMESTAMP_NTZ'{day.isoformat()}'"
+        f"ordered_at {comparison} {_midnight(day)}"
         for comparison, day in ((">=", since), ("<", until))
         if day
     ]
@@ -83,30 +84,9 @@ def summary_sales(order_log: DataFrame) -> DataFrame:
     return sales(order_log, CUSTOMER, CHANNEL, "ordered_at", "amount_minor")
 
 
-def summary_totals() -> list[Column]:
-    """Aggregates of ``summary_sales``: the two dates and four amounts of a customer summary."""
-
-    def spend(where: str) -> str:
-        return f"sum(if({where}, amount_minor, 0)) / {MINOR_UNITS}"
-
-    return [
-        F.expr(f"date(min(ordered_at)) AS {FIRST_ORDER}"),
-        F.expr(f"date(max(ordered_at)) AS {LAST_ORDER}"),
-        F.expr(f"double(count_if(NOT {IS_OFFLINE})) AS {ONLINE_ORDERS}"),
-        F.expr(f"double(count_if({IS_OFFLINE})) AS {OFFLINE_ORDERS}"),
-        F.expr(f"{spend(IS_OFFLINE)} AS {OFFLINE_SPEND}"),
-        F.expr(f"{spend(f'NOT {IS_OFFLINE}')} AS {ONLINE_SPEND}"),
-    ]
-
-
-def first_channel() -> Column:
-    """The aggregate that picks the channel of the earliest sale, even a null one."""
-    return F.expr(f"min_by({CHANNEL}, struct(ordered_at, order_id)) AS {CHANNEL}")
-
-
 def roll_up(order_log: DataFrame) -> DataFrame:
     """A customer summary of the whole log. Interests come from the log's last 365 days."""
-    totals = summary_sales(order_log).groupBy(CUSTOMER).agg(first_channel(), *summary_totals())
+    totals = _summarised(summary_sales(order_log))
     paid = paid_orders(order_log)
     latest_day = paid.selectExpr("date(max(ordered_at))").first()[0]
     since = latest_day and latest_day - timedelta(days=INTEREST_DAYS - 1)
@@ -133,7 +113,7 @@ def add_sales(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
     ``merge_action`` tells how a row differs from the original snapshot, so that merging sales in
     several steps gives the same table as merging them at once.
     """
-    added = new_sales.groupBy(CUSTOMER).agg(first_channel(), *summary_totals())
+    added = _summarised(new_sales)
     absent = "old.merge_action IS NULL"
     inserted = f"({absent} OR old.merge_action = 'inserted')"
     return (
@@ -155,12 +135,12 @@ def add_sales(stored: DataFrame, new_sales: DataFrame) -> DataFrame:
 
 def totals_as_of(order_log: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each ``as_of`` in ``days``, every customer's totals from the sales before that day."""
+    rows = [{"as_of": literal(day), **_totals(f"ordered_at < {_midnight(day)}")} for day in days]
     return (
         summary_sales(ordered_between(order_log, until=max(days)))
-        .selectExpr("*", _each_as_of(days))
-        .where("date(ordered_at) < as_of")
-        .groupBy("as_of", CUSTOMER)
-        .agg(*summary_totals())
+        .groupBy(CUSTOMER)
+        .agg(F.expr(inline_sql(rows)))
+        .where(f"{LAST_ORDER} IS NOT NULL")
     )
 
 
@@ -191,8 +171,9 @@ def monthly_standing(order_log: DataFrame) -> DataFrame:
 
 def metrics_at_month_starts(standing: DataFrame, month_starts: Sequence[date]) -> DataFrame:
     """The RFM metrics at each ``as_of`` of everyone who had bought by then."""
+    days = ", ".join(map(literal, month_starts))
     return (
-        standing.selectExpr("*", _each_as_of(month_starts))
+        standing.selectExpr("*", f"explode(array({days})) AS as_of")
         .where("as_of >= valid_from AND (as_of < valid_until OR valid_until IS NULL)")
         .withColumn("recency", days_between("last_ordered_at", "as_of"))
         .select("as_of", CUSTOMER, "recency", "frequency", "monetary")
@@ -225,5 +206,26 @@ def reconcile(
     )
 
 
-def _each_as_of(days: Sequence[date]) -> str:
-    return f"explode(array({', '.join(map(literal, days))})) AS as_of"
+def _summarised(customer_sales: DataFrame) -> DataFrame:
+    """Per customer the totals and the channel of the earliest sale, even a null one."""
+    return customer_sales.groupBy(CUSTOMER).agg(
+        F.expr(f"min_by({CHANNEL}, struct(ordered_at, order_id)) AS {CHANNEL}"),
+        *(F.expr(f"{total} AS {name}") for name, total in _totals().items()),
+    )
+
+
+def _totals(counted: str = "true") -> dict[str, str]:
+    """Aggregates for the two dates and four amounts of a summary of the ``counted`` sales."""
+    online, offline = f"{counted} AND NOT {IS_OFFLINE}", f"{counted} AND {IS_OFFLINE}"
+    return {
+        FIRST_ORDER: f"date(min(if({counted}, ordered_at, NULL)))",
+        LAST_ORDER: f"date(max(if({counted}, ordered_at, NULL)))",
+        ONLINE_ORDERS: f"double(count_if({online}))",
+        OFFLINE_ORDERS: f"double(count_if({offline}))",
+        OFFLINE_SPEND: f"sum(if({offline}, amount_minor, 0)) / {MINOR_UNITS}",
+        ONLINE_SPEND: f"sum(if({online}, amount_minor, 0)) / {MINOR_UNITS}",
+    }
+
+
+def _midnight(day: date) -> str:
+    return f"TIMESTAMP_NTZ'{day.isoformat()}'"

@@ -34,6 +34,19 @@ def with_position(
     return placed.selectExpr(*map(quoted, frame.columns), f"_slot + _shift AS {quoted(name)}")
 
 
+def with_rising_rank(ranked: DataFrame, value: str, position: str, name: str) -> DataFrame:
+    """Turn a ``position`` by falling ``value``, nulls last, into a rank by rising value.
+
+    Ties keep their order and nulls get no rank. This spares a second sort.
+    """
+    place = quoted(position)
+    spans = ranked.groupBy(value).agg(F.expr(f"min({place}) + max({place}) AS _ends"))
+    count = ranked.agg(F.count(value)).first()[0]
+    return join_lookup(ranked, spans, [value], "left").selectExpr(
+        *map(quoted, ranked.columns), f"{count + 1}L - _ends + {place} AS {quoted(name)}"
+    )
+
+
 def with_running_total(frame: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the sum of ``weight`` over each row and all rows before it in ``order``."""
     rows = _sorted_once(frame, order)

@@ -29,7 +29,7 @@ def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_clv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value tiers where customers next to a quartile boundary may fall on either side."""
-    valued = inputs.STANDING_VALUATION.with_value(inputs.features(spark, data_dir))
+    valued = inputs.STANDING_VALUATION.with_value(inputs.kept_features(spark, data_dir))
     return with_tiers(valued, rank_error=BOUNDARY_ERROR).select("customer_id", "clv", "tier")
 
 

@@ -8,7 +8,7 @@ from patronage.models.forecasts import Valuation
 from patronage.models.purchases import PurchaseModel
 from patronage.models.spend import SpendModel
 from patronage.operators.changes import apply_updates
-from patronage.operators.features import model_features
+from patronage.operators.features import FEATURES, model_features
 from patronage.operators.rfm import segment_customers
 from patronage.sources.scratch import materialize
 from patronage.sources.tables import read_table
@@ -54,3 +54,8 @@ def segmented_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features(customers(spark, data_dir), ANALYSIS_DATE)
+
+
+def kept_features(spark: SparkSession, data_dir: str, *other_columns: str) -> DataFrame:
+    """``features`` computed once, for queries that read them three times or more."""
+    return materialize(features(spark, data_dir).select("customer_id", *FEATURES, *other_columns))

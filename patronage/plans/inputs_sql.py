@@ -120,7 +120,8 @@ def features(source: str, as_of: str) -> str:
 # With the standing parameters r = 0.66, alpha = 0.91, a = 2.13, b = 6.9 and p, q, v below.
 P_ALIVE = """1 / (1 + 2.13e0 / (6.9e0 + frequency - 1)
     * pow((0.91e0 + t_weekly) / (0.91e0 + recency_cltv_weekly), 0.66e0 + frequency))"""
-ORDER_VALUE = "6.25e0 * (15.44e0 + frequency * monetary_cltv_avg) / (6.25e0 * frequency + 2.74e0)"
+ORDER_VALUE = """6.25e0 * (15.44e0 + frequency * monetary_cltv_avg)
+    / (6.25e0 * frequency + 3.74e0 - 1)"""
 
 
 def orders_within(weeks: str) -> str:

@@ -69,7 +69,7 @@ def frequency_spend_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted models' 24-week forecasts against the orders that followed."""
-    features = inputs.features(spark, data_dir)
+    features = inputs.kept_features(spark, data_dir, "was_capped")
     valuation = training.fitted_valuation(features)
     return diagnostics.backtest(features, valuation, _holdout(spark, data_dir), HOLDOUT_WEEKS)
 
@@ -77,7 +77,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four penalties for the purchase model, judged by how well each forecasts later orders."""
     return diagnostics.penalty_search(
-        inputs.features(spark, data_dir),
+        inputs.kept_features(spark, data_dir, "was_capped"),
         PENALTY_CANDIDATES,
         _holdout(spark, data_dir),
         HOLDOUT_WEEKS,
@@ -86,7 +86,7 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat buyer's mean six-month value, its 10%, 50% and 90% points and its chance of 0."""
-    features = inputs.features(spark, data_dir)
+    features = inputs.kept_features(spark, data_dir)
     ranges = with_value_range(features, training.fitted_valuation(features))
     return ranges.select("customer_id", "clv", *LEVELS, "p_no_order")
 

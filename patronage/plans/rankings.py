@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.sql_text import literal
 from patronage.operators.prepare import prepare, with_finite_numbers
 from patronage.operators.quantiles import quantile_labels
-from patronage.operators.ranking import head_and_tail, top_by, with_position
-from patronage.operators.shaping import inline_sql
+from patronage.operators.ranking import head_and_tail, top_by, with_position, with_rising_rank
 from patronage.plans import inputs
 from patronage.schema import CHANNEL, CUSTOMER, TOTALS
 
@@ -30,21 +28,11 @@ def top_customers_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_global_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's place by falling spend, falling orders and rising orders, from one sort."""
-    sort_keys = {
-        "spend_position": "-total_value",
-        "orders_position": "-total_order",
-        "frequency_rank": "total_order",
-    }
-    rankings = [{"ranking": literal(name), "sort_key": key} for name, key in sort_keys.items()]
-    entries = _totals(spark, data_dir).selectExpr(CUSTOMER, *TOTALS, inline_sql(rankings))
-    order = [F.asc_nulls_last("sort_key"), CUSTOMER]
-    return (
-        with_position(entries, order, "position", groups=["ranking"])
-        .where("sort_key IS NOT NULL OR ranking != 'frequency_rank'")
-        .groupBy(CUSTOMER, *TOTALS)
-        .agg(*(F.expr(f"max(position) FILTER (WHERE ranking = '{n}') AS {n}") for n in sort_keys))
-    )
+    """Every customer's place by falling spend, by falling orders and by rising orders."""
+    ranked = _totals(spark, data_dir).drop(CHANNEL)
+    for total, name in (("total_value", "spend_position"), ("total_order", "orders_position")):
+        ranked = with_position(ranked, [F.desc_nulls_last(total), CUSTOMER], name)
+    return with_rising_rank(ranked, "total_order", "orders_position", "frequency_rank")
 
 
 def rank_first(spark: SparkSession, data_dir: str) -> DataFrame:

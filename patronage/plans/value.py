@@ -11,7 +11,7 @@ from patronage.operators.features import FEATURES, fit_for_models
 from patronage.operators.ranking import top_by, with_position
 from patronage.plans import inputs
 from patronage.plans.inputs import ANALYSIS_DATE, STANDING_VALUATION
-from patronage.schema import INTERESTS
+from patronage.schema import CHANNEL, FIRST_ORDER, INTERESTS
 from patronage.sources.scratch import new_folder
 from patronage.sources.stored import store
 
@@ -56,7 +56,7 @@ def top_customers_by_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repeat buyers ranked by three order forecasts and by expected order value."""
     horizons = ["exp_sales_1_week", "exp_sales_1_month", "exp_sales_6_month"]
-    orders = STANDING_VALUATION.with_orders(inputs.features(spark, data_dir), horizons)
+    orders = STANDING_VALUATION.with_orders(inputs.kept_features(spark, data_dir), horizons)
     forecasts = STANDING_VALUATION.with_order_value(orders).unpivot(
         "customer_id", [*horizons, "exp_average_value"], "measure", "forecast"
     )
@@ -70,7 +70,7 @@ def forecast_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored table with every customer's segment, order forecast, value and tier."""
-    published = _scorecard(spark, data_dir).drop(INTERESTS, "exp_sales_3_month")
+    published = _scorecard(spark, data_dir, CHANNEL).drop("exp_sales_3_month")
     return store(published, new_folder(spark, "scorecard"), "scorecard")
 
 
@@ -82,7 +82,7 @@ def segment_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's audience size and the orders and value expected from it."""
     campaigns = inputs.campaigns(spark, data_dir)
-    return value_reports.campaign_values(_scorecard(spark, data_dir), campaigns)
+    return value_reports.campaign_values(_scorecard(spark, data_dir, INTERESTS), campaigns)
 
 
 def probability_alive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,25 +104,27 @@ def clv_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_by_acquisition_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value by the quarter and channel in which customers were won."""
-    return value_reports.value_by_cohort(_tiered(spark, data_dir))
+    return value_reports.value_by_cohort(_tiered(spark, data_dir, FIRST_ORDER, CHANNEL))
 
 
 def clv_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all future value that the best 1%, 2% and so on hold."""
-    valued = STANDING_VALUATION.with_value(inputs.features(spark, data_dir))
+    valued = STANDING_VALUATION.with_value(inputs.kept_features(spark, data_dir))
     return value_reports.value_concentration(valued)
 
 
 def join_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of features alone, joined to a separate table of values."""
-    features = inputs.features(spark, data_dir).select("customer_id", *FEATURES)
+    features = inputs.kept_features(spark, data_dir)
     values = STANDING_VALUATION.with_value(features).select("customer_id", "clv")
     return features.join(values, "customer_id", "left")
 
 
-def _tiered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_tiers(STANDING_VALUATION.with_value(inputs.features(spark, data_dir)))
+def _tiered(spark: SparkSession, data_dir: str, *other_columns: str) -> DataFrame:
+    features = inputs.kept_features(spark, data_dir, *other_columns)
+    return with_tiers(STANDING_VALUATION.with_value(features))
 
 
-def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard(inputs.customers(spark, data_dir), ANALYSIS_DATE, STANDING_VALUATION)
+def _scorecard(spark: SparkSession, data_dir: str, *other_columns: str) -> DataFrame:
+    customers = inputs.customers(spark, data_dir)
+    return scorecard(customers, ANALYSIS_DATE, STANDING_VALUATION, other_columns)
