@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,15 +70,7 @@ def refit(
     return history.refit_models(log, output_dir, days, rebuild)
 
 
-STREAMS = {
-    "customers": updates.keep_customers_current,
-    "segments": updates.score_segments,
-    "value": updates.score_value,
-    "totals": orders.keep_customer_totals,
-    "channels": orders.keep_daily_channel_sales,
-    "reactivations": orders.keep_reactivations,
-    "spells": orders.keep_activity_spells,
-}
+STREAMS = ("customers", "segments", "value", "totals", "channels", "reactivations", "spells")
 
 
 def stream(
@@ -89,16 +82,26 @@ def stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a table current from the order log or the change feed."""
-    available = {
-        "snapshot": lambda: inputs.customers(spark, data_dir),
-        "orders": lambda: stream_table(spark, data_dir, "order_log"),
-        "updates": lambda: stream_table(spark, data_dir, "summary_updates"),
-        "valuation": lambda: inputs.STANDING_VALUATION,
-        "as_of": lambda: as_of,
-    }
-    wanted = inspect.signature(STREAMS[job]).parameters
-    arguments = {name: make() for name, make in available.items() if name in wanted}
-    return STREAMS[job](**arguments, output_dir=output_dir, interval=interval)
+    snapshot = inputs.customers(spark, data_dir)
+    feed = partial(stream_table, spark, data_dir, "summary_updates")
+    log = partial(stream_table, spark, data_dir, "order_log")
+    match job:
+        case "customers":
+            return updates.keep_customers_current(snapshot, feed(), output_dir, interval)
+        case "segments":
+            return updates.score_segments(snapshot, feed(), output_dir, as_of, interval)
+        case "value":
+            valuation = inputs.STANDING_VALUATION
+            return updates.score_value(snapshot, feed(), output_dir, valuation, interval)
+        case "totals":
+            return orders.keep_customer_totals(log(), output_dir, interval)
+        case "channels":
+            return orders.keep_daily_channel_sales(log(), output_dir, interval)
+        case "reactivations":
+            return orders.keep_reactivations(snapshot, log(), output_dir, as_of, interval)
+        case "spells":
+            return orders.keep_activity_spells(log(), output_dir, interval)
+    raise ValueError(f"No stream job is called {job!r}")
 
 
 COMMANDS = {

@@ -51,7 +51,7 @@ def publish_features(
     featured = with_features(Fences.of(customers).cap(customers), as_of)
     tables = {
         "clv_features": fit_for_models(featured).select("customer_id", *FEATURES),
-        "unfit_customers": unfit_repeat_buyers(featured),
+        "unfit_customers": unfit_repeat_buyers(featured).hint("rebalance"),
     }
     return store_all(tables, output_dir, notes)["clv_features"]
 

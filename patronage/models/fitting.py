@@ -4,25 +4,21 @@ Customers with equal inputs are first merged into weighted cells. Inputs are who
 and money amounts, so the cells stop growing long before the customer base does. Every Newton
 step is then one aggregation over the cells that sums the likelihood with its first and second
 derivatives, for all groups and penalties at once.
-
-Spark has no log-gamma function. Those terms depend on a customer only through the order count,
-so they are added from the number of customers per order count. That list is short: counts are
-capped whole numbers, and k different ones take about k * k / 2 orders.
 """
 
 import logging
-import math
 import warnings
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations_with_replacement
-from typing import Any, NamedTuple
+from itertools import batched, product
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import constant, literal, quoted
+from patronage.models.likelihood import Likelihood, Model, Population
 from patronage.models.newton import NewtonSearch
 from patronage.sources.scratch import materialize
 
@@ -40,88 +36,20 @@ class ConvergenceError(RuntimeError):
     """Forecasts were asked of a fit that found no optimum."""
 
 
-class GammaTerm(NamedTuple):
-    """``sign * lnG(offset + sum of factor * parameter)``; arrays run over the order counts."""
-
-    sign: int
-    factors: Mapping[str, np.ndarray | float]
-    offset: np.ndarray | float = 0.0
-
-
-@dataclass(frozen=True)
-class Population:
-    """One group's customers per order count, and the mean and maximum of its ``size_input``."""
-
-    group: Any
-    key: str
-    order_counts: np.ndarray
-    weights: np.ndarray
-    mean_size: float
-    max_size: float
-
-    @property
-    def customers(self) -> int:
-        return int(self.weights.sum())
-
-    @property
-    def mean_orders(self) -> float:
-        return float(np.average(self.order_counts, weights=self.weights))
-
-
-class Setup(NamedTuple):
-    """Where a search starts, the units its penalty sees, and a constant of its objective."""
-
-    start: Sequence[float]
-    units: Sequence[float] | float = 1.0
-    offset: float = 0.0
-
-
-@dataclass(frozen=True)
-class Likelihood:
-    """A model's log-likelihood for one customer: SQL, plus the log-gamma terms.
-
-    ``steps`` define helper columns in turn. ``gradient`` and ``hessian`` hold the derivatives of
-    ``value`` by parameter name; pairs that are left out are zero. ``setup`` returns None for a
-    population that cannot identify the model.
-    """
-
-    name: str
-    model: Callable[..., Any]
-    inputs: Sequence[str]
-    size_input: str
-    is_valid: str
-    steps: Sequence[Sequence[str]]
-    value: str
-    gradient: Mapping[str, str]
-    hessian: Mapping[tuple[str, str], str]
-    gamma_terms: Callable[[np.ndarray], Sequence[GammaTerm]]
-    setup: Callable[[Population], Setup | None]
-
-    @property
-    def parameters(self) -> list[str]:
-        return list(self.gradient)
-
-    def blank_model(self) -> Any:
-        return self.model(**dict.fromkeys(self.parameters))
-
-
 @dataclass(frozen=True)
 class Fit:
-    """The outcome for one group and penalty.
-
-    If there was nothing to fit, the model's parameters are None and its forecasts are null.
-    """
+    """The outcome for one group and penalty. With nothing to fit, the model is a blank one."""
 
     group: Any
     penalty: float
     customers: int
-    model: Any
+    model: Model
     objective: float | None = None
     converged: bool = False
     scans: int = 0
     std_errors: Mapping[str, float] | None = None
 
-    def trusted_model(self) -> Any:
+    def trusted_model(self) -> Model:
         """The model, unless the search gave up on the way."""
         if self.scans and not self.converged:
             raise ConvergenceError(f"No optimum after {self.scans} scans; last tried {self.model}")
@@ -143,7 +71,10 @@ def fit_models(
     min_customers: int = 1,
     std_errors: bool = False,
 ) -> list[Fit]:
-    """One fit per penalty and non-null value of ``by`` with at least ``min_customers`` rows."""
+    """One fit per penalty and non-null value of ``by`` with at least ``min_customers`` rows.
+
+    Invalid inputs raise ``ValueError``. Every fit is logged, and doubtful ones draw a warning.
+    """
     group = F.expr(quoted(by) if by else literal(_EVERYONE)).alias("group")
     cells = materialize(
         features.groupBy(group, *likelihood.inputs)
@@ -179,15 +110,11 @@ class _Problem:
 
     def advance(self, sums: Row) -> None:
         """Complete the objective from Spark's sums at the current point, and take a step."""
-        names, point, weights = self.likelihood.parameters, self.point, self.population.weights
-        values, gradients, hessians = self.gamma_part()
-        hessian = np.tensordot(weights, hessians, 1)
-        for pair, total in zip(self.likelihood.hessian, np.array(sums.hessian, float)):
-            i, j = map(names.index, pair)
-            hessian[i, j] = hessian[j, i] = hessian[i, j] + total
-        value = (np.array(sums.value, float) + weights @ values) / weights.sum()
-        slope = (np.array(sums.gradient, float) + weights @ gradients) * point / weights.sum()
-        curvature = hessian * np.outer(point, point) / weights.sum() + np.diag(slope)
+        point = self.point
+        value, gradient, hessian = self._mean_likelihood(sums)
+        # The chain rule carries both derivatives over to the logarithms of the parameters.
+        slope = gradient * point
+        curvature = hessian * np.outer(point, point) + np.diag(slope)
         charge = self.penalty * (point / self.setup.units) ** 2
         self.search.advance(
             charge.sum() - value + self.setup.offset,
@@ -195,18 +122,6 @@ class _Problem:
             np.diag(4 * charge) - curvature,
         )
 
-    def gamma_part(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log-gamma terms' value, gradient and Hessian for each order count."""
-        names, counts = self.likelihood.parameters, self.population.order_counts
-        values = gradients = hessians = 0.0
-        for sign, factors, offset in self.likelihood.gamma_terms(counts):
-            inner = np.column_stack([np.full_like(counts, factors.get(name, 0)) for name in names])
-            value, slope, bend = _log_gamma(inner @ self.point + offset)
-            values += sign * value
-            gradients += sign * slope[:, None] * inner
-            hessians += sign * bend[:, None, None] * inner[:, :, None] * inner[:, None, :]
-        return values, gradients, hessians
-
     def outcome(self, std_errors: Mapping[str, float] | None) -> Fit:
         identity = (self.population.group, self.penalty, self.population.customers)
         if not self.search:
@@ -214,6 +129,20 @@ class _Problem:
         search, model = self.search, self.likelihood.model(*self.point.tolist())
         return Fit(*identity, model, search.value, search.converged, search.steps, std_errors)
 
+    def _mean_likelihood(self, sums: Row) -> list[np.ndarray]:
+        """The mean log-likelihood, gradient and Hessian: Spark's sums plus the log-gamma terms."""
+        names, population = self.likelihood.parameters, self.population
+        hessian = np.zeros((len(names), len(names)))
+        for pair, total in zip(self.likelihood.hessian, sums.hessian):
+            i, j = map(names.index, pair)
+            hessian[i, j] = hessian[j, i] = total
+        gamma_part = self.likelihood.gamma_part(population.order_counts, self.point)
+        return [
+            (np.array(total, float) + np.tensordot(population.weights, per_count, 1))
+            / population.customers
+            for total, per_count in zip((sums.value, sums.gradient, hessian), gamma_part)
+        ]
+
 
 def _populations(
     likelihood: Likelihood, cells: DataFrame, min_customers: int
@@ -242,10 +171,11 @@ def _populations(
 
 
 def _solve(likelihood: Likelihood, cells: DataFrame, problems: Sequence[_Problem]) -> None:
+    """Scan until every search has finished. A scan returns one row per unfinished problem."""
     totals = [
         F.expr(f"sum(weight * ({likelihood.value})) AS value"),
-        F.expr(f"{_weighted_sums(likelihood.gradient.values())} AS gradient"),
-        F.expr(f"{_weighted_sums(likelihood.hessian.values())} AS hessian"),
+        _weighted_sums(likelihood.gradient.values()).alias("gradient"),
+        _weighted_sums(likelihood.hessian.values()).alias("hessian"),
     ]
     while unsolved := [p for p in problems if p.search and not p.search.finished]:
         for sums in _at_points(cells, unsolved).groupBy("problem").agg(*totals).collect():
@@ -272,44 +202,35 @@ def _std_errors(cells: DataFrame, problem: _Problem) -> dict[str, float]:
 
     The inverse Hessian alone would not do, as the penalty and the capping bend the model.
     """
-    names, weights = problem.likelihood.parameters, problem.population.weights
-    terms = list(problem.likelihood.gradient.values())
-    products = [f"({a}) * ({b})" for a, b in combinations_with_replacement(terms, 2)]
-    per_count = (
-        _at_points(cells, [problem])
-        .groupBy("frequency")
-        .agg(F.expr(_weighted_sums(terms)), F.expr(_weighted_sums(products)))
-    )
-    _, sums, product_sums = map(np.array, zip(*sorted(per_count.collect())))
-    shared = problem.gamma_part()[1]
-    squares = np.zeros((len(names), len(names)))
-    squares[np.triu_indices(len(names))] = product_sums.sum(axis=0)
-    squares += np.triu(squares, 1).T + shared.T @ sums + sums.T @ shared
-    squares += shared.T @ (weights[:, None] * shared)
-    total = sums.sum(axis=0) + weights @ shared
-    scatter = (squares - np.outer(total, total) / weights.sum()) / weights.sum() ** 2
     inverse = np.linalg.pinv(problem.search.hessian) * np.outer(problem.point, problem.point)
-    variances = np.maximum(np.diag(inverse @ scatter @ inverse), 0)
-    return dict(zip(names, np.sqrt(variances).tolist()))
+    covariance = inverse @ _gradient_covariance(cells, problem) @ inverse
+    variances = np.maximum(np.diag(covariance), 0) / problem.population.customers
+    return dict(zip(problem.likelihood.parameters, np.sqrt(variances).tolist()))
 
 
-def _weighted_sums(terms: Sequence[str]) -> str:
-    return f"array({', '.join(f'sum(weight * ({term}))' for term in terms)})"
+def _gradient_covariance(cells: DataFrame, problem: _Problem) -> np.ndarray:
+    """How gradients vary between customers. Each is an own part plus one shared per order count."""
+    likelihood, population = problem.likelihood, problem.population
+    terms = likelihood.gradient.values()
+    pairs = [f"({a}) * ({b})" for a, b in product(terms, repeat=2)]
+    by_count = _at_points(cells, [problem]).groupBy("frequency")
+    per_count = by_count.agg(_weighted_sums(terms), _weighted_sums(pairs))
+    _, own, own_products = map(np.array, zip(*sorted(per_count.collect())))
+    _, shared, _ = likelihood.gamma_part(population.order_counts, problem.point)
+    whole = own + population.weights[:, None] * shared
+    products = own_products.sum(axis=0).reshape(len(terms), -1) + own.T @ shared + shared.T @ whole
+    mean = whole.sum(axis=0) / population.customers
+    return products / population.customers - np.outer(mean, mean)
 
 
-def _log_gamma(z: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """lnG and its first two derivatives, the latter from their asymptotic series at z + 16."""
-    steps = 1 / (z[:, None] + np.arange(16))
-    w = 1 / (z + 16)
-    slope = -np.log(w) - w / 2 - w**2 / 12 + w**4 / 120 - w**6 / 252 - steps.sum(axis=1)
-    bend = w + w**2 / 2 + w**3 / 6 - w**5 / 30 + w**7 / 42 + (steps**2).sum(axis=1)
-    return np.array([math.lgamma(value) for value in z]), slope, bend
+def _weighted_sums(terms: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum(weight * ({term}))' for term in terms)})")
 
 
 def _announce(likelihood: Likelihood, fit: Fit) -> None:
     subject = f"The {likelihood.name} for {fit.group!r} (penalty {fit.penalty})"
     log.info("%s: %s, converged=%s after %d scans", subject, fit.model, fit.converged, fit.scans)
     if not fit.converged:
-        warnings.warn(f"{subject} did not converge.", ModelWarning, stacklevel=2)
+        warnings.warn(f"{subject} did not converge.", ModelWarning, stacklevel=3)
     if fit.scans and (concern := fit.model.concern()):
-        warnings.warn(f"{subject}: {concern}", ModelWarning, stacklevel=2)
+        warnings.warn(f"{subject}: {concern}", ModelWarning, stacklevel=3)

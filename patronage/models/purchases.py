@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
-from patronage.models.fitting import Fit, GammaTerm, Likelihood, Population, Setup, fit_model
+from patronage.models.fitting import Fit, fit_model
+from patronage.models.likelihood import GammaTerm, Likelihood, Population, Setup
 
 PURCHASE_PENALTY = 0.001
 

@@ -88,9 +88,12 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The quarantine: each rejected line with its file, text and ``reason``."""
+    """The quarantine: each rejected line with its file, text and ``reason``.
+
+    These few rows are rebalanced, or writing them would leave a tiny file per task.
+    """
     rejected = checked.where("outcome NOT IN ('accepted', 'empty')")
-    return rejected.selectExpr("file_name", "line_text", "outcome AS reason")
+    return rejected.selectExpr("file_name", "line_text", "outcome AS reason").hint("rebalance")
 
 
 def outcomes_by_file(checked: DataFrame) -> DataFrame:

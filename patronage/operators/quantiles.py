@@ -1,18 +1,11 @@
 """Exact quantiles and quantile bins without sorting or shuffling the table.
 
 Spark's ``percentile`` gathers every different value in one task, and ``percentile_approx`` moves
-customers between bins. Here the wanted rows are found by narrowing histograms instead:
-
-1. One scan counts the rows in narrow bands of values. Running totals show which of these ranges
-   hold a wanted position; the others are forgotten.
-2. Each further scan splits only those ranges: into 4,096 slices, or, where all values tie, by
-   the next bytes of the tie-break key. A range that is small enough is sorted outright.
-
-Two scans settle millions of rows and four settle hundreds of billions. Only counts are shuffled,
-combined on the map side, so neither a common value nor a large group burdens one task.
+customers between bins. Here ``quantile_search`` finds the few rows at the wanted positions, and
+quantiles and bins follow from those.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -22,16 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal, quoted
-from patronage.operators.lookups import Lookup
-from patronage.operators.shaping import inline_sql
-from patronage.session import QUANTILE_SORT_ROWS
-
-_SLICES = 4096
-_KEY_BYTES_PER_SCAN = 3
-
-# Numbers a value's band, a quarter of a percent wide. The offset exceeds the logarithm of every
-# double, so bands rise with the value through zero, and there are at most 1.2 million of them.
-_BAND = "coalesce(int(sign(value) * (ln(abs(value)) + 750) * 400), 0)"
+from patronage.operators.quantile_search import group_aliases, locate
 
 
 class QuantileEdgeError(ValueError):
@@ -114,7 +98,7 @@ def distributions(
     The result holds two rows per column and level, whatever the size of the table.
     """
     tiebreaks = tiebreaks or {}
-    located = _locate(frame, (), columns, levels, tiebreaks, rank_error)
+    located = locate(frame, (), columns, levels, tiebreaks, rank_error)
     rows = (located.frame.toArrow() if located.local is None else located.local).to_pylist()
     found = {}
     for measure, column in enumerate(columns):
@@ -138,8 +122,8 @@ def grouped_quantiles(
     one struct per level: ``count`` of values, the interpolated ``quantile``, and the ``value``
     and tie-break ``key`` of the last row at or below the level.
     """
-    located = _locate(frame.dropna(subset=list(groups)), groups, columns, levels, tiebreaks or {})
-    keys = [F.col(alias).alias(name) for alias, name in zip(_aliases(groups), groups)]
+    located = locate(frame.dropna(subset=list(groups)), groups, columns, levels, tiebreaks or {})
+    keys = [F.col(alias).alias(name) for alias, name in zip(group_aliases(groups), groups)]
     runs = located.frame.groupBy(*keys).agg(
         F.expr("collect_list(struct(measure, total, before, size, low, stem)) AS runs")
     )
@@ -186,111 +170,3 @@ def quantile_labels(
     if found.count and not rank_error:
         found.require_distinct_edges(bins)
     return F.get(F.lit(list(labels)), found.bin_number(bins) - 1)
-
-
-def _locate(
-    frame: DataFrame,
-    groups: Sequence[str],
-    columns: Sequence[str],
-    levels: Sequence[Fraction],
-    tiebreaks: Mapping[str, str],
-    rank_error: float = 0.0,
-) -> Lookup:
-    """The ranges that hold the wanted positions, narrowed until each is settled.
-
-    A range covers the ``size`` rows with values from ``low`` to ``high`` whose key starts with
-    ``stem``. ``before`` of its series' ``total`` rows sort ahead of it.
-    """
-    series = [*_aliases(groups), "measure"]
-    keys = {i: tiebreaks[column] for i, column in enumerate(columns) if column in tiebreaks}
-    sort_rows = QUANTILE_SORT_ROWS.get(frame.sparkSession)
-    wanted = " OR ".join(
-        f"{_position(level)} >= before - 1 AND {_position(level)} < before + size"
-        for level in levels
-    )
-    settled = f"low = high AND whole_key OR size <= total * {literal(rank_error)} AS settled"
-
-    def keep_wanted(ranges: DataFrame) -> DataFrame:
-        fields = ("band", "total", "before", "size", "low", "high", "stem")
-        return ranges.where(wanted).selectExpr(*series, *fields, settled)
-
-    points = _points(frame, groups, dict(enumerate(columns)), keys={})
-    located = Lookup(keep_wanted(_first_ranges(points, series, keyed=keys)))
-    while measures := _unsettled_measures(located):
-        points = _points(frame, groups, {i: columns[i] for i in measures}, keys)
-        candidates = located.attach_to(points, [*series, "band"]).where(
-            "NOT settled AND value >= low AND value <= high AND startswith(key, stem)"
-        )
-        narrower = keep_wanted(_split_ranges(candidates, series, sort_rows))
-        located = Lookup(narrower.unionAll(located.frame.where("settled")))
-    return located
-
-
-def _points(
-    frame: DataFrame, groups: Sequence[str], measures: Mapping[int, str], keys: Mapping[int, str]
-) -> DataFrame:
-    """One row per finite value: its groups, ``measure`` number, ``value``, ``key`` and ``band``."""
-    cells = [
-        {
-            "measure": str(measure),
-            "value": f"double({quoted(column)})",
-            "key": f"coalesce(binary({quoted(keys[measure])}), X'')" if measure in keys else "X''",
-        }
-        for measure, column in measures.items()
-    ]
-    renamed = [f"{quoted(name)} AS {alias}" for alias, name in zip(_aliases(groups), groups)]
-    points = frame.selectExpr(*renamed, inline_sql(cells)).where("abs(value) < double('infinity')")
-    return points.selectExpr("*", f"{_BAND} AS band")
-
-
-def _first_ranges(points: DataFrame, series: Sequence[str], keyed: Iterable[int]) -> DataFrame:
-    within = f"PARTITION BY {', '.join(series)} ORDER BY band ROWS"
-    ranges = points.groupBy(*series, "band").agg(*_range_totals())
-    return ranges.selectExpr(
-        "*",
-        f"sum(size) OVER ({within} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
-        f"sum(size) OVER ({within} UNBOUNDED PRECEDING) - size AS before",
-        "X'' AS stem",
-        f"{' AND '.join(f'measure != {measure}' for measure in keyed) or 'true'} AS whole_key",
-    )
-
-
-def _split_ranges(candidates: DataFrame, series: Sequence[str], sort_rows: int) -> DataFrame:
-    parts = candidates.selectExpr(
-        *series,
-        "band",
-        "total",
-        "value",
-        "key",
-        "before AS start",
-        f"""CASE WHEN size <= {sort_rows} OR low = high THEN value
-                 ELSE floor((value - low) / (high - low) * {_SLICES}) END AS slice""",
-        f"""CASE WHEN size <= {sort_rows} THEN key
-                 WHEN low = high THEN substring(key, 1, length(stem) + {_KEY_BYTES_PER_SCAN})
-                 ELSE stem END AS stem""",
-    )
-    ranges = parts.groupBy(*series, "band", "total", "start", "slice", "stem").agg(
-        *_range_totals(), F.expr("bool_and(key = stem) AS whole_key")
-    )
-    within = f"PARTITION BY {', '.join(series)}, start ORDER BY low, stem ROWS UNBOUNDED PRECEDING"
-    return ranges.selectExpr("*", f"start + sum(size) OVER ({within}) - size AS before")
-
-
-def _range_totals() -> list[Column]:
-    return [F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
-
-
-def _unsettled_measures(located: Lookup) -> list[int]:
-    if located.local is not None:
-        rows = located.local.select(["measure", "settled"]).to_pylist()
-    else:
-        rows = located.frame.select("measure", "settled").distinct().collect()
-    return sorted({row["measure"] for row in rows if not row["settled"]})
-
-
-def _position(level: Fraction) -> str:
-    return f"((total - 1) * {level.numerator} div {level.denominator})"
-
-
-def _aliases(groups: Sequence[str]) -> list[str]:
-    return [f"group_{i}" for i in range(len(groups))]

@@ -42,10 +42,10 @@ def rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's decile of total spend, 10 being the highest."""
+    """Every customer's quartile of total spend, 4 being the highest."""
     totals = _totals(spark, data_dir)
-    decile = quantile_labels(totals, "total_value", range(1, 11))
-    return totals.select(CUSTOMER, "total_value", decile.alias("spend_decile"))
+    quartile = quantile_labels(totals, "total_value", range(1, 5))
+    return totals.select(CUSTOMER, "total_value", quartile.alias("spend_quartile"))
 
 
 def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ WHERE total_order IS NOT NULL"""
 
 QUANTILE_BINS = f"""
 WITH {PREPARED}
-SELECT master_id, total_value, {rank_bin(10, "total_value")} AS spend_decile FROM prepared"""
+SELECT master_id, total_value, {rank_bin(4, "total_value")} AS spend_quartile FROM prepared"""
 
 SORT_DESCENDING = f"""
 WITH {PREPARED}

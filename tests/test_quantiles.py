@@ -1,10 +1,12 @@
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from patronage.operators import quantile_search
 from patronage.operators.quantiles import (
     QuantileEdgeError,
     bin_edges,
@@ -40,8 +42,8 @@ def test_quantiles_equal_numpy_however_often_ranges_are_split(spark, configure,
     for name, numbers in columns.items():
         expected = np.quantile(numbers, [float(level) for level in LEVELS])
         assert found[name].count == 999
-        quantiles = [found[name].quantile(level) for level in LEVELS]
-        assert quantiles == pytest.approx(expected, rel=1e-10, abs=0)
+        actual = [found[name].quantile(level) for level in LEVELS]
+        assert actual == pytest.approx(expected, rel=1e-10, abs=0)
 
 
 @pytest.mark.parametrize("sort_rows", [1, 100_000])
@@ -56,6 +58,15 @@ def test_ties_are_cut_in_byte_order_of_the_key(spark, configure, sort_rows):
     assert dict(table.select("id", found.bin_number(5)).collect()) == expected
 
 
+def test_keys_with_a_long_common_start_cost_few_more_scans(spark, configure):
+    configure(QUANTILE_SORT_ROWS.key, 10)
+    table = frame(spark, "v double, id string", [(1.0, f"customer-{i:060d}") for i in range(101)])
+    with patch.object(quantile_search, "Lookup", wraps=quantile_search.Lookup) as scans:
+        found = distributions(table, ["v"], bin_edges(2), {"v": "id"})["v"]
+    assert scans.call_count == 4
+    assert table.where(found.bin_number(2) == 1).count() == 51
+
+
 def test_repeated_and_null_keys_do_not_stall_the_search(spark, configure):
     configure(QUANTILE_SORT_ROWS.key, 1)
     table = frame(spark, "v double, id string", [(1.0, "same")] * 9 + [(1.0, None)] * 9)
