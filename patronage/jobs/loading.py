@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.ingest import Intake, rejected_lines
-from patronage.sources.deliveries import Delivery
+from patronage.sources.deliveries import read_lines
 from patronage.sources.stored import Notes, store_all
 
 OUTPUTS = ("customers", "rejected_lines")
@@ -13,6 +13,6 @@ def load_customers(
     spark: SparkSession, input_dir: str, output_dir: str, notes: Notes | None = None
 ) -> DataFrame:
     """Write ``customers``, one row each, and quarantine bad lines in ``rejected_lines``."""
-    intake = Intake.of(Delivery.from_folder(spark, input_dir))
+    intake = Intake.of(read_lines(spark, input_dir))
     tables = dict(zip(OUTPUTS, (intake.customers, rejected_lines(intake.lines))))
     return store_all(tables, output_dir, notes)["customers"]

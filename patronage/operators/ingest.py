@@ -1,4 +1,4 @@
-"""Checking and typing the lines of a customer export.
+"""Checking and typing the lines of a delivery (see ``patronage.sources.deliveries``).
 
 A line is rejected for the first of these that applies:
 
@@ -8,6 +8,9 @@ A line is rejected for the first of these that applies:
 - ``conflict``: another readable line, in any file, gives the same customer different values
 
 Empty lines are neither accepted nor rejected, and equal repeats of a customer count once.
+
+A header is checked like any other line, and never passes. It cannot be told from a repeat of
+itself further down, so reports leave out exactly one ``header_copy`` per file.
 """
 
 from dataclasses import dataclass
@@ -18,10 +21,9 @@ from pyspark.sql import functions as F
 from patronage.functions.cleaning import INTEGER_PATTERN, NUMBER_PATTERN, strict_date, strict_number
 from patronage.functions.csv_fields import field_value_sql, is_sound, raw_fields
 from patronage.functions.sql_text import literal
-from patronage.operators.lookups import Lookup, join_lookup
-from patronage.operators.shaping import share, where_derived
+from patronage.operators.lookups import join_lookup
+from patronage.operators.shaping import share
 from patronage.schema import AMOUNTS, CUSTOMER, ORDER_DATES, SUMMARY_COLUMNS
-from patronage.sources.deliveries import Delivery
 from patronage.sources.scratch import materialize
 
 
@@ -33,7 +35,7 @@ class Intake:
     lines: DataFrame
 
     @classmethod
-    def of(cls, delivery: Delivery) -> "Intake":
+    def of(cls, delivery: DataFrame) -> "Intake":
         checked = materialize(check_lines(delivery))
         # A customer's lines agree if their least and greatest are equal; both combine map-side.
         values = f"struct({', '.join(c for c in SUMMARY_COLUMNS if c != CUSTOMER)})"
@@ -41,25 +43,22 @@ class Intake:
             accepted_lines(checked)
             .groupBy(CUSTOMER)
             .agg(F.expr(f"min({values}) AS least"), F.expr(f"max({values}) AS greatest"))
+            .selectExpr(CUSTOMER, "least.*", "least != greatest AS disputed")
         )
-        conflicts = versions.where("least != greatest").selectExpr(CUSTOMER, "true AS disputed")
+        conflicts = versions.where("disputed").select(CUSTOMER, "disputed")
         lines = join_lookup(checked, conflicts, [CUSTOMER], "left").selectExpr(
             "file_name",
             "line_text",
+            "header_copy",
             "if(outcome = 'accepted' AND disputed, 'conflict', outcome) AS outcome",
         )
-        return cls(versions.where("least = greatest").select(CUSTOMER, "least.*"), lines)
+        return cls(versions.where("NOT disputed").drop("disputed"), lines)
 
 
-def check_lines(delivery: Delivery) -> DataFrame:
-    """Every data line with its typed values and its ``outcome``, conflicts aside."""
-    names = [literal(column) for column in SUMMARY_COLUMNS]
-    once_each = " AND ".join(f"size(filter(names, name -> name = {n})) = 1" for n in names)
-    positions = ", ".join(f"int(array_position(names, {name})) - 1" for name in names)
-    layouts = where_derived(_column_names(delivery), once_each).selectExpr(
-        "file_name", "size(names) AS width", f"array({positions}) AS positions"
-    )
-    picked = join_lookup(_split(delivery.lines), layouts, ["file_name"], "left").selectExpr(
+def check_lines(delivery: DataFrame) -> DataFrame:
+    """Every line with its typed values and its ``outcome``, conflicts aside."""
+    lines = _split(join_lookup(delivery, _layouts(delivery), ["file_name"], "left"))
+    picked = lines.selectExpr(
         "*", *(f"get(fields, positions[{i}]) AS {c}" for i, c in enumerate(SUMMARY_COLUMNS))
     )
     texts = picked.withColumns({c: F.expr(field_value_sql(c)) for c in SUMMARY_COLUMNS})
@@ -72,9 +71,10 @@ def check_lines(delivery: Delivery) -> DataFrame:
     return typed.selectExpr(
         "file_name",
         "line_text",
+        "at_start AND xxhash64(line_text) = header_hash AS header_copy",
         *(f"typed_{c} AS {c}" if c in readings else c for c in SUMMARY_COLUMNS),
         f"""CASE WHEN line_text = '' THEN 'empty'
-                 WHEN width IS NULL THEN 'bad_header'
+                 WHEN positions IS NULL THEN 'bad_header'
                  WHEN NOT sound OR size(fields) != width THEN 'bad_shape'
                  WHEN {CUSTOMER} IS NULL THEN 'no_id'
                  WHEN {any_unreadable(AMOUNTS)} THEN 'bad_number'
@@ -88,51 +88,70 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The quarantine: each rejected line with its file, text and ``reason``.
-
-    These few rows are rebalanced, or writing them would leave a tiny file per task.
-    """
-    rejected = checked.where("outcome NOT IN ('accepted', 'empty')")
-    return rejected.selectExpr("file_name", "line_text", "outcome AS reason").hint("rebalance")
+    """The quarantine: each rejected data line with its file, text and ``reason``."""
+    # Only header copies need to meet. The other lines of a file stay as spread out as they were.
+    spread = checked.where("outcome NOT IN ('accepted', 'empty')").selectExpr(
+        "*", "if(header_copy, -1, spark_partition_id()) AS batch"
+    )
+    return (
+        spread.selectExpr("*", "row_number() OVER (PARTITION BY file_name, batch ORDER BY 1) AS n")
+        .where("NOT header_copy OR n > 1")
+        .selectExpr("file_name", "line_text", "outcome AS reason")
+    )
 
 
 def outcomes_by_file(checked: DataFrame) -> DataFrame:
-    """How many of each file's lines had each outcome."""
-    counts = checked.groupBy("file_name", "outcome").agg(F.expr("count(*) AS line_count"))
-    return counts.withColumn("file_share", share("line_count", "file_name"))
+    """How many of each file's data lines had each outcome."""
+    return (
+        checked.groupBy("file_name", "outcome")
+        .agg(F.expr("count(*) - int(bool_or(header_copy)) AS line_count"))
+        .where("line_count > 0")
+        .withColumn("file_share", share("line_count", "file_name"))
+    )
 
 
-def infer_column_types(delivery: Delivery) -> DataFrame:
+def infer_column_types(delivery: DataFrame) -> DataFrame:
     """Each file's columns with the narrowest of bigint, double and string that fits them.
 
-    A whole-number column with gaps counts as double. Damaged lines are not judged.
+    A whole-number column with gaps counts as double. Damaged lines are not considered. Fields
+    are tallied per line width first, so that no line has to be joined to its header.
     """
-    layouts = Lookup(_column_names(delivery))
-    lines = layouts.attach_to(_split(delivery.lines), ["file_name"])
-    fields = lines.selectExpr(
+    headers = materialize(_headers(delivery))
+    weighted = delivery.selectExpr("file_name", "line_text", "1L AS weight").unionAll(
+        headers.selectExpr("file_name", "line_text", "-1L AS weight")
+    )
+    fields = _split(weighted).selectExpr(
         "file_name",
-        "posexplode(CASE WHEN sound AND size(fields) = size(names) THEN fields END) AS (i, field)",
+        "weight",
+        "size(fields) AS width",
+        "posexplode(CASE WHEN sound THEN fields END) AS (i, field)",
     )
+    tallies = {
+        "value_count": "value IS NOT NULL",
+        "null_count": "value IS NULL",
+        "non_integers": f"value NOT RLIKE {literal(INTEGER_PATTERN)}",
+        "non_numbers": f"value NOT RLIKE {literal(NUMBER_PATTERN)}",
+    }
     counts = (
         fields.selectExpr("*", f"{field_value_sql('field')} AS value")
-        .groupBy("file_name", "i")
-        .agg(
-            F.expr("count(value) AS value_count"),
-            F.expr("count(*) - count(value) AS null_count"),
-            F.expr(f"bool_and(value RLIKE {literal(INTEGER_PATTERN)}) AS integers"),
-            F.expr(f"bool_and(value RLIKE {literal(NUMBER_PATTERN)}) AS numbers"),
-        )
+        .groupBy("file_name", "width", "i")
+        .agg(*(F.expr(f"sum(if({test}, weight, 0)) AS {name}") for name, test in tallies.items()))
     )
-    columns = layouts.frame.selectExpr("file_name", "posexplode(names) AS (i, column_name)")
-    return columns.join(counts, ["file_name", "i"], "left").selectExpr(
-        "file_name",
-        "i + 1 AS column_position",
-        "column_name",
-        """CASE WHEN integers AND null_count = 0 THEN 'bigint'
-                WHEN numbers THEN 'double'
-                WHEN value_count > 0 THEN 'string' END AS inferred_type""",
-        "coalesce(value_count, 0) AS value_count",
-        "coalesce(null_count, 0) AS null_count",
+    columns = headers.selectExpr("file_name", "width", "posexplode(names) AS (i, column_name)")
+    return (
+        columns.join(counts, ["file_name", "width", "i"], "left")
+        .fillna(0, list(tallies))
+        .selectExpr(
+            "file_name",
+            "i + 1 AS column_position",
+            "column_name",
+            """CASE WHEN value_count = 0 THEN NULL
+                    WHEN non_integers + null_count = 0 THEN 'bigint'
+                    WHEN non_numbers = 0 THEN 'double'
+                    ELSE 'string' END AS inferred_type""",
+            "value_count",
+            "null_count",
+        )
     )
 
 
@@ -142,7 +161,28 @@ def _split(lines: DataFrame) -> DataFrame:
     return split.withColumn("sound", is_sound("line_text", "fields") & F.expr("line_text != ''"))
 
 
-def _column_names(delivery: Delivery) -> DataFrame:
-    return where_derived(_split(delivery.headers), "sound").selectExpr(
-        "file_name", f"transform(fields, field -> {field_value_sql('field')}) AS names"
+def _headers(delivery: DataFrame) -> DataFrame:
+    """Each file's first line with its ``width`` and column ``names``, null if it is broken."""
+    first_lines = (
+        delivery.where("at_start")
+        .selectExpr("*", "monotonically_increasing_id() AS read_order")
+        .groupBy("file_name")
+        .agg(F.expr("min_by(line_text, read_order) AS line_text"))
+    )
+    names = f"transform(fields, field -> {field_value_sql('field')})"
+    return _split(first_lines).selectExpr(
+        "file_name", "line_text", "size(fields) AS width", f"if(sound, {names}, NULL) AS names"
+    )
+
+
+def _layouts(delivery: DataFrame) -> DataFrame:
+    """Where each file has the summary columns, in rows short enough to broadcast a million."""
+    wanted = [literal(column) for column in SUMMARY_COLUMNS]
+    once_each = " AND ".join(f"size(array_remove(names, {name})) = width - 1" for name in wanted)
+    positions = ", ".join(f"int(array_position(names, {name})) - 1" for name in wanted)
+    return _headers(delivery).selectExpr(
+        "file_name",
+        "width",
+        "xxhash64(line_text) AS header_hash",
+        f"CASE WHEN {once_each} THEN array({positions}) END AS positions",
     )

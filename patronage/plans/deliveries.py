@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.ingest import Intake, infer_column_types, outcomes_by_file
-from patronage.sources.deliveries import Delivery
+from patronage.sources.deliveries import archived_lines
 from patronage.sources.tables import read_table
 
 
@@ -17,5 +17,5 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(_delivery(spark, data_dir))
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    return Delivery.from_numbered_lines(read_table(spark, data_dir, "summary_csv_lines"))
+def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archived_lines(read_table(spark, data_dir, "summary_csv_lines"))

@@ -28,8 +28,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BROADCAST_MAX_ROWS = Setting("spark.patronage.broadcast.maxRows", 250_000)
-BROADCAST_MAX_BYTES = Setting("spark.patronage.broadcast.maxBytes", 32 * 1024 * 1024)
+BROADCAST_MAX_ROWS = Setting("spark.patronage.broadcast.maxRows", 1_000_000)
+BROADCAST_MAX_BYTES = Setting("spark.patronage.broadcast.maxBytes", 128 * 1024 * 1024)
 QUANTILE_SORT_ROWS = Setting("spark.patronage.quantiles.sortRows", 100_000)
 
 

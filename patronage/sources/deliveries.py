@@ -1,53 +1,20 @@
-"""Delivered CSV files as lines of text, each beside the header of its file."""
+"""Delivered CSV files as lines of text.
 
-from dataclasses import dataclass
+A delivery has the columns ``file_name``, ``line_text`` and ``at_start``. A parallel text scan
+does not number lines, so ``at_start`` marks the lines of the block with which a file begins. The
+first of those is its header.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
-from patronage.operators.lookups import Lookup
 from patronage.sources.folders import Folder
 from patronage.sources.tables import FILES_PER_BATCH, file_stream
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """``headers`` holds every file's first line and ``lines`` all the others.
-
-    Both have the columns ``file_name`` and ``line_text``.
-    """
-
-    headers: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
-        """All files in and below a folder. Large files are read in parallel blocks."""
-        return cls.from_scan(_located(spark.read.text(folder, recursiveFileLookup=True), folder))
-
-    @classmethod
-    def from_numbered_lines(cls, numbered: DataFrame) -> "Delivery":
-        """Files kept in a table of ``file_name``, ``line_no`` from 1 and ``line_text``."""
-        headers, lines = numbered.where("line_no = 1"), numbered.where("line_no != 1")
-        return cls(headers.drop("line_no"), lines.drop("line_no"))
-
-    @classmethod
-    def from_scan(cls, scan: DataFrame) -> "Delivery":
-        """Whole files as they come from a text scan, such as one batch of ``stream_lines``."""
-        headers = Lookup(
-            scan.where("block_start = 0")
-            .selectExpr("*", "monotonically_increasing_id() AS read_order")
-            .groupBy("file_name")
-            .agg(F.expr("min_by(line_text, read_order) AS line_text"))
-        )
-        # Lines carry no numbers, so one copy of the header is taken out and any repeats stay.
-        columns = ["file_name", "line_text"]
-        copy_no = "row_number() OVER (PARTITION BY file_name, block_start ORDER BY line_text)"
-        copies = headers.attach_to(scan, columns, "semi").selectExpr("*", f"{copy_no} AS copy_no")
-        repeats = copies.where("block_start > 0 OR copy_no > 1")
-        others = headers.attach_to(scan, columns, "anti")
-        return cls(headers.frame, others.select(columns).unionAll(repeats.select(columns)))
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in and below a folder. Large files are read in parallel blocks."""
+    return _located(spark.read.text(folder, recursiveFileLookup=True), folder)
 
 
 def stream_lines(
@@ -58,6 +25,11 @@ def stream_lines(
     return _located(reader.text(folder, recursiveFileLookup=True), folder)
 
 
+def archived_lines(numbered: DataFrame) -> DataFrame:
+    """The lines of files kept in a table of ``file_name``, ``line_no`` from 1 and ``line_text``."""
+    return numbered.selectExpr("file_name", "line_text", "line_no = 1 AS at_start")
+
+
 def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
     """Well-formed CSV files of one layout, with inferred numbers and dates left as text.
 
@@ -88,8 +60,9 @@ def _located(text: DataFrame, folder: str) -> DataFrame:
     root = Folder(text.sparkSession, folder).uri() + "/"
     path = "_metadata.file_path"
     below = f"if(startswith({path}, {literal(root)}), substring({path}, {len(root) + 1}), {path})"
+    decoded = f"url_decode(replace({below}, '+', '%2B'))"
     return text.selectExpr(
-        f"url_decode(replace({below}, '+', '%2B')) AS file_name",
+        f"if(contains({path}, '%'), {decoded}, {below}) AS file_name",
         "value AS line_text",
-        "_metadata.file_block_start AS block_start",
+        "_metadata.file_block_start = 0 AS at_start",
     )

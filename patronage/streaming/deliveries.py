@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.ingest import accepted_lines, check_lines, rejected_lines
 from patronage.session import side_by_side
-from patronage.sources.deliveries import Delivery, stream_lines
+from patronage.sources.deliveries import stream_lines
 from patronage.sources.scratch import materialize
 from patronage.sources.tables import FILES_PER_BATCH
 from patronage.streaming.sinks import BatchTable, run_stream
@@ -25,7 +25,7 @@ def load_arriving_files(
     quarantine = BatchTable(spark, output_dir, "quarantined_lines")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_lines(Delivery.from_scan(batch)))
+        checked = materialize(check_lines(batch))
         side_by_side(
             spark,
             lambda: accepted.add(accepted_lines(checked), batch_id),

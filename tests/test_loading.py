@@ -7,9 +7,12 @@ from datetime import date
 import pytest
 
 from patronage.jobs.loading import load_customers
-from patronage.sources.deliveries import fingerprint, read_csv
+from patronage.operators.ingest import Intake, infer_column_types, outcomes_by_file
+from patronage.session import BROADCAST_MAX_ROWS
+from patronage.sources.deliveries import archived_lines, fingerprint, read_csv, read_lines
 from patronage.sources.stored import StoredTable
-from tests.builders import HEADER, csv_line
+from patronage.sources.tables import SCHEMAS
+from tests.builders import HEADER, csv_line, frame
 from tests.compare import assert_same_rows
 from tests.odd_rows import FILES
 
@@ -23,7 +26,9 @@ def inbox(tmp_path):
     return folder
 
 
-def test_odd_lines_are_loaded_or_quarantined_with_a_reason(spark, inbox, output_dir):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_odd_lines_are_loaded_or_quarantined(spark, inbox, output_dir, configure, broadcast_rows):
+    configure(BROADCAST_MAX_ROWS.key, broadcast_rows)
     for name, lines in FILES.items():
         (inbox / name).write_text("".join(f"{line}\n" for line in lines))
     customers = load_customers(spark, str(inbox), output_dir)
@@ -59,6 +64,16 @@ def test_a_file_read_in_many_blocks_has_one_header(spark, inbox, output_dir, con
     assert StoredTable(spark, output_dir, "rejected_lines").read().count() == 29
 
 
+def test_reports_on_files_equal_those_on_their_numbered_lines(spark, inbox):
+    for name, lines in FILES.items():
+        (inbox / name).write_text("".join(f"{line}\n" for line in lines))
+    rows = [(name, *numbered) for name in FILES for numbered in enumerate(FILES[name], start=1)]
+    archive = archived_lines(frame(spark, SCHEMAS["summary_csv_lines"], rows))
+    files = read_lines(spark, str(inbox))
+    assert_same_rows(infer_column_types(files), infer_column_types(archive))
+    assert_same_rows(*(outcomes_by_file(Intake.of(lines).lines) for lines in (files, archive)))
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, inbox, output_dir):
     assert load_customers(spark, str(inbox), output_dir).count() == 0
 
