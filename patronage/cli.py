@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.jobs import history, merges
 from patronage.jobs.lifetime_value import run_lifetime_value
 from patronage.jobs.loading import load_customers
+from patronage.jobs.profiling import run_exploration
 from patronage.jobs.refresh import run_refresh
 from patronage.jobs.segmentation import run_segmentation
 from patronage.operators.segment_reports import monthly_movement
@@ -106,6 +107,7 @@ def stream(
 
 COMMANDS = {
     "load": load_customers,
+    "explore": run_exploration,
     "segment": run_segmentation,
     "value": run_lifetime_value,
     "refresh": run_refresh,

@@ -1,12 +1,40 @@
 """A first look at a customer table, before anything is computed from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators.profile import profile_columns
-from patronage.operators.ranking import head_and_tail
-from patronage.schema import CUSTOMER
+from patronage.jobs.loading import load_customers
+from patronage.operators import histograms
+from patronage.operators.prepare import prepare
+from patronage.operators.profile import (
+    TAIL_PERCENTILES,
+    channel_summary,
+    describe,
+    profile_columns,
+    value_counts,
+)
+from patronage.operators.ranking import head_and_tail, top_by
+from patronage.schema import CHANNEL, CUSTOMER, INTERESTS, ONLINE_SPEND
 from patronage.session import side_by_side
-from patronage.sources.stored import store
+from patronage.sources.stored import store, store_all
+
+TOP_CUSTOMERS = 10
+
+
+def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load the files and write their profile, distributions, channels and best customers."""
+    customers = prepare(load_customers(spark, input_dir, output_dir))
+    reports = {
+        "percentiles": describe(customers, percentiles=TAIL_PERCENTILES),
+        "value_counts": value_counts(customers, [CHANNEL, INTERESTS]),
+        "channel_summary": channel_summary(customers),
+        "spend_histogram": histograms.histogram(customers, ONLINE_SPEND),
+        "spend_auto_histogram": histograms.auto_histogram(customers, ONLINE_SPEND),
+        "spend_box": histograms.box_summary(customers, ONLINE_SPEND),
+        "top_by_spend": top_by(customers, "total_value", CUSTOMER, TOP_CUSTOMERS),
+        "top_by_orders": top_by(customers, "total_order", CUSTOMER, TOP_CUSTOMERS),
+    }
+    store_all(reports, output_dir)
+    return profile_customers(customers, output_dir)
 
 
 def profile_customers(customers: DataFrame, output_dir: str, preview_rows: int = 5) -> DataFrame:

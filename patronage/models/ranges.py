@@ -9,20 +9,20 @@ Two approximations each cost well under a percentage point of coverage: Paulson'
 of the F distribution, and discounting every order by the customer's mean discount factor.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sql_text import literal
+from patronage.functions.sql_text import literal, quoted
 from patronage.models.forecasts import PROFILE, Valuation, spread_profiles
-from patronage.operators.lookups import join_lookup
-from patronage.operators.shaping import with_bisected
+from patronage.operators.lookups import Lookup
+from patronage.session import side_by_side
 
 # Eight in ten customers are expected between the outer two.
 LEVELS = {"clv_low": 0.1, "clv_median": 0.5, "clv_high": 0.9}
 
-_GRID_STEPS = 62
+_GRID_STEPS = 64
 _NEGLIGIBLE_CHANCE = 1e-7
 
 
@@ -31,30 +31,45 @@ def with_value_range(
 ) -> DataFrame:
     """Add the mean ``clv``, the chance ``p_no_order`` that it is zero, and its quantiles."""
     profiles = spread_profiles(features.select(*PROFILE).distinct())
-    tails = _spend_tails(_order_chances(profiles, valuation), valuation)
-    customers = join_lookup(valuation.with_value(features), tails, PROFILE, "left").withColumn(
-        "_alive", valuation.purchases.probability_alive()
+    valued, tails = side_by_side(
+        features.sparkSession,
+        lambda: valuation.with_value(features),
+        lambda: Lookup(_spend_tails(_order_chances(profiles, valuation), valuation)),
     )
-    customers = customers.selectExpr(
-        "*",
-        "1 - _alive * _any_order AS p_no_order",
-        "try_divide(clv, _alive * _mean_spend) * _reach AS _top",
+    customers = (
+        tails.attach_to(valued, PROFILE, "left")
+        .withColumn("_alive", valuation.purchases.probability_alive())
+        .selectExpr(
+            "*",
+            "1 - _alive * _any_order AS p_no_order",
+            "try_divide(clv, _alive * _mean_spend) * _reach AS _grid_top",
+            *(f"{_tail_chance(level)} AS _beyond_{name}" for name, level in levels.items()),
+        )
+        .selectExpr("*", *map(_points_below, levels))
+    )
+    return customers.selectExpr(
+        *map(quoted, valued.columns), "p_no_order", *map(_interpolated, levels)
     )
 
-    def not_reached(level: float) -> Callable[[str], str]:
-        return lambda index: f"_tail[{index} - 1] * _alive > {literal(1 - level)}"
 
-    def interpolated(index: str, level: float) -> Column:
-        above, below = f"_tail[{index} - 1]", f"coalesce(get(_tail, {index}), 0)"
-        steps = f"{index} - 1 + ({above} - {literal(1 - level)} / _alive) / ({above} - {below})"
-        return F.expr(f"if({index} = 0, 0, pow(({steps}) / {_GRID_STEPS}, 3)) * _top")
+def _tail_chance(level: float) -> str:
+    """The chance beyond a level if the customer is active, as the table assumes."""
+    return f"float({literal(1 - level)} / greatest(_alive, {literal(1 - level)}))"
 
-    tests = {name: not_reached(level) for name, level in levels.items()}
-    return (
-        with_bisected(customers, _GRID_STEPS + 1, tests)
-        .withColumns({name: interpolated(name, level) for name, level in levels.items()})
-        .drop("_alive", "_any_order", "_mean_spend", "_reach", "_tail", "_top")
-    )
+
+def _points_below(name: str) -> str:
+    """Count the grid points below the quantile ``name`` by bisection."""
+    jumps = ", ".join(str(2**power) for power in reversed(range(_GRID_STEPS.bit_length())))
+    advance = f"(i, jump) -> if(get(_tail, i + jump - 1) > _beyond_{name}, i + jump, i)"
+    return f"aggregate(array({jumps}), 0, {advance}) AS {name}"
+
+
+def _interpolated(name: str) -> str:
+    """The quantile ``name``, whose column so far counts the grid points below it."""
+    earlier, later = f"get(_tail, {name} - 1)", f"coalesce(get(_tail, {name}), 0)"
+    steps = f"{name} - 1 + ({earlier} - _beyond_{name}) / ({earlier} - {later})"
+    value = f"_grid_top * pow(({steps}) / {_GRID_STEPS}, 3)"
+    return f"CASE WHEN {name} > 0 THEN {value} WHEN clv IS NOT NULL THEN 0 END AS {name}"
 
 
 def _order_chances(profiles: DataFrame, valuation: Valuation) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from patronage.functions.cleaning import finite
 from patronage.functions.sql_text import literal
 from patronage.operators.quantiles import distributions, percents
-from patronage.operators.shaping import with_bisected
 
 _WHISKER_REACH = 1.5
 
@@ -73,8 +72,12 @@ def _count_in_bins(values: DataFrame, low: float, high: float, bins: int) -> Dat
     def edge(index: str) -> str:
         return f"if({index} = {bins}, {literal(high)}, {start} + ({index}) * {step})"
 
-    # Dividing by the width can miss a bin through rounding, so values are held against the edges.
-    placed = with_bisected(values, bins - 1, {"passed": lambda index: f"value >= {edge(index)}"})
+    # Dividing by the width can miss a bin through rounding, so values are placed by bisection.
+    placed = values.selectExpr("value", "0 AS passed")
+    for power in reversed(range((bins - 1).bit_length())):
+        further = f"least(passed + {2**power}, {bins - 1})"
+        passed = f"if(value >= {start} + {further} * {step}, {further}, passed) AS passed"
+        placed = placed.selectExpr("value", passed)
     filled = placed.selectExpr("passed + 1 AS bin_no", "1L AS customers")
     empty = values.sparkSession.range(1, bins + 1, numPartitions=1).selectExpr("int(id)", "0L")
     counts = filled.unionAll(empty).groupBy("bin_no").agg(F.expr("sum(customers) AS customers"))

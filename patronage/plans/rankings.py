@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.jobs.profiling import TOP_CUSTOMERS
 from patronage.operators.prepare import prepare, with_finite_numbers
 from patronage.operators.quantiles import quantile_labels
 from patronage.operators.ranking import head_and_tail, top_by, with_position, with_rising_rank
 from patronage.plans import inputs
 from patronage.schema import CHANNEL, CUSTOMER, TOTALS
 
-TOP_CUSTOMERS = 10
-
 
 def customer_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five customers by id."""

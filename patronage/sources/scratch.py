@@ -1,8 +1,10 @@
 """Intermediate results that survive the loss of an executor."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder all executors can reach.")
             folder = tempfile.mkdtemp(prefix="patronage-")
-        if not in_use:
+        if not in_use or posixpath.normpath(urlparse(folder).path or "/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

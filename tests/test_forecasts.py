@@ -67,6 +67,8 @@ def test_without_discount_value_is_order_value_times_expected_orders(spark):
 def test_a_long_silence_gives_zero_not_an_overflow(spark):
     gone = features(spark, [(5000, 0, 300, 9)])
     assert gone.select(STANDING_VALUATION.purchases.probability_alive()).first()[0] == 0
+    ranges = with_value_range(gone, STANDING_VALUATION).select("clv", *LEVELS, "p_no_order")
+    assert_same_rows(ranges, [(0.0, 0.0, 0.0, 0.0, 1.0)])
 
 
 def test_a_valuation_survives_json():

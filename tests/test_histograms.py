@@ -30,6 +30,14 @@ def test_automatic_bins_equal_numpy(spark, numbers):
     assert_same_rows(auto_histogram(values(spark, numbers), "v"), numpy_bins(numbers, "auto"))
 
 
+def test_values_closer_than_the_edges_can_resolve_are_all_counted(spark):
+    for low, high in ((0.3, np.nextafter(0.3, 1)), (1e18, 1e18)):
+        bins = histogram(values(spark, [low, high]), "v").collect()
+        assert sum(row.customers for row in bins) == 2
+        filled = [row for row in bins if row.customers]
+        assert all(row.lower_edge < row.upper_edge or row.bin_no == 10 for row in filled)
+
+
 def test_whiskers_reach_values_on_the_limit_but_not_beyond(spark):
     summary = box_summary(values(spark, [-5, 1, 2, 3, 4, 5, 6, 7, 12]), "v")
     assert_same_rows(summary, [(9, 1.0, 2.0, 4.0, 6.0, 12.0, 1, 0)])

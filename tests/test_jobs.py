@@ -6,7 +6,7 @@ import pytest
 from patronage.cli import COMMANDS, build_parser, main
 from patronage.jobs.profiling import profile_customers
 from patronage.jobs.refresh import run_refresh
-from patronage.plans import campaigns_sql, segments_sql
+from patronage.plans import campaigns_sql, profile_sql, segments_sql
 from patronage.plans.catalogue import QUERIES
 from patronage.plans.inputs import ANALYSIS_DATE
 from patronage.plans.inputs_sql import PREPARED
@@ -33,6 +33,17 @@ def stored(spark, output_dir, name):
     return StoredTable(spark, output_dir, name).read()
 
 
+def test_exploring_from_the_command_line(spark, small_dir, inbox, output_dir):
+    main(["explore", f"--input={inbox}", f"--output={output_dir}"])
+    expected = {
+        "percentiles": f"FROM ({profile_sql.NUMERIC_PERCENTILES}) WHERE column_name != 'recency'",
+        "spend_histogram": profile_sql.ONLINE_SPEND_HISTOGRAM,
+        "spend_box": profile_sql.ONLINE_SPEND_BOX_SUMMARY,
+    }
+    for name, sql in expected.items():
+        assert_matches_sql(stored(spark, output_dir, name), sql, small_dir)
+
+
 def test_segmenting_from_the_command_line(spark, small_dir, inbox, output_dir, capsys):
     main(["segment", f"--input={inbox}", f"--output={output_dir}", "--analysis-date=2021-06-01"])
     assert "champions" in capsys.readouterr().out

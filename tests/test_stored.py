@@ -1,11 +1,13 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql.conf import RuntimeConfig
 
 from patronage.jobs.exports import export_campaign_changes, export_campaigns, export_ids
 from patronage.sources.folders import Folder
-from patronage.sources.scratch import new_folder
+from patronage.sources.scratch import materialize, new_folder
 from patronage.sources.stored import StoredTable
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -59,10 +61,20 @@ def test_a_file_is_never_overwritten(spark, output_dir):
     assert folder.read_text("a") == "ç"
 
 
-def test_scratch_folders_lie_where_the_session_says(spark):
-    root = spark.conf.get("spark.checkpoint.dir", "")
-    assert new_folder(spark, "x").startswith(root)
+def test_scratch_data_lies_where_the_session_says(spark, tmp_path, monkeypatch):
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    monkeypatch.setattr(RuntimeConfig, "get", lambda _, key, default: settings.get(key, default))
+    assert new_folder(spark, "x").startswith(str(tmp_path))
     assert new_folder(spark, "x") != new_folder(spark, "x")
+    assert materialize(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "x")
 
 
 def test_a_second_export_replaces_the_first(spark, output_dir):
