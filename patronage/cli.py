@@ -83,23 +83,23 @@ def stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a table current from the order log or the change feed."""
-    snapshot = inputs.customers(spark, data_dir)
+    snapshot = partial(inputs.customers, spark, data_dir)
     feed = partial(stream_table, spark, data_dir, "summary_updates")
     log = partial(stream_table, spark, data_dir, "order_log")
     match job:
         case "customers":
-            return updates.keep_customers_current(snapshot, feed(), output_dir, interval)
+            return updates.keep_customers_current(snapshot(), feed(), output_dir, interval)
         case "segments":
-            return updates.score_segments(snapshot, feed(), output_dir, as_of, interval)
+            return updates.score_segments(snapshot(), feed(), output_dir, as_of, interval)
         case "value":
             valuation = inputs.STANDING_VALUATION
-            return updates.score_value(snapshot, feed(), output_dir, valuation, interval)
+            return updates.score_value(snapshot(), feed(), output_dir, valuation, interval)
         case "totals":
             return orders.keep_customer_totals(log(), output_dir, interval)
         case "channels":
             return orders.keep_daily_channel_sales(log(), output_dir, interval)
         case "reactivations":
-            return orders.keep_reactivations(snapshot, log(), output_dir, as_of, interval)
+            return orders.keep_reactivations(snapshot(), log(), output_dir, as_of, interval)
         case "spells":
             return orders.keep_activity_spells(log(), output_dir, interval)
     raise ValueError(f"No stream job is called {job!r}")

@@ -5,8 +5,9 @@ model the sum of k orders follows a scaled F distribution. Their mixture, in uni
 customer's typical order, depends only on order count and age. So its tail is tabulated once per
 such pair, and every customer reads their quantiles off that table.
 
-Two approximations each cost well under a percentage point of coverage: Paulson's cube-root form
-of the F distribution, and discounting every order by the customer's mean discount factor.
+There are two approximations: Paulson's cube-root form of the F distribution, and discounting every
+order by the customer's mean discount factor. With usual parameters they cost less than a
+percentage point of coverage.
 """
 
 from collections.abc import Mapping

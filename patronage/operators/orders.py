@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronage.functions.calendar import days_between
 from patronage.functions.sql_text import literal
 from patronage.operators.prepare import prepare
+from patronage.operators.ranking import first_per_key
 from patronage.operators.shaping import inline_sql
 from patronage.schema import (
     AMOUNTS,
@@ -53,6 +54,11 @@ def sales(order_log: DataFrame, *columns: str) -> DataFrame:
     return paid.dropDuplicates(["order_id"]) if paid.isStreaming else paid.distinct()
 
 
+def first_sales(rows: DataFrame) -> DataFrame:
+    """Each customer's earliest row, ties by lowest order id."""
+    return first_per_key(rows, [CUSTOMER], ["ordered_at", "order_id"])
+
+
 def ordered_between(
     order_log: DataFrame, since: date | None = None, until: date | None = None
 ) -> DataFrame:

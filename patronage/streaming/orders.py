@@ -4,20 +4,19 @@ There are no watermarks: a sale counts on the day it was placed however late it
 replay counts once whichever batch it comes in.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
-from patronage.operators.orders import IS_OFFLINE, ordered_between, paid_orders, sales
-from patronage.operators.ranking import first_per_key, last_per_key
+from patronage.operators.orders import IS_OFFLINE, first_sales, ordered_between, paid_orders, sales
 from patronage.operators.rfm import segment_customers
 from patronage.operators.shaping import where_derived
-from patronage.operators.spells import merge_spells, spell_pieces, spell_report
+from patronage.operators.spells import merge_spells, spell_pieces
 from patronage.schema import CHANNEL, CUSTOMER, LAST_ORDER, MINOR_UNITS
 from patronage.sources.stored import StoredTable
+from patronage.streaming import tables
 from patronage.streaming.sinks import BatchTable, run_stream
 
 LAPSED_SEGMENTS = ("hibernating", "at_Risk", "cant_loose")
@@ -39,7 +38,7 @@ def keep_customer_totals(
             F.expr("max(ordered_at) AS last_ordered_at"),
         )
     )
-    return _keep_aggregate(totals, [CUSTOMER], output_dir, "running_totals", interval)
+    return _keep_aggregate(totals, tables.running_totals(orders.sparkSession, output_dir), interval)
 
 
 def keep_daily_channel_sales(
@@ -58,8 +57,8 @@ def keep_daily_channel_sales(
             F.expr(f"count_if({is_late}) AS late_sales"),
         )
     )
-    keys = ["order_day", CHANNEL]
-    return _keep_aggregate(days, keys, output_dir, "daily_channel_sales", interval)
+    table = tables.daily_channel_sales(orders.sparkSession, output_dir)
+    return _keep_aggregate(days, table, interval)
 
 
 def keep_reactivations(
@@ -80,12 +79,9 @@ def keep_reactivations(
         lapsed = where_derived(segment_customers(snapshot, as_of), is_lapsed)
         watched.replace(lapsed.select(CUSTOMER, "segment", LAST_ORDER))
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, [CUSTOMER], ["ordered_at", "order_id"])
-
     def comebacks(batch: DataFrame) -> DataFrame:
         return (
-            earliest(batch)
+            first_sales(batch)
             .join(watched.read(), CUSTOMER)
             .selectExpr(
                 CUSTOMER,
@@ -99,8 +95,7 @@ def keep_reactivations(
 
     recent = paid_orders(ordered_between(orders, since=as_of))
     recent = recent.select(CUSTOMER, "order_id", "ordered_at", "amount_minor")
-    table = BatchTable(spark, output_dir, "reactivations", merge=earliest)
-    return table.follow(recent, comebacks, interval)
+    return tables.reactivations(spark, output_dir).follow(recent, comebacks, interval)
 
 
 def keep_activity_spells(
@@ -111,25 +106,14 @@ def keep_activity_spells(
     Spark's session windows need a watermark and gather a customer's orders in one task. Spells
     are merged as intervals instead, so that a late sale can still join two of them.
     """
-    table = BatchTable(orders.sparkSession, output_dir, "activity_spells", merge_spells)
+    table = tables.activity_spells(orders.sparkSession, output_dir)
     new_sales = sales(orders, CUSTOMER, "ordered_at", "amount_minor")
-    spells = table.follow(new_sales, lambda batch: merge_spells(spell_pieces(batch)), interval)
-    return spell_report(spells)
-
+    return table.follow(new_sales, lambda batch: merge_spells(spell_pieces(batch)), interval)
 
-def _keep_aggregate(
-    aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str, interval: str | None
-) -> DataFrame:
-    """Store a streaming aggregate's changed rows; per key, that of the latest batch counts."""
-    table = BatchTable(
-        aggregate.sparkSession,
-        output_dir,
-        name,
-        merge=lambda rows: last_per_key(rows, keys, ["batch_id"]),
-    )
 
+def _keep_aggregate(aggregate: DataFrame, table: BatchTable, interval: str | None) -> DataFrame:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     run_stream(aggregate, table, write_batch, interval)
-    return table.read().drop("batch_id")
+    return table.read()

@@ -12,7 +12,7 @@ from patronage.operators.shaping import local_table
 from patronage.sources.folders import Folder
 from patronage.sources.stored import StoredTable
 
-Merge = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 # Remembered ids outgrow the heap, so state goes to RocksDB unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -28,9 +28,10 @@ _starting = threading.Lock()
 class BatchTable:
     """A stored table that takes every micro-batch exactly once.
 
-    A batch only adds its own rows, so its cost does not grow with the table. To keep versions
-    few, every ``fan_in`` of the same size are folded into one. With ``merge``, a function that
+    A batch adds its own rows as a version and leaves the others alone. To keep versions few,
+    every ``fan_in`` of the same size are folded into one. With ``merge``, a function that
     reduces rows to one per key, it is a keyed table, merged on folding and on reading.
+    ``view`` turns the merged rows into what readers see.
     """
 
     def __init__(
@@ -38,11 +39,13 @@ class BatchTable:
         spark: SparkSession,
         output_dir: str,
         name: str,
-        merge: Merge = lambda rows: rows,
+        merge: Step = lambda rows: rows,
+        view: Step = lambda rows: rows,
         fan_in: int = 16,
     ):
         self.stored = StoredTable(spark, output_dir, name)
         self._merge = merge
+        self._view = view
         self._fan_in = fan_in
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
@@ -60,13 +63,10 @@ class BatchTable:
     def read(self) -> DataFrame:
         versions = self.stored.versions()
         rows = self.stored.read(versions)
-        return self._merge(rows) if len(versions) > 1 else rows
+        return self._view(self._merge(rows) if len(versions) > 1 else rows)
 
     def follow(
-        self,
-        stream: DataFrame,
-        transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        interval: str | None = None,
+        self, stream: DataFrame, transform: Step = lambda batch: batch, interval: str | None = None
     ) -> DataFrame:
         """``run_stream`` into this table alone, and return the table."""
         run_stream(stream, self, lambda batch, i: self.add(transform(batch), i), interval)

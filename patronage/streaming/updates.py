@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from patronage.models.forecasts import Valuation
 from patronage.operators.changes import (
-    current_customers,
     snapshot_as_changes,
     unusable_updates,
     usable_changes,
@@ -19,6 +18,7 @@ from patronage.operators.rfm import SCORES, Quintiles, score_by_edges, with_metr
 from patronage.schema import CUSTOMER
 from patronage.session import side_by_side
 from patronage.sources.scratch import materialize
+from patronage.streaming import tables
 from patronage.streaming.sinks import BatchTable, frozen, run_stream
 
 
@@ -31,8 +31,8 @@ def keep_customers_current(
     Updates that cannot be applied go to ``quarantined_updates``.
     """
     spark = updates.sparkSession
-    table = BatchTable(spark, output_dir, "live_customers", merge=winning_changes)
-    quarantine = BatchTable(spark, output_dir, "quarantined_updates", merge=DataFrame.distinct)
+    table = tables.live_customers(spark, output_dir)
+    quarantine = tables.quarantined_updates(spark, output_dir)
     if not table.stored.exists():
         table.stored.replace(snapshot_as_changes(snapshot))
 
@@ -44,7 +44,7 @@ def keep_customers_current(
         )
 
     run_stream(updates, table, write_batch, interval)
-    return current_customers(table.read())
+    return table.read()
 
 
 def score_segments(

@@ -11,10 +11,11 @@ from patronage.plans import inputs, streams_sql
 from patronage.plans.inputs import ANALYSIS_DATE, STANDING_VALUATION
 from patronage.sources.stored import StoredTable
 from patronage.sources.tables import stream_table
-from patronage.streaming import orders, updates
+from patronage.streaming import orders, tables, updates
 from patronage.streaming.deliveries import load_arriving_files
 from patronage.streaming.sinks import BatchTable
-from tests.builders import HEADER, add_file, csv_line, frame
+from tests import builders
+from tests.builders import HEADER, add_file, csv_line, customer, frame, update
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.interruptions import stopped_before_commit
 
@@ -79,6 +80,18 @@ def test_shuffled_replayed_and_restarted_input(spark, data_dir, tmp_path, output
     assert_matches_sql(run(snapshot.limit(0)), sql, data_dir)
 
 
+def test_a_late_upsert_revives_nobody_and_bad_updates_are_kept_once(spark, tmp_path, output_dir):
+    unusable = update(3, "merge", "2021-07-03", customer("a"))
+    for change in ((1, "delete", "2021-07-02"), (2, "upsert", "2021-07-01")):
+        add_file(tmp_path, "summary_updates", [update(*change, customer("a")), unusable])
+        snapshot = builders.table(spark, "customer_summary", [customer("a"), customer("b")])
+        feed = stream_table(spark, str(tmp_path), "summary_updates")
+        updates.keep_customers_current(snapshot, feed, output_dir)
+    assert_same_rows(tables.live_customers(spark, output_dir).read().select("master_id"), [("b",)])
+    quarantined = tables.quarantined_updates(spark, output_dir).read()
+    assert_same_rows(quarantined.select("update_id", "reason"), [(3, "unknown_change_type")])
+
+
 def test_a_batch_stored_just_before_a_stop_is_not_stored_again(
     spark, small_dir, tmp_path, output_dir, monkeypatch
 ):
