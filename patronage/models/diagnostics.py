@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
 from patronage.models.fitting import fit_models
-from patronage.models.forecasts import Forecast, Valuation, with_forecasts
+from patronage.models.forecasts import (
+    PROFILE,
+    Forecast,
+    Valuation,
+    forecasts_if_alive,
+    with_forecasts,
+)
 from patronage.models.purchases import PURCHASE_LIKELIHOOD, PurchaseModel
 from patronage.operators.lookups import Lookup
 from patronage.operators.ranking import with_running_total
@@ -105,6 +111,32 @@ def backtest(
     )
 
 
+def weekly_tracking(
+    features: DataFrame, model: PurchaseModel, weekly_purchases: DataFrame, weeks: int
+) -> DataFrame:
+    """Expected and actual orders of the uncapped customers up to the end of each later week."""
+    uncapped = features.where("NOT was_capped")
+    names = {week: f"by_week_{week}" for week in range(1, weeks + 1)}
+    active = uncapped.groupBy(*PROFILE).agg(F.sum(model.probability_alive()).alias("active"))
+    forecasts = {name: Forecast.orders(model, week) for week, name in names.items()}
+    predicted = summary_rows(
+        forecasts_if_alive(active, forecasts),
+        [
+            {"week": str(week), "predicted_orders": f"coalesce(sum(active * {name}), 0)"}
+            for week, name in names.items()
+        ],
+    )
+    actual = (
+        weekly_purchases.join(uncapped.selectExpr(f"customer_id AS {CUSTOMER}"), CUSTOMER, "semi")
+        .groupBy("week")
+        .agg(F.expr("sum(sale_count) AS orders"))
+    )
+    # The window sees one row per week.
+    return predicted.join(actual, "week", "left").selectExpr(
+        "week", "predicted_orders", "sum(coalesce(orders, 0)) OVER (ORDER BY week) AS actual_orders"
+    )
+
+
 def penalty_search(
     features: DataFrame, penalties: Sequence[float], purchases: DataFrame, weeks: int
 ) -> DataFrame:

@@ -45,15 +45,6 @@ class Forecast:
     def orders(cls, model: PurchaseModel, weeks: float) -> "Forecast":
         return cls(model, {weeks: 1.0})
 
-    @classmethod
-    def discounted_orders(
-        cls, model: PurchaseModel, months: int, rate: float, month_length: float = WEEKS_PER_MONTH
-    ) -> "Forecast":
-        """Each month's orders divided by ``(1 + rate) ** month``, summed by parts."""
-        factors = [(1 + rate) ** -month for month in range(1, months + 1)]
-        drops = [now - later for now, later in pairwise([*factors, 0.0])]
-        return cls(model, {month * month_length: drop for month, drop in enumerate(drops, 1)})
-
 
 @dataclass(frozen=True)
 class Valuation:
@@ -84,13 +75,26 @@ class Valuation:
 
     def with_value(self, features: DataFrame, horizons: Sequence[str] = ()) -> DataFrame:
         """Add ``exp_average_value``, the discounted ``clv`` and any order forecasts."""
-        discounted = Forecast.discounted_orders(
-            self.purchases, self.months, self.discount_rate, self.month_length
-        )
-        forecasts = {**self._order_forecasts(horizons), "_orders": discounted}
+        forecasts = {**self._order_forecasts(horizons), "_orders": self.discounted_orders()}
         valued = self.with_order_value(with_forecasts(features, forecasts))
         return valued.selectExpr("* EXCEPT (_orders)", "_orders * exp_average_value AS clv")
 
+    def with_value_at_risk(self, features: DataFrame) -> DataFrame:
+        """Add ``p_alive``, the ``value_if_active`` and the part of it that is probably lost."""
+        orders = _with_forecasts_if_alive(features, {"_orders": self.discounted_orders()})
+        valued = orders.select(
+            *map(quoted, features.columns),
+            self.purchases.probability_alive().alias("p_alive"),
+            (F.col("_orders") * self.spend.expected_order_value()).alias("value_if_active"),
+        )
+        return valued.selectExpr("*", "(1 - p_alive) * value_if_active AS value_at_risk")
+
+    def discounted_orders(self) -> Forecast:
+        """Each month's orders divided by ``(1 + discount_rate) ** month``, summed by parts."""
+        factors = [(1 + self.discount_rate) ** -month for month in range(1, self.months + 1)]
+        drops = enumerate((now - later for now, later in pairwise([*factors, 0.0])), start=1)
+        return Forecast(self.purchases, {month * self.month_length: drop for month, drop in drops})
+
     def _order_forecasts(self, horizons: Sequence[str]) -> dict[str, Forecast]:
         return {name: Forecast.orders(self.purchases, HORIZON_WEEKS[name]) for name in horizons}
 
@@ -104,8 +108,7 @@ def with_tiers(
 
 def with_forecasts(features: DataFrame, forecasts: Mapping[str, Forecast]) -> DataFrame:
     """Add one column per forecast. Null features give null forecasts."""
-    profiles = features.select(*PROFILE).distinct()
-    joined = join_lookup(features, forecasts_if_alive(profiles, forecasts), PROFILE, "left")
+    joined = _with_forecasts_if_alive(features, forecasts)
     expected = [
         (F.col(name) * forecast.model.probability_alive()).alias(name)
         for name, forecast in forecasts.items()
@@ -138,3 +141,8 @@ def forecasts_if_alive(profiles: DataFrame, forecasts: Mapping[str, Forecast]) -
 def spread_profiles(profiles: DataFrame) -> DataFrame:
     """Use every core for rows that are costly, but so small that Spark would merge them."""
     return profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, "t_weekly")
+
+
+def _with_forecasts_if_alive(features: DataFrame, forecasts: Mapping[str, Forecast]) -> DataFrame:
+    profiles = features.select(*PROFILE).distinct()
+    return join_lookup(features, forecasts_if_alive(profiles, forecasts), PROFILE, "left")

@@ -1,13 +1,14 @@
 """Reports on the lifetime value of the customer base."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
-from patronage.models.forecasts import PROFILE, TIERS, Forecast, Valuation, forecasts_if_alive
+from patronage.models.forecasts import PROFILE, TIERS, Valuation, forecasts_if_alive
 from patronage.operators.audiences import campaign_members
 from patronage.operators.quantiles import grouped_quantiles, percents
 from patronage.operators.ranking import with_position
@@ -81,9 +82,7 @@ def value_scenarios(
         for index, pair in enumerate(product(horizon_months, discount_percents))
     }
     forecasts = {
-        name: Forecast.discounted_orders(
-            valuation.purchases, months, percent / 100, valuation.month_length
-        )
+        name: replace(valuation, months=months, discount_rate=percent / 100).discounted_orders()
         for name, (months, percent) in scenarios.items()
     }
     own = valuation.purchases.probability_alive() * valuation.spend.expected_order_value()

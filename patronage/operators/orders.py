@@ -85,6 +85,14 @@ def purchases(
     )
 
 
+def weekly_purchases(order_log: DataFrame, since: date, weeks: int) -> DataFrame:
+    """Each buyer's ``sale_count`` in every ``week``, counted from 1, of a period."""
+    period = ordered_between(order_log, since, since + timedelta(weeks=weeks))
+    week = F.expr(f"int(datediff(date(ordered_at), {literal(since)}) div 7) + 1 AS week")
+    by_week = sales(period, CUSTOMER, "ordered_at").groupBy(CUSTOMER, week)
+    return by_week.agg(F.expr("count(*) AS sale_count"))
+
+
 def summary_sales(order_log: DataFrame) -> DataFrame:
     """``sales`` with the columns that a customer summary is made from."""
     return sales(order_log, CUSTOMER, CHANNEL, "ordered_at", "amount_minor")

@@ -22,6 +22,7 @@ from patronage.operators.quantiles import (
     distributions,
     grouped_quantiles,
 )
+from patronage.operators.shaping import where_derived
 from patronage.schema import CUSTOMER, LAST_ORDER, MINOR_UNITS
 
 QUINTILES = 5
@@ -44,6 +45,9 @@ SEGMENT_PATTERNS = {
     "5[45]": "champions",
 }
 
+# The segments in the two lowest recency quintiles.
+LAPSED_SEGMENTS = ("hibernating", "at_Risk", "cant_loose")
+
 
 def segment_customers(customers: DataFrame, as_of: Moment, tiebreak: str = CUSTOMER) -> DataFrame:
     """Add metrics, exact scores and the segment to a raw or prepared customer summary.
@@ -148,6 +152,10 @@ def with_segments(scored: DataFrame, patterns: Mapping[str, str] = SEGMENT_PATTE
     return scored.withColumns({"rf_score": of_cell(codes), "segment": of_cell(names)})
 
 
+def lapsed_customers(segmented: DataFrame) -> DataFrame:
+    return where_derived(segmented, f"segment IN ({', '.join(map(literal, LAPSED_SEGMENTS))})")
+
+
 def _with_scores(metrics: DataFrame, bins: Mapping[str, Column]) -> DataFrame:
     """Turn bins into scores, where 5 is always best, and name the segments."""
     scores = {

@@ -98,15 +98,16 @@ def interest_affinity(segmented: DataFrame) -> DataFrame:
     )
 
 
-def migration(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many customers moved from each segment to each other between two segmentations."""
+def migration(before: DataFrame, after: DataFrame, label: str = "segment") -> DataFrame:
+    """How many customers moved from each segment, or other ``label``, to each other."""
+    origin, target = f"from_{label}", f"to_{label}"
     return (
-        _segment_names(before, "from_segment")
-        .join(_segment_names(after, "to_segment"), CUSTOMER, "full")
-        .fillna(ABSENT, ["from_segment", "to_segment"])
-        .groupBy("from_segment", "to_segment")
+        _labels(before, label, origin)
+        .join(_labels(after, label, target), CUSTOMER, "full")
+        .fillna(ABSENT, [origin, target])
+        .groupBy(origin, target)
         .agg(F.expr("count(*) AS customers"))
-        .withColumn("from_share", share("customers", "from_segment"))
+        .withColumn("from_share", share("customers", origin))
     )
 
 
@@ -126,13 +127,13 @@ def monthly_movement(history: DataFrame) -> DataFrame:
     )
 
 
-def followup_sales(segmented: DataFrame, purchases: DataFrame) -> DataFrame:
-    """What each segment went on to buy, given ``purchases`` per customer."""
+def followup_sales(segmented: DataFrame, purchases: DataFrame, label: str = "segment") -> DataFrame:
+    """What each segment, or other ``label``, went on to buy, given ``purchases`` per customer."""
     return (
-        _segment_names(segmented, "segment")
+        _labels(segmented, label, label)
         .join(purchases, CUSTOMER, "full")
-        .fillna(ABSENT, ["segment"])
-        .groupBy("segment")
+        .fillna(ABSENT, [label])
+        .groupBy(label)
         .agg(
             F.expr("count(*) AS customers"),
             F.expr("count(sale_count) AS buyers"),
@@ -147,5 +148,5 @@ def _means() -> list[Column]:
     return [F.expr(f"avg({metric}) AS {metric}_mean") for metric in METRICS]
 
 
-def _segment_names(segmented: DataFrame, name: str) -> DataFrame:
-    return segmented.selectExpr(CUSTOMER, f"coalesce(segment, {literal(UNSCORED)}) AS {name}")
+def _labels(customers: DataFrame, label: str, name: str) -> DataFrame:
+    return customers.select(CUSTOMER, F.coalesce(label, F.lit(UNSCORED)).alias(name))

@@ -43,13 +43,16 @@ def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaigns")
 
 
+def updated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(apply_updates(customers(spark, data_dir), updates(spark, data_dir)))
+
+
 def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_customers(customers(spark, data_dir), ANALYSIS_DATE)
 
 
 def segmented_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = apply_updates(customers(spark, data_dir), updates(spark, data_dir))
-    return segment_customers(materialize(current), AFTER_UPDATES)
+    return segment_customers(updated_customers(spark, data_dir), AFTER_UPDATES)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def percentile(column: str, level: float) -> str:
 
 
 def capped(source: str) -> str:
-    """``source``, prepared and capped at the ``fences`` of the customer table."""
+    """``source``, prepared and capped at the ``fences`` defined before it."""
 
     def fence(side: str, column: str) -> str:
         return f"(SELECT {side} FROM fences WHERE column_name = '{column}')"
@@ -124,14 +124,14 @@ ORDER_VALUE = """6.25e0 * (15.44e0 + frequency * monetary_cltv_avg)
     / (6.25e0 * frequency + 3.74e0 - 1)"""
 
 
-def orders_within(weeks: str) -> str:
+def orders_within(weeks: str, alive: str = P_ALIVE) -> str:
     """Expected orders, by Euler's form of the published formula."""
     z = f"({weeks} / (0.91e0 + t_weekly + {weeks}))"
     c = "(2.13e0 + 6.9e0 + frequency - 1)"
     ratios = f"""list_transform(range(ceil(-45 / ln({z}))::INT + 20, -1, -1),
         lambda j: (2.13e0 + 6.9e0 - 1 - 0.66e0 + j) * (1.13e0 + j) * {z} / (({c} + j) * (j + 1)))"""
     series = f"list_reduce({ratios}, lambda total, ratio: 1 + total * ratio, 1e0)"
-    return f"({c} / 1.13e0 * (1 - pow(1 - {z}, 1.13e0) * {series}) * {P_ALIVE})"
+    return f"({c} / 1.13e0 * (1 - pow(1 - {z}, 1.13e0) * {series}) * {alive})"
 
 
 def monthly_values(source: str, key: str, months: int) -> str:
@@ -152,7 +152,33 @@ def valued(source: str, key: str) -> str:
                         FROM ({monthly_values(source, key, 6)}) GROUP BY {key}) USING ({key})"""
 
 
+def fences_of(source: str) -> str:
+    """Defines ``fences``."""
+    percentiles = [
+        f"""SELECT '{c}' AS column_name, {percentile(c, 0.01)} AS p01, {percentile(c, 0.99)} AS p99
+            FROM {source} WHERE isfinite({c})"""
+        for c in AMOUNTS
+    ]
+    return f"""fences AS MATERIALIZED (
+    SELECT *, p01 - 1.5 * (p99 - p01) AS low_fence, p99 + 1.5 * (p99 - p01) AS up_fence,
+           round_even(low_fence, 0) AS low_cap, round_even(up_fence, 0) AS up_cap
+    FROM ({stacked(percentiles)}))"""
+
+
+def features_of(source: str, as_of: str) -> str:
+    """Defines ``fences`` and ``features``."""
+    return f"{fences_of(source)}, features AS MATERIALIZED ({features(source, as_of)})"
+
+
+def valued_of(source: str, as_of: str) -> str:
+    """Defines ``fences``, ``features`` and ``valued``."""
+    return f"""{features_of(source, as_of)}, valued AS (
+    SELECT *, ['D', 'C', 'B', 'A'][{rank_bin(4, "clv")}] AS tier
+    FROM ({valued("features", "customer_id")}))"""
+
+
 AS_OF = "DATE '2021-06-01'"
+AFTER_UPDATES = "DATE '2021-09-02'"
 
 PREPARED = f"prepared AS ({prepared('customer_summary')})"
 
@@ -160,22 +186,11 @@ METRICS = f"metrics AS ({metrics('customer_summary', AS_OF)})"
 
 RFM = f"{METRICS}, rfm AS ({segmented('FROM metrics')})"
 
-_PERCENTILES = [
-    f"""SELECT '{c}' AS column_name, {percentile(c, 0.01)} AS p01, {percentile(c, 0.99)} AS p99
-        FROM prepared"""
-    for c in AMOUNTS
-]
-
-FENCES = f"""{PREPARED}, fences AS MATERIALIZED (
-    SELECT *, p01 - 1.5 * (p99 - p01) AS low_fence, p99 + 1.5 * (p99 - p01) AS up_fence,
-           round_even(low_fence, 0) AS low_cap, round_even(up_fence, 0) AS up_cap
-    FROM ({stacked(_PERCENTILES)}))"""
+FENCES = f"{PREPARED}, {fences_of('customer_summary')}"
 
-FEATURES = f"{FENCES}, features AS MATERIALIZED ({features('customer_summary', AS_OF)})"
+FEATURES = features_of("customer_summary", AS_OF)
 
-VALUED = f"""{FEATURES}, valued AS (
-    SELECT *, ['D', 'C', 'B', 'A'][{rank_bin(4, "clv")}] AS tier
-    FROM ({valued("features", "customer_id")}))"""
+VALUED = valued_of("customer_summary", AS_OF)
 
 SALES = """sales AS (
     SELECT DISTINCT * FROM order_log
@@ -194,4 +209,4 @@ UPDATED = f"""winners AS (
     SELECT {_SUMMARY}, NULL FROM customer_summary ANTI JOIN winners USING (master_id))"""
 
 RFM_AFTER_UPDATES = f"""{UPDATED},
-    later_rfm AS ({segmented(metrics("updated", "DATE '2021-09-02'"))})"""
+    later_rfm AS ({segmented(metrics("updated", AFTER_UPDATES))})"""

@@ -9,7 +9,7 @@ from patronage.models import diagnostics, training
 from patronage.models.purchases import PURCHASE_LIKELIHOOD, fit_purchase_model
 from patronage.models.ranges import LEVELS, with_value_range
 from patronage.models.spend import SPEND_LIKELIHOOD, fit_spend_model
-from patronage.operators.orders import purchases
+from patronage.operators.orders import purchases, weekly_purchases
 from patronage.plans import inputs
 from patronage.schema import CHANNEL
 from patronage.sources.scratch import new_folder
@@ -74,6 +74,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.backtest(features, valuation, _holdout(spark, data_dir), HOLDOUT_WEEKS)
 
 
+def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted purchase model against real orders week by week, to see when they part."""
+    features = inputs.kept_features(spark, data_dir, "was_capped")
+    model = fit_purchase_model(features).trusted_model()
+    later = weekly_purchases(inputs.order_log(spark, data_dir), inputs.ANALYSIS_DATE, HOLDOUT_WEEKS)
+    return diagnostics.weekly_tracking(features, model, later, HOLDOUT_WEEKS)
+
+
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four penalties for the purchase model, judged by how well each forecasts later orders."""
     return diagnostics.penalty_search(

@@ -7,12 +7,16 @@ from patronage.jobs.lifetime_value import TOP_CUSTOMERS, publish_features
 from patronage.models import value_reports
 from patronage.models.forecasts import HORIZON_WEEKS, with_tiers
 from patronage.models.scorecard import scorecard, segments_and_features
-from patronage.operators.features import FEATURES, fit_for_models
+from patronage.operators.features import FEATURES, fit_for_models, model_features
+from patronage.operators.orders import purchases
 from patronage.operators.ranking import top_by, with_position
+from patronage.operators.rfm import lapsed_customers
+from patronage.operators.segment_reports import followup_sales, migration
 from patronage.plans import inputs
 from patronage.plans.inputs import ANALYSIS_DATE, STANDING_VALUATION
-from patronage.schema import CHANNEL, FIRST_ORDER, INTERESTS
-from patronage.sources.scratch import new_folder
+from patronage.schema import CHANNEL, CUSTOMER, FIRST_ORDER, INTERESTS
+from patronage.session import side_by_side
+from patronage.sources.scratch import materialize, new_folder
 from patronage.sources.stored import store
 
 SCENARIO_MONTHS = (1, 3, 6, 12, 24)
@@ -92,6 +96,32 @@ def probability_alive(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_for_models(featured).select("customer_id", "segment", chance)
 
 
+def win_back_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lapsed repeat buyers, ranked by the six-month value that winning them back would add."""
+    featured = segments_and_features(inputs.customers(spark, data_dir), ANALYSIS_DATE)
+    lapsed = lapsed_customers(fit_for_models(featured)).select("customer_id", "segment", *FEATURES)
+    at_risk = STANDING_VALUATION.with_value_at_risk(materialize(lapsed)).drop(*FEATURES)
+    return with_position(at_risk, [F.desc("value_at_risk"), "customer_id"], "priority")
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between tiers up to the end of the change feed; "absent" means not valued."""
+
+    def after_updates() -> DataFrame:
+        features = model_features(inputs.updated_customers(spark, data_dir), inputs.AFTER_UPDATES)
+        kept = materialize(features.select(CUSTOMER, *FEATURES))
+        return with_tiers(STANDING_VALUATION.with_value(kept))
+
+    before, after = side_by_side(spark, lambda: _tiered(spark, data_dir, CUSTOMER), after_updates)
+    return migration(before, after, "tier")
+
+
+def tier_followup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tier really bought after the analysis date; other buyers count as "absent"."""
+    later = purchases(inputs.order_log(spark, data_dir), since=ANALYSIS_DATE)
+    return followup_sales(_tiered(spark, data_dir, CUSTOMER), later, "tier")
+
+
 def clv_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the customer base under five horizons and three discount rates."""
     return value_reports.value_scenarios(

@@ -1,14 +1,19 @@
 """The lifetime value queries in DuckDB SQL."""
 
 from patronage.plans.inputs_sql import (
+    AFTER_UPDATES,
     FEATURES,
     ORDER_VALUE,
     P_ALIVE,
     RFM,
+    SALES,
+    UPDATED,
     VALUED,
     members,
     monthly_values,
+    orders_within,
     stacked,
+    valued_of,
 )
 
 _FEATURES = "customer_id, recency_cltv_weekly, t_weekly, frequency, monetary_cltv_avg"
@@ -74,6 +79,41 @@ WITH {RFM}, {FEATURES}
 SELECT customer_id, segment, {P_ALIVE} AS p_alive
 FROM features JOIN (SELECT master_id, segment FROM rfm) USING (master_id)"""
 
+WIN_BACK_PRIORITIES = f"""
+WITH {RFM}, {FEATURES}, monthly AS (
+    SELECT *, {orders_within("(4.345e0 * month)", alive="1")} AS orders
+    FROM (SELECT *, unnest(range(1, 7)) AS month FROM features)
+), gains AS (
+    SELECT customer_id, {ORDER_VALUE} / pow(1.01e0, month)
+           * (orders - lag(orders, 1, 0) OVER (PARTITION BY customer_id ORDER BY month)) AS gain
+    FROM monthly
+), lapsed AS (
+    SELECT customer_id, segment, p_alive, sum(gain ORDER BY gain) AS value_if_active,
+           (1 - p_alive) * value_if_active AS value_at_risk
+    FROM ({PROBABILITY_ALIVE}) JOIN gains USING (customer_id)
+    WHERE segment IN ('hibernating', 'at_Risk', 'cant_loose')
+    GROUP BY customer_id, segment, p_alive)
+SELECT *, row_number() OVER (ORDER BY value_at_risk DESC, customer_id) AS priority FROM lapsed"""
+
+TIER_MIGRATION = f"""
+WITH earlier AS (WITH {VALUED} SELECT master_id, tier FROM valued),
+     later AS (WITH {UPDATED}, {valued_of("updated", AFTER_UPDATES)}
+               SELECT master_id, tier FROM valued),
+     moves AS (SELECT coalesce(earlier.tier, 'absent') AS from_tier,
+                      coalesce(later.tier, 'absent') AS to_tier
+               FROM earlier FULL JOIN later USING (master_id))
+SELECT from_tier, to_tier, count(*) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_tier) AS from_share
+FROM moves GROUP BY from_tier, to_tier"""
+
+TIER_FOLLOWUP_SALES = f"""
+WITH {VALUED}, {SALES}, later AS (SELECT * FROM sales WHERE ordered_at >= TIMESTAMP '2021-06-01')
+SELECT coalesce(valued.tier, 'absent') AS tier,
+       count(DISTINCT coalesce(valued.master_id, later.master_id)) AS customers,
+       count(DISTINCT later.master_id) AS buyers, buyers / customers AS buyer_share,
+       count(order_id) AS sale_count, coalesce(sum(amount_minor), 0) / 1000 AS revenue
+FROM valued FULL JOIN later ON valued.master_id = later.master_id GROUP BY 1"""
+
 CLV_SCENARIOS = f"""
 WITH {FEATURES}, scenarios AS (
     SELECT horizon_months, unnest([0, 1, 2]) AS discount_percent

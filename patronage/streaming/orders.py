@@ -9,17 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sql_text import literal
 from patronage.operators.orders import IS_OFFLINE, first_sales, ordered_between, paid_orders, sales
-from patronage.operators.rfm import segment_customers
-from patronage.operators.shaping import where_derived
+from patronage.operators.rfm import lapsed_customers, segment_customers
 from patronage.operators.spells import merge_spells, spell_pieces
 from patronage.schema import CHANNEL, CUSTOMER, LAST_ORDER, MINOR_UNITS
 from patronage.sources.stored import StoredTable
 from patronage.streaming import tables
 from patronage.streaming.sinks import BatchTable, run_stream
 
-LAPSED_SEGMENTS = ("hibernating", "at_Risk", "cant_loose")
 LATE_AFTER_HOURS = 24
 
 
@@ -75,8 +72,7 @@ def keep_reactivations(
     spark = orders.sparkSession
     watched = StoredTable(spark, output_dir, "lapsed_customers")
     if not watched.exists():
-        is_lapsed = f"segment IN ({', '.join(map(literal, LAPSED_SEGMENTS))})"
-        lapsed = where_derived(segment_customers(snapshot, as_of), is_lapsed)
+        lapsed = lapsed_customers(segment_customers(snapshot, as_of))
         watched.replace(lapsed.select(CUSTOMER, "segment", LAST_ORDER))
 
     def comebacks(batch: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from patronage.models.spend import SPEND_LIKELIHOOD, SpendModel, fit_spend_model
 from patronage.models.training import fit_both
 from patronage.operators.features import FEATURES
 from patronage.plans import inputs, models
+from patronage.plans.inputs_sql import SALES
 from tests import brute_force
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 TOLERANCE = 1e-4
 
@@ -158,6 +159,22 @@ def test_the_backtest_compares_uncapped_customers(spark, shop_dir, rows, purchas
     assert_same_rows(models.forecast_backtest(spark, shop_dir), expected, TOLERANCE)
 
 
+def test_tracking_adds_up_forecasts_and_orders_week_by_week(spark, shop_dir, rows, purchases):
+    compared = rows[~rows.was_capped]
+    sales = run_sql(f"WITH {SALES} FROM sales", shop_dir).df()
+    times = sales.ordered_at[sales.master_id.isin(compared.master_id)]
+    days = (times - pd.Timestamp(inputs.ANALYSIS_DATE)).dt.days
+    expected = [
+        (
+            week,
+            brute_force.expected_orders(compared, week, *purchases).sum(),
+            int(days.between(0, 7 * week - 1).sum()),
+        )
+        for week in range(1, 25)
+    ]
+    assert_same_rows(models.forecast_tracking(spark, shop_dir), expected, TOLERANCE)
+
+
 def test_the_best_penalty_has_the_lowest_holdout_error(spark, shop_dir, rows):
     compared = rows[~rows.was_capped]
     candidates = []

@@ -8,7 +8,7 @@ from patronage.jobs.history import backfill_segments, month_starts, refit_models
 from patronage.jobs.lifetime_value import publish_features
 from patronage.jobs.merges import merge_orders, merge_updates
 from patronage.plans import inputs, models, upkeep_sql
-from patronage.plans.inputs_sql import AS_OF, FEATURES
+from patronage.plans.inputs_sql import features_of
 from patronage.sources.stored import StoredTable
 from tests import brute_force
 from tests.builders import add_file, customer, order, table, update
@@ -102,8 +102,8 @@ def test_each_refit_is_the_optimum_for_the_sales_before_its_date(spark, shop_dir
     for day in models.REFIT_DATES:
         folder = tmp_path / day.isoformat()
         add_file(folder, "order_log", log.filter(pc.field("ordered_at") < day).to_pylist())
-        features = FEATURES.replace(AS_OF, f"DATE '{day}'")
-        sql = f"WITH customer_summary AS ({upkeep_sql.ORDER_ROLLUP}), {features} FROM features"
+        features = features_of("rolled_up", f"DATE '{day}'")
+        sql = f"WITH rolled_up AS ({upkeep_sql.ORDER_ROLLUP}), {features} FROM features"
         rows = run_sql(sql, str(folder)).df()
         parameters = [*brute_force.fit_purchases(rows), *brute_force.fit_spend(rows)]
         expected.append((day, len(rows), *parameters))
