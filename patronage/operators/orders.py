@@ -46,12 +46,8 @@ def paid_orders(order_log: DataFrame) -> DataFrame:
 
 
 def sales(order_log: DataFrame, *columns: str) -> DataFrame:
-    """Each paid order once, with its id and the given columns.
-
-    A stream remembers every id it has seen, since no replay is too late to be recognised.
-    """
-    paid = paid_orders(order_log).select("order_id", *columns)
-    return paid.dropDuplicates(["order_id"]) if paid.isStreaming else paid.distinct()
+    """Each paid order once, with its id and the given columns."""
+    return paid_orders(order_log).select("order_id", *columns).distinct()
 
 
 def first_sales(rows: DataFrame) -> DataFrame:

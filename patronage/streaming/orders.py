@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.orders import IS_OFFLINE, first_sales, ordered_between, paid_orders, sales
+from patronage.operators.orders import IS_OFFLINE, first_sales, ordered_between, paid_orders
 from patronage.operators.rfm import lapsed_customers, segment_customers
 from patronage.operators.spells import merge_spells, spell_pieces
 from patronage.schema import CHANNEL, CUSTOMER, LAST_ORDER, MINOR_UNITS
 from patronage.sources.stored import StoredTable
 from patronage.streaming import tables
+from patronage.streaming.replays import without_replays
 from patronage.streaming.sinks import BatchTable, run_stream
 
 LATE_AFTER_HOURS = 24
@@ -25,7 +26,7 @@ def keep_customer_totals(
 ) -> DataFrame:
     """Keep each customer's orders, spend and first and last order in ``running_totals``."""
     totals = (
-        sales(orders, CUSTOMER, CHANNEL, "ordered_at", "amount_minor")
+        _new_sales(orders, CUSTOMER, CHANNEL, "ordered_at", "amount_minor")
         .groupBy(CUSTOMER)
         .agg(
             F.expr("count(*) AS frequency"),
@@ -45,7 +46,7 @@ def keep_daily_channel_sales(
     with_channel = orders.where(f"{CHANNEL} IS NOT NULL")
     is_late = f"received_at - ordered_at > INTERVAL {LATE_AFTER_HOURS} HOURS"
     days = (
-        sales(with_channel, CHANNEL, "ordered_at", "received_at", "amount_minor")
+        _new_sales(with_channel, CHANNEL, "ordered_at", "received_at", "amount_minor")
         .groupBy(F.expr("date(ordered_at) AS order_day"), CHANNEL)
         .agg(
             F.expr("count(*) AS sale_count"),
@@ -103,10 +104,14 @@ def keep_activity_spells(
     are merged as intervals instead, so that a late sale can still join two of them.
     """
     table = tables.activity_spells(orders.sparkSession, output_dir)
-    new_sales = sales(orders, CUSTOMER, "ordered_at", "amount_minor")
+    new_sales = _new_sales(orders, CUSTOMER, "ordered_at", "amount_minor")
     return table.follow(new_sales, lambda batch: merge_spells(spell_pieces(batch)), interval)
 
 
+def _new_sales(orders: DataFrame, *columns: str) -> DataFrame:
+    return without_replays(paid_orders(orders).select("order_id", *columns), "order_id")
+
+
 def _keep_aggregate(aggregate: DataFrame, table: BatchTable, interval: str | None) -> DataFrame:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)

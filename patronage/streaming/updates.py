@@ -15,10 +15,11 @@ from patronage.operators.changes import (
 from patronage.operators.features import FEATURES, fit_for_models, with_features
 from patronage.operators.outliers import Fences
 from patronage.operators.rfm import SCORES, Quintiles, score_by_edges, with_metrics
-from patronage.schema import CUSTOMER
+from patronage.schema import AMOUNTS, CUSTOMER, ORDER_DATES
 from patronage.session import side_by_side
 from patronage.sources.scratch import materialize
 from patronage.streaming import tables
+from patronage.streaming.replays import without_replays
 from patronage.streaming.sinks import BatchTable, frozen, run_stream
 
 
@@ -92,4 +93,5 @@ def score_value(
 
 def _distinct_upserts(updates: DataFrame) -> DataFrame:
     upserts = usable_changes(updates).where("change_type = 'upsert'")
-    return upserts.dropDuplicates(["update_id"]).selectExpr("*", "date(changed_at) AS changed_on")
+    needed = ("update_id", CUSTOMER, *ORDER_DATES, *AMOUNTS, "date(changed_at) AS changed_on")
+    return without_replays(upserts.selectExpr(*needed), "update_id")

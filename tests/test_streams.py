@@ -13,6 +13,7 @@ from patronage.sources.stored import StoredTable
 from patronage.sources.tables import stream_table
 from patronage.streaming import orders, tables, updates
 from patronage.streaming.deliveries import load_arriving_files
+from patronage.streaming.replays import thin_copies
 from patronage.streaming.sinks import BatchTable
 from tests import builders
 from tests.builders import HEADER, add_file, csv_line, customer, frame, update
@@ -134,6 +135,13 @@ def test_arriving_files_are_each_loaded_once(spark, tmp_path, output_dir):
     assert_same_rows(quarantined, [("a.csv", HEADER, "bad_number")])
 
 
+def test_an_endlessly_repeated_event_is_thinned_before_the_shuffle(spark):
+    events = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS event_id")
+    thinned = thin_copies(events, "event_id")
+    assert thinned.where("event_id = -1").count() == 3
+    assert_same_rows(thinned.distinct(), events.distinct())
+
+
 def test_batches_are_folded_without_rewriting_the_starting_rows(spark, output_dir):
     def latest(rows):
         return last_per_key(rows, ["k"], ["v"])
