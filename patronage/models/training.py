@@ -5,8 +5,9 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.models.fitting import Fit, Likelihood, fit_models
+from patronage.models.fitting import Fit, fit_models
 from patronage.models.forecasts import Valuation
+from patronage.models.likelihood import Likelihood
 from patronage.models.purchases import PURCHASE_LIKELIHOOD, PURCHASE_PENALTY, fit_purchase_model
 from patronage.models.spend import SPEND_LIKELIHOOD, SPEND_PENALTY, fit_spend_model
 from patronage.operators.shaping import local_table

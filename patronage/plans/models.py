@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.history import month_starts, refit_models
 from patronage.models import diagnostics, training
-from patronage.models.purchases import PURCHASE_LIKELIHOOD, fit_purchase_model
+from patronage.models.fitting import fit_model
+from patronage.models.likelihood import Likelihood
+from patronage.models.purchases import PURCHASE_LIKELIHOOD, PURCHASE_PENALTY, fit_purchase_model
 from patronage.models.ranges import LEVELS, with_value_range
-from patronage.models.spend import SPEND_LIKELIHOOD, fit_spend_model
+from patronage.models.spend import SPEND_LIKELIHOOD, SPEND_PENALTY
 from patronage.operators.orders import purchases, weekly_purchases
 from patronage.plans import inputs
 from patronage.schema import CHANNEL
 from patronage.sources.scratch import new_folder
+from patronage.sources.stored import store
 
 MIN_CHANNEL_CUSTOMERS = 50
 HOLDOUT_WEEKS = 24
@@ -23,24 +26,21 @@ _PARAMETERS = (*PURCHASE_LIKELIHOOD.parameters, *SPEND_LIKELIHOOD.parameters)
 
 
 def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase model fitted to all repeat buyers. Logs convergence and warns of bad fits."""
-    fit = fit_purchase_model(inputs.features(spark, data_dir))
-    table = training.fits_table(spark, PURCHASE_LIKELIHOOD, [fit])
-    return table.select("customers", *PURCHASE_LIKELIHOOD.parameters, "objective")
+    """The purchase model fitted to all repeat buyers; also writes whether the fit converged."""
+    return _fit_report(spark, data_dir, PURCHASE_LIKELIHOOD, PURCHASE_PENALTY)
 
 
 def gamma_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend model fitted to all repeat buyers. Logs convergence and warns of bad fits."""
-    fit = fit_spend_model(inputs.features(spark, data_dir))
-    table = training.fits_table(spark, SPEND_LIKELIHOOD, [fit])
-    return table.select("customers", *SPEND_LIKELIHOOD.parameters, "objective")
+    """The spend model fitted to all repeat buyers; also writes whether the fit converged."""
+    return _fit_report(spark, data_dir, SPEND_LIKELIHOOD, SPEND_PENALTY)
 
 
 def models_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models for every channel with at least fifty repeat buyers."""
+    """Both models per channel of fifty repeat buyers or more; also writes which fits converged."""
     features = inputs.features(spark, data_dir)
     fits = training.fit_both_within(features, CHANNEL, MIN_CHANNEL_CUSTOMERS)
-    return fits.select(CHANNEL, "customers", *_PARAMETERS)
+    report = store(fits, new_folder(spark, "models"), "channel_fits")
+    return report.select(CHANNEL, "customers", *_PARAMETERS)
 
 
 def rolling_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,15 @@ def clv_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.select("customer_id", "clv", *LEVELS, "p_no_order")
 
 
+def _fit_report(
+    spark: SparkSession, data_dir: str, likelihood: Likelihood, penalty: float
+) -> DataFrame:
+    fit = fit_model(likelihood, inputs.features(spark, data_dir), penalty)
+    table = training.fits_table(spark, likelihood, [fit])
+    report = store(table, new_folder(spark, "models"), "fit")
+    return report.select("customers", *likelihood.parameters, "objective")
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     end = inputs.ANALYSIS_DATE + timedelta(weeks=HOLDOUT_WEEKS)
     return purchases(inputs.order_log(spark, data_dir), since=inputs.ANALYSIS_DATE, until=end)
