@@ -9,13 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from patronage.operators.changes import (
+    add_changes,
     current_customers,
     snapshot_as_changes,
     unusable_updates,
     usable_changes,
-    winning_changes,
 )
+from patronage.operators.lookups import merge_touched
 from patronage.operators.orders import add_sales, ordered_between, starting_totals, summary_sales
+from patronage.schema import CUSTOMER
 from patronage.session import side_by_side
 from patronage.sources.stored import StoredTable
 
@@ -40,7 +42,8 @@ def merge_orders(
     fresh = ledger.read([part])
     if not counted or not fresh.isEmpty():
         stored = table.read() if counted else starting_totals(snapshot)
-        table.replace(add_sales(stored, fresh), {"counted_sales": [*counted, part]})
+        merged = merge_touched(stored, fresh, CUSTOMER, add_sales)
+        table.replace(merged, {"counted_sales": [*counted, part]})
     return table.read()
 
 
@@ -54,7 +57,7 @@ def merge_updates(snapshot: DataFrame, updates: DataFrame, output_dir: str) -> D
     def apply() -> DataFrame:
         table = StoredTable(spark, output_dir, "customer_state")
         stored = table.read() if table.exists() else snapshot_as_changes(snapshot)
-        winners = winning_changes(stored.unionByName(usable_changes(updates)))
+        winners = merge_touched(stored, usable_changes(updates), CUSTOMER, add_changes)
         return table.read([table.replace(winners)])
 
     def quarantine() -> None:

@@ -20,8 +20,11 @@ _IS_USABLE = (
 
 def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """The customer table after the feed, with each row's ``last_update_id``."""
-    changes = snapshot_as_changes(customers).unionByName(usable_changes(updates))
-    return current_customers(winning_changes(changes))
+    return current_customers(add_changes(snapshot_as_changes(customers), usable_changes(updates)))
+
+
+def add_changes(winners: DataFrame, changes: DataFrame) -> DataFrame:
+    return winning_changes(winners.unionByName(changes))
 
 
 def usable_changes(updates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ A lookup is therefore measured first. A small one is broadcast, so the large sid
 is; a large one is joined by shuffle with the frequent keys spread over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 from patronage.sources.scratch import materialize
 
+_FEW_CHANGES_SHARE = 0.05
+
 
 class Lookup:
     """A table that has been measured, and is then kept for any number of joins.
@@ -51,6 +53,24 @@ def join_lookup(
     return Lookup(lookup).attach_to(facts, on, how)
 
 
+def merge_touched(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``merge(stored, changes)``, for a merge that leaves rows without changes as they are.
+
+    If the changes are few, their keys are broadcast and the other rows bypass the merge's shuffle.
+    """
+    if changes.count() <= _FEW_CHANGES_SHARE * stored.count():
+        changed = Lookup(changes.select(key).distinct())
+        if changed.local is not None:
+            merged = merge(changed.attach_to(stored, [key], "semi"), changes)
+            return merged.unionByName(changed.attach_to(stored, [key], "anti"))
+    return merge(stored, changes)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which no key of ``facts`` fills more than its share of a task.
 

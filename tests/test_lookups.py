@@ -1,6 +1,6 @@
 import pytest
 
-from patronage.operators.lookups import join_lookup
+from patronage.operators.lookups import join_lookup, merge_touched
 from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
@@ -41,3 +41,13 @@ def test_the_salted_join_spreads_a_hot_key(facts, lookup, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     placed = join_lookup(facts, lookup, ["k"]).selectExpr("k", "spark_partition_id()").collect()
     assert len({partition for key, partition in placed if key == 0}) >= 4
+
+
+@pytest.mark.parametrize(("changed", "seen"), [(range(98, 101), 2), (range(50, 101), 100)])
+def test_only_few_changes_let_the_other_rows_bypass_a_merge(spark, changed, seen):
+    def merge(stored, changes):
+        assert stored.count() == seen
+        return stored.union(changes).distinct()
+
+    merged = merge_touched(spark.range(100), spark.range(changed.start, changed.stop), "id", merge)
+    assert_same_rows(merged, spark.range(101))

@@ -29,3 +29,13 @@ def test_plans_for_large_tables_give_the_same_rows(spark, data_dir, configure, n
     configure(BROADCAST_MAX_ROWS.key, 0)
     configure(QUANTILE_SORT_ROWS.key, 20)
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_beside(name), data_dir)
+
+
+def test_ranks_and_salted_joins_survive_the_loss_of_all_shuffle_output(spark, data_dir, configure):
+    configure(BROADCAST_MAX_ROWS.key, 0)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranks = QUERIES["customer_global_ranks"](spark, data_dir)
+    ranks.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(ranks, sql_beside("customer_global_ranks"), data_dir)

@@ -42,6 +42,18 @@ def test_updates_may_be_merged_out_of_order_stopped_and_repeated(spark, data_dir
     assert_matches_sql(merged, upkeep_sql.MERGE_SUMMARY_UPDATES, data_dir)
 
 
+def test_a_few_late_orders_and_updates_complete_the_tables(spark, data_dir, output_dir):
+    snapshot = inputs.customers(spark, data_dir)
+    log, feed = inputs.order_log(spark, data_dir), inputs.updates(spark, data_dir)
+    for part in ("> 100", "<= 100"):
+        orders = log.where(f"order_id {part}")
+        totals = merge_orders(snapshot, orders, output_dir, inputs.SNAPSHOT_END)
+        customers = merge_updates(snapshot, feed.where(f"update_id {part}"), output_dir)
+    totals = totals.drop("order_channel", "interested_in_categories_12")
+    assert_matches_sql(totals, upkeep_sql.MERGE_NEW_ORDERS, data_dir)
+    assert_matches_sql(customers, upkeep_sql.MERGE_SUMMARY_UPDATES, data_dir)
+
+
 def test_unusable_updates_are_quarantined_once(spark, output_dir):
     rows = [
         update(1, "upsert", "2021-07-01", customer(None)),
