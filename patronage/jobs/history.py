@@ -39,6 +39,8 @@ class History:
         days_of: dict[str, list[date]] = {}
         for day, version in self._latest_versions().items():
             days_of.setdefault(version, []).append(day)
+        if not days_of:
+            raise FileNotFoundError(f"No finished date at {self.table.path}")
         parts = [
             self.table.read([version]).where(f"as_of IN ({', '.join(map(literal, days))})")
             for version, days in days_of.items()

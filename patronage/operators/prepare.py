@@ -1,5 +1,6 @@
 """The first step of every analysis: readable dates, finite numbers and totals."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.cleaning import finite, strict_date, strict_time
 from patronage.functions.sql_text import literal, quoted
-from patronage.operators.shaping import summary_rows
+from patronage.operators.shaping import local_table, summary_rows
 from patronage.schema import LAST_ORDER, OFFLINE_ORDERS, OFFLINE_SPEND, ONLINE_ORDERS, ONLINE_SPEND
 
+log = logging.getLogger(__name__)
+
 # An analysis is dated this many days after the latest order.
 ANALYSIS_LAG_DAYS = 2
 
@@ -45,6 +48,8 @@ def with_parsed_dates(frame: DataFrame, time_columns: Sequence[str] = TIME_COLUM
 def unreadable_dates(frame: DataFrame, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
     """How many texts of each date column turn null when parsed."""
     parsers = _date_parsers(frame, time_columns)
+    if not parsers:
+        return local_table(frame.sparkSession, [], "column_name string, unreadable_count bigint")
     lost = frame.select(
         [(F.col(quoted(c)).isNotNull() & parsed.isNull()).alias(c) for c, parsed in parsers.items()]
     )
@@ -60,7 +65,9 @@ def default_analysis_date(customers: DataFrame) -> date:
     latest = with_parsed_dates(customers).agg(F.expr(f"date(max({LAST_ORDER}))")).first()[0]
     if latest is None:
         raise ValueError(f"No readable {LAST_ORDER} to derive the analysis date from")
-    return latest + timedelta(days=ANALYSIS_LAG_DAYS)
+    as_of = latest + timedelta(days=ANALYSIS_LAG_DAYS)
+    log.info("The latest order is from %s, so the analysis date is %s", latest, as_of)
+    return as_of
 
 
 def floating_columns(frame: DataFrame) -> list[str]:

@@ -60,6 +60,8 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample deviation, range and exact percentiles, by default of all numbers."""
     columns = columns or numeric_columns(frame)
+    if not columns:
+        raise ValueError("The table has no numeric column to describe")
     found = distributions(frame, columns, percents(*percentiles))
     rows = [
         {

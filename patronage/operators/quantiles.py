@@ -97,6 +97,8 @@ def distributions(
     With a ``rank_error`` the search stops early, at most that share of the rows off target.
     The result holds two rows per column and level, whatever the size of the table.
     """
+    if not columns:
+        return {}
     tiebreaks = tiebreaks or {}
     located = locate(frame, (), columns, levels, tiebreaks, rank_error)
     rows = (located.frame.toArrow() if located.local is None else located.local).to_pylist()

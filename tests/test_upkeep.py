@@ -4,7 +4,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from patronage.jobs.history import backfill_segments, month_starts, refit_models
+from patronage.jobs.history import History, backfill_segments, month_starts, refit_models
 from patronage.jobs.lifetime_value import publish_features
 from patronage.jobs.merges import merge_orders, merge_updates
 from patronage.plans import inputs, models, upkeep_sql
@@ -103,6 +103,11 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, output_dir):
     assert_same_rows(rebuilt, [(3, "a", 2, "champions"), (3, "b", 28, "hibernating"), *april])
 
 
+def test_a_history_without_dates_cannot_be_read(spark, output_dir):
+    with pytest.raises(FileNotFoundError):
+        History(spark, output_dir, "segment_history").read()
+
+
 def test_a_backfill_takes_only_month_starts(spark, output_dir):
     with pytest.raises(ValueError, match="first day"):
         backfill_segments(table(spark, "order_log", []), output_dir, [date(2021, 1, 2)])
