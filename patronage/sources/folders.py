@@ -49,3 +49,7 @@ class Folder:
         target = self._new_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders this run made."""
+        self._files.deleteOnExit(self._path)

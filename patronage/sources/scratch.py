@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.sources.folders import Folder
+
 _choosing_folder = threading.Lock()
 
 
@@ -38,3 +40,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each reader pays only for its own columns.
+
+    The table is written to a new folder of its own, which goes when the application ends.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, label)
+    frame.write.parquet(path, mode="errorifexists", compression="zstd")
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(path)
