@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.credentials import STRONG_DETECTORS, find_secrets
+from patronage.llm.fingerprints import edit_duplicates
+from patronage.llm.jaccard import JaccardJoin
+from patronage.llm.lm_scoring import cross_entropy_difference
 from patronage.llm.mixing import Mix, Source, plan_mix
 from patronage.llm.piece_model import PieceModel
 from patronage.llm.quality import MINIMAL, apply_policy, quality_ledger, rule_ablations
+from patronage.llm.sentence_pieces import with_decoded_text, with_token_ids
+from patronage.llm.shingles import Similarity
+from patronage.llm.substrings import remove_repeats
+from patronage.llm.text import text_or_empty, words_of
 from patronage.llm.token_counts import COUNTS, WordPieces, with_token_counts
 from patronage.sources.tables import read_as_stored
 
@@ -19,6 +26,25 @@ def _five_two_one(sources: Sequence[Source]) -> list[float]:
 
 
 TRAINING_MIX = Mix(_five_two_one, volume=1.5, max_epochs=2)
+CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them restores its text."""
+    model = PieceModel.load()
+    encoded = with_token_ids(_documents(spark, data_dir), model)
+    return with_decoded_text(encoded, model).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        (F.col("decoded_text") == text_or_empty()).alias("round_trip"),
+    )
+
+
+def edit_distance_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts a few edits apart, found by fingerprint and verified."""
+    return edit_duplicates(_documents(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +53,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_counts(_documents(spark, data_dir), pieces).select("doc_id", *COUNTS)
 
 
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like those labelled good and not toxic; lower is closer."""
+    target = read_as_stored(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return cross_entropy_difference(_documents(spark, data_dir), target)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, failure bits, and verdicts under two policies."""
     verdicts = apply_policy(quality_ledger(_documents(spark, data_dir)))
@@ -54,6 +86,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_documents(spark, data_dir), TRAINING_MIX)
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of close copies."""
+    return JaccardJoin(_documents(spark, data_dir), CLOSE_COPIES).components()
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and how many of them it resembles directly."""
+    return JaccardJoin(_documents(spark, data_dir)).link_counts()
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, without repeating the secrets themselves.
 
@@ -78,5 +120,17 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that repeat an earlier one."""
+    kept_words = F.concat_ws(" ", words_of(F.col("kept_text")))
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(kept_words, 256).alias("kept_sha256"),
+        F.size("repeats").cast("long").alias("n_repeats"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")

@@ -29,11 +29,13 @@ class Words:
         self.distinct: pa.Array = encoded.dictionary
         self.codes: np.ndarray = encoded.indices.to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word that is the same in every batch."""
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word that is the same in every batch."""
         spellings = self.distinct.to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashed[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    def hashes(self) -> np.ndarray:
+        return self.distinct_hashes()[self.codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
