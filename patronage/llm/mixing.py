@@ -19,7 +19,9 @@ from patronage.llm.arrays import owners, ranges
 from patronage.llm.text import text_or_empty, words_of
 from patronage.sources.scratch import staged
 
+# One row per source is held in one place, and so is one row per shard of a single source.
 MAX_SOURCES = 1_000_000
+MAX_SHARDS = 250_000
 
 # Blocks shrink until a source has about so many in a shard, which keeps rounding losses small.
 _BLOCKS_PER_CELL = 256
@@ -34,7 +36,8 @@ class Mix:
 
     ``weights`` maps sources to numbers, 0 if left out, or is a function of all sources in
     code-point order with null last. No word is taken more than ``max_epochs`` times; what a source
-    cannot supply is shared among the others.
+    cannot supply is shared among the others. A shard has about ``shard_documents``, or more where
+    that would make over ``MAX_SHARDS``.
     """
 
     weights: Weights
@@ -109,7 +112,7 @@ def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
 
 
 def _allotted(docs: DataFrame, mix: Mix) -> DataFrame:
-    shards = max(1, math.ceil(docs.count() / mix.shard_documents))
+    shards = min(math.ceil(docs.count() / mix.shard_documents) or 1, MAX_SHARDS)
     draw = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
     source = F.col("source").cast("string").alias("source")
     rows = docs.select(
