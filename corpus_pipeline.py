@@ -13,7 +13,8 @@ from patronage.llm.mixing import mixed_documents
 from patronage.llm.piece_model import PieceModel
 from patronage.llm.quality import passing_documents
 from patronage.llm.queries import TRAINING_MIX
-from patronage.llm.sentence_pieces import with_token_ids
+from patronage.llm.sentence_pieces import with_decoded_text, with_token_ids
+from patronage.llm.text import text_or_empty
 from patronage.sources.scratch import staged
 from patronage.sources.tables import read_as_stored
 
@@ -42,9 +43,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids`` and ``n_tokens`` in place of its text; none for a null text."""
-    encoded = with_token_ids(docs, PieceModel.load()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each row's ``token_ids`` in place of its text, and whether they decode to that text again.
+
+    A null text has no ids.
+    """
+    model = PieceModel.load()
+    decoded = with_decoded_text(with_token_ids(docs, model), model)
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.col("decoded_text") == text_or_empty(),
+    }
+    return decoded.withColumns(checks).drop("text", "decoded_text")
 
 
 STAGES = [
