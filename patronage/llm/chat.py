@@ -166,7 +166,7 @@ def _assembled(template: Template, conversations: pa.ListArray) -> pa.StructArra
         for side in (0, 1)
     )
     named = pc.binary_join_element_wise(opening, template.escaped(roles), closing, "")
-    columns = [pc.coalesce(headers, named), template.escaped(texts), footers.fill_null(other_footer)]
+    columns = pc.coalesce(headers, named), template.escaped(texts), footers.fill_null(other_footer)
 
     sources = [bytes_of(column) for column in columns]
     lengths = np.column_stack([np.diff(offsets) for _, offsets in sources])
@@ -178,7 +178,7 @@ def _assembled(template: Template, conversations: pa.ListArray) -> pa.StructArra
     places = offsets_of(np.column_stack([pc.utf8_length(column) for column in columns]).ravel())
     learned = np.asarray(pc.is_in(roles, pa.array(template.loss_roles, pa.string())))
     origins = np.repeat(places[3 * first_turns[:-1]], np.diff(first_turns))
-    spans = struct_of(start=(places[1::3] - origins)[learned], end=(places[2::3] - origins)[learned])
+    spans = struct_of(start=places[1::3] - origins, end=places[2::3] - origins).filter(learned)
     return struct_of(
         text=from_bytes(output, starts[3 * first_turns]),
         loss_spans=lists_of(spans, offsets_of(learned)[first_turns]),

@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
-    """``frame`` with the ``component_id`` of its ``doc_id``, which without links is the id itself."""
+    """``frame`` with each ``doc_id``'s ``component_id``, which without links is the id itself."""
     joined = frame.join(components, "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
@@ -55,9 +55,9 @@ def unsettled(holders: DataFrame, components: DataFrame) -> DataFrame:
 def minorities(holders: DataFrame) -> DataFrame:
     """For each unsettled ``key``, all components but the one with the most holders.
 
-    Each has its number of ``members`` and its first holder as ``delegate``; ``leader`` is the
-    delegate of the largest. Every pair still worth comparing has a document in one of these, so a
-    large group of near copies need never be compared with itself.
+    Each has its first holder as ``delegate``, and ``leader`` is the delegate of the largest. Every
+    pair still worth comparing has a document in one of these, so a large group of near copies need
+    never be compared with itself.
     """
     groups = holders.groupBy("key", "component_id").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("delegate")

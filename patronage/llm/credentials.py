@@ -172,7 +172,9 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     text = F.col("text")
     candidates = F.concat(*(_matches(text, d, priority) for priority, d in enumerate(detectors)))
     breaks = _matches(text, _PARAGRAPH_BREAK, len(detectors))
-    found = evaluated_once(candidates, lambda held: F.when(F.size(held) > 0, F.concat(held, breaks)))
+    found = evaluated_once(
+        candidates, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, breaks))
+    )
     matches = docs.select(_row_key(), text_or_empty().alias("text")).select("key", F.inline(found))
 
     end = F.sum("advance").over(Window.partitionBy("key", "priority").orderBy("number"))
@@ -199,6 +201,7 @@ def _matches(text: Column, detector: Detector, priority: int) -> Column:
 
     def describe(match: Column, gap: Column, number: Column) -> Column:
         part = F.regexp_extract(match, detector.pattern, detector.group)
+        counts = (F.length(part) >= detector.min_length) & part.rlike(detector.requires)
         return F.struct(
             F.lit(priority).alias("priority"),
             F.lit(detector.kind).alias("kind"),
@@ -208,7 +211,7 @@ def _matches(text: Column, detector: Detector, priority: int) -> Column:
             (F.length(gap) + F.length(match)).alias("advance"),
             F.length(match).alias("match_length"),
             F.length(part).alias("length"),
-            ((F.length(part) >= detector.min_length) & part.rlike(detector.requires)).alias("counts"),
+            counts.alias("counts"),
         )
 
     def described(matches: Column) -> Column:

@@ -37,7 +37,7 @@ _FEW_TEXTS = 12
 
 @dataclass(frozen=True)
 class EditEmbedding:
-    """Independent ``walks`` with ``samples`` hex digits each. Only equal settings are comparable."""
+    """Independent ``walks`` of ``samples`` hex digits each. Only equal settings are comparable."""
 
     walks: int = 4
     samples: int = 64
@@ -50,7 +50,8 @@ class EditEmbedding:
     def bands(self, fingerprint: Column | str, width: int) -> Column:
         """One key for each ``width`` samples; texts that share a key are candidates."""
         starts = range(1, self.walks * self.samples - width + 2, width)
-        return F.array(*(F.xxhash64(F.lit(at), F.substring(fingerprint, at, width)) for at in starts))
+        keys = [F.xxhash64(F.lit(at), F.substring(fingerprint, at, width)) for at in starts]
+        return F.array(*keys)
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -83,6 +84,7 @@ def edit_duplicates(
     Two texts link if they share a band and their edit distance is at most ``max_edit_percent`` of
     the longer one. So there are no false links, and equal texts always link. Texts a few edits
     apart nearly always do; the more the edits are scattered, the likelier a pair is missed.
+    Texts of like length that share a band without being linked are all compared with each other.
 
     Null texts are empty and so equal to each other. A null id has a null component, and rows that
     share an id count as one document. Other columns are ignored.
@@ -110,15 +112,19 @@ def edit_duplicates(
         return connected_components(components.union(links))
 
     # Comparing everyone with one leader per band settles large groups before any pairs are listed.
-    bands = texts.select("doc_id", F.explode(embedding.bands("fingerprint", band_samples)).alias("key"))
+    keys = F.explode(embedding.bands("fingerprint", band_samples))
+    bands = texts.select("doc_id", F.length("text").cast("long").alias("size"), keys.alias("key"))
     holders = unsettled(bands, components)
     outside = holders.join(minorities(holders), ["key", "component_id"])
     components = with_links(components, outside.selectExpr("doc_id", "leader AS other_id"))
 
     holders = unsettled(holders, components)
     outside = holders.join(minorities(holders), ["key", "component_id"], "semi")
-    others = holders.selectExpr("key", "doc_id AS other_id", "component_id AS other_component")
-    pairs = outside.join(others, "key").where("component_id != other_component")
+    others = holders.toDF(*(name if name == "key" else f"other_{name}" for name in holders.columns))
+    pairs = outside.join(others.withColumnRenamed("other_doc_id", "other_id"), "key").where(
+        "component_id != other_component_id"
+        f" AND 100 * abs(size - other_size) <= {max_edit_percent} * greatest(size, other_size)"
+    )
     ordered = ("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
     return with_component(rows.select("doc_id"), with_links(components, pairs.selectExpr(*ordered)))
 

@@ -43,7 +43,7 @@ _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
-        "n_shared": pa.int64(),
+        "largest_partner": pa.int64(),
         "digest": pa.binary(),
         "home": pa.int64(),
         "prefix": pa.list_(pa.int64()),
@@ -51,6 +51,8 @@ _SETS = pa.schema(
     }
 )
 
+_SIZES = ("n_shingles", "largest_partner")
+
 # What a set weighs in a tile. The constant also bounds the number of sets there.
 _WEIGHT = "n_shingles + 100"
 
@@ -82,7 +84,8 @@ class JaccardJoin:
         at_home = self._placed.selectExpr(
             "tile", "0L AS chunk", "doc_id", "doc_id AS component_id", "true AS indexed", "digest"
         )
-        components = connected_components(self.copies().union(self._search(at_home, _merges, LINKS)))
+        merges = self._search(at_home, _merges, LINKS)
+        components = connected_components(self.copies().union(merges))
         holders = self._holders()
         for route in (_delegates_to_leaders, _minorities_everywhere):
             holders = unsettled(holders, components)
@@ -101,9 +104,8 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between two representatives once, as ``PAIRS`` with the larger id first."""
         holders = self._holders()
-        tiles = holders.groupBy("key", "tile").agg(F.min("doc_id").alias("first_id"))
-        visits = holders.drop("tile").join(tiles, "key").where("first_id < doc_id")
-        return self._search(self._tasks(visits.select("doc_id", "tile").distinct()), _pairs, PAIRS)
+        visits = _visits(holders, holders, F.min("doc_id"), "found < doc_id")
+        return self._search(self._tasks(staged(visits.distinct(), "visits")), _pairs, PAIRS)
 
     def link_counts(self) -> DataFrame:
         """``components`` with ``n_links``: how many other documents each one links with.
@@ -114,7 +116,8 @@ class JaccardJoin:
         pairs = staged(self.pairs(), "pairs").select("doc_id", "other_id")
         classes = copies.groupBy(F.col("representative_id").alias("other_id")).count()
         others = pairs.union(pairs.select("other_id", "doc_id")).join(classes, "other_id")
-        counted = others.select("doc_id", "count").union(classes.selectExpr("other_id", "count - 1"))
+        own_copies = classes.selectExpr("other_id", "count - 1")
+        counted = others.select("doc_id", "count").union(own_copies)
         by_class = counted.groupBy(F.col("doc_id").alias("representative_id")).sum("count")
         by_document = copies.join(by_class, "representative_id").groupBy("doc_id")
         n_links = by_document.agg(F.max("sum(count)").alias("n_links"))
@@ -136,9 +139,8 @@ class JaccardJoin:
 
     def _holders(self) -> DataFrame:
         """One row for each prefix shingle, ``key``, of each representative."""
-        prefixes = self._sets.where("home IS NOT NULL").select("doc_id", "digest", "prefix")
-        placed = self._placed.join(prefixes, ["doc_id", "digest"])
-        return placed.select("doc_id", "tile", F.explode("prefix").alias("key"))
+        placed = self._placed.join(self._sets.where("home IS NOT NULL"), ["doc_id", "digest"])
+        return placed.select("doc_id", "tile", *_SIZES, F.explode("prefix").alias("key"))
 
     def _tasks(self, visits: DataFrame) -> DataFrame:
         """The visitors of each tile in bounded chunks, each chunk with the tile's own sets."""
@@ -156,7 +158,7 @@ class JaccardJoin:
         self, tasks: DataFrame, find: Callable[[pa.Table, Similarity], pa.Table], schema: str
     ) -> DataFrame:
         similarity = self._similarity
-        texts = self._sets.where("home IS NOT NULL").select("doc_id", "digest", "n_shared", "text")
+        texts = self._sets.where("home IS NOT NULL").select("doc_id", "digest", *_SIZES, "text")
         chunks = tasks.join(texts, ["doc_id", "digest"]).groupBy("tile", "chunk")
         return chunks.applyInArrow(lambda rows: find(rows, similarity), schema)
 
@@ -172,25 +174,41 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 
 
 def _delegates_to_leaders(holders: DataFrame) -> DataFrame:
-    leaders = holders.selectExpr("key", "doc_id AS leader", "tile")
-    groups = minorities(holders).where("members > 1").join(leaders, ["key", "leader"])
-    return groups.selectExpr("delegate AS doc_id", "tile")
+    groups = minorities(holders)
+    delegates, leaders = (
+        holders.join(groups.selectExpr("key", f"{role} AS doc_id"), ["key", "doc_id"], "semi")
+        for role in ("delegate", "leader")
+    )
+    return _visits(delegates, leaders, F.min("component_id"), "found != component_id")
 
 
 def _minorities_everywhere(holders: DataFrame) -> DataFrame:
     outside = holders.join(minorities(holders), ["key", "component_id"], "semi")
+    components = F.array(F.min("component_id"), F.max("component_id"))
+    return _visits(outside, holders, components, "found != array(component_id, component_id)")
+
+
+def _visits(visitors: DataFrame, holders: DataFrame, found: Column, worth_it: str) -> DataFrame:
+    """Send each visitor to the tiles where sets of a fitting size hold one of its keys.
+
+    ``found`` aggregates those sets, and ``worth_it`` is a further condition on it.
+    """
     tiles = holders.groupBy("key", "tile").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high")
+        found.alias("found"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("largest_partner").alias("largest_welcome"),
     )
-    visits = outside.drop("tile").join(tiles, "key")
-    return visits.where("low != component_id OR high != component_id").select("doc_id", "tile")
+    met = visitors.drop("tile").join(tiles, "key").where(worth_it)
+    fitting = met.where("smallest <= largest_partner AND n_shingles <= largest_welcome")
+    return fitting.select("doc_id", "tile")
 
 
 def _described_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row of ``_SETS`` per document.
 
-    ``n_shared`` of its shingles occur in other documents. It has a ``digest`` only if some of those
-    are in its ``prefix``, and the remaining columns only if no earlier copy is in its shard.
+    ``prefix`` lists only shingles that other documents hold too. Without any, a document has just
+    its sizes; with an earlier copy in its shard, those and its ``digest``. Its ``home`` is its
+    smallest shared shingle, on which similar sets mostly agree.
     """
 
     def count(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -221,27 +239,29 @@ def _describe(similarity: Similarity, shard: pa.Table, frequencies: np.ndarray)
             rarest = np.argsort(frequencies[shared], kind="stable")[: prefix_sizes[row]]
             homes[row], prefixes[row], texts[row] = hashes[0], hashes[rarest], row
     texts = shard["text"].take(pa.array(texts, pa.int64()))
-    columns = [shard["doc_id"], sets.sizes, n_shared, digests, homes, prefixes, texts]
+    partners = similarity.largest_partner(sets.sizes, n_shared)
+    columns = [shard["doc_id"], sets.sizes, partners, digests, homes, prefixes, texts]
     return pa.table(columns, schema=_SETS)
 
 
 class _Tile:
-    """An index of the ``indexed`` rows, searched by the others or, without others, by themselves."""
+    """An index of the ``indexed`` rows, searched by the others or, if none, by those themselves."""
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
         self.rows = rows = rows.sort_by([("indexed", "descending"), ("doc_id", "ascending")])
-        self.sets = ShingleSets(rows["text"], similarity.shingle_words)
+        self.sets = sets = ShingleSets(rows["text"], similarity.shingle_words)
         self.size = size = pc.sum(rows["indexed"]).as_py()
         self.queries = range(size if size < len(rows) else 0, len(rows))
-        self._similarity, self._n_shared = similarity, rows["n_shared"].to_numpy()
-        self._index = InvertedIndex(
-            self.sets.members[: self.sets.offsets[size]], self.sets.sizes[:size], len(self.sets.hashes)
-        )
+        self._similarity, self._partners = similarity, rows["largest_partner"].to_numpy()
+        indexed = sets.members[: sets.offsets[size]]
+        self._index = InvertedIndex(indexed, sets.sizes[:size], len(sets.hashes))
 
     def search(self, query: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        needed = self._similarity.needed_overlap(self.sets.sizes[query], self.sets.sizes[: self.size])
-        wanted &= needed <= np.minimum(self._n_shared[query], self._n_shared[: self.size])
+        """The ``wanted`` rows before ``query`` that link with it, and their overlaps."""
+        own_size, sizes = self.sets.sizes[query], self.sets.sizes[: self.size]
+        wanted &= (sizes <= self._partners[query]) & (own_size <= self._partners[: self.size])
         wanted[query:] = False
+        needed = self._similarity.needed_overlap(own_size, sizes)
         return self._index.search(self.sets.of_text(query), needed, wanted)
 
 

@@ -95,7 +95,7 @@ def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.nda
 
 
 def sainte_lague(votes: np.ndarray, seats: int) -> np.ndarray:
-    """Give ``seats`` to the highest of the quotients votes / 1, 3, 5, ...; earlier parties win ties.
+    """Give ``seats`` to the highest quotients votes / 1, 3, 5, ...; earlier parties win ties.
 
     Rounding the exact shares awards all quotients above a common divisor. That is within one seat
     per party of the total, so only the quotients next to the divisor are ranked.
@@ -177,7 +177,8 @@ def _source_blocks(cells: DataFrame, mix: Mix) -> DataFrame:
     sources = totals.toArrow().sort_by("source")
     sizes = sources["size"].to_numpy()
     caps = mix.max_epochs * sizes
-    targets = capped_shares(mix.volume * sizes.sum(), mix.weigh(sources["source"].to_pylist()), caps)
+    weights = mix.weigh(sources["source"].to_pylist())
+    targets = capped_shares(mix.volume * sizes.sum(), weights, caps)
 
     finest = targets.sum() / max(1, _BLOCKS_PER_CELL * sources["n"].to_numpy().sum())
     block_words = int(np.clip(finest, 1, mix.max_block_words))

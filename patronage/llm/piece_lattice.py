@@ -40,7 +40,9 @@ class Lattice:
             raise ValueError("Every character of a piece must be a piece itself.")
         self._patterns = np.append(_UNKNOWN, symbols)
 
-    def split(self, characters: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def split(
+        self, characters: np.ndarray, separators: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and positions of the pieces between the ``separators`` of ``characters``."""
         symbols = self._symbols(characters)
         symbols[separators] = _SEPARATOR

@@ -1,7 +1,15 @@
 """What the corpus queries return, stated the plain way in DuckDB SQL for the tests."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
+
+def _windows(width: int) -> str:
+    starts = f"range(1, len(words) - {width} + 2)"
+    return f"[array_to_string(words[i:i + {width - 1}], ' ') FOR i IN {starts}]"
+
+
 QUALITY_VERDICTS = rf"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
@@ -10,7 +18,7 @@ WITH parts AS (
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS phrase
+           unnest({_windows(8)}) AS phrase
     FROM parts),
 repeated AS (
     SELECT doc_id, count(DISTINCT start + step) AS n_repeat_words
@@ -23,7 +31,8 @@ measured AS (
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words,
            len(lines) AS n_lines,
-           len([l FOR l IN lines IF NOT regexp_matches(l, '[.!?"'')»”。！？][ \t\r]*$')]) AS unfinished,
+           len([l FOR l IN lines IF NOT regexp_matches(l, '[.!?"'')»”。！？][ \t\r]*$')])
+               AS unfinished,
            len(list_distinct(words)) AS different,
            len([w FOR w IN words IF NOT regexp_matches(w, '\pL')]) AS letterless,
            len(regexp_extract_all(whole, '\p{{Lu}}\p{{Lu}}+')) AS capitals
@@ -48,13 +57,12 @@ FROM judged"""
 def _linked_documents(width: int, percent: int) -> str:
     return f"""
 WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
     FROM documents),
 sets AS (
     SELECT doc_id, {_WORDS} AS words,
-           list_distinct([array_to_string(words[i:i + {width - 1}], ' ')
-                          FOR i IN range(1, greatest(len(words) - {width - 1}, sign(len(words))) + 1)
-                         ]) AS shingles
+           if(len(words) BETWEEN 1 AND {width}, [array_to_string(words, ' ')],
+              list_distinct({_windows(width)})) AS shingles
     FROM lowered),
 held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
@@ -81,18 +89,20 @@ SUBSTRING_DEDUP = f"""
 WITH split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS phrase
+           unnest({_windows(50)}) AS phrase
     FROM split),
 covered AS (
     SELECT DISTINCT doc_id, start + step AS place
-    FROM (FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id), range(50) AS s(step)),
+    FROM (FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id),
+         range(50) AS s(step)),
 marked AS (
     SELECT doc_id, place, word, covered.place IS NOT NULL AS removed,
            lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS follows_removed
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
     LEFT JOIN covered USING (doc_id, place))
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256,
        count(*) FILTER (removed AND NOT follows_removed) AS n_repeats
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id"""

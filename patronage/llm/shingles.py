@@ -25,6 +25,10 @@ class Similarity:
         """The fewest shingles that a set of this size shares with any set it links to."""
         return -(-self.percent * size // 100)
 
+    def largest_partner(self, size: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
+        """The largest set that can link to one with only ``n_shared`` shingles found elsewhere."""
+        return n_shared * (100 + self.percent) // self.percent - size
+
     def needed_overlap(self, size: np.ndarray | int, other_size: np.ndarray) -> np.ndarray:
         """The intersection from which sets of these two sizes link."""
         return -(-self.percent * (size + other_size) // (100 + self.percent))

@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A word goes if it lies in ``window`` consecutive words that a document with a smaller id holds
     too, judged on the input. ``repeats`` are the removed word ranges, from 0 with the end excluded,
-    each with the smallest id that holds a window of it. ``kept_text`` keeps the rest and its layout.
+    each with the smallest id that holds a window of it. ``kept_text`` is the rest, in its layout.
 
     A null text is empty. Repeats within a text, or between rows with one id, stay. A null id ranks
     after all others. Other columns are ignored.
@@ -101,7 +101,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """The prefix of every suffix. ``crowded[i]`` holds the prefixes of length number i that grow."""
+    """The prefix of every suffix. ``crowded`` holds, level by level, the prefixes that grow."""
 
     window: int
     crowded: tuple[np.ndarray, ...] = ()
@@ -110,7 +110,7 @@ class _Prefixes:
         return min(self.window, _ANCHOR_WORDS * 3**level)
 
     def stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of neighbouring suffixes with one prefix: its hash, the first word, and the words."""
+        """Runs of neighbouring suffixes with one prefix: its hash, their start and their words."""
         hashes, starts = words.hashes(), words.window_starts(self.window)
         phrases = sliding(hashes, self.length(0), chained)
         # The anchor is the window's first phrase with the smallest low half of its hash.
@@ -187,7 +187,7 @@ class _RepeatedStretches:
         self.texts = np.searchsorted(words.offsets, self.starts, "right") - 1
 
         data, lasts = words.data.tobytes(), self.starts + lengths[again] - 1
-        spelled = [data[low:high] for low, high in zip(words.starts[self.starts], words.ends[lasts])]
+        spelled = [data[a:b] for a, b in zip(words.starts[self.starts], words.ends[lasts])]
         encoded = pa.array(spelled, pa.string()).dictionary_encode()
         self.distinct, self.codes = encoded.dictionary, encoded.indices.to_numpy()
         self.firsts = np.unique(self.codes, return_index=True)[1]

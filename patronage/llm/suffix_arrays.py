@@ -33,7 +33,9 @@ class SuffixArray:
             ranks[self.order] = np.cumsum(changes(keys[self.order]))
             self._levels.append((span, ranks))
 
-    def occurrences(self, patterns: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(
+        self, patterns: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The range of ``order`` that begins with each pattern. ``offsets`` bounds the patterns.
 
         All ranges are narrowed together, by two binary searches for each further symbol.

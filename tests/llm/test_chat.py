@@ -17,7 +17,8 @@ def _turns(spark, rows):
 
 def _audits(rows):
     filled = [(c, turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows]
-    for conv_id, group in groupby(sorted(filled, key=lambda r: (repr(r[0]), r[1:])), lambda r: r[0]):
+    filled.sort(key=lambda row: (repr(row[0]), row[1:]))
+    for conv_id, group in groupby(filled, lambda row: row[0]):
         turns = [row[3:] for row in group]
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
@@ -30,7 +31,10 @@ def test_the_text_and_its_mask(spark):
     formatted = format_conversations(_turns(spark, [*rows, (2, 0, "assistant", "ok")]))
     assert_same_rows(
         formatted.selectExpr("text", "loss_spans.start", "loss_spans.end"),
-        [(r"[INST]a\\b[/INST]<s>é<\/s></s>[ROLE]tool[/ROLE]7</s>", [20], [26]), ("<s>ok</s>", [3], [5])],
+        [
+            (r"[INST]a\\b[/INST]<s>é<\/s></s>[ROLE]tool[/ROLE]7</s>", [20], [26]),
+            ("<s>ok</s>", [3], [5]),
+        ],
     )
 
 
@@ -59,7 +63,9 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark):
     assert read_back(format_conversations(_turns(spark, []))).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>>"), ("<a<", "<b>"), ("<\\", "<b>"), ("<o>", "<b>")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "<a>>"), ("<a<", "<b>"), ("<\\", "<b>"), ("<o>", "<b>")]
+)
 def test_templates_that_could_be_misread_are_refused(markers):
     with pytest.raises(ValueError):
         Template({"user": markers}, ("<o>", "<c>", "<f>"))

@@ -13,8 +13,9 @@ ACCESS = "AKIA" + "MADEUP0123456789"
 HEX = "0123456789abcdef" * 2
 OPAQUE = "MadeUp0" * 6
 
+_NAMES = "password|passwd|secret|token|api_?key"
 _STRONG = [
-    ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", rf"""(?ia)({_NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -43,13 +44,15 @@ def _expected_spans(text, reach):
 
 def _redacted(text, spans):
     hidden = {at for start, _, end, _ in spans for at in range(start, end)}
-    return re.sub("\0+", "[REDACTED]", "".join("\0" if at in hidden else c for at, c in enumerate(text)))
+    blanked = "".join("\0" if at in hidden else character for at, character in enumerate(text))
+    return re.sub("\0+", "[REDACTED]", blanked)
 
 
 @pytest.fixture(scope="module")
 def jumbled():
     parts = [ACCESS, HEX, HEX[:23], OPAQUE, "Token = '", "api_key:", "pwd=", "password=", "user: "]
-    parts += ["h0st!", "db://a.example", "host=a.example", " ", " ", " ", "😀 é ", "\n\n", "x y " * 9]
+    parts += ["h0st!", "db://a.example", "host=a.example"]
+    parts += [" ", " ", " ", "😀 é ", "\n\n", "x y " * 9]
     draws = random.Random(0)
     return [(n, "".join(draws.choices(parts, k=n % 25))) for n in range(500)]
 
@@ -81,7 +84,8 @@ def test_weak_candidates_need_their_complement_nearby(spark):
 
 
 def test_rows_are_scanned_on_their_own_whatever_their_ids(spark):
-    rows = [(None, ACCESS), (None, OPAQUE), (1, f"{HEX} "), (1, f"{HEX} "), (1, f" {HEX}"), (1, None)]
+    rows = [(None, ACCESS), (None, OPAQUE)]
+    rows += [(1, f"{HEX} "), (1, f"{HEX} "), (1, f" {HEX}"), (1, None)]
     rows.append((2, f"{ACCESS} é " * 5000))
     found = find_secrets(documents(spark, rows)).selectExpr("doc_id", "secrets.start")
     expected = [(None, [0]), (None, []), (1, [0]), (1, [0]), (1, [1]), (1, [])]

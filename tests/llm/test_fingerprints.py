@@ -44,7 +44,7 @@ def test_verification_is_the_edit_distance(text, other, limit):
 
 def test_likeness_falls_as_edits_grow(spark):
     texts = [" ".join(prose(n, 300)) for n in range(41)]
-    pairs = [(k, text, _mistyped(text, k, n)) for k in (0, 1, 8, 64) for n, text in enumerate(texts)]
+    pairs = [(k, t, _mistyped(t, k, n)) for k in (0, 1, 8, 64) for n, t in enumerate(texts)]
     pairs += [(1000, *unrelated) for unrelated in zip(texts, texts[1:])]
     fingerprints = [EditEmbedding().fingerprint(column) for column in ("a", "b")]
     frame = spark.createDataFrame(pairs, "edits int, a string, b string")

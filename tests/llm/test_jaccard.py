@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -52,16 +53,36 @@ def _families():
 
 
 @pytest.mark.parametrize(
-    "similarity, tile", [(Similarity(), 1_500), (Similarity(4, 85), 400_000), (Similarity(2, 50), 4_000)]
+    "similarity, tile",
+    [(Similarity(), 1_500), (Similarity(4, 85), 400_000), (Similarity(2, 50), 4_000)],
 )
 def test_components_and_links_are_exact(spark, configure, small_shards, similarity, tile):
     configure(TILE_SHINGLES.key, tile)
     rows = _families()
-    join, expected = JaccardJoin(documents(spark, rows), similarity), list(_linked(rows, similarity))
+    join = JaccardJoin(documents(spark, rows), similarity)
+    expected = list(_linked(rows, similarity))
     assert_same_rows(join.components(), [row[:3] for row in expected])
     assert_same_rows(join.link_counts(), expected)
 
 
+@pytest.mark.parametrize(
+    "own_words, with_original, n_components",
+    [(4, False, 1), (14, True, 1), (14, False, 600)],
+    ids=["all linked", "linked only to the original", "just short of linked"],
+)
+def test_a_large_family_is_not_compared_pair_by_pair(
+    spark, configure, own_words, with_original, n_components
+):
+    configure(TILE_SHINGLES.key, 2_000)
+    original = prose(0, 100)
+    texts = [original + [f"own{n}.{k}" for k in range(own_words)] for n in range(600)]
+    texts += [original] * with_original
+    join = JaccardJoin(documents(spark, enumerate(map(" ".join, texts))))
+    with patch.object(join, "_tasks", wraps=join._tasks) as rounds:
+        assert len({row.component_id for row in join.components().collect()}) == n_components
+    assert sum(call.args[0].count() for call in rounds.call_args_list) < 2 * 600
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
@@ -102,6 +123,7 @@ def test_the_index_finds_every_set_with_enough_occurrences(seed):
 def test_components_of_more_links_than_a_task_takes(spark, configure):
     configure(LINKS_PER_TASK.key, 100)
     ids = random.Random(0).sample(range(-500, 500), 400)
-    links = [*zip(ids[:99], ids[1:100]), *((ids[100], n) for n in ids[100:300]), *zip(ids[300:350], ids[350:])]
+    path, star = zip(ids[:99], ids[1:100]), ((ids[100], n) for n in ids[100:300])
+    links = [*path, *star, *zip(ids[300:350], ids[350:])]
     found = connected_components(spark.createDataFrame([*links, (None, 1)], "a long, b long"))
-    assert_same_rows(found, [pair for pair in smallest_reachable(ids, links).items() if pair[0] != pair[1]])
+    assert_same_rows(found, [(n, to) for n, to in smallest_reachable(ids, links).items() if n > to])

@@ -70,7 +70,8 @@ def test_odd_rows_are_judged_one_by_one(odd_docs, no_docs):
 def test_each_rule_sets_its_own_bit(spark):
     texts = [" ".join(_WORDS) + ".", *(_FLAWED[rule] for rule in RULES)]
     ledger = quality_ledger(documents(spark, enumerate(texts))).orderBy("doc_id")
-    assert [row.failure_bits for row in ledger.collect()] == [0, *(1 << n for n in range(len(RULES)))]
+    single_bits = [1 << bit for bit in range(len(RULES))]
+    assert [row.failure_bits for row in ledger.collect()] == [0, *single_bits]
     for policy, kept in ((MINIMAL, 8), (STANDARD, 2), (PROSE_ONLY, 1)):
         assert apply_policy(ledger, policy).where("kept").count() == kept
 

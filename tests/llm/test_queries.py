@@ -21,6 +21,7 @@ def test_every_document_survives_encoding_and_decoding(spark, small_dir):
 
 def test_quality_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 20").join(labels, "doc_id")
+    verdicts = queries.quality_verdicts(spark, medium_dir)
+    judged = verdicts.where("n_words >= 20").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05

@@ -47,7 +47,8 @@ def _assert_encodes_like_the_package(frame, model):
 
 
 def test_documents_get_the_models_own_ids(spark, small_dir, piece_model):
-    _assert_encodes_like_the_package(spark.read.parquet(f"{small_dir}/documents.parquet"), piece_model)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    _assert_encodes_like_the_package(docs, piece_model)
 
 
 def test_hard_texts_get_the_models_own_ids(spark, piece_model):
