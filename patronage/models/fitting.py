@@ -38,7 +38,7 @@ class ConvergenceError(RuntimeError):
 
 @dataclass(frozen=True)
 class Fit:
-    """The outcome for one group and penalty. With nothing to fit, the model is a blank one."""
+    """The outcome for one group and penalty. Without an optimum, the parameters are null."""
 
     group: Any
     penalty: float
@@ -52,7 +52,8 @@ class Fit:
     def trusted_model(self) -> Model:
         """The model, unless the search gave up on the way."""
         if self.scans and not self.converged:
-            raise ConvergenceError(f"No optimum after {self.scans} scans; last tried {self.model}")
+            name = type(self.model).__name__
+            raise ConvergenceError(f"The {name} had no optimum after {self.scans} scans")
         return self.model
 
 
@@ -86,7 +87,7 @@ def fit_models(
         problems = [_Problem(likelihood, p, penalty) for p in populations for penalty in penalties]
         _solve(likelihood, cells, problems)
         for problem in problems:
-            errors = _std_errors(cells, problem) if std_errors and problem.search else None
+            errors = _std_errors(cells, problem) if std_errors and problem.solved else None
             fits.append(problem.outcome(errors))
             _announce(likelihood, fits[-1])
     if not fits and not by:
@@ -108,6 +109,10 @@ class _Problem:
     def point(self) -> np.ndarray:
         return np.exp(self.search.point)
 
+    @property
+    def solved(self) -> bool:
+        return bool(self.search and self.search.converged)
+
     def advance(self, sums: Row) -> None:
         """Complete the objective from Spark's sums at the current point, and take a step."""
         point = self.point
@@ -124,10 +129,11 @@ class _Problem:
 
     def outcome(self, std_errors: Mapping[str, float] | None) -> Fit:
         identity = (self.population.group, self.penalty, self.population.customers)
-        if not self.search:
-            return Fit(*identity, self.likelihood.blank_model())
-        search, model = self.search, self.likelihood.model(*self.point.tolist())
-        return Fit(*identity, model, search.value, search.converged, search.steps, std_errors)
+        scans = self.search.steps if self.search else 0
+        if not self.solved:
+            return Fit(*identity, self.likelihood.blank_model(), scans=scans)
+        model = self.likelihood.model(*self.point.tolist())
+        return Fit(*identity, model, self.search.value, True, scans, std_errors)
 
     def _mean_likelihood(self, sums: Row) -> list[np.ndarray]:
         """The mean log-likelihood, gradient and Hessian: Spark's sums plus the log-gamma terms."""
@@ -232,5 +238,5 @@ def _announce(likelihood: Likelihood, fit: Fit) -> None:
     log.info("%s: %s, converged=%s after %d scans", subject, fit.model, fit.converged, fit.scans)
     if not fit.converged:
         warnings.warn(f"{subject} did not converge.", ModelWarning, stacklevel=3)
-    if fit.scans and (concern := fit.model.concern()):
+    elif concern := fit.model.concern():
         warnings.warn(f"{subject}: {concern}", ModelWarning, stacklevel=3)

@@ -13,7 +13,8 @@ _LEAST_CURVATURE = 1e-12
 class NewtonSearch:
     """Proposes a ``point``, is told the objective there, and proposes the next.
 
-    The caller evaluates, so that one scan of the data can serve many searches.
+    The caller evaluates, so that one scan of the data can serve many searches. A search that is
+    ``finished`` without having ``converged`` has no result.
     """
 
     def __init__(self, start: np.ndarray):
@@ -35,8 +36,6 @@ class NewtonSearch:
             self._move_downhill(gradient)
         else:
             self.point = self._best + (self.point - self._best) / 4
-        if self.finished and not self.converged:
-            self.point = self._best
 
     def _move_downhill(self, gradient: np.ndarray) -> None:
         # Flipping negative curvature keeps the move downhill where the objective is not convex.

@@ -7,10 +7,12 @@ such pair, and every customer reads their quantiles off that table.
 
 There are two approximations: Paulson's cube-root form of the F distribution, and discounting every
 order by the customer's mean discount factor. With usual parameters they cost less than a
-percentage point of coverage.
+percentage point of coverage. Order counts eight deviations above their mean, or with a chance
+below one in ten million, are left out, which is why levels end at 99.9%.
 """
 
 from collections.abc import Mapping
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +27,21 @@ LEVELS = {"clv_low": 0.1, "clv_median": 0.5, "clv_high": 0.9}
 
 _GRID_STEPS = 64
 _NEGLIGIBLE_CHANCE = 1e-7
+_HIGHEST_LEVEL = 0.999
 
 
 def with_value_range(
     features: DataFrame, valuation: Valuation, levels: Mapping[str, float] = LEVELS
 ) -> DataFrame:
     """Add the mean ``clv``, the chance ``p_no_order`` that it is zero, and its quantiles."""
+    if not all(0 < level <= _HIGHEST_LEVEL for level in levels.values()):
+        raise ValueError(f"Levels must lie above 0 and at most at {_HIGHEST_LEVEL}")
+    highest = max(levels.values())
     profiles = spread_profiles(features.select(*PROFILE).distinct())
     valued, tails = side_by_side(
         features.sparkSession,
         lambda: valuation.with_value(features),
-        lambda: Lookup(_spend_tails(_order_chances(profiles, valuation), valuation)),
+        lambda: Lookup(_spend_tails(_order_chances(profiles, valuation), valuation, highest)),
     )
     customers = (
         tails.attach_to(valued, PROFILE, "left")
@@ -107,12 +113,30 @@ def _order_chances(profiles: DataFrame, valuation: Valuation) -> DataFrame:
     )
 
 
-def _spend_tails(orders: DataFrame, valuation: Valuation) -> DataFrame:
+def _dearest_order(order_noise: float, level_noise: str, level: float) -> str:
+    """SQL for the ``level`` quantile of one order, in typical orders: Paulson's form, inverted.
+
+    The mean of several orders varies less, so a grid that reaches this far holds every quantile.
+    """
+    z = max(NormalDist().inv_cdf(level), 0)
+    kept, spread = f"(1 - {level_noise})", f"({literal(z * z)} * {level_noise})"
+    lead = f"({kept} * {kept} - {spread})"
+    middle = f"({kept} * {literal(1 - order_noise)})"
+    last = literal((1 - order_noise) ** 2 - z * z * order_noise)
+    root = f"({middle} + sqrt({middle} * {middle} - {lead} * {last})) / {lead}"
+    refusal = literal(f"The spend model is too uncertain for a quantile at {level}")
+    return f"if({lead} <= 0, raise_error({refusal}), pow({root}, 3))"
+
+
+def _spend_tails(orders: DataFrame, valuation: Valuation, highest_level: float) -> DataFrame:
     """``_tail[i]``: the chance of spending over ``_reach * (i / steps) ** 3`` typical orders."""
     p, q = literal(valuation.spend.p), literal(valuation.spend.q)
     certainty = f"({p} * frequency + {q})"
+    order_noise = 1 / (9 * (valuation.spend.p or 1))
+    dearest = _dearest_order(order_noise, f"1 / (9 * {certainty})", highest_level)
     grid = (
-        orders.selectExpr("*", "4D * most AS _reach", f"explode(sequence(0, {_GRID_STEPS})) AS i")
+        orders.selectExpr("*", f"greatest(4D, {dearest}) * most AS _reach")
+        .selectExpr("*", f"explode(sequence(0, {_GRID_STEPS})) AS i")
         .selectExpr(
             "*",
             f"cbrt(_reach / k) * i / {_GRID_STEPS} AS root",

@@ -5,7 +5,6 @@ and since no step of k-means loosens a grouping, the clusters end at least as ti
 segments. Spark's own estimator cannot be given a start, so each step is one aggregation here.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,8 +16,6 @@ from patronage.operators.rfm import METRICS
 from patronage.operators.shaping import where_derived
 from patronage.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 Centres = Sequence[Sequence[float]]
 
 _AXES = tuple(f"_{metric}" for metric in METRICS)
@@ -36,7 +33,8 @@ def with_clusters(
     """Add ``cluster_id`` to the customers whose three metrics are all at least zero.
 
     A customer's point is ``ln(1 + metric)``, standardised. The search ends when no more than
-    ``restless_share`` of them are nearer to another cluster's mean than to their own.
+    ``restless_share`` of them are nearer to another cluster's mean than to their own. If that is
+    never reached it raises rather than return a loose grouping.
     """
     eligible = where_derived(segmented, " AND ".join(f"{metric} >= 0" for metric in METRICS))
     located = _standardised(eligible)
@@ -95,8 +93,7 @@ def _settled_centres(
             on_trial, centres = None, [*means, outsider]
         else:
             on_trial, centres = (centres if len(means) == len(centres) else None), means
-    log.warning("The clusters had not settled after %d steps", _MAX_STEPS)
-    return centres
+    raise RuntimeError(f"The clusters had not settled after {_MAX_STEPS} steps")
 
 
 def _step(points: DataFrame, earlier: Centres, later: Centres) -> tuple[list[list[float]], float]:

@@ -56,7 +56,7 @@ def profile_columns(frame: DataFrame) -> DataFrame:
 
 
 def describe(
-    frame: DataFrame, columns: Sequence[str] | None = None, percentiles: Sequence[int] = QUARTILES
+    frame: DataFrame, columns: Sequence[str] | None = None, percentiles: Sequence[float] = QUARTILES
 ) -> DataFrame:
     """Count, mean, sample deviation, range and exact percentiles, by default of all numbers."""
     columns = columns or numeric_columns(frame)
@@ -191,7 +191,7 @@ def _column_facts(frame: DataFrame) -> dict[str, dict[str, str]]:
     }
 
 
-def _statistics(found: Distribution | None, percentiles: Sequence[int]) -> dict[str, str]:
+def _statistics(found: Distribution | None, percentiles: Sequence[float]) -> dict[str, str]:
     """Aggregates that describe a numeric column; all null for any other."""
     value = f"double({quoted(found.column) if found else 'NULL'})"
     return {
@@ -199,8 +199,14 @@ def _statistics(found: Distribution | None, percentiles: Sequence[int]) -> dict[
         "std_value": f"stddev_samp({value})",
         "min_value": f"min({value})",
         **{
-            f"p{percent:02d}": f"double({literal(found and found.quantile(level))})"
+            _level_name(percent): f"double({literal(found and found.quantile(level))})"
             for percent, level in zip(percentiles, percents(*percentiles))
         },
         "max_value": f"max({value})",
     }
+
+
+def _level_name(percent: float) -> str:
+    """``p05`` for 5, and ``p99_9`` for 99.9."""
+    whole, _, fraction = f"{percent:.12f}".rstrip("0").partition(".")
+    return f"p{whole:0>2}_{fraction}".rstrip("_")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.models import fitting
+from patronage.models import fitting, newton
 from patronage.models.fitting import ConvergenceError, Fit, ModelWarning, fit_models
 from patronage.models.newton import NewtonSearch
 from patronage.models.purchases import fit_purchase_model
@@ -14,8 +14,9 @@ from patronage.operators.features import FEATURES
 from patronage.plans import inputs, models
 from patronage.plans.inputs_sql import SALES
 from tests import brute_force
-from tests.builders import frame
+from tests.builders import add_file, customer, frame, order
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up_shop import write_shop
 
 TOLERANCE = 1e-4
 
@@ -35,6 +36,22 @@ def spend(rows):
     return brute_force.fit_spend(rows).tolist()
 
 
+@pytest.fixture
+def bulk_dir(tmp_path):
+    """The made-up shop and six customers who each placed 60 orders on one day."""
+    write_shop(tmp_path)
+    day = "2021-03-01"
+    buyers = [customer(f"bulk{n}", "web", day, day, (60.0, 0.0), (600.0, 0.0)) for n in range(6)]
+    add_file(tmp_path, "customer_summary", buyers)
+    add_file(tmp_path, "order_log", [order(10**6 + n, f"bulk{n % 6}", day) for n in range(360)])
+    return str(tmp_path)
+
+
+def stored_report(result):
+    """The whole stored table from which a query's result was read."""
+    return result.sparkSession.read.parquet(*result.inputFiles())
+
+
 def as_features(spark, rows: pd.DataFrame):
     schema = ", ".join(f"{name} double" for name in FEATURES)
     return frame(spark, schema, rows[list(FEATURES)].to_numpy(float).tolist())
@@ -78,7 +95,27 @@ def test_a_channel_without_an_optimum_is_reported_and_disturbs_no_other(spark, d
     with pytest.warns(ModelWarning, match="'web'.*did not converge"):
         fits = models.models_by_channel(spark, data_dir)
     others = brute_force.load_features(data_dir).query("order_channel != 'web'")
-    assert_same_rows(fits.where("order_channel != 'web'"), channel_optima(others), TOLERANCE)
+    web = brute_force.load_features(data_dir).query("order_channel == 'web'")
+    blank = ("web", len(web), None, None, None, None, *brute_force.fit_spend(web))
+    assert_same_rows(fits, [*channel_optima(others), blank], TOLERANCE)
+    report = stored_report(fits).where("NOT purchases_converged AND spend_converged")
+    assert_same_rows(report.select("order_channel"), [("web",)])
+
+
+@pytest.mark.filterwarnings("ignore::patronage.models.fitting.ModelWarning")
+def test_same_day_bulk_buyers_leave_the_purchase_model_blank(spark, bulk_dir, monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_STEPS", 15)
+    fit = models.bgnbd_fit(spark, bulk_dir)
+    assert fit.first()[1:] == (None,) * 5 and fit.first().customers > 200
+    assert stored_report(fit).select("converged", "scans").first() == (False, 15)
+
+    intervals = models.model_parameter_intervals(spark, bulk_dir)
+    assert {row.parameter for row in intervals.collect() if any(row[1:])} == {"p", "q", "v"}
+    assert stored_report(intervals).where("converged").count() == 3
+
+    history = models.rolling_model_refit(spark, bulk_dir).orderBy("as_of").collect()
+    assert [row.alpha is None for row in history] == [False, False, True, True]
+    assert all(row.q for row in history)
 
 
 def test_a_fit_that_gave_up_is_not_used_for_forecasts():

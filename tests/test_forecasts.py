@@ -115,3 +115,12 @@ def test_value_ranges_cover_what_a_simulation_shows(spark):
         for name, level in LEVELS.items():
             assert (values < row[name]).mean() <= level + 0.01
             assert (values <= row[name]).mean() >= level - 0.01
+
+
+def test_the_highest_level_is_not_clipped_and_higher_ones_are_refused(spark):
+    valuation = Valuation(PurchaseModel(2.0, 16.0, 0.97, 4.9), SpendModel(0.5, 1.5, 3.3))
+    erratic = features(spark, [(2, 50, 52, 10)])
+    row = with_value_range(erratic, valuation, {"top": 0.999}).toPandas().iloc[0]
+    assert (simulated_values(row, valuation, 400_000) > row.top).mean() <= 0.0011
+    with pytest.raises(ValueError, match="0.999"):
+        with_value_range(erratic, valuation, {"top": 0.9999})

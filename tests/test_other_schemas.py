@@ -31,3 +31,8 @@ def test_order_dates_may_be_times(spark, small_dir):
     customers = prepare(inputs.customers(spark, small_dir)).withColumns(times)
     card = scorecard(customers, inputs.ANALYSIS_DATE, inputs.STANDING_VALUATION, [CHANNEL])
     assert_matches_sql(card.drop("exp_sales_3_month"), value_sql.CUSTOMER_SCORECARD, small_dir)
+
+
+def test_percentiles_may_be_fractional(spark):
+    summary = describe(spark.range(1001), percentiles=[0.5, 5, 99.9, 100]).first()
+    assert (summary.p00_5, summary.p05, summary.p99_9, summary.p100) == (5, 50, 999, 1000)

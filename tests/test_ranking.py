@@ -11,6 +11,7 @@ from patronage.operators.ranking import (
     with_position,
     with_running_total,
 )
+from patronage.plans.rankings import sort_descending
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -51,3 +52,9 @@ def test_one_row_per_key_counts_null_as_earliest(spark):
     table = frame(spark, "k string, t int, v string", [("a", 1, None), ("a", None, "x")])
     assert_same_rows(first_per_key(table, ["k"], ["t"]), [("a", None, "x")])
     assert_same_rows(last_per_key(table, ["k"], ["t"]), [("a", 1, None)])
+
+
+def test_customers_are_sorted_by_falling_spend_with_nulls_last(spark, data_dir):
+    rows = [(row.total_value, row.master_id) for row in sort_descending(spark, data_dir).collect()]
+    assert rows[-1][0] is None
+    assert rows == sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))

@@ -109,3 +109,9 @@ def test_every_cluster_is_used_if_there_are_enough_different_points(spark, diffe
     clustered = with_clusters(frame(spark, CLUSTER_SCHEMA, crowd + others), clusters=4)
     pairs = clustered.select("recency", "cluster_id").distinct().collect()
     assert sorted(cluster for _, cluster in pairs) == list(range(different_points))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("patronage.operators.clusters._MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.rfm_behaviour_clusters(spark, data_dir)
