@@ -4,22 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import history, merges
-from patronage.jobs.lifetime_value import run_lifetime_value
+from patronage.jobs.holdouts import run_holdout
+from patronage.jobs.lifetime_value import publish_fit, run_lifetime_value, score_with_fit
 from patronage.jobs.loading import load_customers
 from patronage.jobs.profiling import run_exploration
+from patronage.jobs.propensity import run_propensity
 from patronage.jobs.refresh import run_refresh
 from patronage.jobs.segmentation import run_segmentation
+from patronage.models.forecasts import DISCOUNT_RATE, MONTHS
+from patronage.models.purchases import PURCHASE_PENALTY
+from patronage.models.spend import SPEND_PENALTY
+from patronage.operators.audiences import campaign_members
+from patronage.operators.rfm import segment_customers
 from patronage.operators.segment_reports import monthly_movement
 from patronage.plans import inputs
 from patronage.plans.catalogue import QUERIES
 from patronage.session import get_session
-from patronage.sources.stored import store
+from patronage.sources.stored import StoredTable, store
 from patronage.sources.tables import stream_table
 from patronage.streaming import orders, updates
 from patronage.streaming.deliveries import load_arriving_files
@@ -33,10 +41,53 @@ def run_query(
     return store(result, output_dir, name) if output_dir else result
 
 
+def train(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: date,
+    purchase_penalty: float = PURCHASE_PENALTY,
+    spend_penalty: float = SPEND_PENALTY,
+) -> DataFrame:
+    """Fit both models to the customer table and store them for later scoring."""
+    customers = inputs.customers(spark, data_dir)
+    publish_fit(customers, output_dir, as_of, purchase_penalty, spend_penalty)
+    return StoredTable(spark, output_dir, "model_parameters").read()
+
+
+def score(
+    spark: SparkSession,
+    data_dir: str,
+    fit_dir: str,
+    output_dir: str,
+    as_of: date,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    after_updates: bool = False,
+) -> DataFrame:
+    """Value the customers from a stored fit, without fitting again."""
+    customers = (inputs.updated_customers if after_updates else inputs.customers)(spark, data_dir)
+    return score_with_fit(customers, fit_dir, output_dir, as_of, months, discount_rate)
+
+
+def holdout(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, seed: int = 0
+) -> DataFrame:
+    """Export every campaign without a random control group, and compare what both groups buy."""
+    segmented = segment_customers(inputs.customers(spark, data_dir), as_of)
+    members = campaign_members(segmented, inputs.campaigns(spark, data_dir))
+    run_holdout(members, inputs.order_log(spark, data_dir), output_dir, as_of, seed)
+    return StoredTable(spark, output_dir, "holdout_report").read()
+
+
+def propensity(spark: SparkSession, data_dir: str, output_dir: str, as_of: date) -> DataFrame:
+    """Learn every buyer's chance of buying again within 24 weeks."""
+    return run_propensity(inputs.order_log(spark, data_dir), output_dir, as_of)
+
+
 def merge_orders(spark: SparkSession, data_dir: str, output_dir: str, since: date) -> DataFrame:
     """Add new sales to the stored customer totals."""
-    snapshot, log = inputs.customers(spark, data_dir), inputs.order_log(spark, data_dir)
-    return merges.merge_orders(snapshot, log, output_dir, since)
+    return merges.merge_order_files(inputs.customers(spark, data_dir), data_dir, output_dir, since)
 
 
 def merge_updates(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -81,6 +132,9 @@ def stream(
     output_dir: str,
     as_of: date = inputs.ANALYSIS_DATE,
     interval: str | None = None,
+    fit_dir: str | None = None,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
 ) -> DataFrame:
     """Keep a table current from the order log or the change feed."""
     snapshot = partial(inputs.customers, spark, data_dir)
@@ -91,8 +145,13 @@ def stream(
             return updates.keep_customers_current(snapshot(), feed(), output_dir, interval)
         case "segments":
             return updates.score_segments(snapshot(), feed(), output_dir, as_of, interval)
+        case "value" if fit_dir:
+            return updates.score_value_with_fit(
+                feed(), fit_dir, output_dir, months, discount_rate, interval
+            )
         case "value":
-            valuation = inputs.STANDING_VALUATION
+            standing = inputs.STANDING_VALUATION
+            valuation = replace(standing, months=months, discount_rate=discount_rate)
             return updates.score_value(snapshot(), feed(), output_dir, valuation, interval)
         case "totals":
             return orders.keep_customer_totals(log(), output_dir, interval)
@@ -111,6 +170,10 @@ COMMANDS = {
     "segment": run_segmentation,
     "value": run_lifetime_value,
     "refresh": run_refresh,
+    "train": train,
+    "score": score,
+    "holdout": holdout,
+    "propensity": propensity,
     "watch": load_arriving_files,
     "merge-orders": merge_orders,
     "merge-updates": merge_updates,
@@ -136,6 +199,14 @@ _OPTIONS = {
     "until": ("--until", {**_DATE, "help": "last day"}),
     "rebuild": ("--rebuild", {**_DATE, "nargs": "+", "help": "finished dates to do again"}),
     "interval": ("--interval", {"help": "keep running at this pace, such as '1 minute'"}),
+    "fit_dir": ("--fit", {"help": "output folder of 'train', 'value' or 'refresh'"}),
+    "purchase_penalty": ("--purchase-penalty", {"type": float, "help": "of the purchase model"}),
+    "spend_penalty": ("--spend-penalty", {"type": float, "help": "of the spend model"}),
+    "months": ("--months", {"type": int, "help": "horizon of lifetime value"}),
+    "discount_rate": ("--discount", {"type": float, "help": "per month, such as 0.01"}),
+    "seed": ("--seed", {"type": int, "help": "of the random draw"}),
+    "extra_columns": ("--extra-columns", {"action": "store_true", "help": "keep further columns"}),
+    "after_updates": ("--after-updates", {"action": "store_true", "help": "apply the feed first"}),
 }
 
 

@@ -1,38 +1,30 @@
 """CSV exports of audiences for a mailing system. Each replaces the one before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from patronage.schema import CUSTOMER
-from patronage.sources.stored import Notes, StoredTable
-
-
-def export_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
-    """The export ``name``; its ``folders()`` say where the current files are."""
-    return StoredTable(spark, output_dir, name, file_format="csv")
+from patronage.sources.exports import Export
+from patronage.sources.stored import Notes
 
 
 def export_ids(
     audience: DataFrame, output_dir: str, name: str, notes: Notes | None = None
-) -> StoredTable:
+) -> Export:
     """Export one audience as CSV files with the single column ``master_id``."""
-    export = export_table(audience.sparkSession, output_dir, name)
-    export.replace(audience.select(CUSTOMER), notes)
-    return export
+    return Export(audience.sparkSession, output_dir, name).replace(audience.select(CUSTOMER), notes)
 
 
-def export_campaigns(members: DataFrame, output_dir: str) -> StoredTable:
-    """Export every campaign's ids to a folder ``campaign_id=<id>`` of its own."""
+def export_campaigns(members: DataFrame, output_dir: str) -> Export:
+    """Export the ids of every campaign that has any to a folder ``campaign_id=<id>`` of its own."""
     return _export_by(members, output_dir, "campaign_audiences", ["campaign_id"])
 
 
-def export_campaign_changes(changes: DataFrame, output_dir: str) -> StoredTable:
+def export_campaign_changes(changes: DataFrame, output_dir: str) -> Export:
     """Export ids to add and to remove, in folders ``campaign_id=<id>/delta_type=<type>``."""
     return _export_by(changes, output_dir, "audience_changes", ["campaign_id", "delta_type"])
 
 
-def _export_by(rows: DataFrame, output_dir: str, name: str, folders: list[str]) -> StoredTable:
+def _export_by(rows: DataFrame, output_dir: str, name: str, folders: list[str]) -> Export:
     # Rebalancing gathers a small audience into one file and splits a large one into several.
     balanced = rows.select(*folders, CUSTOMER).hint("rebalance", *folders)
-    export = export_table(rows.sparkSession, output_dir, name)
-    export.replace(balanced, partition_by=folders)
-    return export
+    return Export(rows.sparkSession, output_dir, name).replace(balanced, partition_by=folders)

@@ -1,4 +1,8 @@
-"""From CSV files through capping and both model fits to each repeat buyer's value and tier."""
+"""From customers through capping and both model fits to each repeat buyer's value and tier.
+
+Training stores everything that scoring needs, so customers can be valued again later, in a batch
+or as a stream, without another fit.
+"""
 
 from datetime import date
 
@@ -6,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.loading import load_customers
 from patronage.models.diagnostics import frequency_calibration
-from patronage.models.forecasts import Valuation, with_tiers
+from patronage.models.forecasts import DISCOUNT_RATE, MONTHS, Valuation, with_tiers
+from patronage.models.purchases import PURCHASE_PENALTY
+from patronage.models.spend import SPEND_PENALTY
+from patronage.models.stored_fit import StoredFit, fit_record
 from patronage.models.training import fit_both, parameter_table
 from patronage.models.value_reports import tier_summary
 from patronage.operators.features import (
@@ -15,6 +22,7 @@ from patronage.operators.features import (
     unfit_repeat_buyers,
     with_features,
 )
+from patronage.operators.ingest import carried_columns
 from patronage.operators.outliers import Fences
 from patronage.operators.prepare import default_analysis_date
 from patronage.operators.ranking import top_by
@@ -23,8 +31,9 @@ from patronage.sources.stored import Notes, store, store_all
 OUTPUTS = (
     "clv_features",
     "unfit_customers",
-    "clv",
+    "model_fit",
     "model_parameters",
+    "clv",
     "top_customers",
     "tier_summary",
     "calibration",
@@ -36,41 +45,98 @@ _HORIZONS = ("exp_sales_3_month", "exp_sales_6_month")
 
 
 def run_lifetime_value(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    purchase_penalty: float = PURCHASE_PENALTY,
+    spend_penalty: float = SPEND_PENALTY,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Load the files, fit the models and return the lifetime value table."""
-    customers = load_customers(spark, input_dir, output_dir)
+    customers = load_customers(spark, input_dir, output_dir, extra_columns)
     as_of = as_of or default_analysis_date(customers)
-    return publish_lifetime_value(customers, output_dir, as_of)
+    return publish_lifetime_value(
+        customers, output_dir, as_of, purchase_penalty, spend_penalty, months, discount_rate
+    )
+
+
+def publish_lifetime_value(
+    customers: DataFrame,
+    output_dir: str,
+    as_of: date,
+    purchase_penalty: float = PURCHASE_PENALTY,
+    spend_penalty: float = SPEND_PENALTY,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    notes: Notes | None = None,
+) -> DataFrame:
+    """Write and return ``clv``, with the fit and reports on the best customers and the tiers."""
+    fit, features = publish_fit(
+        customers, output_dir, as_of, purchase_penalty, spend_penalty, notes
+    )
+    clv = _publish_values(features, fit.valuation(months, discount_rate), output_dir, notes)
+    reports = {
+        "top_customers": top_by(clv, "clv", "customer_id", TOP_CUSTOMERS),
+        "tier_summary": tier_summary(clv),
+        "calibration": frequency_calibration(features, fit.purchases),
+    }
+    store_all(reports, output_dir, notes)
+    return clv
+
+
+def publish_fit(
+    customers: DataFrame,
+    output_dir: str,
+    as_of: date,
+    purchase_penalty: float = PURCHASE_PENALTY,
+    spend_penalty: float = SPEND_PENALTY,
+    notes: Notes | None = None,
+) -> tuple[StoredFit, DataFrame]:
+    """Fit both models, write ``model_fit`` and ``model_parameters``, and return fit and features.
+
+    A search that finds no optimum is recorded too, and only then raises ``ConvergenceError``.
+    """
+    spark, fences = customers.sparkSession, Fences.of(customers)
+    features = publish_features(fences.cap(customers), output_dir, as_of, notes)
+    fits = fit_both(features, purchase_penalty, spend_penalty)
+    parameters = parameter_table(spark, fits).select("parameter", "estimate", "converged")
+    reports = {"model_fit": fit_record(spark, as_of, fences, *fits), "model_parameters": parameters}
+    store_all(reports, output_dir, notes)
+    return StoredFit(fences, *(fit.trusted_model() for fit in fits)), features
 
 
 def publish_features(
-    customers: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
+    capped: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
 ) -> DataFrame:
     """Write and return ``clv_features``; quarantine other repeat buyers in ``unfit_customers``."""
-    featured = with_features(Fences.of(customers).cap(customers), as_of)
+    featured = with_features(capped, as_of)
+    columns = ("customer_id", *FEATURES, *carried_columns(capped))
     tables = {
-        "clv_features": fit_for_models(featured).select("customer_id", *FEATURES),
+        "clv_features": fit_for_models(featured).select(*columns),
         "unfit_customers": unfit_repeat_buyers(featured).hint("rebalance"),
     }
     return store_all(tables, output_dir, notes)["clv_features"]
 
 
-def publish_lifetime_value(
-    customers: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
+def score_with_fit(
+    customers: DataFrame,
+    fit_dir: str,
+    output_dir: str,
+    as_of: date,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
 ) -> DataFrame:
-    """Write and return ``clv``, with reports on the fits, the best customers and the tiers."""
-    features = publish_features(customers, output_dir, as_of, notes)
-    fits = fit_both(features)
-    valuation = Valuation(*(fit.trusted_model() for fit in fits))
-    clv = store(with_tiers(valuation.with_value(features, _HORIZONS)), output_dir, "clv", notes)
-    reports = {
-        "model_parameters": parameter_table(customers.sparkSession, fits).select(
-            "parameter", "estimate", "converged"
-        ),
-        "top_customers": top_by(clv, "clv", "customer_id", TOP_CUSTOMERS),
-        "tier_summary": tier_summary(clv),
-        "calibration": frequency_calibration(features, valuation.purchases),
-    }
-    store_all(reports, output_dir, notes)
-    return clv
+    """Write and return ``clv`` from the fences and models stored in ``fit_dir``, without a fit."""
+    fit = StoredFit.load(customers.sparkSession, fit_dir)
+    valuation = fit.valuation(months, discount_rate)
+    features = publish_features(fit.fences.cap(customers), output_dir, as_of)
+    return _publish_values(features, valuation, output_dir)
+
+
+def _publish_values(
+    features: DataFrame, valuation: Valuation, output_dir: str, notes: Notes | None = None
+) -> DataFrame:
+    return store(with_tiers(valuation.with_value(features, _HORIZONS)), output_dir, "clv", notes)

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.ingest import Intake, rejected_lines
-from patronage.sources.deliveries import read_lines
+from patronage.sources.deliveries import read_lines, skipped_files
 from patronage.sources.stored import Notes, store_all
 
-OUTPUTS = ("customers", "rejected_lines")
+OUTPUTS = ("customers", "rejected_lines", "skipped_files")
 
 
 def load_customers(
-    spark: SparkSession, input_dir: str, output_dir: str, notes: Notes | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    extra_columns: bool = False,
+    notes: Notes | None = None,
 ) -> DataFrame:
-    """Write ``customers``, one row each, and quarantine bad lines in ``rejected_lines``."""
-    intake = Intake.of(read_lines(spark, input_dir))
-    tables = dict(zip(OUTPUTS, (intake.customers, rejected_lines(intake.lines))))
-    return store_all(tables, output_dir, notes)["customers"]
+    """Write ``customers``, one row each, and quarantine bad lines in ``rejected_lines``.
+
+    ``skipped_files`` names what was not read because its name hides it. With ``extra_columns``,
+    whatever further columns the files have are kept as text in the map ``extras``.
+    """
+    intake = Intake.of(read_lines(spark, input_dir), extra_columns)
+    results = intake.customers, rejected_lines(intake.failed_lines), skipped_files(spark, input_dir)
+    return store_all(dict(zip(OUTPUTS, results)), output_dir, notes)["customers"]

@@ -7,6 +7,7 @@ repeated or stopped at any point: readers see the earlier table until the new on
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.operators.changes import (
     add_changes,
@@ -15,11 +16,33 @@ from patronage.operators.changes import (
     unusable_updates,
     usable_changes,
 )
-from patronage.operators.lookups import merge_touched
+from patronage.operators.key_filters import merge_touched
 from patronage.operators.orders import add_sales, ordered_between, starting_totals, summary_sales
 from patronage.schema import CUSTOMER
 from patronage.session import side_by_side
 from patronage.sources.stored import StoredTable
+from patronage.sources.tables import read_files, table_files
+
+
+def merge_order_files(
+    snapshot: DataFrame, data_dir: str, output_dir: str, since: date
+) -> DataFrame:
+    """``merge_orders`` of only those files of the order log that are new or have changed.
+
+    Files are entered in ``merged_files`` after their merge. A stop before that merely has them
+    read again.
+    """
+    spark = snapshot.sparkSession
+    merged_files = StoredTable(spark, output_dir, "merged_files")
+    files = table_files(spark, data_dir, "order_log").withColumn("since", F.lit(since))
+    if merged_files.exists() and StoredTable(spark, output_dir, "customer_totals").exists():
+        files = files.join(merged_files.read(), files.columns, "anti")
+    new_files = files.toArrow()
+    orders = read_files(spark, data_dir, "order_log", new_files["path"].to_pylist())
+    totals = merge_orders(snapshot, orders, output_dir, since)
+    if len(new_files):
+        merged_files.append(spark.createDataFrame(new_files, files.schema))
+    return totals
 
 
 def merge_orders(
@@ -29,16 +52,19 @@ def merge_orders(
 
     Each merge first saves its new sales in ``merged_sales``. The table's commit then names the
     saved parts that it includes, so a sale counts exactly once even if a merge stops in between.
+    All copies of an order bear the same time, so only the saved days that recur are consulted.
     """
     spark = snapshot.sparkSession
     table = StoredTable(spark, output_dir, "customer_totals")
     ledger = StoredTable(spark, output_dir, "merged_sales")
     counted = table.notes().get("counted_sales", [])
 
-    fresh = summary_sales(ordered_between(order_log, since))
+    orders, day = ordered_between(order_log, since), "date(ordered_at) AS order_day"
+    fresh = summary_sales(orders).selectExpr("*", day)
     if counted:
-        fresh = fresh.join(ledger.read(counted), "order_id", "anti")
-    part = ledger.append(fresh)
+        days = orders.selectExpr(day).distinct().toArrow()["order_day"].to_pylist()
+        fresh = fresh.join(ledger.read_partitions(counted, "order_day", days), "order_id", "anti")
+    part = ledger.append(fresh.hint("rebalance", "order_day"), partition_by=["order_day"])
     fresh = ledger.read([part])
     if not counted or not fresh.isEmpty():
         stored = table.read() if counted else starting_totals(snapshot)

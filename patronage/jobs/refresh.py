@@ -1,7 +1,7 @@
 """Loading, segmentation, both audiences and lifetime value as one run that can be resumed.
 
-Every output records which input files and analysis date it was made from. A stage whose outputs
-all match is skipped, so a stopped run goes on where it was, and changed input starts it afresh.
+Every output records which input files and arguments it was made from. A stage whose outputs all
+match is skipped, so a stopped run goes on where it was, and a change redoes the stages it bears on.
 """
 
 import logging
@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.sql_text import literal
 from patronage.jobs import lifetime_value, loading, segmentation
-from patronage.jobs.exports import export_ids, export_table
+from patronage.jobs.exports import export_ids
+from patronage.models.forecasts import DISCOUNT_RATE, MONTHS
+from patronage.models.purchases import PURCHASE_PENALTY
+from patronage.models.spend import SPEND_PENALTY
 from patronage.operators.audiences import LOYAL_WOMEN, MEN_CHILDREN
 from patronage.operators.prepare import default_analysis_date
 from patronage.session import side_by_side
 from patronage.sources.deliveries import fingerprint
+from patronage.sources.exports import Export
 from patronage.sources.stored import Notes, StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,12 +31,20 @@ MAIN_OUTPUTS = ("customers", "rejected_lines", "rfm", *AUDIENCES, "clv")
 
 
 def run_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    purchase_penalty: float = PURCHASE_PENALTY,
+    spend_penalty: float = SPEND_PENALTY,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Bring all outputs up to date and return the number of rows read back from the main six."""
 
-    def table(name: str) -> StoredTable:
-        return (export_table if name in AUDIENCES else StoredTable)(spark, output_dir, name)
+    def table(name: str) -> Export | StoredTable:
+        return (Export if name in AUDIENCES else StoredTable)(spark, output_dir, name)
 
     def stage(outputs: Sequence[str], notes: Notes, publish: Callable[..., object]) -> None:
         if all(table(name).notes() == notes for name in outputs):
@@ -40,8 +52,9 @@ def run_refresh(
         else:
             publish(output_dir=output_dir, notes=notes)
 
-    source = {"input": fingerprint(spark, input_dir)}
-    stage(loading.OUTPUTS, source, partial(loading.load_customers, spark, input_dir))
+    source = {"input": fingerprint(spark, input_dir), "extra_columns": extra_columns}
+    load = partial(loading.load_customers, spark, input_dir, extra_columns=extra_columns)
+    stage(loading.OUTPUTS, source, load)
     customers = table("customers").read()
     as_of = as_of or default_analysis_date(customers)
     analysis = {**source, "as_of": as_of.isoformat()}
@@ -54,8 +67,14 @@ def run_refresh(
             stage([name], analysis, partial(export_ids, audience.members(rfm), name=name))
 
     def value() -> None:
+        arguments = {
+            "purchase_penalty": purchase_penalty,
+            "spend_penalty": spend_penalty,
+            "months": months,
+            "discount_rate": discount_rate,
+        }
         publish = partial(lifetime_value.publish_lifetime_value, customers, as_of=as_of)
-        stage(lifetime_value.OUTPUTS, analysis, publish)
+        stage(lifetime_value.OUTPUTS, analysis | arguments, partial(publish, **arguments))
 
     side_by_side(spark, segments_then_audiences, value)
     counts = [

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.loading import load_customers
+from patronage.operators.ingest import carried_columns
 from patronage.operators.prepare import default_analysis_date
 from patronage.operators.rfm import RFM_COLUMNS, Quintiles, with_metrics
 from patronage.operators.segment_reports import cell_counts, mean_metrics, score_bands
@@ -15,10 +16,14 @@ OUTPUTS = ("rfm", "score_bands", "rf_cells", "segment_means")
 
 
 def run_segmentation(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Load the files, segment the customers and return each segment's mean behaviour."""
-    customers = load_customers(spark, input_dir, output_dir)
+    customers = load_customers(spark, input_dir, output_dir, extra_columns)
     as_of = as_of or default_analysis_date(customers)
     return publish_segments(customers, output_dir, as_of)
 
@@ -29,8 +34,8 @@ def publish_segments(
     """Write ``rfm`` and the customers per score, RF code and segment; return the last."""
     metrics = with_metrics(customers, as_of)
     quintiles = Quintiles.of(metrics).checked()
-    scored = quintiles.score(metrics).select(CUSTOMER, *RFM_COLUMNS, INTERESTS)
-    rfm = store(scored, output_dir, "rfm", notes)
+    columns = (CUSTOMER, *RFM_COLUMNS, INTERESTS, *carried_columns(customers))
+    rfm = store(quintiles.score(metrics).select(*columns), output_dir, "rfm", notes)
     reports = {
         "score_bands": score_bands(rfm, quintiles.edges()),
         "rf_cells": cell_counts(rfm),

@@ -28,6 +28,10 @@ HORIZON_WEEKS = {
 }
 WEEKS_PER_MONTH = 4.345
 
+# The horizon of lifetime value, and its discount per month.
+MONTHS = 6
+DISCOUNT_RATE = 0.01
+
 # Quartiles of lifetime value, lowest first.
 TIERS = ("D", "C", "B", "A")
 
@@ -55,10 +59,14 @@ class Valuation:
 
     purchases: PurchaseModel
     spend: SpendModel
-    months: int = 6
-    discount_rate: float = 0.01
+    months: int = MONTHS
+    discount_rate: float = DISCOUNT_RATE
     month_length: float = WEEKS_PER_MONTH
 
+    def __post_init__(self):
+        if self.months < 1 or not self.discount_rate > -1:
+            raise ValueError("A valuation needs at least one month and a discount above -1")
+
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> "Valuation":
         """The inverse of ``dataclasses.asdict``, for valuations kept as JSON."""

@@ -6,6 +6,7 @@ not depend on order or repetition, so feeds may be merged in any pieces, twice,
 
 from pyspark.sql import DataFrame
 
+from patronage.operators.key_filters import merge_touched
 from patronage.operators.prepare import with_finite_numbers
 from patronage.operators.ranking import last_per_key
 from patronage.schema import CUSTOMER, ORDER_DATES, SUMMARY_COLUMNS
@@ -20,7 +21,8 @@ _IS_USABLE = (
 
 def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """The customer table after the feed, with each row's ``last_update_id``."""
-    return current_customers(add_changes(snapshot_as_changes(customers), usable_changes(updates)))
+    stored, changes = snapshot_as_changes(customers), usable_changes(updates)
+    return current_customers(merge_touched(stored, changes, CUSTOMER, add_changes))
 
 
 def add_changes(winners: DataFrame, changes: DataFrame) -> DataFrame:

@@ -21,43 +21,59 @@ from pyspark.sql import functions as F
 from patronage.functions.cleaning import INTEGER_PATTERN, NUMBER_PATTERN, strict_date, strict_number
 from patronage.functions.csv_fields import field_value_sql, is_sound, raw_fields
 from patronage.functions.sql_text import literal
+from patronage.operators.key_filters import split_by_keys
 from patronage.operators.lookups import join_lookup
 from patronage.operators.shaping import share
-from patronage.schema import AMOUNTS, CUSTOMER, ORDER_DATES, SUMMARY_COLUMNS
-from patronage.sources.scratch import materialize
+from patronage.schema import AMOUNTS, CUSTOMER, EXTRAS, ORDER_DATES, SUMMARY_COLUMNS
+from patronage.sources.scratch import materialize, staged
 
 
 @dataclass(frozen=True)
 class Intake:
-    """A delivery after all checks: the ``customers`` it yields and the outcome of every line."""
+    """A delivery after all checks: the ``customers`` it yields and the outcome of every line.
+
+    ``failed_lines`` are those of ``lines`` that were not accepted. Only lines that a filter of the
+    disputed ids lets through meet those ids in a join; the text of all others stays where it is.
+    """
 
     customers: DataFrame
     lines: DataFrame
+    failed_lines: DataFrame
 
     @classmethod
-    def of(cls, delivery: DataFrame) -> "Intake":
-        checked = materialize(check_lines(delivery))
+    def of(cls, delivery: DataFrame, extra_columns: bool = False) -> "Intake":
+        checked = staged(check_lines(delivery, extra_columns), "checked-lines")
+        readable = checked.where("outcome = 'accepted'")
         # A customer's lines agree if their least and greatest are equal; both combine map-side.
         values = f"struct({', '.join(c for c in SUMMARY_COLUMNS if c != CUSTOMER)})"
-        versions = materialize(
-            accepted_lines(checked)
-            .groupBy(CUSTOMER)
+        versions = staged(
+            readable.groupBy(CUSTOMER)
             .agg(F.expr(f"min({values}) AS least"), F.expr(f"max({values}) AS greatest"))
-            .selectExpr(CUSTOMER, "least.*", "least != greatest AS disputed")
+            .selectExpr(CUSTOMER, "least.*", "least != greatest AS disputed"),
+            "customer-versions",
         )
+        customers = versions.where("NOT disputed").drop("disputed")
+        if extra_columns:
+            customers = customers.join(_extras_by_customer(readable), CUSTOMER, "left")
+
         conflicts = versions.where("disputed").select(CUSTOMER, "disputed")
-        lines = join_lookup(checked, conflicts, [CUSTOMER], "left").selectExpr(
-            "file_name",
-            "line_text",
-            "header_copy",
-            "if(outcome = 'accepted' AND disputed, 'conflict', outcome) AS outcome",
+        suspects, clean = split_by_keys(readable, conflicts, CUSTOMER)
+        judged = suspects.join(conflicts, CUSTOMER, "left").withColumn(
+            "outcome", F.expr("if(disputed, 'conflict', outcome)")
         )
-        return cls(versions.where("NOT disputed").drop("disputed"), lines)
+        columns = ["file_name", "line_text", "header_copy", "outcome"]
+        unread = checked.where("outcome != 'accepted'")
+        doubted = unread.select(columns).unionAll(judged.select(columns))
+        failed = doubted.where("outcome != 'accepted'")
+        return cls(customers, doubted.unionAll(clean.select(columns)), failed)
 
 
-def check_lines(delivery: DataFrame) -> DataFrame:
-    """Every line with its typed values and its ``outcome``, conflicts aside."""
-    lines = _split(join_lookup(delivery, _layouts(delivery), ["file_name"], "left"))
+def check_lines(delivery: DataFrame, extra_columns: bool = False) -> DataFrame:
+    """Every line with its typed values and its ``outcome``, conflicts aside.
+
+    With ``extra_columns`` it also lists the names and texts of its further fields.
+    """
+    lines = _split(join_lookup(delivery, _layouts(delivery, extra_columns), ["file_name"], "left"))
     picked = lines.selectExpr(
         "*", *(f"get(fields, positions[{i}]) AS {c}" for i, c in enumerate(SUMMARY_COLUMNS))
     )
@@ -68,6 +84,8 @@ def check_lines(delivery: DataFrame) -> DataFrame:
     def any_unreadable(columns: tuple[str, ...]) -> str:
         return " OR ".join(f"{c} IS NOT NULL AND typed_{c} IS NULL" for c in columns)
 
+    extra_value = field_value_sql("get(fields, place.position)")
+    extras = f"transform(extra_places, place -> struct(place.name, {extra_value} AS value))"
     return typed.selectExpr(
         "file_name",
         "line_text",
@@ -80,9 +98,15 @@ def check_lines(delivery: DataFrame) -> DataFrame:
                  WHEN {any_unreadable(AMOUNTS)} THEN 'bad_number'
                  WHEN {any_unreadable(ORDER_DATES)} THEN 'bad_date'
                  ELSE 'accepted' END AS outcome""",
+        *([f"{extras} AS {EXTRAS}"] if extra_columns else []),
     )
 
 
+def carried_columns(customers: DataFrame) -> list[str]:
+    """The column of a delivery's further values, if it was loaded with them."""
+    return [EXTRAS] if EXTRAS in customers.columns else []
+
+
 def accepted_lines(checked: DataFrame) -> DataFrame:
     return checked.where("outcome = 'accepted'").select("file_name", *SUMMARY_COLUMNS)
 
@@ -155,34 +179,60 @@ def infer_column_types(delivery: DataFrame) -> DataFrame:
     )
 
 
+def _extras_by_customer(lines: DataFrame) -> DataFrame:
+    """A map, since header names may differ only in case. Of several values the least counts."""
+    return (
+        lines.selectExpr(CUSTOMER, f"inline({EXTRAS}) AS (name, value)")
+        .groupBy(CUSTOMER, "name")
+        .agg(F.expr("min(value) AS value"))
+        .groupBy(CUSTOMER)
+        .agg(F.expr(f"map_from_entries(sort_array(collect_list((name, value)))) AS {EXTRAS}"))
+    )
+
+
 def _split(lines: DataFrame) -> DataFrame:
     """Add the raw ``fields`` and whether the line is ``sound``, which an empty one is not."""
     split = lines.withColumn("fields", raw_fields("line_text"))
     return split.withColumn("sound", is_sound("line_text", "fields") & F.expr("line_text != ''"))
 
 
-def _headers(delivery: DataFrame) -> DataFrame:
-    """Each file's first line with its ``width`` and column ``names``, null if it is broken."""
+def _headers(delivery: DataFrame, spelled_if: str = "true") -> DataFrame:
+    """Each file's first line with its ``header_hash``, ``width`` and ``names``, null if broken.
+
+    Lines that fail ``spelled_if`` are known by their hash alone. They then fall into one group of
+    a hash aggregate per file, so that only the few others are shuffled or sorted.
+    """
     first_lines = (
         delivery.where("at_start")
         .selectExpr("*", "monotonically_increasing_id() AS read_order")
+        .groupBy("file_name", F.expr(f"if({spelled_if}, line_text, NULL) AS spelled"))
+        .agg(
+            F.expr("min(read_order) AS read_order"),
+            F.expr("min_by(xxhash64(line_text), read_order) AS line_hash"),
+        )
         .groupBy("file_name")
-        .agg(F.expr("min_by(line_text, read_order) AS line_text"))
+        .agg(
+            F.expr("min_by(spelled, read_order) AS line_text"),
+            F.expr("min_by(line_hash, read_order) AS header_hash"),
+        )
     )
     names = f"transform(fields, field -> {field_value_sql('field')})"
     return _split(first_lines).selectExpr(
-        "file_name", "line_text", "size(fields) AS width", f"if(sound, {names}, NULL) AS names"
+        *first_lines.columns, "size(fields) AS width", f"if(sound, {names}, NULL) AS names"
     )
 
 
-def _layouts(delivery: DataFrame) -> DataFrame:
-    """Where each file has the summary columns, in rows short enough to broadcast a million."""
+def _layouts(delivery: DataFrame, extra_columns: bool) -> DataFrame:
+    """Where each file has its columns, in rows short enough to broadcast a million."""
     wanted = [literal(column) for column in SUMMARY_COLUMNS]
     once_each = " AND ".join(f"size(array_remove(names, {name})) = width - 1" for name in wanted)
     positions = ", ".join(f"int(array_position(names, {name})) - 1" for name in wanted)
-    return _headers(delivery).selectExpr(
+    places = "transform(names, (name, i) -> named_struct('name', name, 'position', i))"
+    others = f"filter({places}, place -> place.name NOT IN ({', '.join(wanted)}))"
+    return _headers(delivery, f"contains(line_text, {literal(CUSTOMER)})").selectExpr(
         "file_name",
         "width",
-        "xxhash64(line_text) AS header_hash",
+        "header_hash",
         f"CASE WHEN {once_each} THEN array({positions}) END AS positions",
+        *([f"{others} AS extra_places"] if extra_columns else []),
     )

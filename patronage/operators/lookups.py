@@ -5,38 +5,39 @@ A lookup is therefore measured first. A small one is broadcast, so the large sid
 is; a large one is joined by shuffle with the frequent keys spread over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructField
 
+from patronage.functions.sql_text import quoted
 from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
-from patronage.sources.scratch import materialize
-
-_FEW_CHANGES_SHARE = 0.05
+from patronage.sources.scratch import held, materialize
 
 
 class Lookup:
-    """A table that has been measured, and is then kept for any number of joins.
+    """A table that is computed once, measured on the executors, and kept for any number of joins.
 
     ``local`` holds all its rows if they are within the broadcast limits, and is None otherwise.
     """
 
     def __init__(self, source: DataFrame):
         spark = source.sparkSession
-        max_rows = BROADCAST_MAX_ROWS.get(spark)
-        probe = source.limit(max_rows + 1).toArrow()
-        fits = probe.num_rows <= max_rows and probe.nbytes <= BROADCAST_MAX_BYTES.get(spark)
-        self.local: pa.Table | None = probe if fits else None
-        self._source = source
+        row_bytes = " + ".join(map(_bytes_sql, source.schema))
+        with held(source.selectExpr("*", f"{row_bytes} AS _bytes")) as sized:
+            rows, size = sized.selectExpr("count(*)", "coalesce(sum(_bytes), 0)").collect()[0]
+            fits = rows <= BROADCAST_MAX_ROWS.get(spark) and size <= BROADCAST_MAX_BYTES.get(spark)
+            self.local: pa.Table | None = sized.drop("_bytes").toArrow() if fits else None
+            self._source = source if fits else materialize(sized.drop("_bytes"))
 
     @cached_property
     def frame(self) -> DataFrame:
         """The whole table, whatever its size."""
         if self.local is None:
-            return materialize(self._source)
+            return self._source
         return self._source.sparkSession.createDataFrame(self.local, self._source.schema)
 
     def attach_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,43 +54,40 @@ def join_lookup(
     return Lookup(lookup).attach_to(facts, on, how)
 
 
-def merge_touched(
-    stored: DataFrame,
-    changes: DataFrame,
-    key: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """``merge(stored, changes)``, for a merge that leaves rows without changes as they are.
-
-    If the changes are few, their keys are broadcast and the other rows bypass the merge's shuffle.
-    """
-    if changes.count() <= _FEW_CHANGES_SHARE * stored.count():
-        changed = Lookup(changes.select(key).distinct())
-        if changed.local is not None:
-            merged = merge(changed.attach_to(stored, [key], "semi"), changes)
-            return merged.unionByName(changed.attach_to(stored, [key], "anti"))
-    return merge(stored, changes)
-
-
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which no key of ``facts`` fills more than its share of a task.
+    """A shuffle join in which no key of ``facts``, not even null, fills more than a task's share.
 
     A key with k times the rows of an average partition is split k ways, and only its lookup rows
     are copied. There are fewer such keys than partitions, which bounds their broadcast.
     """
-    keys = list(on)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = materialize(facts.groupBy(*keys).agg(F.expr("count(*) AS _rows")))
+    # Structs are equal even where both hold null.
+    key = F.struct(*on).alias("_key")
+    sizes = materialize(facts.groupBy(*on).agg(F.expr("count(*) AS _rows")))
     total = sizes.agg(F.sum("_rows")).first()[0] or 1
-    ways = sizes.select(*keys, F.expr(f"int(ceil(_rows * {partitions} / {total})) AS _ways"))
+    ways = sizes.select(key, F.expr(f"int(ceil(_rows * {partitions} / {total})) AS _ways"))
     hot = F.broadcast(ways.where("_ways > 1"))
 
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        counted = frame.select("*", key).join(hot, "_key", "left")
+        return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_ways")
+
     # The source partition is a salt that splits identical rows too and is stable under retries.
-    spread = facts.join(hot, keys, "left").withColumn(
-        "_salt", F.expr("pmod(spark_partition_id(), coalesce(_ways, 1))")
-    )
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
-    )
-    joined = spread.drop("_ways").join(copied.drop("_ways").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    spread = salted(facts, "pmod(spark_partition_id(), coalesce(_ways, 1))")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _bytes_sql(field: StructField) -> str:
+    """SQL for about the memory that a column's value takes."""
+
+    def is_fixed(kind: object) -> bool:
+        return isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType)
+
+    name, kind = quoted(field.name), field.dataType
+    if is_fixed(kind):
+        return "8L"
+    if isinstance(kind, ArrayType) and is_fixed(kind.elementType):
+        return f"8L + 8L * greatest(size({name}), 0)"
+    text = name if isinstance(kind, AtomicType) else f"string({name})"
+    return f"8L + coalesce(octet_length({text}), 0)"

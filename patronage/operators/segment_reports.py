@@ -10,7 +10,7 @@ from patronage.functions.text import listed_names
 from patronage.operators.lookups import join_lookup
 from patronage.operators.rfm import METRICS, QUINTILES
 from patronage.operators.shaping import inline_sql, share, where_derived
-from patronage.schema import CHANNEL, CUSTOMER, INTERESTS, OFFLINE_SPEND, ONLINE_SPEND
+from patronage.schema import CHANNEL, CUSTOMER, EXTRAS, INTERESTS, OFFLINE_SPEND, ONLINE_SPEND
 
 # Stand-ins for the segment of a customer without scores, and of one a table does not hold.
 UNSCORED = "unscored"
@@ -111,6 +111,16 @@ def migration(before: DataFrame, after: DataFrame, label: str = "segment") -> Da
     )
 
 
+def extra_values(rfm: DataFrame) -> DataFrame:
+    """Each customer's segment beside their text, or null, for every extra column anyone has."""
+    names = rfm.selectExpr(f"explode(map_keys({EXTRAS})) AS name").agg(F.collect_set("name"))
+    return (
+        rfm.withColumn("_names", names.scalar())
+        .selectExpr("*", "explode(_names) AS column_name")
+        .selectExpr(CUSTOMER, "segment", "column_name", f"{EXTRAS}[column_name] AS value_text")
+    )
+
+
 def monthly_movement(history: DataFrame) -> DataFrame:
     """Each segment's size, newcomers and mean metrics at every month start of a history."""
     # A customer has one row per month here, however many orders they placed.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.text import contains_any
 from patronage.jobs.exports import export_campaign_changes, export_campaigns, export_ids
+from patronage.jobs.holdouts import run_holdout
 from patronage.operators import audiences
 from patronage.plans import inputs
 from patronage.schema import CUSTOMER, INTERESTS
@@ -32,6 +33,15 @@ def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("campaign_id", CUSTOMER, "segment")
 
 
+def campaign_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What contacted and withheld campaign members bought; exports only those to be contacted."""
+    members = audiences.campaign_members(
+        inputs.segmented(spark, data_dir), inputs.campaigns(spark, data_dir)
+    )
+    log = inputs.order_log(spark, data_dir)
+    return run_holdout(members, log, new_folder(spark, "holdout"), inputs.ANALYSIS_DATE)
+
+
 def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far campaign audiences overlap, to avoid addressing customers twice."""
     return audiences.campaign_overlap(

@@ -1,10 +1,13 @@
 """Fitting the purchase and spend models, and judging the fits."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.history import month_starts, refit_models
+from patronage.jobs.lifetime_value import publish_fit, score_with_fit
+from patronage.jobs.propensity import run_propensity
 from patronage.models import diagnostics, training
 from patronage.models.fitting import fit_model
 from patronage.models.likelihood import Likelihood
@@ -14,6 +17,7 @@ from patronage.models.spend import SPEND_LIKELIHOOD, SPEND_PENALTY
 from patronage.operators.orders import purchases, weekly_purchases
 from patronage.plans import inputs
 from patronage.schema import CHANNEL
+from patronage.session import side_by_side
 from patronage.sources.scratch import new_folder
 from patronage.sources.stored import store
 
@@ -21,6 +25,8 @@ MIN_CHANNEL_CUSTOMERS = 50
 HOLDOUT_WEEKS = 24
 PENALTY_CANDIDATES = (0.0001, 0.001, 0.01, 0.1)
 REFIT_DATES = month_starts(date(2020, 6, 1), inputs.AFTER_ORDERS, every=6)
+# Two ways to value customers: both penalties, and then the months and the monthly discount.
+SCORING_RUNS = {1: ((0.001, 0.01), (6, 0.01)), 2: ((0.0001, 0.001), (12, 0.02))}
 
 _PARAMETERS = (*PURCHASE_LIKELIHOOD.parameters, *SPEND_LIKELIHOOD.parameters)
 
@@ -51,9 +57,10 @@ def rolling_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_parameter_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven fitted parameters with standard errors and 95% intervals."""
+    """The seven parameters with standard errors and 95% intervals; null without an optimum."""
     fits = training.fit_both(inputs.features(spark, data_dir), std_errors=True)
-    return training.parameter_table(spark, fits).drop("converged")
+    table = training.parameter_table(spark, fits)
+    return store(table, new_folder(spark, "models"), "parameter_intervals").drop("converged")
 
 
 def frequency_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +106,26 @@ def clv_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.select("customer_id", "clv", *LEVELS, "p_no_order")
 
 
+def stored_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after the change feed, valued twice from fits that were stored before it."""
+    changed = inputs.updated_customers(spark, data_dir)
+
+    def run(number: int) -> DataFrame:
+        (penalties, horizon), folder = SCORING_RUNS[number], new_folder(spark, "stored-fit")
+        publish_fit(inputs.customers(spark, data_dir), folder, inputs.ANALYSIS_DATE, *penalties)
+        clv = score_with_fit(changed, folder, f"{folder}/later", inputs.AFTER_UPDATES, *horizon)
+        columns = ("frequency", "exp_sales_6_month", "exp_average_value", "clv", "tier")
+        return clv.selectExpr(f"{number} AS run_no", "customer_id", *columns)
+
+    return DataFrame.unionAll(*side_by_side(spark, *(partial(run, n) for n in SCORING_RUNS)))
+
+
+def repurchase_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's chance of buying within 24 weeks, one-time buyers too, and whether they did."""
+    log = inputs.order_log(spark, data_dir)
+    return run_propensity(log, new_folder(spark, "propensity"), inputs.ANALYSIS_DATE)
+
+
 def _fit_report(
     spark: SparkSession, data_dir: str, likelihood: Likelihood, penalty: float
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.history import backfill_segments, month_starts
-from patronage.jobs.merges import merge_orders, merge_updates
+from patronage.jobs.merges import merge_order_files, merge_updates
+from patronage.operators.cohorts import cohort_retention
 from patronage.operators.orders import reconcile, roll_up
 from patronage.operators.segment_reports import monthly_movement
 from patronage.plans import inputs
@@ -24,9 +25,9 @@ def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals with the orders since the snapshot merged in."""
-    merged = merge_orders(
+    merged = merge_order_files(
         inputs.customers(spark, data_dir),
-        inputs.order_log(spark, data_dir),
+        data_dir,
         new_folder(spark, "order-merge"),
         since=inputs.SNAPSHOT_END,
     )
@@ -56,3 +57,8 @@ def monthly_segment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment month by month, from a stored history rebuilt out of single orders."""
     log = inputs.order_log(spark, data_dir)
     return monthly_movement(backfill_segments(log, new_folder(spark, "backfill"), HISTORY_MONTHS))
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy in later months, and what they really spend."""
+    return cohort_retention(inputs.customers(spark, data_dir), inputs.order_log(spark, data_dir))

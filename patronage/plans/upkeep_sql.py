@@ -10,6 +10,7 @@ from patronage.plans.inputs_sql import (
     PREPARED,
     SALES,
     UPDATED,
+    real_date,
     segmented,
 )
 
@@ -87,3 +88,22 @@ FROM history present LEFT JOIN history past
      ON past.master_id = present.master_id AND past.segment = present.segment
     AND past.as_of = present.as_of - INTERVAL 1 MONTH
 WHERE present.segment IS NOT NULL GROUP BY present.as_of, present.segment"""
+
+COHORT_RETENTION_JOB = f"""
+WITH {SALES}, cohorts AS (
+    SELECT master_id, date_trunc('month', min(day))::DATE AS cohort_month
+    FROM (SELECT master_id, ordered_at::DATE AS day FROM sales
+          UNION ALL SELECT master_id, {real_date("first_order_date")} FROM customer_summary)
+    WHERE day IS NOT NULL GROUP BY master_id
+), sizes AS (
+    SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
+), cells AS (
+    SELECT cohort_month, date_trunc('month', ordered_at)::DATE AS order_month,
+           count(DISTINCT master_id) AS buyers, count(*) AS sale_count,
+           sum(amount_minor) / 1000 AS revenue
+    FROM sales JOIN cohorts USING (master_id) GROUP BY ALL)
+SELECT cohort_month, order_month, datediff('month', cohort_month, order_month)::INT AS month_no,
+       cohort_size, buyers, buyers / cohort_size AS retention, sale_count, revenue,
+       sum(revenue) OVER (PARTITION BY cohort_month ORDER BY order_month) / cohort_size
+           AS value_to_date
+FROM cells JOIN sizes USING (cohort_month)"""

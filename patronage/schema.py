@@ -9,6 +9,8 @@ OFFLINE_ORDERS = "order_num_total_ever_offline"
 OFFLINE_SPEND = "customer_value_total_ever_offline"
 ONLINE_SPEND = "customer_value_total_ever_online"
 INTERESTS = "interested_in_categories_12"
+# The further columns of a CSV delivery, if asked for: a map from header name to text.
+EXTRAS = "extras"
 
 ORDER_DATES = (FIRST_ORDER, LAST_ORDER)
 AMOUNTS = (ONLINE_ORDERS, OFFLINE_ORDERS, OFFLINE_SPEND, ONLINE_SPEND)

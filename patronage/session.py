@@ -30,6 +30,7 @@ class Setting:
 
 BROADCAST_MAX_ROWS = Setting("spark.patronage.broadcast.maxRows", 1_000_000)
 BROADCAST_MAX_BYTES = Setting("spark.patronage.broadcast.maxBytes", 128 * 1024 * 1024)
+FILTER_WORDS = Setting("spark.patronage.keyFilter.words", 4_000_000)
 QUANTILE_SORT_ROWS = Setting("spark.patronage.quantiles.sortRows", 100_000)
 
 

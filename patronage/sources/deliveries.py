@@ -5,12 +5,25 @@ does not number lines, so ``at_start`` marks the lines of the block with which a
 first of those is its header.
 """
 
+import logging
+import re
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.functions.sql_text import literal
+from patronage.operators.shaping import local_table
+from patronage.schema import AMOUNTS
 from patronage.sources.folders import Folder
 from patronage.sources.tables import FILES_PER_BATCH, file_stream
 
+log = logging.getLogger(__name__)
+
+# Names that Spark's readers pass over, and those among them that writers leave as bookkeeping.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in and below a folder. Large files are read in parallel blocks."""
@@ -25,6 +38,17 @@ def stream_lines(
     return _located(reader.text(folder, recursiveFileLookup=True), folder)
 
 
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file or folder that is not read because of its name.
+
+    Spark takes a leading ``_`` or ``.`` to mean "not data", and cannot be told otherwise.
+    """
+    names = _hidden_names(spark, folder)
+    if names:
+        log.warning("Skipped %d hidden names in %s, such as %s", len(names), folder, names[0])
+    return local_table(spark, [{"file_name": name} for name in names], "file_name string")
+
+
 def archived_lines(numbered: DataFrame) -> DataFrame:
     """The lines of files kept in a table of ``file_name``, ``line_no`` from 1 and ``line_text``."""
     return numbered.selectExpr("file_name", "line_text", "line_no = 1 AS at_start")
@@ -48,11 +72,26 @@ def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = Fals
     )
 
 
+def read_summary_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Well-formed customer files of one layout, one record a line, in a single splittable scan.
+
+    The counts and amounts are found by name and typed. All other columns stay text.
+    """
+    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    return texts.withColumns({name: F.col(name).try_cast("double") for name in AMOUNTS})
+
+
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest of the files' names, sizes and times. Their contents are not read."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     digest = "bit_xor(xxhash64(path, length, modificationTime))"
-    return files.selectExpr(f"concat_ws('-', count(*), hex({digest}))").first()[0]
+    hidden = zlib.crc32("\0".join(_hidden_names(spark, folder)).encode())
+    return files.selectExpr(f"concat_ws('-', count(*), hex({digest}), {hidden})").first()[0]
+
+
+def _hidden_names(spark: SparkSession, folder: str) -> list[str]:
+    named = ((path, path.rpartition("/")[2]) for path in Folder(spark, folder).descendants())
+    return [p for p, name in named if _HIDDEN.fullmatch(name) and not _BOOKKEEPING.fullmatch(name)]
 
 
 def _located(text: DataFrame, folder: str) -> DataFrame:

@@ -1,10 +1,16 @@
 """Small text files on any file system that Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def glob_literal(path: str) -> str:
+    """A glob that matches ``path`` alone, whatever characters it holds."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
@@ -19,17 +25,23 @@ class Folder:
         """The absolute location, spelled as Spark spells the paths of scanned files."""
         return self._files.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """False for a file, and for a path at which there is nothing yet."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        # The listing comes over as one text, "{path,path}", as each entry would cost three calls.
-        entries = self._files.listStatus(self._path)
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        if listing == "{}":
-            return []
-        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+        return self._relative(self._files.listStatus(self._path)) if self.exists() else []
+
+    def descendants(self) -> list[str]:
+        """The relative paths of all files and folders below, hidden ones included."""
+        found, pattern = [], glob_literal(self._files.makeQualified(self._path).toString()) + "/*"
+        while level := self._relative(self._files.globStatus(self._new_path(pattern))):
+            found, pattern = found + level, pattern + "/*"
+        return found
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
@@ -50,6 +62,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def move_to(self, path: str) -> None:
+        """Give the folder another, unused path on the same file system."""
+        target = self._new_path(path)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self._path.toString()} to {path}")
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders this run made."""
         self._files.deleteOnExit(self._path)
+
+    def _relative(self, entries: object) -> list[str]:
+        # A listing comes over as one text, "{path,path}", as each entry would cost three calls.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = self._files.makeQualified(self._path).toString().rstrip("/")
+        return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])

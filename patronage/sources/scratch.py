@@ -4,6 +4,8 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +54,12 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     frame.write.parquet(path, mode="errorifexists", compression="zstd")
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for one block of code. Its lineage stays, and nothing is left behind."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

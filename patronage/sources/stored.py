@@ -14,7 +14,7 @@ A table has one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -32,24 +32,13 @@ Notes = dict[str, Any]
 
 _VERSION = re.compile(r"v[0-9]{8}")
 
-# Standard CSV: a header, inner quotes doubled, values never trimmed.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 class StoredTable:
-    """The Parquet table or CSV export ``name`` in an output folder."""
+    """The Parquet table ``name`` in an output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/{name}"
-        self._format = file_format
-        self._options = _CSV_OPTIONS if file_format == "csv" else {}
         self._folder = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/_commits")
 
@@ -81,9 +70,17 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(self._commit(versions[-1])["schema"])
         paths = [f"{self.path}/{version}" for version in versions]
-        rows = self.spark.read.load(paths, self._format, schema, **self._options)
+        rows = self.spark.read.load(paths, "parquet", schema)
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def read_partitions(self, versions: Sequence[str], column: str, values: Iterable) -> DataFrame:
+        """Only these partitions of the versions, without ``column``. No others are even listed."""
+        wanted = {f"{column}={value}" for value in values}
+        folders = [f"{self.path}/{version}" for version in versions]
+        paths = [f"{f}/{n}" for f in folders for n in Folder(self.spark, f).names() if n in wanted]
+        schema = StructType.fromJson(self._commit(versions[-1])["schema"])
+        return self.spark.read.load(paths, "parquet", schema).drop(column)
+
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> str:
@@ -106,13 +103,7 @@ class StoredTable:
         """Make the table consist of the versions ``keep`` and a new one with ``rows``."""
         latest = max(_versions_in(self._folder), default="v0")
         version = f"v{int(latest[1:]) + 1:08d}"
-        rows.write.save(
-            f"{self.path}/{version}",
-            self._format,
-            mode="errorifexists",
-            partitionBy=list(partition_by) or None,
-            **self._options,
-        )
+        rows.write.parquet(f"{self.path}/{version}", "errorifexists", list(partition_by) or None)
         commit = {
             "versions": [*keep, version],
             "notes": notes or {},

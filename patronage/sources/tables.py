@@ -1,11 +1,12 @@
 """The input tables, read as batches or as streams with their declared schemas."""
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from patronage.schema import AMOUNTS, SUMMARY_COLUMNS
+from patronage.sources.folders import Folder, glob_literal
 
 _SUMMARY = ", ".join(f"{c} {'double' if c in AMOUNTS else 'string'}" for c in SUMMARY_COLUMNS)
 
@@ -32,7 +33,7 @@ FILES_PER_BATCH = 1000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _declared(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,16 +41,39 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and time of change of a table's files, none of which is opened."""
+    path = glob_literal(f"{data_dir}/{name}.parquet")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS changed_at")
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """``read_table`` of only the given ``table_files``."""
+    table, reader = f"{data_dir}/{name}.parquet", spark.read.schema(SCHEMAS[name])
+    if Folder(spark, table).is_folder():
+        reader = reader.option("basePath", table)
+    return _declared(reader.parquet(*map(glob_literal, paths)), name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A table as a stream of its files, those that arrive later included."""
-    # Spelled as a glob, the path may name a single file as well as a folder.
-    parent = re.sub(r"([\\{}\[\]*?])", r"\\\1", data_dir)
-    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
-    return reader.parquet(f"{parent}/{{{name}.parquet}}")
+    """A table, partitioned or not, as a stream of its files, those that arrive later included."""
+    path = f"{data_dir}/{name}.parquet"
+    if Folder(spark, path).is_folder():
+        path = glob_literal(path)
+    else:
+        # Only as a glob may the path name a single file, or nothing yet.
+        path = f"{glob_literal(data_dir)}/{{{name}.parquet}}"
+    return _declared(file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path), name)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files that, unlike Spark's default, skips none for being old."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _declared(table: DataFrame, name: str) -> DataFrame:
+    """Without the columns that only a folder's partitioning adds."""
+    return table.selectExpr(*(field.split()[0] for field in SCHEMAS[name].split(", ")))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.ingest import accepted_lines, check_lines, rejected_lines
 from patronage.session import side_by_side
-from patronage.sources.deliveries import stream_lines
-from patronage.sources.scratch import materialize
+from patronage.sources.deliveries import skipped_files, stream_lines
+from patronage.sources.scratch import held
+from patronage.sources.stored import store
 from patronage.sources.tables import FILES_PER_BATCH
 from patronage.streaming.sinks import BatchTable, run_stream
 
@@ -20,17 +21,23 @@ def load_arriving_files(
     """Append each file's lines, once, to ``accepted_lines`` or to ``quarantined_lines``.
 
     Lines are checked one by one. Conflicts are not judged, as a later file could raise new ones.
+    ``skipped_files`` names the hidden files that were in the folder at the start or latest batch.
     """
     accepted = BatchTable(spark, output_dir, "accepted_lines")
     quarantine = BatchTable(spark, output_dir, "quarantined_lines")
 
+    def report_skipped() -> None:
+        store(skipped_files(spark, input_dir), output_dir, "skipped_files")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_lines(batch))
-        side_by_side(
-            spark,
-            lambda: accepted.add(accepted_lines(checked), batch_id),
-            lambda: quarantine.add(rejected_lines(checked), batch_id),
-        )
+        with held(check_lines(batch)) as checked:
+            side_by_side(
+                spark,
+                lambda: accepted.add(accepted_lines(checked), batch_id),
+                lambda: quarantine.add(rejected_lines(checked), batch_id),
+                report_skipped,
+            )
 
+    report_skipped()
     run_stream(stream_lines(spark, input_dir, files_per_batch), accepted, write_batch, interval)
     return accepted.read()

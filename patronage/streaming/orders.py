@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.key_filters import split_by_keys
 from patronage.operators.orders import IS_OFFLINE, first_sales, ordered_between, paid_orders
 from patronage.operators.rfm import lapsed_customers, segment_customers
 from patronage.operators.spells import merge_spells, spell_pieces
@@ -77,9 +78,10 @@ def keep_reactivations(
         watched.replace(lapsed.select(CUSTOMER, "segment", LAST_ORDER))
 
     def comebacks(batch: DataFrame) -> DataFrame:
+        buying, _ = split_by_keys(watched.read(), batch, CUSTOMER)
         return (
             first_sales(batch)
-            .join(watched.read(), CUSTOMER)
+            .join(buying, CUSTOMER)
             .selectExpr(
                 CUSTOMER,
                 "segment",

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.operators.key_filters import split_by_keys
 from patronage.operators.shaping import local_table
 from patronage.sources.folders import Folder
 from patronage.sources.stored import StoredTable
@@ -31,7 +32,8 @@ class BatchTable:
     A batch adds its own rows as a version and leaves the others alone. To keep versions few,
     every ``fan_in`` of the same size are folded into one. With ``merge``, a function that
     reduces rows to one per key, it is a keyed table, merged on folding and on reading.
-    ``view`` turns the merged rows into what readers see.
+    ``view`` turns the merged rows into what readers see. If rows only ever merge within one value
+    of ``key``, those of the oldest and largest version that no later one touches skip the merge.
     """
 
     def __init__(
@@ -41,11 +43,13 @@ class BatchTable:
         name: str,
         merge: Step = lambda rows: rows,
         view: Step = lambda rows: rows,
+        key: str | None = None,
         fan_in: int = 16,
     ):
         self.stored = StoredTable(spark, output_dir, name)
         self._merge = merge
         self._view = view
+        self._key = key
         self._fan_in = fan_in
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
@@ -62,8 +66,13 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         versions = self.stored.versions()
-        rows = self.stored.read(versions)
-        return self._view(self._merge(rows) if len(versions) > 1 else rows)
+        if len(versions) <= 1:
+            return self._view(self.stored.read(versions))
+        if not self._key:
+            return self._view(self._merge(self.stored.read(versions)))
+        later = self.stored.read(versions[1:])
+        touched, untouched = split_by_keys(self.stored.read(versions[:1]), later, self._key)
+        return self._view(self._merge(touched.unionByName(later)).unionByName(untouched))
 
     def follow(
         self, stream: DataFrame, transform: Step = lambda batch: batch, interval: str | None = None

@@ -14,7 +14,9 @@ from patronage.streaming.sinks import BatchTable
 
 
 def live_customers(spark: SparkSession, output_dir: str) -> BatchTable:
-    return BatchTable(spark, output_dir, "live_customers", winning_changes, current_customers)
+    return BatchTable(
+        spark, output_dir, "live_customers", winning_changes, current_customers, CUSTOMER
+    )
 
 
 def quarantined_updates(spark: SparkSession, output_dir: str) -> BatchTable:
@@ -30,14 +32,14 @@ def daily_channel_sales(spark: SparkSession, output_dir: str) -> BatchTable:
 
 
 def reactivations(spark: SparkSession, output_dir: str) -> BatchTable:
-    return BatchTable(spark, output_dir, "reactivations", first_sales)
+    return BatchTable(spark, output_dir, "reactivations", first_sales, key=CUSTOMER)
 
 
 def activity_spells(spark: SparkSession, output_dir: str) -> BatchTable:
-    return BatchTable(spark, output_dir, "activity_spells", merge_spells, spell_report)
+    return BatchTable(spark, output_dir, "activity_spells", merge_spells, spell_report, CUSTOMER)
 
 
 def _aggregate(spark: SparkSession, output_dir: str, name: str, keys: Sequence[str]) -> BatchTable:
     """The changed rows of a streaming aggregate; per key, that of the latest batch counts."""
     latest = partial(last_per_key, keys=keys, order=["batch_id"])
-    return BatchTable(spark, output_dir, name, latest, lambda rows: rows.drop("batch_id"))
+    return BatchTable(spark, output_dir, name, latest, lambda rows: rows.drop("batch_id"), keys[0])

@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from patronage.models.forecasts import Valuation
+from patronage.models.forecasts import DISCOUNT_RATE, MONTHS, Valuation
+from patronage.models.stored_fit import StoredFit
 from patronage.operators.changes import (
     snapshot_as_changes,
     unusable_updates,
@@ -17,7 +18,7 @@ from patronage.operators.outliers import Fences
 from patronage.operators.rfm import SCORES, Quintiles, score_by_edges, with_metrics
 from patronage.schema import AMOUNTS, CUSTOMER, ORDER_DATES
 from patronage.session import side_by_side
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import held
 from patronage.streaming import tables
 from patronage.streaming.replays import without_replays
 from patronage.streaming.sinks import BatchTable, frozen, run_stream
@@ -80,15 +81,42 @@ def score_value(
     table = BatchTable(updates.sparkSession, output_dir, "value_scores")
     fences = Fences(**frozen(table, "fences", lambda: asdict(Fences.of(snapshot))))
     kept = Valuation.from_dict(frozen(table, "valuation", lambda: asdict(valuation)))
+    return _keep_values(updates, table, fences, kept, interval)
 
-    def score(batch: DataFrame) -> DataFrame:
-        valued = kept.with_value(materialize(batch), ["exp_sales_6_month"])
-        return valued.select(
-            "update_id", CUSTOMER, "frequency", "exp_sales_6_month", "exp_average_value", "clv"
-        )
+
+def score_value_with_fit(
+    updates: DataFrame,
+    fit_dir: str,
+    output_dir: str,
+    months: int = MONTHS,
+    discount_rate: float = DISCOUNT_RATE,
+    interval: str | None = None,
+) -> DataFrame:
+    """``score_value`` with the fences and models stored in ``fit_dir``.
+
+    The fit is read at every start, so restarting the stream puts a newer one to use.
+    """
+    fit = StoredFit.load(updates.sparkSession, fit_dir)
+    table = BatchTable(updates.sparkSession, output_dir, "value_scores")
+    return _keep_values(updates, table, fit.fences, fit.valuation(months, discount_rate), interval)
+
+
+def _keep_values(
+    updates: DataFrame,
+    table: BatchTable,
+    fences: Fences,
+    valuation: Valuation,
+    interval: str | None,
+) -> DataFrame:
+    columns = ["update_id", CUSTOMER, "frequency", "exp_sales_6_month", "exp_average_value", "clv"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with held(batch):
+            table.add(valuation.with_value(batch, ["exp_sales_6_month"]).select(columns), batch_id)
 
     features = fit_for_models(with_features(fences.cap(_distinct_upserts(updates)), "changed_on"))
-    return table.follow(features.select("update_id", CUSTOMER, *FEATURES), score, interval)
+    run_stream(features.select("update_id", CUSTOMER, *FEATURES), table, write_batch, interval)
+    return table.read()
 
 
 def _distinct_upserts(updates: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def fit_purchases(rows: pd.DataFrame, penalty: float = 0.001) -> np.ndarray:
     return minimise(purchase_objective(rows, penalty), [1, 10, 1, 1])
 
 
-def fit_spend(rows: pd.DataFrame) -> np.ndarray:
-    return minimise(spend_objective(rows), [1, 1, 1])
+def fit_spend(rows: pd.DataFrame, penalty: float = 0.01) -> np.ndarray:
+    return minimise(spend_objective(rows, penalty), [1, 1, 1])
 
 
 def expected_orders(rows: pd.DataFrame, weeks: float, r, alpha, a, b) -> np.ndarray:
@@ -111,7 +111,8 @@ def expected_order_value(rows: pd.DataFrame, p, q, v) -> np.ndarray:
     return (own_weight * rows.monetary_cltv_avg + (1 - own_weight) * p * v / (q - 1)).to_numpy()
 
 
-def lifetime_value(rows: pd.DataFrame, purchases, spend) -> np.ndarray:
-    orders = [expected_orders(rows, 4.345 * month, *purchases) for month in range(7)]
-    discounted = sum((orders[month] - orders[month - 1]) / 1.01**month for month in range(1, 7))
+def lifetime_value(rows: pd.DataFrame, purchases, spend, months=6, discount=0.01) -> np.ndarray:
+    orders = [expected_orders(rows, 4.345 * month, *purchases) for month in range(months + 1)]
+    monthly = enumerate(np.diff(orders, axis=0), start=1)
+    discounted = sum(added / (1 + discount) ** month for month, added in monthly)
     return expected_order_value(rows, *spend) * discounted

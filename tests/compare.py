@@ -58,6 +58,28 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def metric_totals(result: DataFrame, node_name: str, metric: str, column: str) -> int:
+    """Run ``result`` and add up a metric of the named plan nodes that put out ``column``."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+        if node.nodeName().startswith(node_name) and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """How many rows carry ``column`` through a shuffle when ``result`` runs."""
+    return metric_totals(result, "Exchange", "shuffleRecordsWritten", column)
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

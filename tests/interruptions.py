@@ -11,10 +11,12 @@ from patronage.sources.folders import Folder
 
 @contextmanager
 def stopped_before_commit(table: str, version: int = 1) -> Iterator[None]:
+    """Stop at that version of a stored table, or at the next run of an export."""
     create_text = Folder.create_text
 
     def stop_or_create(folder: Folder, name: str, text: str) -> None:
-        if folder.uri().endswith(f"/{table}/_commits") and name == f"v{version:08d}.json":
+        commits = folder.uri().endswith(f"/{table}/_commits") and name == f"v{version:08d}.json"
+        if commits or f"/_exports/{table}/" in folder.uri():
             raise InterruptedError("stopped on purpose")
         create_text(folder, name, text)
 

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -75,8 +76,8 @@ def test_a_stopped_refresh_resumes_without_redoing_stages(spark, small_dir, inbo
     def refresh():
         return dict(run_refresh(spark, str(inbox), output_dir, ANALYSIS_DATE).collect())
 
-    def versions():
-        return {name: StoredTable(spark, output_dir, name).versions() for name in expected}
+    def files():
+        return {name: sorted(Path(output_dir, name).rglob("part-*")) for name in expected}
 
     expected = {
         "customers": 400,
@@ -88,18 +89,32 @@ def test_a_stopped_refresh_resumes_without_redoing_stages(spark, small_dir, inbo
     }
     with stopped_before_commit("men_children"):
         refresh()
-    at_the_stop = versions()
-    assert at_the_stop["men_children"] == []
+    at_the_stop = files()
+    assert at_the_stop.pop("men_children") == []
 
-    for _ in range(2):
-        assert refresh() == expected
-        assert versions() == {**at_the_stop, "men_children": ["v00000002"]}
+    assert refresh() == expected
+    resumed = files()
+    assert all(resumed[name] == at_the_stop[name] for name in at_the_stop)
+    assert refresh() == expected and files() == resumed
 
     (inbox / "more.csv").write_text(f"{HEADER}\n{csv_line('made-up')}\n")
     with stopped_before_commit("customers", version=2):
         refresh()
 
 
+def test_a_changed_argument_redoes_only_the_stages_it_bears_on(spark, small_dir, inbox, output_dir):
+    (inbox / "noted.csv").write_text(f"{HEADER},note\n{csv_line('made-up')},hello\n")
+    common = ["refresh", f"--input={inbox}", f"--output={output_dir}", "--extra-columns"]
+    main([*common, "--analysis-date=2021-06-01"])
+    six_months = stored(spark, output_dir, "clv").where("customer_id = 'made-up'").first()
+    main([*common, "--analysis-date=2021-06-01", "--months=12", "--spend-penalty=0.001"])
+    a_year = stored(spark, output_dir, "clv").where("customer_id = 'made-up'").first()
+
+    assert a_year.clv > 1.5 * six_months.clv and a_year.extras == {"note": "hello"}
+    assert stored(spark, output_dir, "model_fit").first().spend_penalty == 0.001
+    assert StoredTable(spark, output_dir, "rfm").versions() == ["v00000001"]
+
+
 def test_the_profile_job_also_writes_the_shape_and_both_ends(spark, output_dir):
     customers = table(spark, "customer_summary", [customer(key) for key in "abc"])
     assert profile_customers(customers, output_dir, preview_rows=1).count() == 9

@@ -7,13 +7,14 @@ from datetime import date
 import pytest
 
 from patronage.jobs.loading import load_customers
+from patronage.operators import ingest
 from patronage.operators.ingest import Intake, infer_column_types, outcomes_by_file
 from patronage.session import BROADCAST_MAX_ROWS
 from patronage.sources.deliveries import archived_lines, fingerprint, read_csv, read_lines
 from patronage.sources.stored import StoredTable
 from patronage.sources.tables import SCHEMAS
 from tests.builders import HEADER, csv_line, frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, metric_totals, shuffled_rows
 from tests.odd_rows import FILES
 
 TYPED = ("web", date(2020, 1, 1), date(2021, 1, 1), 2.0, 1.0, 10.5, 20.0, "[ERKEK, KADIN]")
@@ -74,6 +75,42 @@ def test_reports_on_files_equal_those_on_their_numbered_lines(spark, inbox):
     assert_same_rows(*(outcomes_by_file(Intake.of(lines).lines) for lines in (files, archive)))
 
 
+def test_the_text_of_clean_lines_is_neither_sorted_nor_shuffled(spark, inbox, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = [csv_line(str(n)) for n in range(500)] + [csv_line("")] * 300 + [csv_line("7", "9")]
+    (inbox / "a.csv").write_text("\n".join([HEADER, *lines]))
+    delivery = read_lines(spark, str(inbox))
+    intake = Intake.of(delivery)
+    assert shuffled_rows(intake.lines, "line_text") == 2
+    assert intake.failed_lines.count() == 303
+    layouts = ingest._layouts(delivery, extra_columns=False)
+    assert metric_totals(layouts, "HashAggregate", "numOutputRows", "read_order") == 2
+
+
+def test_hidden_files_are_reported_as_skipped(spark, inbox, output_dir):
+    (inbox / "deep [1]").mkdir()
+    before = fingerprint(spark, str(inbox))
+    for name in ("_north.csv", "deep [1]/.south.csv", "_SUCCESS"):
+        (inbox / name).write_text(f"{HEADER}\n{csv_line('a')}")
+    assert load_customers(spark, str(inbox), output_dir).isEmpty()
+    skipped = StoredTable(spark, output_dir, "skipped_files").read()
+    assert_same_rows(skipped, [("_north.csv",), ("deep [1]/.south.csv",)])
+    assert fingerprint(spark, str(inbox)) != before
+
+
+def test_extra_columns_are_kept_by_their_exact_names(spark, inbox, output_dir):
+    lines = [f"{HEADER},note,Note,,note", csv_line("a") + ',z," x ",lost,y', csv_line("b") + ",,,,"]
+    (inbox / "a.csv").write_text("\n".join(lines))
+    (inbox / "b.csv").write_text("\n".join([f"a.b,{HEADER}", f"007,{csv_line('a')}"]))
+    (inbox / "c.csv").write_text("\n".join([HEADER, csv_line("c")]))
+    customers = load_customers(spark, str(inbox), output_dir, extra_columns=True)
+    assert dict(customers.select("master_id", "extras").collect()) == {
+        "a": {"note": "y", "Note": " x ", "a.b": "007"},
+        "b": {"note": None, "Note": None},
+        "c": None,
+    }
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, inbox, output_dir):
     assert load_customers(spark, str(inbox), output_dir).count() == 0
 

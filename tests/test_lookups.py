@@ -1,7 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 
-from patronage.operators.lookups import join_lookup, merge_touched
-from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
+from patronage.operators.key_filters import merge_touched, split_by_keys
+from patronage.operators.lookups import join_lookup
+from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, FILTER_WORDS
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 
@@ -35,19 +38,44 @@ def test_the_salted_join_equals_a_plain_one(facts, lookup, configure, how):
     assert_same_rows(join_lookup(facts, lookup, ["k"], how), facts.join(lookup, "k", how))
 
 
-def test_the_salted_join_spreads_a_hot_key(facts, lookup, configure):
+@pytest.mark.parametrize("hot", [0, None])
+def test_the_salted_join_spreads_a_hot_key(facts, lookup, configure, hot):
     configure(BROADCAST_MAX_ROWS.key, 10)
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    placed = join_lookup(facts, lookup, ["k"]).selectExpr("k", "spark_partition_id()").collect()
-    assert len({partition for key, partition in placed if key == 0}) >= 4
+    joined = join_lookup(facts.replace(0, hot), lookup, ["k"], "left")
+    placed = joined.selectExpr("k", "spark_partition_id()").collect()
+    assert len({partition for key, partition in placed if key == hot}) >= 4
+
+
+@pytest.mark.parametrize("wide", ["space(2000)", "sequence(1, 300)", "array(space(2000))"])
+def test_a_wide_lookup_is_computed_once_and_never_fetched(spark, facts, configure, wide):
+    configure(BROADCAST_MAX_BYTES.key, 50_000)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lookup = spark.range(50).mapInArrow(counted, "id long").selectExpr("id AS k", f"{wide} AS wide")
+    with patch.object(type(lookup), "toArrow", side_effect=AssertionError("fetched")):
+        assert join_lookup(facts, lookup, ["k"]).count() == facts.where("k < 50").count()
+    assert computed.value == 50
+
+
+@pytest.mark.parametrize("words", [1, 40, 4_000_000])
+def test_a_key_filter_of_any_size_loses_no_row_and_no_match(spark, facts, configure, words):
+    configure(FILTER_WORDS.key, words)
+    possible, others = split_by_keys(facts, spark.range(1, 30).selectExpr("int(id) AS k"), "k")
+    assert_same_rows(possible.union(others), facts)
+    assert others.where("k BETWEEN 1 AND 29").isEmpty()
 
 
-@pytest.mark.parametrize(("changed", "seen"), [(range(98, 101), 2), (range(50, 101), 100)])
-def test_only_few_changes_let_the_other_rows_bypass_a_merge(spark, changed, seen):
+def test_untouched_rows_bypass_a_merge(spark):
     def merge(stored, changes):
-        assert stored.count() == seen
+        assert stored.count() == 50
         return stored.union(changes).distinct()
 
-    merged = merge_touched(spark.range(100), spark.range(changed.start, changed.stop), "id", merge)
+    merged = merge_touched(spark.range(100), spark.range(50, 101), "id", merge)
     assert_same_rows(merged, spark.range(101))

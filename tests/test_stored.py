@@ -1,11 +1,9 @@
 from datetime import date
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.conf import RuntimeConfig
 
-from patronage.jobs.exports import export_campaign_changes, export_campaigns, export_ids
 from patronage.sources.folders import Folder
 from patronage.sources.scratch import materialize, new_folder
 from patronage.sources.stored import StoredTable
@@ -13,10 +11,6 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 
 
-def exported_lines(folder):
-    return [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
-
-
 def test_replace_and_append(spark, output_dir):
     table = StoredTable(spark, output_dir, "t")
     assert not table.exists()
@@ -75,26 +69,3 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "x")
-
-
-def test_a_second_export_replaces_the_first(spark, output_dir):
-    ids = [(" padded ",), ('a,"b"',)]
-    export_ids(frame(spark, "master_id string", [("earlier",)]), output_dir, "ids")
-    export = export_ids(frame(spark, "master_id string", ids), output_dir, "ids")
-    assert_same_rows(export.read(), ids)
-    assert {lines[0] for lines in exported_lines(export.folders()[0])} == {"master_id"}
-
-
-def test_each_campaign_has_its_own_folder_and_emptied_ones_vanish(spark, output_dir):
-    members = frame(spark, "campaign_id bigint, master_id string", [(1, "a"), (2, "b")])
-    export_campaigns(members, output_dir)
-    (folder,) = export_campaigns(members.where("campaign_id = 2"), output_dir).folders()
-    assert [path.name for path in Path(folder).glob("campaign*")] == ["campaign_id=2"]
-    assert exported_lines(f"{folder}/campaign_id=2") == [["master_id", "b"]]
-
-
-def test_additions_and_removals_are_exported_apart(spark, output_dir):
-    schema = "campaign_id bigint, master_id string, delta_type string"
-    changes = frame(spark, schema, [(1, "a", "add"), (1, "b", "remove")])
-    (folder,) = export_campaign_changes(changes, output_dir).folders()
-    assert exported_lines(f"{folder}/campaign_id=1/delta_type=remove") == [["master_id", "b"]]

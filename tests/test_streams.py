@@ -2,7 +2,9 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,7 +19,7 @@ from patronage.streaming.replays import thin_copies
 from patronage.streaming.sinks import BatchTable
 from tests import builders
 from tests.builders import HEADER, add_file, csv_line, customer, frame, update
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, shuffled_rows
 from tests.interruptions import stopped_before_commit
 
 # For each stored table: its source, its job as a function of (snapshot, stream, folder), its SQL.
@@ -81,6 +83,34 @@ def test_shuffled_replayed_and_restarted_input(spark, data_dir, tmp_path, output
     assert_matches_sql(run(snapshot.limit(0)), sql, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [*((table, "year_half") for table in STREAMS), ("daily_channel_sales", "order_channel")],
+)
+def test_partitioned_input_over_a_restart(spark, small_dir, tmp_path, output_dir, table, column):
+    source, job, sql = STREAMS[table]
+    rows = pq.read_table(f"{small_dir}/{source}.parquet")
+    if column == "year_half":
+        rows = rows.append_column(column, pc.divide(pc.month(rows["received_at"]), 7))
+    snapshot = inputs.customers(spark, small_dir)
+    # Nothing may be checkpointed in a micro-batch, as only some sessions ever clean those files up.
+    with patch.object(type(snapshot), "checkpoint", side_effect=AssertionError("checkpointed")):
+        for arriving in (rows[:-40], rows[-60:]):
+            pq.write_to_dataset(arriving, tmp_path / f"{source}.parquet", [column])
+            per_batch = 1 if column == "year_half" else 10
+            stream = stream_table(spark, str(tmp_path), source, per_batch)
+            result = job(snapshot, stream, output_dir)
+    assert_matches_sql(result, sql, small_dir)
+
+
+def test_reading_live_customers_shuffles_only_those_that_changed(spark, tmp_path, output_dir):
+    snapshot = builders.table(spark, "customer_summary", [customer(str(n)) for n in range(300)])
+    add_file(tmp_path, "summary_updates", [update(1, "delete", "2021-07-02", customer("7"))])
+    feed = stream_table(spark, str(tmp_path), "summary_updates")
+    live = updates.keep_customers_current(snapshot, feed, output_dir)
+    assert shuffled_rows(live, "master_id") == 2 and live.count() == 299
+
+
 def test_a_late_upsert_revives_nobody_and_bad_updates_are_kept_once(spark, tmp_path, output_dir):
     unusable = update(3, "merge", "2021-07-03", customer("a"))
     for change in ((1, "delete", "2021-07-02"), (2, "upsert", "2021-07-01")):
@@ -130,9 +160,11 @@ def test_arriving_files_are_each_loaded_once(spark, tmp_path, output_dir):
     with stopped_before_commit("accepted_lines", version=2):
         load()
     deliver("b.csv", csv_line("x", online_orders="9"))
+    deliver("_north.csv", csv_line("y"))
     assert_same_rows(load(), [("a.csv", "x"), ("a.csv", "x"), ("b.csv", "x")])
     quarantined = StoredTable(spark, output_dir, "quarantined_lines").read()
     assert_same_rows(quarantined, [("a.csv", HEADER, "bad_number")])
+    assert_same_rows(StoredTable(spark, output_dir, "skipped_files").read(), [("_north.csv",)])
 
 
 def test_an_endlessly_repeated_event_is_thinned_before_the_shuffle(spark):

@@ -1,18 +1,20 @@
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from patronage.jobs import merges
 from patronage.jobs.history import History, backfill_segments, month_starts, refit_models
 from patronage.jobs.lifetime_value import publish_features
-from patronage.jobs.merges import merge_orders, merge_updates
+from patronage.jobs.merges import merge_order_files, merge_orders, merge_updates
 from patronage.plans import inputs, models, upkeep_sql
 from patronage.plans.inputs_sql import features_of
 from patronage.sources.stored import StoredTable
 from tests import brute_force
 from tests.builders import add_file, customer, order, table, update
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, metric_totals, run_sql
 from tests.interruptions import stopped_before_commit
 
 
@@ -30,6 +32,28 @@ def test_orders_count_once_across_partial_stopped_and_repeated_merges(spark, dat
         assert_matches_sql(merge(log), upkeep_sql.MERGE_NEW_ORDERS, data_dir)
 
 
+def test_a_later_merge_reads_only_new_files_and_their_days(spark, tmp_path, output_dir):
+    def merge():
+        snapshot = table(spark, "customer_summary", [])
+        totals = merge_order_files(snapshot, str(tmp_path / "in [1]"), output_dir, date(2021, 6, 1))
+        return totals.first().order_num_total_ever_online
+
+    orders = [order(n, "a", f"2021-06-{n % 20 + 1:02d}") for n in range(100)]
+    add_file(tmp_path / "in [1]", "order_log", orders)
+    assert merge() == 100
+
+    add_file(tmp_path / "in [1]", "order_log", [order(100, "a", "2021-07-01"), orders[3]])
+    append = StoredTable.append
+    with (
+        patch.object(merges, "read_files", wraps=merges.read_files) as reads,
+        patch.object(StoredTable, "append", autospec=True, side_effect=append) as writes,
+    ):
+        assert merge() == merge() == 101
+    assert [len(call.args[-1]) for call in reads.call_args_list] == [1, 0]
+    new_sales = writes.call_args_list[0].args[1]
+    assert metric_totals(new_sales, "Scan", "numOutputRows", "order_id") == 2 + 5
+
+
 def test_updates_may_be_merged_out_of_order_stopped_and_repeated(spark, data_dir, output_dir):
     snapshot, feed = inputs.customers(spark, data_dir), inputs.updates(spark, data_dir)
     merge_updates(snapshot, feed.where("month(changed_at) = 8"), output_dir)
