@@ -59,11 +59,12 @@ def _linked_documents(width: int, percent: int) -> str:
 WITH RECURSIVE lowered AS (
     SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
     FROM documents),
-sets AS (
-    SELECT doc_id, {_WORDS} AS words,
+split AS MATERIALIZED (SELECT doc_id, {_WORDS} AS words FROM lowered),
+sets AS MATERIALIZED (
+    SELECT doc_id,
            if(len(words) BETWEEN 1 AND {width}, [array_to_string(words, ' ')],
               list_distinct({_windows(width)})) AS shingles
-    FROM lowered),
+    FROM split),
 held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other_id
