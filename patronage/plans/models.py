@@ -59,7 +59,7 @@ def rolling_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_parameter_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven parameters with standard errors and 95% intervals; null without an optimum."""
     fits = training.fit_both(inputs.features(spark, data_dir), std_errors=True)
-    table = training.parameter_table(spark, fits)
+    table = training.parameter_table(spark, fits).coalesce(1)
     return store(table, new_folder(spark, "models"), "parameter_intervals").drop("converged")
 
 
