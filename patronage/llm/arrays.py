@@ -11,15 +11,20 @@ MIB = 1 << 20
 
 
 def batch_udf(
-    function: Callable[[pa.Array], pa.Array | pa.ChunkedArray], return_type: str, max_bytes: int
+    function: Callable[[pa.Array], pa.Array | Iterator[pa.Array]], return_type: str, max_bytes: int
 ) -> Callable[[Column], Column]:
-    """A column function that hands ``function`` at most ``max_bytes``, or one value, at a time."""
+    """A column function that hands ``function`` at most ``max_bytes``, or one value, at a time.
+
+    ``function`` may yield its result in parts.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch, max_bytes):
                 result = function(part)
-                yield from result.chunks if isinstance(result, pa.ChunkedArray) else [result]
+                yield from [result] if isinstance(result, pa.Array) else result
+        # The worker outlives the task, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

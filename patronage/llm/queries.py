@@ -13,7 +13,7 @@ from patronage.llm.lm_scoring import cross_entropy_difference
 from patronage.llm.mixing import Mix, Source, plan_mix
 from patronage.llm.piece_model import PieceModel
 from patronage.llm.quality import MINIMAL, apply_policy, quality_ledger, rule_ablations
-from patronage.llm.sentence_pieces import with_decoded_text, with_token_ids
+from patronage.llm.sentence_pieces import with_round_trip
 from patronage.llm.shingles import Similarity
 from patronage.llm.substrings import remove_repeats
 from patronage.llm.text import text_or_empty, words_of
@@ -31,9 +31,7 @@ CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    model = PieceModel.load()
-    encoded = with_token_ids(_documents(spark, data_dir), model)
-    return with_decoded_text(encoded, model).select(
+    return with_round_trip(_documents(spark, data_dir), PieceModel.load()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -2,6 +2,7 @@
 
 import codecs
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from patronage.llm.arrays import (
     lists_of,
     offsets_of,
     slices,
+    struct_of,
 )
 from patronage.llm.piece_lattice import Lattice
 from patronage.llm.piece_model import SPACE_MARK, PieceModel
@@ -50,10 +52,23 @@ def with_decoded_text(
     ids and control ids give nothing, ids outside the vocabulary read like the unknown piece, and
     bytes that are not UTF-8 become U+FFFD.
     """
-    decode = batch_udf(_Decoder(model).decode, "string", 4 * _SLICE_BYTES)
+    decode = batch_udf(_Decoder(model).decode, "string", _SLICE_BYTES)
     return frame.withColumn(name, decode(ids))
 
 
+def with_round_trip(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, in one task's pass over each batch."""
+    encoder, decoder = _Encoder(model), _Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in encoder.encode(texts):
+            yield struct_of(token_ids=ids, decoded_text=decoder.decode(ids))
+
+    schema = "token_ids array<int>, decoded_text string"
+    both = batch_udf(there_and_back, schema, _BATCH_BYTES)(text_or_empty(text))
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded_text")})
+
+
 class _Encoder:
     """No piece spans the start of a word, so a batch's distinct words are all that is indexed."""
 
@@ -62,7 +77,7 @@ class _Encoder:
         self._lattice = Lattice(model)
         self._splits_at_words = not any(" " in s.lstrip(" ") for s in model.spellings.values())
 
-    def encode(self, texts: pa.Array) -> pa.ChunkedArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         normalize = self._model.processor().normalize
         words, words_by_text = [], []
         for part in slices(texts, _SLICE_BYTES):
@@ -75,14 +90,13 @@ class _Encoder:
             words.append(from_bytes(data, word_offsets))
             words_by_text.append(np.searchsorted(word_offsets, offsets))
 
-        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        known = [self._encode_distinct(part) for part in slices(encoded.dictionary, _INDEX_BYTES)]
+        words = pa.concat_arrays(words).dictionary_encode()
+        known = [self._encode_distinct(part) for part in slices(words.dictionary, _INDEX_BYTES)]
         ids_of_word = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks()
-        results, codes = [], encoded.indices
+        codes = words.indices
         for offsets in words_by_text:
             ids, codes = ids_of_word.take(codes[: offsets[-1]]), codes[offsets[-1] :]
-            results.append(lists_of(ids.values, ids.offsets.to_numpy()[offsets]))
-        return pa.chunked_array(results)
+            yield lists_of(ids.values, ids.offsets.to_numpy()[offsets])
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         characters = code_points(" ".join(words.to_pylist()) + " ")

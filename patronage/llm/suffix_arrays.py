@@ -38,15 +38,20 @@ class SuffixArray:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The range of ``order`` that begins with each pattern. ``offsets`` bounds the patterns.
 
-        All ranges are narrowed together, by two binary searches for each further symbol.
+        All ranges are narrowed together, by two binary searches for each further symbol. Patterns
+        that begin alike share their searches.
         """
         lengths = np.diff(offsets)
         low, high = np.zeros(len(lengths), np.int64), np.full(len(lengths), self._size)
         for depth in range(lengths.max(initial=0)):
             open_ranges = np.flatnonzero((lengths > depth) & (low < high))
-            symbols, ends = patterns[offsets[open_ranges] + depth], high[open_ranges]
-            low[open_ranges] = self._first_not_below(symbols, depth, low[open_ranges], ends)
-            high[open_ranges] = self._first_not_below(symbols + 1, depth, low[open_ranges], ends)
+            symbols = patterns[offsets[open_ranges] + depth]
+            searches = low[open_ranges] << 32 | symbols
+            _, asked, alike = np.unique(searches, return_index=True, return_inverse=True)
+            starts, ends = low[open_ranges[asked]], high[open_ranges[asked]]
+            starts = self._first_not_below(symbols[asked], depth, starts, ends)
+            ends = self._first_not_below(symbols[asked] + 1, depth, starts, ends)
+            low[open_ranges], high[open_ranges] = starts[alike], ends[alike]
         return low, high
 
     def common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -8,9 +8,9 @@ import pytest
 
 from patronage.llm.arrays import offsets_of
 from patronage.llm.piece_model import PieceModel
-from patronage.llm.sentence_pieces import with_decoded_text, with_token_ids
+from patronage.llm.sentence_pieces import with_decoded_text, with_round_trip, with_token_ids
 from patronage.llm.suffix_arrays import SuffixArray
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.made_up_corpus import documents
 
 
@@ -39,7 +39,7 @@ def _model(scores: dict[str, float], kind: int) -> PieceModel:
 
 def _assert_encodes_like_the_package(frame, model):
     package = model.processor()
-    rows = with_decoded_text(with_token_ids(frame, model), model).collect()
+    rows = with_round_trip(frame, model).collect()
     assert len(rows) == frame.count()
     for row in rows:
         assert row.token_ids == package.encode(row.text or "")
@@ -63,6 +63,8 @@ def test_odd_rows_are_encoded_one_by_one(odd_docs, no_docs, piece_model):
     _assert_encodes_like_the_package(no_docs, piece_model)
     encoded = with_token_ids(odd_docs, piece_model)
     assert encoded.columns == odd_docs.columns and "Exchange" not in physical_plan(encoded)
+    in_two_steps = with_decoded_text(encoded, piece_model)
+    assert_same_rows(in_two_steps, with_round_trip(odd_docs, piece_model))
 
 
 @pytest.mark.parametrize("kind", [1, 2], ids=["unigram", "bpe"])
