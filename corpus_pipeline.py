@@ -13,7 +13,7 @@ from patronage.llm.mixing import mixed_documents
 from patronage.llm.piece_model import PieceModel
 from patronage.llm.quality import passing_documents
 from patronage.llm.queries import TRAINING_MIX
-from patronage.llm.sentence_pieces import with_decoded_text, with_token_ids
+from patronage.llm.sentence_pieces import with_round_trip
 from patronage.llm.text import text_or_empty
 from patronage.sources.scratch import staged
 from patronage.sources.tables import read_as_stored
@@ -47,8 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no ids.
     """
-    model = PieceModel.load()
-    decoded = with_decoded_text(with_token_ids(docs, model), model)
+    decoded = with_round_trip(docs, PieceModel.load())
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.col("decoded_text") == text_or_empty(),
