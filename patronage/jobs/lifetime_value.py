@@ -100,7 +100,7 @@ def publish_fit(
     A search that finds no optimum is recorded too, and only then raises ``ConvergenceError``.
     """
     spark, fences = customers.sparkSession, Fences.of(customers)
-    features = publish_features(fences.cap(customers), output_dir, as_of, notes)
+    features = publish_features(customers, output_dir, as_of, fences, notes)
     fits = fit_both(features, purchase_penalty, spend_penalty)
     parameters = parameter_table(spark, fits).select("parameter", "estimate", "converged")
     reports = {"model_fit": fit_record(spark, as_of, fences, *fits), "model_parameters": parameters}
@@ -109,11 +109,18 @@ def publish_fit(
 
 
 def publish_features(
-    capped: DataFrame, output_dir: str, as_of: date, notes: Notes | None = None
+    customers: DataFrame,
+    output_dir: str,
+    as_of: date,
+    fences: Fences | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
-    """Write and return ``clv_features``; quarantine other repeat buyers in ``unfit_customers``."""
-    featured = with_features(capped, as_of)
-    columns = ("customer_id", *FEATURES, *carried_columns(capped))
+    """Write and return ``clv_features``; quarantine other repeat buyers in ``unfit_customers``.
+
+    Without ``fences`` the customers are capped at their own.
+    """
+    featured = with_features((fences or Fences.of(customers)).cap(customers), as_of)
+    columns = ("customer_id", *FEATURES, *carried_columns(customers))
     tables = {
         "clv_features": fit_for_models(featured).select(*columns),
         "unfit_customers": unfit_repeat_buyers(featured).hint("rebalance"),
@@ -132,7 +139,7 @@ def score_with_fit(
     """Write and return ``clv`` from the fences and models stored in ``fit_dir``, without a fit."""
     fit = StoredFit.load(customers.sparkSession, fit_dir)
     valuation = fit.valuation(months, discount_rate)
-    features = publish_features(fit.fences.cap(customers), output_dir, as_of)
+    features = publish_features(customers, output_dir, as_of, fit.fences)
     return _publish_values(features, valuation, output_dir)
 
 
