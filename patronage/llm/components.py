@@ -18,7 +18,7 @@ LINKS = "doc_id long, component_id long"
 def connected_components(links: DataFrame) -> DataFrame:
     """From pairs of ids, each ``doc_id`` that reaches a smaller one, and the smallest it reaches.
 
-    Each round contracts bounded batches of links inside tasks. While there is more than one batch,
+    Each pass contracts bounded batches of links inside tasks. While there is more than one batch,
     links are then re-hung on the smallest neighbours, which about halves the longest paths. A huge
     group only ever is the many side of a join or the key of a pre-aggregated minimum.
     """

@@ -133,9 +133,9 @@ def _allotted(docs: DataFrame, mix: Mix) -> DataFrame:
     end = f"{begin} + least(quota * block_words, {mix.max_epochs} * cell_size)"
 
     def words_before(point: str) -> str:
-        """A document's words among the first ``point`` of its cell, read round and round."""
-        this_round = f"greatest(0, least(size, ({point}) % cell_size - offset))"
-        return f"(({point}) div cell_size * size + {this_round})"
+        """A document's words among the first ``point`` of its cell, read over and over."""
+        this_epoch = f"greatest(0, least(size, ({point}) % cell_size - offset))"
+        return f"(({point}) div cell_size * size + {this_epoch})"
 
     return placed.withColumn("offset", offset).selectExpr(
         "document",

@@ -52,7 +52,7 @@ class Shards:
         self, function: Callable[..., pa.Table], schema: StructType | str, *answers: DataFrame
     ) -> DataFrame:
         """Call ``function(shard, *numbers)``, with the shard's numbers from each of ``answers``."""
-        rounds = range(len(answers))
+        topics = range(len(answers))
 
         def in_order(shard: pa.Table) -> pa.Table:
             return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -62,13 +62,13 @@ class Shards:
 
         def answered(shard: pa.Table, cells: pa.Table) -> pa.Table:
             cells = cells.sort_by("bucket")
-            numbers = [_unpacked(cells.filter(cells["round"].to_numpy() == n)) for n in rounds]
+            numbers = [_unpacked(cells.filter(cells["topic"].to_numpy() == n)) for n in topics]
             return function(in_order(shard), *numbers)
 
         shards = self._rows.groupBy("shard")
         if not answers:
             return shards.applyInArrow(alone, schema)
-        numbered = [cells.withColumn("round", F.lit(n)) for n, cells in enumerate(answers)]
+        numbered = [cells.withColumn("topic", F.lit(n)) for n, cells in enumerate(answers)]
         all_cells = reduce(DataFrame.union, numbered)
         return shards.cogroup(all_cells.groupBy("shard")).applyInArrow(answered, schema)
 

@@ -8,8 +8,8 @@ from patronage.llm.arrays import changes
 class SuffixArray:
     """``order`` lists all positions, sorted by at least their next ``depth`` symbols.
 
-    Symbols are positive. Each round ranks longer prefixes by packing as many ranks of the previous
-    round as fit into one 64-bit key.
+    Symbols are positive. Each pass ranks longer prefixes by packing as many ranks of the previous
+    pass as fit into one 64-bit key.
     """
 
     def __init__(self, symbols: np.ndarray, depth: int):

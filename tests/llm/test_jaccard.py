@@ -78,9 +78,9 @@ def test_a_large_family_is_not_compared_pair_by_pair(
     texts = [original + [f"own{n}.{k}" for k in range(own_words)] for n in range(600)]
     texts += [original] * with_original
     join = JaccardJoin(documents(spark, enumerate(map(" ".join, texts))))
-    with patch.object(join, "_tasks", wraps=join._tasks) as rounds:
+    with patch.object(join, "_tasks", wraps=join._tasks) as searches:
         assert len({row.component_id for row in join.components().collect()}) == n_components
-    assert sum(call.args[0].count() for call in rounds.call_args_list) < 2 * 600
+    assert sum(call.args[0].count() for call in searches.call_args_list) < 2 * 600
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):

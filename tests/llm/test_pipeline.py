@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.made_up_corpus import SCHEMA, documents, prose, reworded
+from tests.llm.made_up_corpus import ODD_ROWS, SCHEMA, documents, prose, reworded
 
 # Made up for the test; it opens nothing.
 _SECRET = "token = 'madeup0123456789'"
@@ -24,7 +24,7 @@ def test_each_stage_takes_effect(spark, piece_model, output_dir):
     texts = {n: text.replace("madeup0123456789", "[REDACTED]") for n, text, _ in rows}
     decode = piece_model.processor().decode
     assert all(decode(row.token_ids) == texts[row.doc_id] for row in result)
-    assert all(row.n_chars == len(texts[row.doc_id]) for row in result)
+    assert all(row.round_trip and row.n_chars == len(texts[row.doc_id]) for row in result)
     copies = Counter(row.doc_id for row in result)
     assert [copies[n] for n in (0, 100, 101, 102)] == [2, 0, 0, 2]
     sources = Counter(row.source for row in result)
@@ -33,9 +33,10 @@ def test_each_stage_takes_effect(spark, piece_model, output_dir):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, no_docs, name, stage):
-    rows = {"quality_rules": 5, "near_duplicates": 11, "secret_scan": 15, "sentence_pieces": 15}
+    # The mix takes each of the eleven rows with words once or twice.
+    rows = {"quality_rules": [5], "near_duplicates": [11], "source_mix": range(11, 23)}
     result = stage(spark, odd_docs, "")
-    assert len(result.collect()) == rows.get(name) or name == "source_mix"
+    assert len(result.collect()) in rows.get(name, [len(ODD_ROWS)])
     assert stage(spark, no_docs, "").collect() == []
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == odd_docs.dtypes and result.columns[:5] == SCHEMA.names

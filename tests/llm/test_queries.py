@@ -4,6 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import queries, queries_sql
+from patronage.llm.__main__ import main
+from patronage.llm.shards import SHARD_BYTES
+from patronage.sources.stored import StoredTable
+from tests.compare import assert_same_rows
 from tests.llm.compare import assert_matches_sql
 
 
@@ -25,3 +29,19 @@ def test_quality_verdicts_agree_with_the_labels(spark, medium_dir):
     judged = verdicts.where("n_words >= 20").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
+
+
+@pytest.mark.parametrize("query", [queries.target_likeness, queries.substring_dedup])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, configure, query):
+    configure(SHARD_BYTES.key, 100_000)
+    result = query(spark, small_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before, tolerance=0)
+
+
+def test_a_query_can_be_stored_from_the_command_line(spark, small_dir, output_dir):
+    main(["token_counts", "--data", small_dir, "--output", output_dir])
+    counts = StoredTable(spark, output_dir, "token_counts").read()
+    assert counts.where("n_tokens >= n_words AND n_unknown = 0").count() == 200
