@@ -54,6 +54,15 @@ def test_a_later_merge_reads_only_new_files_and_their_days(spark, tmp_path, outp
     assert metric_totals(new_sales, "Scan", "numOutputRows", "order_id") == 2 + 5
 
 
+def test_a_partitioned_order_log_can_be_merged(spark, small_dir, tmp_path, output_dir):
+    rows = pq.read_table(f"{small_dir}/order_log.parquet")
+    pq.write_to_dataset(rows, tmp_path / "order_log.parquet", ["order_channel"])
+    snapshot = inputs.customers(spark, small_dir)
+    totals = merge_order_files(snapshot, str(tmp_path), output_dir, inputs.SNAPSHOT_END)
+    totals = totals.drop("order_channel", "interested_in_categories_12")
+    assert_matches_sql(totals, upkeep_sql.MERGE_NEW_ORDERS, small_dir)
+
+
 def test_updates_may_be_merged_out_of_order_stopped_and_repeated(spark, data_dir, output_dir):
     snapshot, feed = inputs.customers(spark, data_dir), inputs.updates(spark, data_dir)
     merge_updates(snapshot, feed.where("month(changed_at) = 8"), output_dir)
