@@ -6,6 +6,10 @@ documents are dealt once into shards that fit a task. Each shard counts its own
 distinct key once, packed, to the bucket that owns it. Buckets add up and answer in the order they
 were asked, so answers carry neither keys nor document ids. However frequent a key is, it costs its
 bucket one entry per shard.
+
+With very many shards each would have only a key or two for a bucket. Questions then go through
+relays, each of which adds up one range of keys for one group of shards. No task talks to more
+others than the square root of the shards, so the packets stay large at any size.
 """
 
 import math
@@ -23,9 +27,11 @@ from patronage.llm.text import text_or_empty
 from patronage.session import Setting
 
 SHARD_BYTES = Setting("spark.patronage.llm.shardBytes", 8 * MIB)
+DIRECT_SHARDS = Setting("spark.patronage.llm.directShards", 250_000)
 
 ANSWERS = "shard long, bucket long, small binary, large binary"
 
+_QUESTIONS = f"{ANSWERS}, keys binary"
 _SMALLEST_SHARD_BYTES = MIB // 2
 _ESCAPE = 255
 
@@ -85,30 +91,38 @@ class Shards:
         a row of counts for each. The top bits choose the bucket and only the lowest ``key_bytes``
         are sent, so keys that agree in both are counted together.
         """
-        buckets = self.count
-
-        def ask(shard: pa.Table, *numbers: np.ndarray) -> pa.Table:
-            keys, counts = count(shard, *numbers)
-            bucket = bucket_of(keys, buckets)
-            cells = run_offsets(changes(bucket))
-            shards = np.full(len(cells) - 1, shard["shard"][0].as_py())
-            low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
-            return packed(shards, bucket[cells[:-1]], cells, counts).append_column(
-                "keys", from_bytes(low_bytes, cells * key_bytes, pa.binary())
-            )
+        buckets, fan_out = self.count, math.isqrt(self.count) + 1
+
+        def ask_buckets(shard: pa.Table, *numbers: np.ndarray) -> pa.Table:
+            asker, (keys, counts) = shard["shard"][0].as_py(), count(shard, *numbers)
+            return _questions(asker, bucket_of(keys, buckets), keys, counts, key_bytes)
 
         def answer(questions: pa.Table) -> pa.Table:
-            low_bytes, offsets = bytes_of(questions["keys"])
-            keys = np.zeros((len(low_bytes) // key_bytes, 8), np.uint8)
-            keys[:, :key_bytes] = low_bytes.reshape(-1, key_bytes)
-            _, same_key = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-            counts = _unpacked(questions).reshape(len(same_key), -1)
-            sums = np.column_stack([np.bincount(same_key, column) for column in counts.T])
-            results = summarise(sums.astype(np.int64))[same_key]
-            return packed(questions["shard"], questions["bucket"], offsets // key_bytes, results)
+            tally = _Tally(questions, key_bytes)
+            return tally.answered(summarise(tally.sums))
+
+        if buckets <= DIRECT_SHARDS.get(self._rows.sparkSession):
+            questions = self.apply(ask_buckets, _QUESTIONS, *answers)
+            return questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+
+        def ask_relays(shard: pa.Table, *numbers: np.ndarray) -> pa.Table:
+            asker, (keys, counts) = shard["shard"][0].as_py(), count(shard, *numbers)
+            relays = asker - asker % fan_out + bucket_of(keys, buckets) // fan_out
+            return _questions(asker, relays, keys, counts, 8)
+
+        def pass_on(questions: pa.Table) -> pa.Table:
+            relay, tally = questions["bucket"][0].as_py(), _Tally(questions, 8)
+            owners = bucket_of(tally.keys, buckets)
+            return _questions(relay, owners, tally.keys, tally.sums, key_bytes)
 
-        questions = self.apply(ask, f"{ANSWERS}, keys binary", *answers)
-        return questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+        def pass_back(questions: pa.Table, cells: pa.Table) -> pa.Table:
+            tally = _Tally(questions, 8)
+            return tally.answered(_unpacked(cells.sort_by("bucket")).reshape(len(tally.keys), -1))
+
+        at_relays = self.apply(ask_relays, _QUESTIONS, *answers).groupBy("bucket")
+        at_buckets = at_relays.applyInArrow(pass_on, _QUESTIONS).groupBy("bucket")
+        returned = at_buckets.applyInArrow(answer, ANSWERS).groupBy("shard")
+        return at_relays.cogroup(returned).applyInArrow(pass_back, ANSWERS)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -142,6 +156,34 @@ def packed(
     )
 
 
+def _questions(
+    asker: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, key_bytes: int
+) -> pa.Table:
+    """One row of ``_QUESTIONS`` for each run of equal ``buckets``."""
+    cells = run_offsets(changes(buckets))
+    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
+    rows = packed(np.full(len(cells) - 1, asker), buckets[cells[:-1]], cells, counts)
+    return rows.append_column("keys", from_bytes(low_bytes, cells * key_bytes, pa.binary()))
+
+
+class _Tally:
+    """The distinct ``keys`` that one bucket was asked for, ascending, and their ``sums``."""
+
+    def __init__(self, questions: pa.Table, key_bytes: int):
+        low_bytes, offsets = bytes_of(questions["keys"])
+        asked = np.zeros((len(low_bytes) // key_bytes, 8), np.uint8)
+        asked[:, :key_bytes] = low_bytes.reshape(-1, key_bytes)
+        self.keys, self._places = np.unique(asked.view("<u8").ravel(), return_inverse=True)
+        counts = _unpacked(questions).reshape(len(asked), -1)
+        sums = [np.bincount(self._places, column) for column in counts.T]
+        self.sums = np.column_stack(sums).astype(np.int64)
+        self._cells = questions["shard"], questions["bucket"], offsets // key_bytes
+
+    def answered(self, results: np.ndarray) -> pa.Table:
+        """Rows of ``ANSWERS`` from a row of ``results`` for each distinct key."""
+        return packed(*self._cells, results[self._places])
+
+
 def _unpacked(cells: pa.Table) -> np.ndarray:
     numbers = bytes_of(cells["small"])[0].astype(np.int64)
     numbers[numbers == _ESCAPE] = bytes_of(cells["large"])[0].view("<i8")
