@@ -22,15 +22,21 @@ class Lookup:
     """A table that is computed once, measured on the executors, and kept for any number of joins.
 
     ``local`` holds all its rows if they are within the broadcast limits, and is None otherwise.
+    A ``bounded`` table, whose size cannot grow with the data, is fetched without being measured.
     """
 
-    def __init__(self, source: DataFrame):
+    local: pa.Table | None
+
+    def __init__(self, source: DataFrame, bounded: bool = False):
+        if bounded:
+            self.local, self._source = source.toArrow(), source
+            return
         spark = source.sparkSession
         row_bytes = " + ".join(map(_bytes_sql, source.schema))
         with held(source.selectExpr("*", f"{row_bytes} AS _bytes")) as sized:
             rows, size = sized.selectExpr("count(*)", "coalesce(sum(_bytes), 0)").collect()[0]
             fits = rows <= BROADCAST_MAX_ROWS.get(spark) and size <= BROADCAST_MAX_BYTES.get(spark)
-            self.local: pa.Table | None = sized.drop("_bytes").toArrow() if fits else None
+            self.local = sized.drop("_bytes").toArrow() if fits else None
             self._source = source if fits else materialize(sized.drop("_bytes"))
 
     @cached_property

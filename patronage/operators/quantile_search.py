@@ -60,7 +60,8 @@ def locate(
         return ranges.where(wanted).selectExpr(*series, *fields, settled)
 
     points = _points(frame, groups, dict(enumerate(columns)), keys={})
-    located = Lookup(keep_wanted(_bands(points, series, keyed=keys)))
+    # Each series keeps at most two ranges per level, so only groups can make these tables grow.
+    located = Lookup(keep_wanted(_bands(points, series, keyed=keys)), bounded=not groups)
     scans = 1
     while measures := _unsettled_measures(located):
         points = _points(frame, groups, {i: columns[i] for i in measures}, keys)
@@ -68,7 +69,8 @@ def locate(
             "NOT settled AND value >= low AND value <= high AND startswith(key, stem)"
         )
         narrower = _split_ranges(candidates, series, sort_rows, longest_stems=scans > 1)
-        located = Lookup(keep_wanted(narrower).unionAll(located.frame.where("settled")))
+        kept = keep_wanted(narrower).unionAll(located.frame.where("settled"))
+        located = Lookup(kept, bounded=not groups)
         scans += 1
     return located
 

@@ -100,8 +100,7 @@ def distributions(
     if not columns:
         return {}
     tiebreaks = tiebreaks or {}
-    located = locate(frame, (), columns, levels, tiebreaks, rank_error)
-    rows = (located.frame.toArrow() if located.local is None else located.local).to_pylist()
+    rows = locate(frame, (), columns, levels, tiebreaks, rank_error).local.to_pylist()
     found = {}
     for measure, column in enumerate(columns):
         own = [row for row in rows if row["measure"] == measure]
