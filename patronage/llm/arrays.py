@@ -23,12 +23,17 @@ def batch_udf(
             for part in slices(batch, max_bytes):
                 result = function(part)
                 yield from [result] if isinstance(result, pa.Array) else result
-        # The worker outlives the task, and would otherwise hold on to its peak.
-        pa.default_memory_pool().release_unused()
+            release_memory()
 
     return F.arrow_udf(apply, return_type)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Consecutive parts of ``values``, each within ``max_bytes`` unless it is a single value."""
     if len(values) > 1 and values.nbytes > max_bytes:

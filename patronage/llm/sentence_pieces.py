@@ -17,6 +17,7 @@ from patronage.llm.arrays import (
     from_bytes,
     lists_of,
     offsets_of,
+    release_memory,
     slices,
     struct_of,
 )
@@ -78,6 +79,18 @@ class _Encoder:
         self._splits_at_words = not any(" " in s.lstrip(" ") for s in model.spellings.values())
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        words, words_by_text = self._numbered_words(texts)
+        release_memory()
+        known = [self._encode_distinct(part) for part in slices(words.dictionary, _INDEX_BYTES)]
+        ids_of_word = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks()
+        release_memory()
+        codes = words.indices
+        for offsets in words_by_text:
+            ids, codes = ids_of_word.take(codes[: offsets[-1]]), codes[offsets[-1] :]
+            yield lists_of(ids.values, ids.offsets.to_numpy()[offsets])
+
+    def _numbered_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+        """All normalised words with their leading spaces and, slice by slice, where texts begin."""
         normalize = self._model.processor().normalize
         words, words_by_text = [], []
         for part in slices(texts, _SLICE_BYTES):
@@ -89,14 +102,7 @@ class _Encoder:
             word_offsets = np.flatnonzero(begins)
             words.append(from_bytes(data, word_offsets))
             words_by_text.append(np.searchsorted(word_offsets, offsets))
-
-        words = pa.concat_arrays(words).dictionary_encode()
-        known = [self._encode_distinct(part) for part in slices(words.dictionary, _INDEX_BYTES)]
-        ids_of_word = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks()
-        codes = words.indices
-        for offsets in words_by_text:
-            ids, codes = ids_of_word.take(codes[: offsets[-1]]), codes[offsets[-1] :]
-            yield lists_of(ids.values, ids.offsets.to_numpy()[offsets])
+        return pa.chunked_array(words).dictionary_encode().combine_chunks(), words_by_text
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         characters = code_points(" ".join(words.to_pylist()) + " ")

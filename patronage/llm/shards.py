@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.llm.arrays import MIB, bytes_of, changes, from_bytes, offsets_of, run_offsets
+from patronage.llm.arrays import (
+    MIB,
+    bytes_of,
+    changes,
+    from_bytes,
+    offsets_of,
+    release_memory,
+    run_offsets,
+)
 from patronage.llm.text import text_or_empty
 from patronage.session import Setting
 
@@ -60,20 +68,20 @@ class Shards:
         """Call ``function(shard, *numbers)``, with the shard's numbers from each of ``answers``."""
         topics = range(len(answers))
 
-        def in_order(shard: pa.Table) -> pa.Table:
-            return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-        def alone(shard: pa.Table) -> pa.Table:
-            return function(in_order(shard))
+        def call(shard: pa.Table, *numbers: np.ndarray) -> pa.Table:
+            in_order = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+            result = function(in_order, *numbers)
+            release_memory()
+            return result
 
         def answered(shard: pa.Table, cells: pa.Table) -> pa.Table:
             cells = cells.sort_by("bucket")
             numbers = [_unpacked(cells.filter(cells["topic"].to_numpy() == n)) for n in topics]
-            return function(in_order(shard), *numbers)
+            return call(shard, *numbers)
 
         shards = self._rows.groupBy("shard")
         if not answers:
-            return shards.applyInArrow(alone, schema)
+            return shards.applyInArrow(lambda shard: call(shard), schema)
         numbered = [cells.withColumn("topic", F.lit(n)) for n, cells in enumerate(answers)]
         all_cells = reduce(DataFrame.union, numbered)
         return shards.cogroup(all_cells.groupBy("shard")).applyInArrow(answered, schema)
