@@ -67,6 +67,23 @@ def minorities(holders: DataFrame) -> DataFrame:
     return groups.join(leaders, "key").where("delegate != leader")
 
 
+def joined_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``roots``, the smallest number in each number's group, after ``one`` joins ``other``."""
+    roots = roots.copy()
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def links_to_roots(ids: np.ndarray, roots: np.ndarray) -> pa.Table:
+    """Rows of ``LINKS`` for the ascending ``ids`` whose root is another one."""
+    follows = ids[roots] != ids
+    return pa.table({"doc_id": ids[follows], "component_id": ids[roots[follows]]})
+
+
 def _downward(links: DataFrame) -> DataFrame:
     one, other, *rest = (F.col(name) for name in links.columns)
     return links.where(one != other).select(
@@ -91,11 +108,4 @@ def _rehung(links: DataFrame) -> DataFrame:
 def _contracted(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["doc_id"].to_numpy(), links["component_id"].to_numpy()])
     ids, places = np.unique(ends, return_inverse=True)
-    roots, (one, other) = np.arange(len(ids)), places.reshape(2, -1)
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    follows = ids[roots] != ids
-    return pa.table({"doc_id": ids[follows], "component_id": ids[roots[follows]]})
+    return links_to_roots(ids, joined_roots(np.arange(len(ids)), *places.reshape(2, -1)))

@@ -20,10 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import MIB, batch_udf, code_points, from_bytes, offsets_of, scrambled
-from patronage.llm.components import connected_components, minorities, unsettled, with_component
+from patronage.llm.components import (
+    LINKS,
+    connected_components,
+    joined_roots,
+    links_to_roots,
+    minorities,
+    unsettled,
+    with_component,
+)
+from patronage.llm.edit_distance import EditVerifier
 from patronage.llm.text import text_or_empty
+from patronage.session import Setting
 from patronage.sources.scratch import staged
 
+BLOCK_CHARACTERS = Setting("spark.patronage.llm.blockCharacters", 2_000_000)
+
+# What a text weighs in a block beyond its characters. This bounds the number of texts there.
+_ROW_WEIGHT = 1000
+_ASKERS_AT_ONCE = 64
+
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 # Code points are folded into the symbols 1 to 251. Symbol 0 ends a text, and no coin moves it.
@@ -84,75 +100,101 @@ def edit_duplicates(
     Two texts link if they share a band and their edit distance is at most ``max_edit_percent`` of
     the longer one. So there are no false links, and equal texts always link. Texts a few edits
     apart nearly always do; the more the edits are scattered, the likelier a pair is missed.
-    Texts of like length that share a band without being linked are all compared with each other.
+
+    Each text is first compared with one leader per band, which settles groups of near copies in
+    linear time. Texts that then still share a band without being connected meet in blocks of
+    bounded size. Their pairs never leave a task, but do take time that grows with their square.
 
     Null texts are empty and so equal to each other. A null id has a null component, and rows that
     share an id count as one document. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     distinct = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id")).dropna()
-    texts = staged(with_fingerprint(distinct, embedding), "fingerprints")
-    digest = F.sha2("text", 256).alias("digest")
-    originals = texts.select(digest, F.col("doc_id").alias("other_id"))
-    components = connected_components(
-        rows.select("doc_id", digest).join(originals, "digest").drop("digest")
+    described = with_fingerprint(distinct, embedding).select(
+        "doc_id",
+        F.xxhash64("text").alias("variant"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        (F.length("text").cast("long") + _ROW_WEIGHT).alias("weight"),
+        embedding.bands("fingerprint", band_samples).alias("bands"),
+        "text",
     )
+    texts = staged(described, "fingerprints")
+    digests = rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    originals = texts.selectExpr("digest", "doc_id AS other_id")
+    components = connected_components(digests.join(originals, "digest").drop("digest"))
 
-    def are_close(pairs: pa.Array) -> pa.Array:
-        both = zip(*(side.to_pylist() for side in pairs.flatten()))
-        return pa.array(
-            within_edits(a, b, max(len(a), len(b)) * max_edit_percent // 100) for a, b in both
-        )
+    bands = texts.select("doc_id", "variant", "weight", F.explode("bands").alias("key"))
+    holders = unsettled(bands, components)
+    groups = staged(minorities(holders), "minorities")
+    outside = holders.join(groups, ["key", "component_id"])
+    links = _links_to_leaders(outside, texts, max_edit_percent)
+    components = connected_components(components.union(links))
 
-    def with_links(components: DataFrame, candidates: DataFrame) -> DataFrame:
-        others = texts.selectExpr("doc_id AS other_id", "text AS other_text")
-        pairs = candidates.distinct().join(texts, "doc_id").join(others, "other_id")
-        close = batch_udf(are_close, "boolean", 8 * MIB)(F.struct("text", "other_text"))
-        links = pairs.select("doc_id", F.when(close, F.col("other_id")).alias("other_id"))
-        return connected_components(components.union(links))
+    led = holders.join(groups.selectExpr("key", "leader AS doc_id"), ["key", "doc_id"], "anti")
+    blocks = _blocks(unsettled(led, components), texts).groupBy("key", "asking", "asked")
+    links = blocks.applyInArrow(lambda block: _links_in_block(block, max_edit_percent), LINKS)
+    return with_component(rows.select("doc_id"), connected_components(components.union(links)))
 
-    # Comparing everyone with one leader per band settles large groups before any pairs are listed.
-    keys = F.explode(embedding.bands("fingerprint", band_samples))
-    bands = texts.select("doc_id", F.length("text").cast("long").alias("size"), keys.alias("key"))
-    holders = unsettled(bands, components)
-    outside = holders.join(minorities(holders), ["key", "component_id"])
-    components = with_links(components, outside.selectExpr("doc_id", "leader AS other_id"))
-
-    holders = unsettled(holders, components)
-    outside = holders.join(minorities(holders), ["key", "component_id"], "semi")
-    others = holders.toDF(*(name if name == "key" else f"other_{name}" for name in holders.columns))
-    pairs = outside.join(others.withColumnRenamed("other_doc_id", "other_id"), "key").where(
-        "component_id != other_component_id"
-        f" AND 100 * abs(size - other_size) <= {max_edit_percent} * greatest(size, other_size)"
+
+def _links_to_leaders(outside: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Each ``doc_id`` with its ``leader`` if their texts are close, and with null otherwise."""
+
+    def are_close(pairs: pa.Array) -> pa.Array:
+        verifier, one = EditVerifier(pa.chunked_array(pairs.flatten())), np.arange(len(pairs))
+        return pa.array(verifier.within_percent(one, one + len(pairs), percent))
+
+    candidates = outside.select("doc_id", "variant", "leader").distinct()
+    leaders = texts.selectExpr("doc_id AS leader", "text AS leader_text")
+    pairs = candidates.join(texts, ["doc_id", "variant"]).join(leaders, "leader")
+    close = batch_udf(are_close, "boolean", 4 * MIB)(F.struct("text", "leader_text"))
+    return pairs.select("doc_id", F.when(close, F.col("leader")))
+
+
+def _blocks(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``key``, each ``asking`` part of its minorities with each ``asked`` part of everyone."""
+    block = BLOCK_CHARACTERS.get(holders.sparkSession)
+    outside = minorities(holders).selectExpr("key", "component_id", "true AS outside")
+    marked = holders.join(outside, ["key", "component_id"], "left").fillna({"outside": False})
+    parts = marked.groupBy("key").agg(
+        F.expr(f"ceil(sum(if(outside, weight, 0)) / {block}) AS n_asking"),
+        F.expr(f"ceil(sum(weight) / {block}) AS n_asked"),
+    )
+    own_asking, own_asked = (f"pmod(variant, {n})" for n in ("n_asking", "n_asked"))
+    as_asker = f"transform(sequence(0, n_asked - 1), n -> array({own_asking}, n, 1))"
+    as_asked = f"transform(sequence(0, n_asking - 1), n -> array(n, {own_asked}, 0))"
+    return (
+        marked.join(parts, "key")
+        .join(texts.select("doc_id", "variant", "bands", "text"), ["doc_id", "variant"])
+        .withColumn("place", F.expr(f"explode({as_asked} || if(outside, {as_asker}, array()))"))
+        .selectExpr(
+            *("key", "place[0] AS asking", "place[1] AS asked", "place[2] = 1 AS asks"),
+            *("doc_id", "component_id", "outside", "bands", "text"),
+        )
     )
-    ordered = ("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
-    return with_component(rows.select("doc_id"), with_links(components, pairs.selectExpr(*ordered)))
 
 
-def within_edits(text: str, other: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and replacements turn one into the other.
+def _links_in_block(block: pa.Table, percent: int) -> pa.Table:
+    """Just enough links to join the components that a block's close pairs join.
 
-    For each number of edits it keeps how far every diagonal of the alignment gets (Ukkonen 1985).
+    A pair is verified only in the first band that it shares, and only while it is not connected.
     """
-    goal, reached = len(other) - len(text), {0: -1}
-    for edits in range(limit + 1):
-        left, earlier, reached = limit - edits, reached, {}
-        lowest, highest = max(-edits, -len(text), goal - left), min(edits, len(other), goal + left)
-        for diagonal in range(lowest, highest + 1):
-            at = max(
-                earlier.get(diagonal - 1, -1),
-                earlier.get(diagonal, -2) + 1,
-                earlier.get(diagonal + 1, -2) + 1,
-            )
-            end, stride = min(len(text), len(other) - diagonal), 1
-            while stride and at < end:
-                to = min(at + stride, end)
-                same = text[at:to] == other[at + diagonal : to + diagonal]
-                at, stride = (to, 2 * stride) if same else (at, stride // 2)
-            reached[diagonal] = min(at, end)
-        if reached.get(goal) == len(text):
-            return True
-    return False
+    ids, asks, outside = (np.asarray(block[name]) for name in ("doc_id", "asks", "outside"))
+    bands = pc.list_flatten(block["bands"]).to_numpy().reshape(len(block), -1)
+    earlier_bands = bands[:, : np.argmax(bands[0] == block["key"][0].as_py())].T
+    components, labels = np.unique(block["component_id"].to_numpy(), return_inverse=True)
+    verifier, roots = EditVerifier(block["text"]), np.arange(len(components))
+    askers, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+    for first in range(0, len(askers), _ASKERS_AT_ONCE):
+        asking = askers[first : first + _ASKERS_AT_ONCE, None]
+        wanted = roots[labels[asking]] != roots[labels[asked]]
+        wanted &= ~outside[asked] | (ids[asked] < ids[asking])
+        for band in earlier_bands:
+            wanted &= band[asking] != band[asked]
+        rows, columns = np.nonzero(wanted)
+        one, other = asking[rows, 0], asked[columns]
+        close = verifier.within_percent(one, other, percent)
+        roots = joined_roots(roots, labels[one[close]], labels[other[close]])
+    return links_to_roots(components, roots)
 
 
 class _Walker:

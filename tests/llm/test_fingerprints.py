@@ -3,16 +3,20 @@
 import random
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from patronage.llm.edit_distance import EditVerifier
 from patronage.llm.fingerprints import (
+    BLOCK_CHARACTERS,
     EditEmbedding,
     edit_duplicates,
     likeness,
     with_fingerprint,
-    within_edits,
 )
 from tests.compare import assert_same_rows
 from tests.llm.made_up_corpus import ODD_ROWS, documents, prose, smallest_reachable
@@ -36,12 +40,26 @@ def _edit_distance(text: str, other: str) -> int:
     return row[-1]
 
 
+def within_edits(text: str, other: str, limit: int) -> bool:
+    return EditVerifier(pa.array([text, other])).within(*np.array([[0], [1], [limit]]))[0]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12), st.integers(0, 13))
 def test_verification_is_the_edit_distance(text, other, limit):
     assert within_edits(text, other, limit) == (_edit_distance(text, other) <= limit)
 
 
+def test_many_pairs_are_verified_together_at_their_exact_distance():
+    bases = [" ".join(prose(seed, 25)) for seed in (1, 2)]
+    texts = ["", "\0", "a" * 90, *(_mistyped(bases[n % 2], n, n) for n in range(12))]
+    one, other = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    distances = np.array([_edit_distance(texts[a], texts[b]) for a, b in zip(one, other)])
+    verifier = EditVerifier(pa.array(texts))
+    assert verifier.within(*np.tile([one, other, distances], 10)).all()
+    assert not verifier.within(one, other, distances - 1).any()
+
+
 def test_likeness_falls_as_edits_grow(spark):
     texts = [" ".join(prose(n, 300)) for n in range(41)]
     pairs = [(k, t, _mistyped(t, k, n)) for k in (0, 1, 8, 64) for n, t in enumerate(texts)]
@@ -85,6 +103,25 @@ def test_near_copies_are_found_and_nothing_else(spark):
     assert mean(found[n] == true[n] for n in true if true[n] != n) >= 0.95
 
 
+@pytest.mark.parametrize("block", [25_000, BLOCK_CHARACTERS.default])
+def test_a_crowded_band_loses_no_link(spark, configure, block):
+    configure(BLOCK_CHARACTERS.key, block)
+    form = " ".join(prose(5, 60))
+    filled_in = [f"{form} {' '.join(prose(n % 45, 5))}" for n in range(130)]
+    texts = [_mistyped(text, n % 6, n) for n, text in enumerate(filled_in)]
+    docs = documents(spark, enumerate(texts))
+    keys = EditEmbedding().bands("fingerprint", 16)
+    bands = dict(with_fingerprint(docs).select("doc_id", keys).collect())
+    candidates = [(a, b) for a in bands for b in range(a) if set(bands[a]) & set(bands[b])]
+    links = [
+        (a, b)
+        for a, b in candidates
+        if within_edits(texts[a], texts[b], max(len(texts[a]), len(texts[b])) // 50)
+    ]
+    assert len(candidates) > 20 * len(links) > 1000
+    assert dict(edit_duplicates(docs).collect()) == smallest_reachable(bands, links)
+
+
 def test_odd_rows_have_defined_groups(odd_docs, no_docs):
     copies = {3: 2, 7: 1}
     assert_same_rows(edit_duplicates(odd_docs), [(n, copies.get(n, n)) for n, _ in ODD_ROWS])
