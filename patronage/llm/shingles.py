@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patronage.llm.arrays import chained, changes, offsets_of, owners, ranges, sliding
+from patronage.llm.arrays import MIB, chained, changes, offsets_of, owners, ranges, slices, sliding
 from patronage.llm.words import Words
 
+# Splitting into words takes many times a text's size, so it is done for this much at a time.
+_SLICE_BYTES = 2 * MIB
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,19 +46,36 @@ class ShingleSets:
     """
 
     def __init__(self, texts: pa.ChunkedArray, width: int):
-        words = Words(pc.ascii_lower(texts))
-        firsts = offsets_of(words.counts + width - 1)
-        padded = np.zeros(firsts[-1], np.uint64)
-        padded[ranges(firsts[:-1], words.counts)] = words.hashes()
-        n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
-        windows = sliding(padded, width, chained)[ranges(firsts[:-1], n_windows)]
-
-        self.hashes, places = np.unique(windows, return_inverse=True)
-        held = np.sort(owners(n_windows) << 32 | places)
+        self.hashes, held = _numbered_windows(texts, width)
+        held.sort()
         held = held[changes(held)]
         self.members = held & 0xFFFFFFFF
-        self.sizes = np.bincount(held >> 32, minlength=len(n_windows))
+        self.sizes = np.bincount(held >> 32, minlength=len(texts))
         self.offsets = offsets_of(self.sizes)
 
     def of_text(self, text: int) -> np.ndarray:
         return self.members[self.offsets[text] : self.offsets[text + 1]]
+
+
+def _numbered_windows(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, and for each window its text's number above its place among them."""
+    parts = slices(texts.combine_chunks(), _SLICE_BYTES) if len(texts) else [texts]
+    windows, n_windows = map(np.concatenate, zip(*(_windows(part, width) for part in parts)))
+    order = np.argsort(windows)
+    windows = windows[order]
+    begins = changes(windows)
+    numbered = owners(n_windows)[order]
+    numbered <<= 32
+    numbered += np.cumsum(begins, out=order)
+    numbered -= 1
+    return windows[begins], numbered
+
+
+def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every window, text after text, and how many windows each text has."""
+    words = Words(pc.ascii_lower(texts))
+    firsts = offsets_of(words.counts + width - 1)
+    padded = np.zeros(firsts[-1], np.uint64)
+    padded[ranges(firsts[:-1], words.counts)] = words.hashes()
+    n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
+    return sliding(padded, width, chained)[ranges(firsts[:-1], n_windows)], n_windows
