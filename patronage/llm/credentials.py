@@ -5,11 +5,15 @@ user name, an address or a random-looking string is harmless alone. Such a weak
 reported only if the part that completes it stands nearby in the same paragraph: a secret for an
 identifier or endpoint, and one of those for a secret.
 
-Only the matches' offsets are shuffled, and everything runs as built-in Spark functions.
+A text with no strong part and no secret therefore has nothing to report, which its own row shows.
+Such texts are never shuffled. Linking the parts of the others moves only their offsets, and
+everything runs as built-in Spark functions.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +30,8 @@ class Detector:
 
     Matches of ``pattern`` are leftmost and do not overlap. The part is the match's ``group``, which
     must end where the match does. It counts if it has ``min_length`` characters and ``requires``
-    is found in it.
+    is found in it. If every match holds one of some lower-case ASCII ``keywords``, naming them
+    spares most texts the pattern.
     """
 
     kind: str
@@ -36,6 +41,7 @@ class Detector:
     min_length: int = 1
     requires: str = ""
     strong: bool = False
+    keywords: tuple[str, ...] = ()
 
 
 def _assignment(names: str, value: str) -> str:
@@ -49,13 +55,28 @@ _HOST_NAMES = "host(?:_?name)?|server|endpoint"
 _MIXED = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 
 STRONG_DETECTORS = (
-    Detector("assign", "secret", _assignment(_SECRET_NAMES, "[A-Z0-9+/_.=-]"), 2, 6, strong=True),
+    Detector(
+        "assign",
+        "secret",
+        _assignment(_SECRET_NAMES, "[A-Z0-9+/_.=-]"),
+        group=2,
+        min_length=6,
+        strong=True,
+        keywords=("passw", "secret", "token", "key"),
+    ),
     Detector("access", "identifier", "AKIA[A-Z0-9]{16,}", strong=True),
     Detector("hex", "secret", "[0-9a-f]{24,}", strong=True),
 )
 DETECTORS = (
     *STRONG_DETECTORS,
-    Detector("passphrase", "secret", _assignment(_PASSPHRASE_NAMES, r"""[^\s"',;]"""), 2, 4),
+    Detector(
+        "passphrase",
+        "secret",
+        _assignment(_PASSPHRASE_NAMES, r"""[^\s"',;]"""),
+        group=2,
+        min_length=4,
+        keywords=("pass", "pwd", "secret"),
+    ),
     Detector("opaque", "secret", "[A-Za-z0-9+/_-]{30,}={0,2}", requires=_MIXED),
     Detector("login", "identifier", _assignment(_LOGIN_NAMES, "[A-Z0-9_.@-]"), 2, 3),
     Detector("host", "endpoint", _assignment(_HOST_NAMES, "[A-Z0-9.:-]"), 2, requires=r"\w[.:]\w"),
@@ -119,7 +140,25 @@ def redact_secrets(
         evaluated_once(F.split(text_or_empty("document.text"), ""), redacted)
     )
     document = F.col("document").withField("text", text).alias("document")
-    return _beside(docs, found).select(document).select("document.*")
+    suspect = _is_suspect(detectors)
+    rewritten = _beside(docs.where(suspect), found).select(document).select("document.*")
+    return docs.where(~suspect).union(rewritten)
+
+
+def _is_suspect(detectors: Sequence[Detector]) -> Column:
+    """Whether a row's text has a match for a strong detector or for a secret. Never null."""
+    text = text_or_empty()
+    decisive = [d for d in detectors if d.strong or d.role == "secret"]
+
+    def any_match(lowered: Column) -> Column:
+        def matches(detector: Detector) -> Column:
+            mentions = [lowered.contains(keyword) for keyword in detector.keywords]
+            return reduce(or_, mentions or [F.lit(True)]) & text.rlike(detector.pattern)
+
+        return reduce(or_, map(matches, decisive), F.lit(False))
+
+    # In a Turkish locale, "I" would lose its dot in lower case.
+    return evaluated_once(F.lower(F.replace(text, F.lit("I"), F.lit("i"))), any_match)
 
 
 def _row_key() -> Column:
@@ -138,7 +177,7 @@ def _in_order(*fields: str) -> Column:
 def _spans(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
     if reach < 1:
         raise ValueError("reach must be at least 1.")
-    parts = staged(_parts(docs, detectors), "credential-parts")
+    parts = staged(_parts(docs.where(_is_suspect(detectors)), detectors), "credential-parts")
     return parts.where("strong").unionByName(_completed(parts, reach))
 
 

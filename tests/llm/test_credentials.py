@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm.credentials import DETECTORS, find_secrets, redact_secrets
 from tests.compare import assert_same_rows, physical_plan
@@ -83,6 +84,24 @@ def test_weak_candidates_need_their_complement_nearby(spark):
     assert {row.text: [span.kind for span in row.secrets] for row in found} == texts
 
 
+def test_every_name_of_a_secret_is_found_without_another_secret_beside_it(spark):
+    names = "password passwd secret token apikey api_key pass passphrase pwd secret_access_key"
+    spellings = [spell(name) for name in names.split() for spell in (str.lower, str.upper)]
+    texts = [f"İΣ user=alice {name}=horse42" for name in spellings]
+    redacted = redact_secrets(documents(spark, enumerate(texts))).select("text")
+    assert_same_rows(redacted, [(f"İΣ user=[REDACTED] {name}=[REDACTED]",) for name in spellings])
+
+
+def test_clean_texts_stay_in_their_partitions_when_spans_cannot_be_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = f"if(id % 100 = 0, '{ACCESS}', 'the key of user: alice at db://a.example') AS text"
+    docs = spark.range(0, 700, numPartitions=7).selectExpr("id AS doc_id", text)
+    rows = redact_secrets(docs).withColumn("partition", F.spark_partition_id()).collect()
+    moved = [(row.doc_id, row.text) for row in rows if row.partition != row.doc_id // 100]
+    assert len(rows) == 700
+    assert sorted(moved) == [(n, "[REDACTED]") for n in range(0, 700, 100)]
+
+
 def test_rows_are_scanned_on_their_own_whatever_their_ids(spark):
     rows = [(None, ACCESS), (None, OPAQUE)]
     rows += [(1, f"{HEX} "), (1, f"{HEX} "), (1, f" {HEX}"), (1, None)]
