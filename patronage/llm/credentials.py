@@ -30,8 +30,8 @@ class Detector:
 
     Matches of ``pattern`` are leftmost and do not overlap. The part is the match's ``group``, which
     must end where the match does. It counts if it has ``min_length`` characters and ``requires``
-    is found in it. If every match holds one of some lower-case ASCII ``keywords``, naming them
-    spares most texts the pattern.
+    is found in it. ``hint`` spares most texts the pattern: it is a cheaper one, which must be found
+    in every text that has a match once a space is put before the text.
     """
 
     kind: str
@@ -41,7 +41,7 @@ class Detector:
     min_length: int = 1
     requires: str = ""
     strong: bool = False
-    keywords: tuple[str, ...] = ()
+    hint: str = ""
 
 
 def _assignment(names: str, value: str) -> str:
@@ -54,6 +54,10 @@ _LOGIN_NAMES = "user(?:_?name|_?id)?|login|client_?id|account(?:_?name|_?id)"
 _HOST_NAMES = "host(?:_?name)?|server|endpoint"
 _MIXED = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 
+# Hints. Each gives up at once on most characters.
+_ASSIGNMENT_SIGN = rf"""[:=](?<=(?i:{_SECRET_NAMES}|{_PASSPHRASE_NAMES}|["'\x20]).)"""
+_LONG_WORD = r"\s\S{20}"
+
 STRONG_DETECTORS = (
     Detector(
         "assign",
@@ -62,10 +66,10 @@ STRONG_DETECTORS = (
         group=2,
         min_length=6,
         strong=True,
-        keywords=("passw", "secret", "token", "key"),
+        hint=_ASSIGNMENT_SIGN,
     ),
-    Detector("access", "identifier", "AKIA[A-Z0-9]{16,}", strong=True),
-    Detector("hex", "secret", "[0-9a-f]{24,}", strong=True),
+    Detector("access", "identifier", "AKIA[A-Z0-9]{16,}", strong=True, hint=_LONG_WORD),
+    Detector("hex", "secret", "[0-9a-f]{24,}", strong=True, hint=_LONG_WORD),
 )
 DETECTORS = (
     *STRONG_DETECTORS,
@@ -75,9 +79,9 @@ DETECTORS = (
         _assignment(_PASSPHRASE_NAMES, r"""[^\s"',;]"""),
         group=2,
         min_length=4,
-        keywords=("pass", "pwd", "secret"),
+        hint=_ASSIGNMENT_SIGN,
     ),
-    Detector("opaque", "secret", "[A-Za-z0-9+/_-]{30,}={0,2}", requires=_MIXED),
+    Detector("opaque", "secret", "[A-Za-z0-9+/_-]{30,}={0,2}", requires=_MIXED, hint=_LONG_WORD),
     Detector("login", "identifier", _assignment(_LOGIN_NAMES, "[A-Z0-9_.@-]"), 2, 3),
     Detector("host", "endpoint", _assignment(_HOST_NAMES, "[A-Z0-9.:-]"), 2, requires=r"\w[.:]\w"),
     Detector("url", "endpoint", r"""://([^\s"'<>]+)""", 1, 4),
@@ -150,15 +154,11 @@ def _is_suspect(detectors: Sequence[Detector]) -> Column:
     text = text_or_empty()
     decisive = [d for d in detectors if d.strong or d.role == "secret"]
 
-    def any_match(lowered: Column) -> Column:
-        def matches(detector: Detector) -> Column:
-            mentions = [lowered.contains(keyword) for keyword in detector.keywords]
-            return reduce(or_, mentions or [F.lit(True)]) & text.rlike(detector.pattern)
-
-        return reduce(or_, map(matches, decisive), F.lit(False))
+    def matches(hint: str) -> Column:
+        any_pattern = reduce(or_, (text.rlike(d.pattern) for d in decisive if d.hint == hint))
+        return F.concat(F.lit(" "), text).rlike(hint) & any_pattern
 
-    # In a Turkish locale, "I" would lose its dot in lower case.
-    return evaluated_once(F.lower(F.replace(text, F.lit("I"), F.lit("i"))), any_match)
+    return reduce(or_, map(matches, dict.fromkeys(d.hint for d in decisive)), F.lit(False))
 
 
 def _row_key() -> Column:

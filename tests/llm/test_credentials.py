@@ -87,9 +87,10 @@ def test_weak_candidates_need_their_complement_nearby(spark):
 def test_every_name_of_a_secret_is_found_without_another_secret_beside_it(spark):
     names = "password passwd secret token apikey api_key pass passphrase pwd secret_access_key"
     spellings = [spell(name) for name in names.split() for spell in (str.lower, str.upper)]
-    texts = [f"İΣ user=alice {name}=horse42" for name in spellings]
+    openings = [name + sign for name in spellings for sign in ("=", ":", "  = ", "':", '" : ')]
+    texts = [f"user=alice {opening}horse42" for opening in openings]
     redacted = redact_secrets(documents(spark, enumerate(texts))).select("text")
-    assert_same_rows(redacted, [(f"İΣ user=[REDACTED] {name}=[REDACTED]",) for name in spellings])
+    assert_same_rows(redacted, [(f"user=[REDACTED] {opening}[REDACTED]",) for opening in openings])
 
 
 def test_clean_texts_stay_in_their_partitions_when_spans_cannot_be_broadcast(spark, configure):
