@@ -7,7 +7,7 @@ into step, and what they read differs in few places (Chakraborty, Goldenberg and
 A fingerprint keeps four bits of what was read at each of a few sampled steps. The samples form a
 shared reservoir: they lie evenly over a walk of any length, and walks of like length have mostly
 the same ones. Bands of samples give candidates, and the edit distance decides (Zhang and Zhang
-2017).
+2017). Bands miss pairs with many scattered edits, so rare snippets supply all remaining candidates.
 """
 
 import random
@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import MIB, batch_udf, code_points, from_bytes, offsets_of, scrambled
+from patronage.llm.arrays import (
+    MIB,
+    batch_udf,
+    code_points,
+    from_bytes,
+    offsets_of,
+    owners,
+    scrambled,
+)
 from patronage.llm.components import (
     LINKS,
     connected_components,
@@ -30,6 +38,7 @@ from patronage.llm.components import (
     with_component,
 )
 from patronage.llm.edit_distance import EditVerifier
+from patronage.llm.snippets import rare_snippets
 from patronage.llm.text import text_or_empty
 from patronage.session import Setting
 from patronage.sources.scratch import staged
@@ -38,6 +47,8 @@ BLOCK_CHARACTERS = Setting("spark.patronage.llm.blockCharacters", 2_000_000)
 
 # What a text weighs in a block beyond its characters. This bounds the number of texts there.
 _ROW_WEIGHT = 1000
+
+# Askers that are handled together have one bit of a 64-bit word each.
 _ASKERS_AT_ONCE = 64
 
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -97,13 +108,13 @@ def edit_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id`` and ``component_id``, the smallest id that verified links reach.
 
-    Two texts link if they share a band and their edit distance is at most ``max_edit_percent`` of
-    the longer one. So there are no false links, and equal texts always link. Texts a few edits
-    apart nearly always do; the more the edits are scattered, the likelier a pair is missed.
+    Two texts link exactly if their edit distance is at most ``max_edit_percent`` of the longer one,
+    wherever the edits lie. ``embedding`` and ``band_samples`` affect the time, never the result.
 
     Each text is first compared with one leader per band, which settles groups of near copies in
-    linear time. Texts that then still share a band without being connected meet in blocks of
-    bounded size. Their pairs never leave a task, but do take time that grows with their square.
+    linear time. All close texts share a rare snippet, and those that do so without being connected
+    then meet in blocks of bounded size. Their pairs never leave a task, but do take time that grows
+    with their square.
 
     Null texts are empty and so equal to each other. A null id has a null component, and rows that
     share an id count as one document. Other columns are ignored.
@@ -112,7 +123,7 @@ def edit_duplicates(
     distinct = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id")).dropna()
     described = with_fingerprint(distinct, embedding).select(
         "doc_id",
-        F.xxhash64("text").alias("variant"),
+        F.monotonically_increasing_id().alias("variant"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
         (F.length("text").cast("long") + _ROW_WEIGHT).alias("weight"),
         embedding.bands("fingerprint", band_samples).alias("bands"),
@@ -130,8 +141,9 @@ def edit_duplicates(
     links = _links_to_leaders(outside, texts, max_edit_percent)
     components = connected_components(components.union(links))
 
-    led = holders.join(groups.selectExpr("key", "leader AS doc_id"), ["key", "doc_id"], "anti")
-    blocks = _blocks(unsettled(led, components), texts).groupBy("key", "asking", "asked")
+    ids = texts.select("doc_id", "variant", "weight")
+    holders = unsettled(rare_snippets(texts, max_edit_percent).join(ids, "variant"), components)
+    blocks = _blocks(_pooled(holders), texts).groupBy("key", "asking", "asked")
     links = blocks.applyInArrow(lambda block: _links_in_block(block, max_edit_percent), LINKS)
     return with_component(rows.select("doc_id"), connected_components(components.union(links)))
 
@@ -150,6 +162,16 @@ def _links_to_leaders(outside: DataFrame, texts: DataFrame, percent: int) -> Dat
     return pairs.select("doc_id", F.when(close, F.col("leader")))
 
 
+def _pooled(holders: DataFrame) -> DataFrame:
+    """``holders`` with one ``key`` for all keys that have the same first holder.
+
+    Long texts that resemble each other share hundreds of keys, and would be copied for each.
+    """
+    pools = holders.groupBy("key").agg(F.min(F.xxhash64("variant")).alias("pool"))
+    pooled = holders.join(pools, "key").drop("key").withColumnRenamed("pool", "key")
+    return staged(pooled.distinct(), "pools")
+
+
 def _blocks(holders: DataFrame, texts: DataFrame) -> DataFrame:
     """Per ``key``, each ``asking`` part of its minorities with each ``asked`` part of everyone."""
     block = BLOCK_CHARACTERS.get(holders.sparkSession)
@@ -159,16 +181,17 @@ def _blocks(holders: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum(if(outside, weight, 0)) / {block}) AS n_asking"),
         F.expr(f"ceil(sum(weight) / {block}) AS n_asked"),
     )
-    own_asking, own_asked = (f"pmod(variant, {n})" for n in ("n_asking", "n_asked"))
+    keys = holders.groupBy("variant").agg(F.collect_list("key").alias("keys"))
+    own_asking, own_asked = (f"pmod(xxhash64(variant), {n})" for n in ("n_asking", "n_asked"))
     as_asker = f"transform(sequence(0, n_asked - 1), n -> array({own_asking}, n, 1))"
     as_asked = f"transform(sequence(0, n_asking - 1), n -> array(n, {own_asked}, 0))"
     return (
         marked.join(parts, "key")
-        .join(texts.select("doc_id", "variant", "bands", "text"), ["doc_id", "variant"])
+        .join(texts.select("variant", "text").join(keys, "variant"), "variant")
         .withColumn("place", F.expr(f"explode({as_asked} || if(outside, {as_asker}, array()))"))
         .selectExpr(
             *("key", "place[0] AS asking", "place[1] AS asked", "place[2] = 1 AS asks"),
-            *("doc_id", "component_id", "outside", "bands", "text"),
+            *("doc_id", "component_id", "outside", "keys", "text"),
         )
     )
 
@@ -176,11 +199,13 @@ def _blocks(holders: DataFrame, texts: DataFrame) -> DataFrame:
 def _links_in_block(block: pa.Table, percent: int) -> pa.Table:
     """Just enough links to join the components that a block's close pairs join.
 
-    A pair is verified only in the first band that it shares, and only while it is not connected.
+    A pair is verified only under the lowest key that it shares, and only while it is not connected.
     """
     ids, asks, outside = (np.asarray(block[name]) for name in ("doc_id", "asks", "outside"))
-    bands = pc.list_flatten(block["bands"]).to_numpy().reshape(len(block), -1)
-    earlier_bands = bands[:, : np.argmax(bands[0] == block["key"][0].as_py())].T
+    keys = pc.list_flatten(block["keys"]).to_numpy()
+    lower = keys < block["key"][0].as_py()
+    holders = owners(pc.list_value_length(block["keys"]).to_numpy())[lower]
+    lower_keys = np.unique(keys[lower], return_inverse=True)[1]
     components, labels = np.unique(block["component_id"].to_numpy(), return_inverse=True)
     verifier, roots = EditVerifier(block["text"]), np.arange(len(components))
     askers, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
@@ -188,8 +213,7 @@ def _links_in_block(block: pa.Table, percent: int) -> pa.Table:
         asking = askers[first : first + _ASKERS_AT_ONCE, None]
         wanted = roots[labels[asking]] != roots[labels[asked]]
         wanted &= ~outside[asked] | (ids[asked] < ids[asking])
-        for band in earlier_bands:
-            wanted &= band[asking] != band[asked]
+        wanted &= ~_share_a_key(asking, holders, lower_keys, len(block))[:, asked]
         rows, columns = np.nonzero(wanted)
         one, other = asking[rows, 0], asked[columns]
         close = verifier.within_percent(one, other, percent)
@@ -197,6 +221,17 @@ def _links_in_block(block: pa.Table, percent: int) -> pa.Table:
     return links_to_roots(components, roots)
 
 
+def _share_a_key(
+    asking: np.ndarray, holders: np.ndarray, keys: np.ndarray, n_rows: int
+) -> np.ndarray:
+    """For each row in the column ``asking`` and every row, whether both hold one of ``keys``."""
+    own, shared, by_key = (np.zeros(size, np.uint64) for size in (n_rows, n_rows, len(keys)))
+    own[asking[:, 0]] = 1 << np.arange(len(asking), dtype=np.uint64)
+    np.bitwise_or.at(by_key, keys, own[holders])
+    np.bitwise_or.at(shared, holders, by_key[keys])
+    return own[asking] & shared != 0
+
+
 class _Walker:
     """Walks all texts of a batch in step."""
 

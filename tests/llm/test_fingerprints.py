@@ -44,6 +44,12 @@ def within_edits(text: str, other: str, limit: int) -> bool:
     return EditVerifier(pa.array([text, other])).within(*np.array([[0], [1], [limit]]))[0]
 
 
+def _all_pairs_groups(texts: list[str], percent: int = 2) -> dict[int, int]:
+    one, other = np.triu_indices(len(texts), 1)
+    close = EditVerifier(pa.array(texts)).within_percent(one, other, percent)
+    return smallest_reachable(range(len(texts)), np.c_[one, other][close].tolist())
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12), st.integers(0, 13))
 def test_verification_is_the_edit_distance(text, other, limit):
@@ -119,7 +125,32 @@ def test_a_crowded_band_loses_no_link(spark, configure, block):
         if within_edits(texts[a], texts[b], max(len(texts[a]), len(texts[b])) // 50)
     ]
     assert len(candidates) > 20 * len(links) > 1000
-    assert dict(edit_duplicates(docs).collect()) == smallest_reachable(bands, links)
+    assert dict(edit_duplicates(docs).collect()) == _all_pairs_groups(texts)
+
+
+def test_edits_up_to_the_limit_are_found_wherever_they_lie(spark):
+    # The copies are deliberately corrupted, made up for the test.
+    pairs = []
+    for seed, size in enumerate([50, 50, 60, 100, 100, 150, 500, 2500, 20_000] * 3):
+        text = " ".join(prose(seed, size))[:size]
+        scattered = _mistyped(text, size // 50, seed)
+        replaced = "".join("#" if at % 50 == 25 else kept for at, kept in enumerate(text))
+        longer = "".join(kept + "#" * (at % 49 == 48) for at, kept in enumerate(text))
+        pairs += [text, (scattered, replaced, longer)[seed // 9]]
+    found = edit_duplicates(documents(spark, enumerate(pairs)))
+    assert_same_rows(found, [(n, n - n % 2) for n in range(len(pairs))])
+
+
+@pytest.mark.parametrize("percent", [0, 2, 10, 40])
+def test_groups_equal_those_of_comparing_all_pairs(spark, percent):
+    bases = [" ".join(prose(seed, 8 + 5 * seed)) for seed in range(10)] + ["a" * 200, "ab😀" * 70]
+    texts = [
+        _mistyped(base, len(base) * percent // 100 + n % 3, n) if n else base
+        for base in bases
+        for n in range(5)
+    ]
+    found = edit_duplicates(documents(spark, enumerate(texts)), max_edit_percent=percent)
+    assert dict(found.collect()) == _all_pairs_groups(texts, percent)
 
 
 def test_odd_rows_have_defined_groups(odd_docs, no_docs):
