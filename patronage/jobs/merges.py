@@ -63,7 +63,8 @@ def merge_orders(
     fresh = summary_sales(orders).selectExpr("*", day)
     if counted:
         days = orders.selectExpr(day).distinct().toArrow()["order_day"].to_pylist()
-        fresh = fresh.join(ledger.read_partitions(counted, "order_day", days), "order_id", "anti")
+        recurring = ledger.read(counted).where(F.col("order_day").isin(days))
+        fresh = fresh.join(recurring, "order_id", "anti")
     part = ledger.append(fresh.hint("rebalance", "order_day"), partition_by=["order_day"])
     fresh = ledger.read([part])
     if not counted or not fresh.isEmpty():

@@ -14,7 +14,7 @@ A table has one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -70,17 +70,10 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(self._commit(versions[-1])["schema"])
         paths = [f"{self.path}/{version}" for version in versions]
-        rows = self.spark.read.load(paths, "parquet", schema)
+        # Without this option Spark refuses partitions that lie under several roots.
+        rows = self.spark.read.load(paths, "parquet", schema, ignoreInvalidPartitionPaths=True)
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def read_partitions(self, versions: Sequence[str], column: str, values: Iterable) -> DataFrame:
-        """Only these partitions of the versions, without ``column``. No others are even listed."""
-        wanted = {f"{column}={value}" for value in values}
-        folders = [f"{self.path}/{version}" for version in versions]
-        paths = [f"{f}/{n}" for f in folders for n in Folder(self.spark, f).names() if n in wanted]
-        schema = StructType.fromJson(self._commit(versions[-1])["schema"])
-        return self.spark.read.load(paths, "parquet", schema).drop(column)
-
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> str:

@@ -8,7 +8,7 @@ from patronage.sources.folders import Folder
 from patronage.sources.scratch import materialize, new_folder
 from patronage.sources.stored import StoredTable
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, metric_totals
 
 
 def test_replace_and_append(spark, output_dir):
@@ -47,6 +47,17 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output_dir):
         assert_same_rows(table.read(), written)
 
 
+def test_a_filter_prunes_the_partitions_of_all_versions(spark, output_dir):
+    rows = [(date(2021, 1, 1 + v % 3), v) for v in range(12)]
+    table = StoredTable(spark, output_dir, "t")
+    for part in (rows[:6], [], rows[6:]):
+        table.append(frame(spark, "day date, v int", part), partition_by=["day"])
+    assert_same_rows(table.read(), rows)
+    one_day = table.read().where("day = DATE '2021-01-02'")
+    assert metric_totals(one_day, "Scan", "numOutputRows", "v") == 4
+    assert_same_rows(one_day, rows[1::3])
+
+
 def test_a_file_is_never_overwritten(spark, output_dir):
     folder = Folder(spark, output_dir)
     folder.create_text("a", "ç")
