@@ -107,7 +107,6 @@ def audience_changes(old_members: DataFrame, new_members: DataFrame) -> DataFram
 
 def _holds_a_word(targets: Lookup) -> str:
     """Short lists are tested word by word, as ``exists`` does not run as generated code."""
-    lists = None if targets.local is None else targets.local["_words"].to_pylist()
-    if lists is None or any(len(words) > _SHORT_WORD_LIST for words in lists):
+    if not targets.frame.where(F.size("_words") > _SHORT_WORD_LIST).isEmpty():
         return f"exists(_words, word -> contains({INTERESTS}, word))"
     return " OR ".join(f"contains({INTERESTS}, get(_words, {i}))" for i in range(_SHORT_WORD_LIST))

@@ -15,29 +15,22 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, Str
 
 from patronage.functions.sql_text import quoted
 from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
-from patronage.sources.scratch import held, materialize
+from patronage.sources.scratch import materialize, staged
 
 
 class Lookup:
-    """A table that is computed once, measured on the executors, and kept for any number of joins.
+    """A table that is staged once, measured on the executors, and kept for any number of joins.
 
-    ``local`` holds all its rows if they are within the broadcast limits, and is None otherwise.
-    A ``bounded`` table, whose size cannot grow with the data, is fetched without being measured.
+    ``frame`` is the whole table. Only a ``bounded`` one, whose size cannot grow with the data, is
+    fetched instead of staged, and has its rows in ``local`` too.
     """
 
-    local: pa.Table | None
+    local: pa.Table | None = None
 
     def __init__(self, source: DataFrame, bounded: bool = False):
         if bounded:
-            self.local, self._source = source.toArrow(), source
-            return
-        spark = source.sparkSession
-        row_bytes = " + ".join(map(_bytes_sql, source.schema))
-        with held(source.selectExpr("*", f"{row_bytes} AS _bytes")) as sized:
-            rows, size = sized.selectExpr("count(*)", "coalesce(sum(_bytes), 0)").collect()[0]
-            fits = rows <= BROADCAST_MAX_ROWS.get(spark) and size <= BROADCAST_MAX_BYTES.get(spark)
-            self.local = sized.drop("_bytes").toArrow() if fits else None
-            self._source = source if fits else materialize(sized.drop("_bytes"))
+            self.local = source.toArrow()
+        self._source = source if bounded else staged(source, "lookup")
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -46,9 +39,16 @@ class Lookup:
             return self._source
         return self._source.sparkSession.createDataFrame(self.local, self._source.schema)
 
+    @cached_property
+    def _is_small(self) -> bool:
+        """Spark would judge by the compressed files, which can be far smaller than their rows."""
+        spark, row_bytes = self.frame.sparkSession, " + ".join(map(_bytes_sql, self.frame.schema))
+        rows, size = self.frame.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+        return rows <= BROADCAST_MAX_ROWS.get(spark) and size <= BROADCAST_MAX_BYTES.get(spark)
+
     def attach_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts``, on the left, to this table. ``how`` is inner, left, semi or anti."""
-        if self.local is not None:
+        if self.local is not None or self._is_small:
             return facts.join(F.broadcast(self.frame), list(on), how)
         return salted_join(facts, self.frame, on, how)
 

@@ -72,6 +72,11 @@ class Folder:
         """Have the folder removed when the application ends. Only for folders this run made."""
         self._files.deleteOnExit(self._path)
 
+    def remove_early(self) -> None:
+        """Remove the folder now if, and only if, it was marked with ``remove_at_exit``."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def _relative(self, entries: object) -> list[str]:
         # A listing comes over as one text, "{path,path}", as each entry would cost three calls.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.sources.folders import Folder
 
 _choosing_folder = threading.Lock()
+_staged_in_block: ContextVar[list[Folder]] = ContextVar("staged_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,15 +49,31 @@ def materialize(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that each reader pays only for its own columns.
 
-    The table is written to a new folder of its own, which goes when the application ends.
+    The table is written to a new folder of its own, which goes when the application ends, or
+    else at the end of the surrounding ``brief_staging``.
     """
     spark = frame.sparkSession
     path = new_folder(spark, label)
     frame.write.parquet(path, mode="errorifexists", compression="zstd")
-    Folder(spark, path).remove_at_exit()
+    folder = Folder(spark, path)
+    folder.remove_at_exit()
+    _staged_in_block.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def brief_staging() -> Iterator[None]:
+    """Tables that this thread stages in the block go at its end, so that a stream piles up none."""
+    folders: list[Folder] = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in folders:
+            folder.remove_early()
+
+
 @contextmanager
 def held(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for one block of code. Its lineage stays, and nothing is left behind."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators.key_filters import split_by_keys
 from patronage.operators.shaping import local_table
 from patronage.sources.folders import Folder
+from patronage.sources.scratch import brief_staging
 from patronage.sources.stored import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -99,6 +100,7 @@ def run_stream(
     The stream's progress is kept inside the ``owner`` table, so the two cannot be parted.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    write_batch = brief_staging()(write_batch)
     writer = stream.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
     with _state_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{owner.stored.path}/_stream")

@@ -1,10 +1,13 @@
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
 from patronage.operators.key_filters import merge_touched, split_by_keys
 from patronage.operators.lookups import join_lookup
 from patronage.session import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, FILTER_WORDS
+from patronage.streaming.sinks import BatchTable
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 
@@ -26,6 +29,26 @@ def test_a_small_lookup_is_broadcast(facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(join_lookup(facts, lookup, ["k"]))
 
 
+def test_a_small_lookup_is_never_fetched(facts, lookup):
+    with patch.object(type(lookup), "toArrow", side_effect=AssertionError("fetched")):
+        assert_same_rows(join_lookup(facts, lookup, ["k"]), facts.join(lookup, "k"))
+
+
+def test_a_micro_batch_leaves_no_staged_lookup(spark, facts, lookup, tmp_path, output_dir):
+    files = []
+
+    def labelled(batch):
+        joined = join_lookup(batch, lookup, ["k"])
+        files.extend(urlparse(file).path for file in joined.inputFiles() if "/lookup-" in file)
+        return joined
+
+    earlier = join_lookup(facts, lookup, ["k"])
+    facts.write.parquet(str(tmp_path / "facts"))
+    stream = spark.readStream.schema(facts.schema).parquet(str(tmp_path / "facts"))
+    assert_same_rows(BatchTable(spark, output_dir, "t").follow(stream, labelled), earlier)
+    assert files and not any(Path(file).parent.exists() for file in files)
+
+
 @pytest.mark.parametrize("limit", [BROADCAST_MAX_ROWS, BROADCAST_MAX_BYTES])
 def test_a_lookup_beyond_either_limit_is_shuffled(facts, lookup, configure, limit):
     configure(limit.key, 10)
