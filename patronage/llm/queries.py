@@ -97,12 +97,17 @@ def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, without repeating the secrets themselves.
 
-    ``base_sha256`` digests the strong spans. An assignment's span is its value; in
-    ``base_match_sha256`` it begins at the name instead.
+    A strong span is its detector's whole match, so an assignment begins at its name.
+    ``base_sha256``, also given as ``base_match_sha256``, digests the strong spans.
     """
 
-    def listed(spans: Column, start: str = "start") -> Column:
-        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
+    def reported(span: Column) -> Column:
+        start = F.when(span["strong"], span["match_start"]).otherwise(span["start"])
+        return span.withField("start", start)
+
+    def listed(spans: Column) -> Column:
+        in_order = F.sort_array(F.transform(spans, reported))
+        each = F.transform(in_order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.concat_ws(",", each)
 
     def count(kind: str) -> Column:
@@ -114,7 +119,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(detector.kind).alias(f"n_{detector.kind}") for detector in STRONG_DETECTORS),
         F.sha2(listed(strong), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        F.sha2(listed(strong, "match_start"), 256).alias("base_match_sha256"),
+        F.sha2(listed(strong), 256).alias("base_match_sha256"),
     )
 
 

@@ -2,11 +2,13 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm.credentials import DETECTORS, find_secrets, redact_secrets
+from patronage.llm.queries import secret_scan
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.made_up_corpus import documents
 
@@ -71,6 +73,23 @@ def test_redaction_hides_exactly_the_spans(spark, jumbled):
     assert_same_rows(redacted, [(n, _redacted(t, _expected_spans(t, 30))) for n, t in jumbled])
 
 
+def test_the_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        (f'😀 Token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        (f"{HEX} api_key:{ACCESS}", (1, 1, 1), "hex:0:32,assign:33:61,access:41:61", ""),
+        ("passwd=horse42 user=alice", (1, 0, 0), "assign:0:14", ",login:20:25"),
+        ("token=short", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (n, *counts, sha256(strong.encode()).hexdigest(), strong + weak)
+        for n, (_, counts, strong, weak) in enumerate(cases)
+    ]
+    assert_same_rows(secret_scan(spark, str(tmp_path)).drop("base_match_sha256"), expected)
+
+
 def test_weak_candidates_need_their_complement_nearby(spark):
     texts = {
         f"just {OPAQUE}": [],
