@@ -1,5 +1,7 @@
 """Bounded edit distances between many pairs of one task's texts at once."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,22 +10,31 @@ from numpy.lib.stride_tricks import sliding_window_view
 from patronage.llm.arrays import code_points, offsets_of
 
 # The most numbers that one step holds for its pairs, and the most characters it compares for one.
-_CELLS = 1 << 18
+_CELLS = 1 << 16
 _WIDEST = 4096
 
+# Comparing fewer characters than this in one step saves no time.
+_FEW_CELLS = 1 << 11
+
 _CHARACTER_CLASSES = 64
 
+# Beyond all code points. Each side of a pair ends in its own mark, where every comparison stops.
+_END, _OTHER_END = 0x110000, 0x110001
+
 
 class EditVerifier:
     """Decides exactly whether pairs of non-null ``texts`` are within some edits of each other."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
         self.sizes = pc.utf8_length(texts).to_numpy().astype(np.int64)
-        self._starts = offsets_of(self.sizes)
-        characters = code_points("".join([*texts.to_pylist(), "\0" * _WIDEST]))
-        self._ahead = sliding_window_view(characters, _WIDEST)
+        self._starts = offsets_of(self.sizes + 1)[:-1]
+        self._ends = self._starts + self.sizes
+        characters = code_points("\0".join([*texts.to_pylist(), "\0" * _WIDEST]))
+        self._sides = np.stack([characters, characters])
+        self._sides[:, self._ends] = [[_END], [_OTHER_END]]
+        self._ahead = [sliding_window_view(side, _WIDEST) for side in self._sides]
         self._counts = np.zeros((len(texts), _CHARACTER_CLASSES), np.int32)
-        for counts, start, end in zip(self._counts, self._starts, self._starts[1:]):
+        for counts, start, end in zip(self._counts, self._starts, self._ends):
             classes = characters[start:end] % _CHARACTER_CLASSES
             counts += np.bincount(classes, minlength=_CHARACTER_CLASSES)
 
@@ -34,12 +45,16 @@ class EditVerifier:
 
     def within(self, one: np.ndarray, other: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Whether ``limits`` insertions, deletions and replacements turn ``one`` into ``other``."""
-        close = np.zeros(len(one), bool)
-        at_once = max(1, _CELLS // max(_CHARACTER_CLASSES, 2 * limits.max(initial=0)))
-        for first in range(0, len(one), at_once):
-            pairs = np.arange(first, min(first + at_once, len(one)))
-            pairs = pairs[self._fewest_edits(one[pairs], other[pairs]) <= limits[pairs]]
-            close[pairs] = self._aligned(one[pairs], other[pairs], limits[pairs])
+        gaps = self.sizes[other] - self.sizes[one]
+        shorter, longer = np.where(gaps < 0, [other, one], [one, other])
+        gaps = np.abs(gaps)
+        close = gaps <= limits
+        for pairs in _batches(np.flatnonzero(close), _CHARACTER_CLASSES):
+            close[pairs] = self._fewest_edits(one[pairs], other[pairs]) <= limits[pairs]
+        # Pairs whose lengths differ alike need the same diagonals.
+        by_gap = np.flatnonzero(close)[np.argsort(gaps[close])]
+        for pairs in _batches(by_gap, limits[close].max(initial=0) + 1):
+            close[pairs] = self._aligned(shorter[pairs], longer[pairs], limits[pairs])
         return close
 
     def _fewest_edits(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -48,35 +63,60 @@ class EditVerifier:
         return (unmatched + np.abs(self.sizes[one] - self.sizes[other])) // 2
 
     def _aligned(self, one: np.ndarray, other: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """For each number of edits, follow every diagonal as far as it gets (Ukkonen 1985)."""
+        """For each number of edits, follow the diagonals as far as they get (Ukkonen 1985).
+
+        ``reached`` has a row for each diagonal and a column for each pair. Both texts end on the
+        diagonal ``gaps``, so those further from it than the edits that are left are given up.
+        """
         close, pairs = np.zeros(len(one), bool), np.arange(len(one))
-        edits, reached = 0, np.zeros((len(one), 1), np.int64)
-        while len(pairs):
-            a, b, diagonals = one[pairs, None], other[pairs, None], np.arange(-edits, edits + 1)
-            ends = np.minimum(self.sizes[a], self.sizes[b] - diagonals)
-            reached = np.minimum(reached, ends)
-            here, there = self._starts[a] + reached, self._starts[b] + reached + diagonals
-            reached += self._common_prefixes(here, there, ends - reached)
-            at_both_ends = (reached == self.sizes[a]) & (reached + diagonals == self.sizes[b])
-            close[pairs] = at_both_ends.any(axis=1)
-
-            undecided = ~close[pairs] & (edits < limits[pairs])
-            pairs, edits = pairs[undecided], edits + 1
-            before = np.full((len(pairs), 2 * edits + 3), -1)
-            before[:, 2:-2] = reached[undecided]
-            reached = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
-        return close
+        edits, low, reached = 0, 0, self._starts[None, one]
+        while True:
+            a, b, diagonals = one[pairs], other[pairs], low + np.arange(len(reached))
+            gaps, left = self.sizes[b] - self.sizes[a], limits[pairs] - edits
+            there = reached + (self._starts[b] - self._starts[a])
+            there += diagonals[:, None]
+            np.minimum(there, self._ends[b], out=there)
+            reached = self._next_differences(np.minimum(reached, self._ends[a]), there)
+            last = np.clip(gaps - low, 0, len(reached) - 1)
+            at_end = reached[last, np.arange(len(pairs))] == self._ends[a]
+            close[pairs] = arrived = at_end & (diagonals[last] == gaps)
+
+            undecided = ~arrived & (left > 0)
+            if not undecided.any():
+                return close
+            if not undecided.all():
+                pairs, reached = pairs[undecided], reached.compress(undecided, axis=1)
+            further = np.zeros((len(reached) + 2, len(pairs)), np.int64)
+            further[:-2] = moved_on = reached + 1
+            np.maximum(further[1:-1], moved_on, out=further[1:-1])
+            np.maximum(further[2:], reached, out=further[2:])
+            edits, first = edits + 1, low - 1
+            low, beyond = max(first, (gaps - left).min() + 1), (gaps + left).max()
+            reached = further[low - first : beyond - first]
 
-    def _common_prefixes(self, here: np.ndarray, there: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """How many characters agree from each two positions on, up to ``room``."""
-        shared, here, there = np.zeros(room.size, np.int64), here.ravel(), there.ravel()
-        agreeing, width = np.flatnonzero(room), 1
+    def _next_differences(self, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """``here``, moved past all characters that agree with those from ``there`` on."""
+        reached, there = here.ravel(), there.ravel()
+        one, other = self._sides
+        agreeing = np.flatnonzero(one.take(reached) == other.take(there))
+        a, b, width = reached.take(agreeing) + 1, there.take(agreeing) + 1, 1
         while len(agreeing):
-            width, so_far = max(1, min(width, _WIDEST, _CELLS // len(agreeing))), shared[agreeing]
-            one, other = (self._ahead[side[agreeing] + so_far, :width] for side in (here, there))
-            differs = one != other
-            stopped = differs.any(axis=1)
-            shared[agreeing] += np.where(stopped, differs.argmax(axis=1), width)
-            agreeing = agreeing[~stopped & (shared[agreeing] < room.ravel()[agreeing])]
+            width = max(width, _FEW_CELLS // len(agreeing))
+            width = max(1, min(width, _WIDEST, _CELLS // len(agreeing)))
+            if width == 1:
+                shared = going_on = one.take(a) == other.take(b)
+            else:
+                differs = self._ahead[0][a, :width] != self._ahead[1][b, :width]
+                shared = differs.argmax(axis=1)
+                going_on = (shared == 0) & ~differs[:, 0]
+                shared[going_on] = width
+            reached[agreeing] = a + shared
+            rest = np.flatnonzero(going_on)
+            agreeing, a, b = agreeing.take(rest), a.take(rest) + width, b.take(rest) + width
             width *= 8
-        return np.minimum(shared.reshape(room.shape), room)
+        return reached.reshape(here.shape)
+
+
+def _batches(pairs: np.ndarray, cells_each: int) -> Iterator[np.ndarray]:
+    at_once = max(1, _CELLS // cells_each)
+    return (pairs[first : first + at_once] for first in range(0, len(pairs), at_once))

@@ -10,6 +10,7 @@ the same ones. Bands of samples give candidates, and the edit distance decides (
 2017). Bands miss pairs with many scattered edits, so rare snippets supply all remaining candidates.
 """
 
+import math
 import random
 from dataclasses import dataclass
 
@@ -48,6 +49,9 @@ BLOCK_CHARACTERS = Setting("spark.patronage.llm.blockCharacters", 2_000_000)
 # What a text weighs in a block beyond its characters. This bounds the number of texts there.
 _ROW_WEIGHT = 1000
 
+# What reading a block's texts costs, as a share of comparing them with a full block of askers.
+_READING_SHARE = 0.125
+
 # Askers that are handled together have one bit of a 64-bit word each.
 _ASKERS_AT_ONCE = 64
 
@@ -113,8 +117,8 @@ def edit_duplicates(
 
     Each text is first compared with one leader per band, which settles groups of near copies in
     linear time. All close texts share a rare snippet, and those that do so without being connected
-    then meet in blocks of bounded size. Their pairs never leave a task, but do take time that grows
-    with their square.
+    then meet in blocks of bounded size. Their pairs never leave a task. They grow with the square
+    of such a group, which adds tasks instead of making them longer.
 
     Null texts are empty and so equal to each other. A null id has a null component, and rows that
     share an id count as one document. Other columns are ignored.
@@ -173,14 +177,22 @@ def _pooled(holders: DataFrame) -> DataFrame:
 
 
 def _blocks(holders: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``key``, each ``asking`` part of its minorities with each ``asked`` part of everyone."""
+    """Per ``key``, each ``asking`` part of its minorities with each ``asked`` part of everyone.
+
+    The blocks are partitioned by their pairs. Spark would go by their bytes, of which a block has
+    few for the time it takes, and leave many of them to one task.
+    """
     block = BLOCK_CHARACTERS.get(holders.sparkSession)
     outside = minorities(holders).selectExpr("key", "component_id", "true AS outside")
     marked = holders.join(outside, ["key", "component_id"], "left").fillna({"outside": False})
-    parts = marked.groupBy("key").agg(
-        F.expr(f"ceil(sum(if(outside, weight, 0)) / {block}) AS n_asking"),
-        F.expr(f"ceil(sum(weight) / {block}) AS n_asked"),
+    sizes = marked.groupBy("key").agg(
+        F.expr(f"sum(if(outside, weight, 0)) / {block} AS asking"),
+        F.expr(f"sum(weight) / {block} AS asked"),
     )
+    sizes = staged(sizes, "pool-sizes")
+    full_blocks = sizes.selectExpr(f"sum((asking + {_READING_SHARE}) * asked)").first()[0]
+    tasks = math.ceil(full_blocks or 0) + 3 * holders.sparkSession.sparkContext.defaultParallelism
+    parts = sizes.selectExpr("key", "ceil(asking) AS n_asking", "ceil(asked) AS n_asked")
     keys = holders.groupBy("variant").agg(F.collect_list("key").alias("keys"))
     own_asking, own_asked = (f"pmod(xxhash64(variant), {n})" for n in ("n_asking", "n_asked"))
     as_asker = f"transform(sequence(0, n_asked - 1), n -> array({own_asking}, n, 1))"
@@ -193,6 +205,7 @@ def _blocks(holders: DataFrame, texts: DataFrame) -> DataFrame:
             *("key", "place[0] AS asking", "place[1] AS asked", "place[2] = 1 AS asks"),
             *("doc_id", "component_id", "outside", "keys", "text"),
         )
+        .repartition(tasks, "key", "asking", "asked")
     )
 
 

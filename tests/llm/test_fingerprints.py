@@ -1,6 +1,7 @@
 """Edit-embedding fingerprints and the near duplicates that they find."""
 
 import random
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -14,6 +15,7 @@ from patronage.llm.edit_distance import EditVerifier
 from patronage.llm.fingerprints import (
     BLOCK_CHARACTERS,
     EditEmbedding,
+    _blocks,
     edit_duplicates,
     likeness,
     with_fingerprint,
@@ -66,6 +68,15 @@ def test_many_pairs_are_verified_together_at_their_exact_distance():
     assert not verifier.within(one, other, distances - 1).any()
 
 
+def test_pairs_of_unlike_lengths_and_limits_are_verified_together():
+    draws = random.Random(0)
+    texts = ["".join(draws.choices("ab\0", k=n % 20)) for n in range(60)]
+    one, other = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    limits = np.array([draws.randrange(15) for _ in one])
+    distances = np.array([_edit_distance(texts[a], texts[b]) for a, b in zip(one, other)])
+    assert (EditVerifier(pa.array(texts)).within(one, other, limits) == (distances <= limits)).all()
+
+
 def test_likeness_falls_as_edits_grow(spark):
     texts = [" ".join(prose(n, 300)) for n in range(41)]
     pairs = [(k, t, _mistyped(t, k, n)) for k in (0, 1, 8, 64) for n, t in enumerate(texts)]
@@ -128,6 +139,20 @@ def test_a_crowded_band_loses_no_link(spark, configure, block):
     assert dict(edit_duplicates(docs).collect()) == _all_pairs_groups(texts)
 
 
+@pytest.mark.parametrize("n_texts", [25, 60])
+def test_a_larger_group_of_like_texts_adds_tasks_instead_of_longer_ones(spark, configure, n_texts):
+    configure(BLOCK_CHARACTERS.key, 5000)
+    texts = spark.range(n_texts).selectExpr("id AS variant", "string(id) AS text")
+    holders = spark.createDataFrame(
+        [(0, n, n, n, 1000) for n in range(n_texts)],
+        "key long, variant long, doc_id long, component_id long, weight long",
+    )
+    blocks = _blocks(holders, texts).groupBy("key", "asking", "asked").count()
+    per_task = Counter(blocks.select(F.spark_partition_id()).collect())
+    assert per_task.total() == (n_texts // 5) ** 2
+    assert max(per_task.values()) <= 6
+
+
 def test_edits_up_to_the_limit_are_found_wherever_they_lie(spark):
     # The copies are deliberately corrupted, made up for the test.
     pairs = []
