@@ -74,9 +74,11 @@ def backfill_segments(
     history = History(order_log.sparkSession, output_dir, "segment_history")
     if pending := history.pending(months, rebuild):
         standing = materialize(monthly_standing(order_log))
+        # One search finds the quintiles of all pending months; only the writing goes by group.
+        scored = score_within(metrics_at_month_starts(standing, sorted(set(pending))), ["as_of"])
         for group in batched(pending, months_per_commit):
-            scored = score_within(metrics_at_month_starts(standing, group), ["as_of"])
-            history.write(where_derived(scored, "segment IS NOT NULL"), group)
+            rows = scored.where(scored.as_of.isin(*group))
+            history.write(where_derived(rows, "segment IS NOT NULL"), group)
     return history.read()
 
 

@@ -158,6 +158,7 @@ def monthly_standing(order_log: DataFrame) -> DataFrame:
     """Each customer's running totals after every month in which they bought.
 
     A row holds for the month starts from ``valid_from`` up to, but without, ``valid_until``.
+    Its ``recency`` is that at ``valid_from``.
     """
     months = (
         sales(order_log, CUSTOMER, "ordered_at", "amount_minor")
@@ -169,7 +170,7 @@ def monthly_standing(order_log: DataFrame) -> DataFrame:
         )
     )
     by_month = f"OVER (PARTITION BY {CUSTOMER} ORDER BY valid_from)"
-    return months.selectExpr(
+    standing = months.selectExpr(
         CUSTOMER,
         "valid_from",
         f"lead(valid_from) {by_month} AS valid_until",
@@ -177,6 +178,8 @@ def monthly_standing(order_log: DataFrame) -> DataFrame:
         f"double(sum(orders) {by_month}) AS frequency",
         f"sum(amount_minor) {by_month} / {MINOR_UNITS} AS monetary",
     )
+    recency = days_between("last_ordered_at", "valid_from")
+    return standing.withColumn("recency", recency).drop("last_ordered_at")
 
 
 def metrics_at_month_starts(standing: DataFrame, month_starts: Sequence[date]) -> DataFrame:
@@ -185,7 +188,7 @@ def metrics_at_month_starts(standing: DataFrame, month_starts: Sequence[date]) -
     return (
         standing.selectExpr("*", f"explode(array({days})) AS as_of")
         .where("as_of >= valid_from AND (as_of < valid_until OR valid_until IS NULL)")
-        .withColumn("recency", days_between("last_ordered_at", "as_of"))
+        .withColumn("recency", F.expr("recency + datediff(as_of, valid_from)"))
         .select("as_of", CUSTOMER, "recency", "frequency", "monetary")
     )
 

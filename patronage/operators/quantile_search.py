@@ -7,13 +7,15 @@
 
 Two scans settle millions of different values, and each further one thousands of times as many.
 Only counts are shuffled, combined on the map side, so neither a common value nor a large group
-burdens one task.
+burdens one task. Ties that are small in each group can add up to most of the table; they are
+thinned out by short prefixes of their keys before they are sorted.
 
 A series is one column (``measure``) within one group. A range of it covers the ``size`` rows
 with values from ``low`` to ``high`` whose key starts with ``stem``; ``before`` of the series'
 ``total`` rows sort ahead of them. It is ``settled`` once its rows cannot be told apart.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
@@ -28,6 +30,11 @@ from patronage.session import QUANTILE_SORT_ROWS
 _SLICES = 4096
 _KEY_BYTES_PER_SCAN = 3
 
+# A search is crowded while its groups together have more tied rows left than a search without
+# groups would sort. Each task then counts fewer prefixes per tie, and only tiny ties are sorted.
+_CROWDED_KEY_BYTES = 2
+_CROWDED_SORT_ROWS = 256
+
 # Numbers a value's band, a quarter of a percent wide. The offset exceeds the logarithm of every
 # double, so bands rise with the value through zero, and there are at most 1.2 million of them.
 _BAND = "coalesce(int(sign(value) * (ln(abs(value)) + 750) * 400), 0)"
@@ -64,11 +71,12 @@ def locate(
     located = Lookup(keep_wanted(_bands(points, series, keyed=keys)), bounded=not groups)
     scans = 1
     while measures := _unsettled_measures(located):
-        points = _points(frame, groups, {i: columns[i] for i in measures}, keys)
+        points = _points(frame, groups, {i: columns[i] for i in sorted(measures)}, keys)
         candidates = located.attach_to(points, [*series, "band"]).where(
             "NOT settled AND value >= low AND value <= high AND startswith(key, stem)"
         )
-        narrower = _split_ranges(candidates, series, sort_rows, longest_stems=scans > 1)
+        crowded = bool(groups) and any(measures[i] > sort_rows * len(levels) for i in keys)
+        narrower = _split_ranges(candidates, series, sort_rows, crowded, longest_stems=scans > 1)
         kept = keep_wanted(narrower).unionAll(located.frame.where("settled"))
         located = Lookup(kept, bounded=not groups)
         scans += 1
@@ -111,13 +119,15 @@ def _bands(points: DataFrame, series: Sequence[str], keyed: Iterable[int]) -> Da
 
 
 def _split_ranges(
-    candidates: DataFrame, series: Sequence[str], sort_rows: int, longest_stems: bool
+    candidates: DataFrame, series: Sequence[str], sort_rows: int, crowded: bool, longest_stems: bool
 ) -> DataFrame:
     """Split each range. ``longest_stems`` also skips all bytes that a part's keys share.
 
     That saves many scans on ids like ``customer-000042``, but makes Spark sort the candidates, so
     it waits until one split has had the chance to thin them out.
     """
+    key_rows = min(sort_rows, _CROWDED_SORT_ROWS) if crowded else sort_rows
+    key_bytes = _CROWDED_KEY_BYTES if crowded else _KEY_BYTES_PER_SCAN
     parts = candidates.selectExpr(
         *series,
         "band",
@@ -127,8 +137,8 @@ def _split_ranges(
         "before AS start",
         f"""CASE WHEN size <= {sort_rows} OR low = high THEN value
                  ELSE floor((value - low) / (high - low) * {_SLICES}) END AS slice""",
-        f"""CASE WHEN size <= {sort_rows} THEN key
-                 WHEN low = high THEN substring(key, 1, length(stem) + {_KEY_BYTES_PER_SCAN})
+        f"""CASE WHEN size <= {key_rows} THEN key
+                 WHEN low = high THEN substring(key, 1, length(stem) + {key_bytes})
                  ELSE stem END AS stem""",
     ).groupBy(*series, "band", "total", "start", "slice", "stem")
     totals = [*_range_totals(), F.expr("bool_and(key = stem) AS whole_key")]
@@ -145,9 +155,15 @@ def _range_totals() -> list[Column]:
     return [F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
 
 
-def _unsettled_measures(located: Lookup) -> list[int]:
+def _unsettled_measures(located: Lookup) -> Counter[int]:
+    """The measures that need another scan, with the number of rows in their unsettled ranges."""
     if located.local is not None:
-        rows = located.local.select(["measure", "settled"]).to_pylist()
+        rows = located.local.select(["measure", "settled", "size"]).to_pylist()
     else:
-        rows = located.frame.select("measure", "settled").distinct().collect()
-    return sorted({row["measure"] for row in rows if not row["settled"]})
+        sizes = located.frame.groupBy("measure", "settled").agg(F.expr("sum(size) AS size"))
+        rows = sizes.collect()
+    left: Counter[int] = Counter()
+    for row in rows:
+        if not row["settled"]:
+            left[row["measure"]] += row["size"]
+    return left

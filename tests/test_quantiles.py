@@ -17,6 +17,7 @@ from patronage.operators.quantiles import (
 )
 from patronage.session import QUANTILE_SORT_ROWS
 from tests.builders import frame, values
+from tests.compare import shuffled_rows
 
 LEVELS = percents(0, 1, 25, 50, 99.9, 100)
 
@@ -85,6 +86,22 @@ def test_grouped_quantiles_equal_numpy_in_large_and_tiny_groups(spark):
         assert [level.quantile for level in found[name]] == pytest.approx(expected, rel=1e-12)
 
 
+def test_ties_in_many_groups_are_cut_exactly_without_shuffling_every_key(spark, configure):
+    configure(QUANTILE_SORT_ROWS.key, 5000)
+    rng = random.Random(4)
+    keys = {
+        group: [None, "", "same", "same", *(rng.randbytes(8).hex() for _ in range(4997))]
+        for group in "abc"
+    }
+    rows = [(group, 1.0, key) for group in keys for key in keys[group]]
+    table = frame(spark, "g string, v double, id string", rows)
+    with patch.object(quantile_search, "Lookup", wraps=quantile_search.Lookup) as scans:
+        found = dict(grouped_quantiles(table, ["g"], ["v"], percents(50), {"v": "id"}).collect())
+    for group in keys:
+        assert found[group][0].key == sorted(key or "" for key in keys[group])[2500].encode()
+    assert sum(shuffled_rows(scan.args[0], "stem") for scan in scans.call_args_list) < len(rows) / 4
+
+
 def test_bins_equal_pandas_with_ties(spark):
     numbers = np.random.default_rng(3).integers(0, 40, 333).astype(float)
     assert labels_of(spark, numbers, range(7)) == list(pd.qcut(numbers, 7, labels=False))

@@ -9,6 +9,7 @@ from patronage.jobs import merges
 from patronage.jobs.history import History, backfill_segments, month_starts, refit_models
 from patronage.jobs.lifetime_value import publish_features
 from patronage.jobs.merges import merge_order_files, merge_orders, merge_updates
+from patronage.operators import quantiles
 from patronage.plans import inputs, models, upkeep_sql
 from patronage.plans.inputs_sql import features_of
 from patronage.sources.stored import StoredTable
@@ -136,6 +137,32 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, output_dir):
     assert_same_rows(rebuilt, [(3, "a", 2, "champions"), (3, "b", 28, "hibernating"), *april])
 
 
+def test_a_backfill_searches_quintiles_once_for_all_commits(spark, output_dir):
+    rows = [
+        *[order(1, "a", "2021-01-31 12:00")] * 2,
+        order(1, "a", "2021-03-14 02:30"),
+        order(2, "", "2021-01-01 00:00"),
+        order(3, None, "2021-01-05"),
+        order(4, "no sale", None),
+        order(5, "no sale", "2021-01-05", amount_minor=None),
+    ]
+    months = [date(2021, 4, 1), date(2021, 1, 1), date(2021, 2, 1)]
+    with patch.object(quantiles, "locate", wraps=quantiles.locate) as searches:
+        backfill_segments(table(spark, "order_log", rows), output_dir, months, months_per_commit=1)
+    history = History(spark, output_dir, "segment_history")
+    assert len(history.table.versions()) == 3
+    assert_same_rows(
+        history.read().selectExpr("month(as_of)", "master_id", "recency", "frequency", "segment"),
+        [
+            (2, "", 31, 1.0, "hibernating"),
+            (2, "a", 0, 1.0, "champions"),
+            (4, "", 90, 1.0, "hibernating"),
+            (4, "a", 17, 2.0, "champions"),
+        ],
+    )
+    assert searches.call_count == 1
+
+
 def test_a_history_without_dates_cannot_be_read(spark, output_dir):
     with pytest.raises(FileNotFoundError):
         History(spark, output_dir, "segment_history").read()
