cohort_retention_job: shuffle most orders once, not three times

Symptom: The job wrote and read 241 MB of shuffle for 83 MB of input.
Evidence: Customer ids crossed three nearly full shuffles: to drop replays (91 MB), to sum months (85 MB) and to find each first month (65 MB).
Fix: One shuffle by customer serves all three. A count by hash bucket first finds busy accounts, whose orders are still spread out and summed by month beforehand. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 287 -> 333 s, shuffle 2.47 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.52 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1359 -> 790 s, shuffle 14.93 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 9.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 368 -> 312 s, shuffle 2.19 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.orders import sales
+from patronage.operators.orders import is_busy_account, partition_by_customer, sales
 from patronage.operators.prepare import with_parsed_dates
 from patronage.schema import CUSTOMER, FIRST_ORDER, MINOR_UNITS
 
@@ -14,20 +14,16 @@ def cohort_retention(customers: DataFrame, order_log: DataFrame) -> DataFrame:
     A customer's cohort is the month of their earliest sale or stored first order. Those without
     any sale in the log still count toward its size.
     """
-    bought = sales(order_log, CUSTOMER, "ordered_at", "amount_minor").selectExpr(
-        CUSTOMER, "date(ordered_at) AS day", "amount_minor"
+    # A customer counts with their first row of a month, which is a sale if they have one in it.
+    in_turn = f"PARTITION BY {CUSTOMER} ORDER BY order_month, sales DESC"
+    activity = _activity(customers, order_log).selectExpr(
+        "*",
+        f"min(order_month) OVER ({in_turn} ROWS UNBOUNDED PRECEDING) AS cohort_month",
+        f"lag(order_month) OVER ({in_turn}) IS DISTINCT FROM order_month AS opens_month",
     )
-    won = with_parsed_dates(customers.select(CUSTOMER, FIRST_ORDER)).dropna()
-    # However many orders a customer has, the windows see one row per month.
-    months = (
-        bought.unionAll(won.selectExpr(CUSTOMER, FIRST_ORDER, "NULL"))
-        .groupBy(CUSTOMER, F.expr("trunc(day, 'month') AS order_month"))
-        .agg(F.expr("count(amount_minor) AS sales"), F.expr("sum(amount_minor) AS amount"))
-        .selectExpr("*", f"min(order_month) OVER (PARTITION BY {CUSTOMER}) AS cohort_month")
-    )
-    cells = months.groupBy("cohort_month", "order_month").agg(
-        F.expr("count_if(order_month = cohort_month) AS newcomers"),
-        F.expr("count_if(sales > 0) AS buyers"),
+    cells = activity.groupBy("cohort_month", "order_month").agg(
+        F.expr("count_if(opens_month AND order_month = cohort_month) AS newcomers"),
+        F.expr("count_if(opens_month AND sales > 0) AS buyers"),
         F.expr("sum(sales) AS sale_count"),
         F.expr("sum(amount) AS amount"),
     )
@@ -44,3 +40,25 @@ def cohort_retention(customers: DataFrame, order_log: DataFrame) -> DataFrame:
         f"amount / {MINOR_UNITS} AS revenue",
         f"sum(amount) {so_far} / {MINOR_UNITS} / {size} AS value_to_date",
     ).where("buyers > 0")
+
+
+def _activity(customers: DataFrame, order_log: DataFrame) -> DataFrame:
+    """The ``order_month``, ``sales`` and ``amount`` of sales and stored first orders.
+
+    The rows are partitioned by customer, for which most are shuffled just once. Only busy accounts
+    are summed up first: however many orders they have, the windows see one row of them per month.
+    """
+    busy = is_busy_account(order_log)
+    columns = (CUSTOMER, "ordered_at", "amount_minor")
+    month = "trunc(date(ordered_at), 'month') AS order_month"
+    single = sales(order_log.where(~busy), *columns, by_customer=True).selectExpr(
+        CUSTOMER, month, "1L AS sales", "amount_minor AS amount"
+    )
+    summed = (
+        sales(order_log.where(busy), *columns)
+        .groupBy(CUSTOMER, F.expr(month))
+        .agg(F.expr("count(*) AS sales"), F.expr("sum(amount_minor) AS amount"))
+    )
+    won = with_parsed_dates(customers.select(CUSTOMER, FIRST_ORDER)).dropna()
+    first_months = won.selectExpr(CUSTOMER, f"trunc({FIRST_ORDER}, 'month')", "0", "NULL")
+    return single.unionAll(partition_by_customer(summed.unionAll(first_months)))

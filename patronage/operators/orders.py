@@ -1,20 +1,20 @@
 """From single orders to figures per customer.
 
-A shared card or a reseller can hold a large part of the log. Orders are therefore always reduced
-with aggregates that combine on the map side before anything is joined or windowed by customer.
+A shared card or a reseller can hold a large part of the log. Its orders are therefore always
+reduced with aggregates that combine on the map side before they are joined or windowed by customer.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import days_between
 from patronage.functions.sql_text import literal
 from patronage.operators.prepare import prepare
 from patronage.operators.ranking import first_per_key
-from patronage.operators.shaping import inline_sql
+from patronage.operators.shaping import inline_sql, share
 from patronage.schema import (
     AMOUNTS,
     CHANNEL,
@@ -31,11 +31,13 @@ from patronage.schema import (
     SUMMARY_COLUMNS,
     TOTALS,
 )
+from patronage.session import shuffle_partitions
 
 INTEREST_DAYS = 365
 IS_OFFLINE = f"{CHANNEL} <=> {literal(STORE_CHANNEL)}"
 
 _SPEND_TOLERANCE = 0.5 / MINOR_UNITS
+_BUCKETS_PER_PARTITION = 16
 
 
 def paid_orders(order_log: DataFrame) -> DataFrame:
@@ -45,9 +47,37 @@ def paid_orders(order_log: DataFrame) -> DataFrame:
     )
 
 
-def sales(order_log: DataFrame, *columns: str) -> DataFrame:
-    """Each paid order once, with its id and the given columns."""
-    return paid_orders(order_log).select("order_id", *columns).distinct()
+def sales(order_log: DataFrame, *columns: str, by_customer: bool = False) -> DataFrame:
+    """Each paid order once, with its id and the given columns.
+
+    With ``by_customer``, the shuffle that drops replays is that of ``partition_by_customer``, so
+    that later steps by customer need none of their own. This is not for busy accounts.
+    """
+    paid = paid_orders(order_log).select("order_id", *columns)
+    if not by_customer:
+        return paid.distinct()
+    # After a shuffle, ``distinct`` would build two hash tables of the same rows in each task.
+    copies = Window.partitionBy(*paid.columns).orderBy("order_id")
+    numbered = partition_by_customer(paid).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").drop("_copy")
+
+
+def partition_by_customer(rows: DataFrame) -> DataFrame:
+    """Bring each customer's rows together. A union of such tables keeps that partitioning."""
+    return rows.repartition(_customer_partitions(rows.sparkSession), CUSTOMER)
+
+
+def is_busy_account(order_log: DataFrame) -> Column:
+    """A test for the buyers whose orders would fill over an eighth of a partition by customer.
+
+    One scan of the ids counts orders in hash buckets, and only the numbers of those with over
+    twice their share are fetched. Others in such a bucket pass the test too.
+    """
+    buckets = _BUCKETS_PER_PARTITION * _customer_partitions(order_log.sparkSession)
+    bucket = F.expr(f"pmod(xxhash64({CUSTOMER}), {buckets})")
+    sizes = order_log.where(f"{CUSTOMER} IS NOT NULL").groupBy(bucket.alias("bucket")).count()
+    busy = sizes.withColumn("share", share("count")).where(F.col("share") > 2 / buckets)
+    return bucket.isin([row.bucket for row in busy.collect()])
 
 
 def first_sales(rows: DataFrame) -> DataFrame:
@@ -219,6 +249,11 @@ def reconcile(
     )
 
 
+def _customer_partitions(spark: SparkSession) -> int:
+    """Twice the usual number, as each task does the work of two stages."""
+    return 2 * shuffle_partitions(spark)
+
+
 def _summarised(customer_sales: DataFrame) -> DataFrame:
     """Per customer the totals and the channel of the earliest sale, even a null one."""
     return customer_sales.groupBy(CUSTOMER).agg(
