@@ -61,15 +61,18 @@ def forecast_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repeat buyers ranked by three order forecasts and by expected order value."""
     horizons = ["exp_sales_1_week", "exp_sales_1_month", "exp_sales_6_month"]
     orders = STANDING_VALUATION.with_orders(inputs.kept_features(spark, data_dir), horizons)
-    forecasts = STANDING_VALUATION.with_order_value(orders).unpivot(
-        "customer_id", [*horizons, "exp_average_value"], "measure", "forecast"
+    measures = [*horizons, "exp_average_value"]
+    # Measures go through the sort as numbers and get their names afterwards.
+    forecasts = STANDING_VALUATION.with_order_value(orders).select(
+        "customer_id", F.posexplode(F.array(*measures)).alias("measure", "forecast")
     )
-    return with_position(
+    ranked = with_position(
         forecasts.select("measure", "customer_id", "forecast"),
         [F.desc("forecast"), "customer_id"],
         "forecast_position",
         groups=["measure"],
     )
+    return ranked.withColumn("measure", F.lit(measures)[F.col("measure")])
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from patronage.operators.ranking import (
     with_position,
     with_running_total,
 )
+from patronage.plans import value
 from patronage.plans.rankings import sort_descending
-from tests.builders import frame
+from tests.builders import add_file, customer, frame
 from tests.compare import assert_same_rows
 
 
@@ -58,3 +60,22 @@ def test_customers_are_sorted_by_falling_spend_with_nulls_last(spark, data_dir):
     rows = [(row.total_value, row.master_id) for row in sort_descending(spark, data_dir).collect()]
     assert rows[-1][0] is None
     assert rows == sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+
+
+def test_forecasts_are_sorted_without_the_names_of_their_measures(spark, tmp_path):
+    # These customers are made up for the test.
+    tied = [None, "", "a", "a", "b"]
+    best = customer("z", last="2021-05-30", orders=(3.0, 1.0), spend=(40.0, 10.0))
+    unfit = [customer("undated", first=None), customer("uncounted", orders=(None, None))]
+    add_file(tmp_path, "customer_summary", [*map(customer, reversed(tied)), best, *unfit])
+    with patch.object(value, "with_position", wraps=with_position) as sorts:
+        ranked = value.forecast_rankings(spark, str(tmp_path))
+    measures = ["exp_sales_1_week", "exp_sales_1_month", "exp_sales_6_month", "exp_average_value"]
+    expected = [(m, key, place) for m in measures for place, key in enumerate(["z", *tied], 1)]
+    assert_same_rows(ranked.drop("forecast"), expected)
+    assert dict(sorts.call_args.args[0].dtypes)["measure"] == "int"
+
+
+def test_an_empty_table_has_no_forecasts_to_rank(spark, tmp_path):
+    add_file(tmp_path, "customer_summary", [])
+    assert value.forecast_rankings(spark, str(tmp_path)).collect() == []
